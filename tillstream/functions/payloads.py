@@ -5,22 +5,31 @@ from pyspark.sql import functions as F
 
 TEXT_MAP = "map<string,string>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+}
 
 
 def parse_object(payload: Column | str, shape: str) -> Column:
     """The payload as the struct or map type ``shape``; null unless it is exactly one JSON object.
 
     On its own, ``from_json`` overlooks text after the object and reads a broken payload like an object with
-    no fields. Parsing the payload inside a wrapper tells these apart in the same pass: only a well-formed
-    payload lets the parser reach the marker that follows it.
+    no fields. So the payload is parsed inside a wrapper, ahead of a marker that the parser must reach. The few
+    payloads it has trouble with are read once more without a shape, to tell bad syntax from a mistyped field.
 
     The result is a generator of one value per row. Filters stay above a generator; pushed through a plain
     projection, each of their conditions would parse the payload again.
     """
     wrapped = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"body {shape}, complete boolean", _STRICT)
-    return F.explode(F.transform(F.array(parsed), lambda it: F.when(it["complete"], it["body"])))
+    parsed = F.from_json(wrapped, f"body {shape}, complete boolean, trouble string", _STRICT)
+    valid_syntax = F.from_json(wrapped, "complete boolean", _STRICT)["complete"]
+
+    def body(it: Column) -> Column:
+        return F.when(it["complete"] & (it["trouble"].isNull() | valid_syntax), it["body"])
+
+    return F.explode(F.transform(F.array(parsed), body))
 
 
 def has_field(fields: Column | str, name: str) -> Column:

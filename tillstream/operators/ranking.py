@@ -14,6 +14,16 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return _pick(F.min_by, rows, keys, order, totals)
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``first_per`` for a stream in update mode: a key's row comes out once, in the delivery that first has it.
+
+    ``dropDuplicates`` would keep an arbitrary row of that delivery and shuffle all the others.
+    """
+    delivered = rows.withColumn("_delivered_at", F.current_timestamp())
+    picked = first_per(delivered, keys, order, _new=F.min("_delivered_at") == F.max("_delivered_at"))
+    return picked.where("_new").drop("_delivered_at", "_new")
+
+
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """Each key's row with the greatest ``order``, plus any aggregate ``totals`` over all the key's rows."""
     return _pick(F.max_by, rows, keys, order, totals)

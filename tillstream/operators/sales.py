@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import money_total
-from tillstream.operators.ranking import first_per
+from tillstream.operators.ranking import first_arrivals, first_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.tables import ARRIVAL_ORDER, union_all
 
@@ -23,7 +23,8 @@ def in_scope(settings: Settings = DEFAULTS) -> Column:
 def first_sales(sales: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of the first sale to arrive of each sub-order. Sales without a sub-order id are left out."""
     named = sales.where("sub_order_id != ''").select("sub_order_id", *ARRIVAL_ORDER, *columns)
-    return first_per(named, ["sub_order_id"], ARRIVAL_ORDER)
+    pick = first_arrivals if sales.isStreaming else first_per
+    return pick(named, ["sub_order_id"], ARRIVAL_ORDER)
 
 
 def sales_figures(orders: Column | None = None) -> list[Column]:
