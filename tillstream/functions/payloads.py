@@ -12,6 +12,11 @@ _STRICT = {
 }
 
 
+def text_struct(*names: str) -> str:
+    """The type of an object whose fields are all read as text, quoted or not."""
+    return "struct<" + ", ".join(f"{name}: string" for name in names) + ">"
+
+
 def parse_object(payload: Column | str, shape: str) -> Column:
     """The payload as the struct or map type ``shape``; null unless it is exactly one JSON object.
 

@@ -16,19 +16,20 @@ from tillstream.plans import (
     offsets,
     paid_feed,
     paid_lines,
+    reconciliation,
     sales_reports,
 )
-from tillstream.streaming import alerts, changes, dedup, drills, panes, sales_boards
+from tillstream.streaming import alerts, changes, dedup, drills, panes, refiring, sales_boards
 from tillstream.streaming import hourly_sales as live_hourly_sales
 from tillstream.streaming import keyed_store as live_keyed_store
 from tillstream.streaming import paid_lines as live_paid_lines
 
 _BATCH = (
-    paid_lines, hourly_sales, join_audits, feeds, paid_feed, offsets, lookups, change_history, sales_reports,
-    catalog, models, keyed_store,
+    paid_lines, hourly_sales, reconciliation, join_audits, feeds, paid_feed, offsets, lookups, change_history,
+    sales_reports, catalog, models, keyed_store,
 )
 _STREAMING = (
-    live_paid_lines, live_hourly_sales, sales_boards, changes, panes, alerts, dedup, live_keyed_store, drills,
+    live_paid_lines, live_hourly_sales, sales_boards, changes, panes, refiring, alerts, dedup, live_keyed_store, drills,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -10,6 +10,9 @@ from tillstream.functions.times import clock_text
 from tillstream.operators.lookups import Lookups
 from tillstream.sources.sales import LINE_FIELDS
 
+# The column of a paid line that each dimension is looked up by. The department follows from the buyer.
+LINE_LOOKUPS = {"adjustment": "sub_order_id", "buyer": "barcode", "category": "item_id", "brand": "item_id"}
+
 DEPARTMENT_FIELDS = ("dept_id", "dept_name", "buyer_group_name")
 LOOKED_UP_FIELDS = ("buyer", *DEPARTMENT_FIELDS, "cid1", "brand_id")
 
@@ -19,25 +22,21 @@ def department_fields(packed: Column | str) -> dict[str, Column]:
     return {name: packed_piece(packed, number) for number, name in enumerate(DEPARTMENT_FIELDS, start=1)}
 
 
-def adjusted_price() -> Column:
-    """``deal_price`` less the looked-up ``adjustment_value``, which is 0 if missing or bad."""
-    return (F.col("deal_price") - amount_or_zero(F.col("adjustment_value"))).cast(MONEY)
-
-
 def enrich(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Adjust ``deal_price`` and add the merchandiser (``buyer``), department, category and brand.
 
-    No row is added or dropped: a miss gives ``"-1"``. The unknown buyer may have a department like any other.
+    No row is added or dropped: a miss gives ``"-1"``, or no adjustment. The unknown buyer may have a department
+    like any other. What each lookup returned stays in ``<dimension>_value``.
     """
-    lines = lookups.attach(lines, adjustment="sub_order_id", buyer="barcode", category="item_id", brand="item_id")
+    lines = lookups.attach(lines, **LINE_LOOKUPS)
     lines = lines.withColumns({
-        "deal_price": adjusted_price(),
+        "deal_price": (F.col("deal_price") - amount_or_zero(F.col("adjustment_value"))).cast(MONEY),
         "buyer": or_default("buyer_value"),
         "cid1": or_default("category_value"),
         "brand_id": or_default("brand_value"),
-    }).drop("adjustment_value", "buyer_value", "category_value", "brand_value")
+    })
     lines = lookups.attach(lines, department="buyer")
-    return lines.withColumns(department_fields("department_value")).drop("department_value")
+    return lines.withColumns(department_fields("department_value"))
 
 
 def stamped(lines: DataFrame, *extra: str) -> DataFrame:

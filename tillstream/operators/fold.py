@@ -1,7 +1,7 @@
 """Running a small state machine over each key's rows, for rules that no window function can express."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,12 +32,13 @@ def fold(timeline: Timeline, machine: Machine) -> Timeline:
     """Add the machine's state after each row, as one column per field."""
     # Tasks carry the step function with them, so executors do not need this package installed.
     cloudpickle.register_pickle_by_value(tillstream)
-    whole = _play(timeline.whole, timeline.keys, timeline.order, machine, {})
+    keys, order = timeline.keys, timeline.order
+    whole = _play(timeline.whole, keys, order, machine, {})
     if timeline.sliced is None:
-        return replace(timeline, whole=whole)
-    sliced = materialize(timeline.sliced.withColumn(_RUN, F.to_json(F.struct(*timeline.keys, SLICE))))
+        return Timeline(keys, order, whole)
+    sliced = materialize(timeline.sliced.withColumn(_RUN, F.to_json(F.struct(*keys, SLICE))))
     entries = _entry_states(sliced, timeline, machine)
-    return replace(timeline, whole=whole, sliced=_play(sliced, [_RUN], timeline.order, machine, entries).drop(_RUN))
+    return Timeline(keys, order, whole, _play(sliced, [_RUN], order, machine, entries).drop(_RUN))
 
 
 def _entry_states(sliced: DataFrame, timeline: Timeline, machine: Machine) -> dict[tuple, tuple]:

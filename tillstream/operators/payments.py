@@ -7,7 +7,7 @@ from tillstream.functions.numbers import MONEY, amount_or_zero, parse_count
 from tillstream.functions.payloads import has_field
 from tillstream.functions.text import is_empty
 from tillstream.settings import DEFAULTS, Settings
-from tillstream.sources.changes import data_field, data_fields
+from tillstream.sources.changes import data_field, data_fields, decode_changes
 from tillstream.sources.tables import HEADER_FEED, LINE_FEED
 from tillstream.sources.validation import accepted, sift
 
@@ -47,9 +47,16 @@ def sift_payments(decoded: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return sift(decoded, columns, is_payment)
 
 
-def payments_of(decoded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The payments among decoded change records. A payment's time is its ``modified_at``."""
-    return accepted(sift_payments(decoded, settings))
+def payments_of(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The payments among raw change records, for jobs that keep no quarantine. Their time is ``modified_at``.
+
+    Most line changes are not payments. A payload without escapes that does not spell out the paid status cannot
+    be one, and is not parsed.
+    """
+    payload = F.col("payload")
+    names_paid_status = payload.rlike(rf'"sub_order_status"\s*:\s*"?\Q{settings.paid_status}\E')
+    candidates = records.where((F.col("topic") == HEADER_FEED) | payload.contains("\\") | names_paid_status)
+    return accepted(sift_payments(decode_changes(candidates), settings))
 
 
 def header_payments(payments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import money_total
+from tillstream.functions.times import parse_time
 from tillstream.operators.ranking import first_arrivals, first_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.tables import ARRIVAL_ORDER, union_all
@@ -20,6 +21,12 @@ def in_scope(settings: Settings = DEFAULTS) -> Column:
     return counted & ~F.col("cid1").isin(*settings.excluded_categories).eqNullSafe(True)
 
 
+def unusable_reason() -> Column:
+    """Why a joined paid line cannot be counted in an hour; null if it can."""
+    no_time = F.isnull(parse_time(F.col("pay_time")))
+    return F.when(no_time, "bad_pay_time").when(F.isnull("buy_count"), "bad_buy_count")
+
+
 def first_sales(sales: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of the first sale to arrive of each sub-order. Sales without a sub-order id are left out."""
     named = sales.where("sub_order_id != ''").select("sub_order_id", *ARRIVAL_ORDER, *columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +12,13 @@ SLICE = "_slice"
 MIN_SLICE_ROWS = "spark.tillstream.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "50000"
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The positions (``_cut``) at which to cut each hot key, or None if no key is hot.
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """The sorted positions (``_cuts``) at which to cut each hot key, or None if no key is hot.
 
     The cuts are quantiles of a sample, so slices come out even however the rows crowd together in time. They
     affect only the balance of the work, never a result.
@@ -34,22 +35,23 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         .sample(samples / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % samples == 0)
-        .select(*keys, "_cut")
-        .limit(2 * slices)
+        .limit(2 * _MAX_SLICES)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
         .toArrow()
     )
-    return spark.createDataFrame(cuts) if cuts.num_rows else None
+    return cuts if cuts.num_rows else None
 
 
 def split_at(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of keys without cuts, and the rows of the others, numbered by ``_slice`` in their order."""
-    # find_cuts returns at most 2 * _MAX_SLICES rows, which bounds this broadcast.
-    hot_keys = F.broadcast(cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
+    # find_cuts returns at most 2 * _MAX_SLICES positions, which bounds this broadcast.
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts))
     sliced = rows.join(hot_keys, list(keys)).withColumn(SLICE, F.lit(0))
     # A binary search for the number of cuts at or before the row, one bit per step.
-    for bit in reversed(range(cuts.count().bit_length())):
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         further = F.col(SLICE) + 2**bit
         passed = F.try_element_at("_cuts", further) <= F.struct(*order)
         sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import parse_amount
 from tillstream.operators.fold import Machine, fold
 from tillstream.operators.ranking import last_per
-from tillstream.operators.timeline import Timeline, latest, previous, running_count, running_sum
+from tillstream.operators.timeline import Scan, Timeline, latest, previous, running_count, running_sum
 from tillstream.sources.commands import COMMAND_ORDER, deadline
 from tillstream.sources.tables import union_all
 from tillstream.storage import materialize
@@ -33,8 +33,9 @@ INCREMENTS = ("incr", "hincr", "zincr")
 READS = ("get", "hget")
 REMOVALS = ("srem", "hdel")
 
-# Commands sort by time and seq. The member only orders rows that stand for earlier contents and have neither.
+# Commands that restore earlier contents have neither time nor seq. They sort first and begin RESTORED_LIFE.
 PLAY_ORDER = (*COMMAND_ORDER, "member_key")
+RESTORED_LIFE = -(2**63)
 
 
 def _step(state: tuple, op: str, now: int | None, until: int | None, empties: bool) -> tuple:
@@ -85,25 +86,30 @@ def conditional_writes(commands: DataFrame) -> DataFrame:
 def play(commands: DataFrame) -> DataFrame:
     """Add to each distinct command what it did to its key.
 
-    ``applied`` says whether it took effect, and ``kind`` and ``expiry`` describe the key after it. ``life``
-    numbers the key's lives, ``growth`` is the change in its number of members and ``size`` that number.
+    ``applied`` says whether it took effect, and ``kind`` and ``expiry`` describe the key after it. ``life`` is
+    the seq that created the key, ``growth`` the change in its number of members and ``size`` that number.
 
     A collection that loses its last member is gone, and its deadline with it. That feeds sizes back into
-    presence, so keys are played again with the emptying removals marked, until the marks stop changing. The
-    marks settle from a key's first command onward, and only keys whose marks changed are played again.
+    presence, so commands are played again with the emptying removals marked, until the marks stop changing; they
+    settle from the first command onward. Nothing carries across a ``set`` or a ``del``, so only the stretches
+    between those in which a mark changed are played again.
     """
     settled = []
+    stretch = ["store_key", "stretch"]
     marked = commands.withColumn("empties", F.lit(False))
-    timeline = Timeline.of(marked.distinct(), ["store_key"], PLAY_ORDER, like=marked)
+    decided = (
+        _decide(Timeline.of(marked.distinct(), ["store_key"], PLAY_ORDER, like=marked))
+        .scan(life=_life(), resets=running_count(F.col("op").isin("set", "del")))
+        .derive(stretch=F.expr("resets - int(op = 'del')"))
+    )
     while True:
-        played = materialize(_count_members(_decide(timeline)).rows)
-        revised = played.where("empties != emptied").select("store_key").distinct()
-        revised = materialize(revised)
+        played = materialize(_count_members(decided).rows.drop("now", "resets", "born", "was_member"))
+        revised = materialize(played.where("empties != emptied").select(*stretch).distinct())
         if revised.isEmpty():
-            return union_all([*settled, played]).drop("now", "until", "empties", "emptied", "born", "was_member")
-        settled.append(played.join(revised, "store_key", "left_anti"))
-        marked = played.join(revised, "store_key", "left_semi").selectExpr(*commands.columns, "emptied AS empties")
-        timeline = Timeline.of(marked, ["store_key"], PLAY_ORDER, like=marked)
+            return union_all([*settled, played]).drop("stretch", "until", "empties", "emptied")
+        settled.append(played.join(revised, stretch, "left_anti"))
+        marked = played.join(revised, stretch, "left_semi").selectExpr(*commands.columns, "stretch", "emptied AS empties")
+        decided = _decide(Timeline.of(marked, stretch, PLAY_ORDER, like=marked)).scan(life=_life())
 
 
 def with_values(played: DataFrame) -> DataFrame:
@@ -185,12 +191,15 @@ def _decide(commands: Timeline) -> Timeline:
     return fold(commands.derive(now=F.unix_micros("issued_at")), _PRESENCE)
 
 
+def _life() -> Scan:
+    return latest(F.when(F.col("born"), F.coalesce("seq", F.lit(RESTORED_LIFE))))
+
+
 def _count_members(decided: Timeline) -> Timeline:
     removal = F.col("applied") & F.col("op").isin(*REMOVALS)
     is_member = F.when(removal, 0).when(_is_write(), 1)
     return (
-        decided.scan(life=running_count(F.col("born")))
-        .scan(within=["life", "member_key"], was_member=previous(is_member))
+        decided.scan(within=["life", "member_key"], was_member=previous(is_member))
         .derive(growth=F.zeroifnull(is_member - F.zeroifnull("was_member")))
         .scan(within=["life"], size=running_sum("growth"))
         .derive(emptied=removal & (F.col("size") == 0))

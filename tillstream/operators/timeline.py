@@ -1,7 +1,7 @@
 """Window functions that stay parallel when one key holds a large share of the rows.
 
 A plain window sends all rows of a key to one task. A timeline does that only for ordinary keys. A hot key is
-cut into slices; each slice runs the window by itself and then takes in a one-row summary of the slices before
+cut into slices; each slice runs the window by itself, starting from a one-row summary of the slices before
 it. The results are those of the plain window::
 
     Timeline.of(sales, ["pay_hour"], ARRIVAL_ORDER).scan(revenue=running_sum("total_price")).rows
@@ -12,35 +12,35 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.slicing import SLICE, find_cuts, split_at
+from tillstream.sources.tables import union_all
 from tillstream.storage import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, 0)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
+_CARRIER = "_carrier"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window aggregate of ``value``, and what it takes to compute it slice by slice."""
+    """A window ``aggregate`` of ``value``. ``summarize`` reduces a whole slice to one equivalent value."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    summarize: Callable[[Column | str, Column], Column]
-    combine: Callable[[Column, Column], Column]
+    value: Column
+    aggregate: Callable[[Column], Column]
+    summarize: Callable[[Column, Column], Column]
     frame: tuple[int, int] = _UP_TO_HERE
     backward: bool = False
 
-    def window(self, keys: Sequence[str], order: Sequence[str], frame: tuple[int, int]) -> WindowSpec:
-        directed = [F.desc(name) for name in order] if self.backward else order
-        return Window.partitionBy(*keys).orderBy(*directed).rowsBetween(*frame)
+    def directed(self, order: Sequence[str]) -> list[Column]:
+        return [F.desc(name) if self.backward else F.asc(name) for name in order]
 
 
 def running_sum(value: Column | str) -> Scan:
     """The sum up to and including each row."""
-    return Scan(value, F.sum, lambda v, _: F.sum(v), lambda own, carried: F.coalesce(own + carried, own, carried))
+    return Scan(_column(value), F.sum, lambda values, _: F.sum(values))
 
 
 def running_count(condition: Column | bool = True) -> Scan:
@@ -50,7 +50,7 @@ def running_count(condition: Column | bool = True) -> Scan:
 
 def running_max(value: Column | str) -> Scan:
     """The greatest value up to and including each row."""
-    return Scan(value, F.max, lambda v, _: F.max(v), F.greatest)
+    return Scan(_column(value), F.max, lambda values, _: F.max(values))
 
 
 def latest(value: Column | str) -> Scan:
@@ -71,26 +71,31 @@ def following(value: Column | str) -> Scan:
 def _nearest(value: Column | str, frame: tuple[int, int], backward: bool) -> Scan:
     outermost = F.min_by if backward else F.max_by
     return Scan(
-        value,
-        aggregate=lambda v: F.last(v, ignorenulls=True),
-        summarize=lambda v, position: outermost(v, F.when(F.isnotnull(v), position)),
-        combine=F.coalesce,
+        _column(value),
+        aggregate=lambda values: F.last(values, ignorenulls=True),
+        summarize=lambda values, position: outermost(values, F.when(values.isNotNull(), position)),
         frame=frame,
         backward=backward,
     )
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must not tie within a key.
+    """Rows grouped by ``keys`` and sorted by ``order``. As in a plain window, tied rows come in any order.
 
-    ``whole`` holds the ordinary keys and ``sliced`` the hot ones, if there are any.
+    ``whole`` holds the ordinary keys and ``sliced`` the hot ones, if there are any. A scan reads the sliced
+    rows twice, so it stores them first unless they are ``cheap`` to compute.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    cheap: bool = False
 
     @classmethod
     def of(
@@ -99,12 +104,14 @@ class Timeline:
         """Look for hot keys, which runs a small job at once.
 
         To sample ``rows`` without computing them twice, they are stored first. Pass ``like`` to avoid that: a
-        frame that is cheap to read and has about the same keys and order columns.
+        frame that is cheap to read and has about the same keys and order columns, such as ``rows`` itself.
         """
         if like is None:
             rows = like = materialize(rows)
         cuts = find_cuts(like, keys, order)
-        return cls(keys, order, rows) if cuts is None else cls(keys, order, *split_at(rows, keys, order, cuts))
+        if cuts is None:
+            return cls(keys, order, rows)
+        return cls(keys, order, *split_at(rows, keys, order, cuts), cheap=rows is like)
 
     @property
     def rows(self) -> DataFrame:
@@ -117,37 +124,32 @@ class Timeline:
         return self._each(lambda rows: rows.withColumns(columns))
 
     def scan(self, within: Sequence[str] = (), **scans: Scan) -> Timeline:
-        """Add a column per scan. ``within`` divides each key's rows further, for these scans only."""
+        """Add a new column per scan. ``within`` divides each key's rows further, for these scans only."""
         groups = [*self.keys, *within]
-        whole = self._windowed(self.whole, groups, scans)
-        if self.sliced is None:
-            return replace(self, whole=whole)
-        sliced = materialize(self.sliced)
-        own = self._windowed(sliced, [*groups, SLICE], scans).alias("own")
-        carried = self._carried(sliced, groups, scans).alias("carried")
-        same_slice = [F.col(f"own.{name}").eqNullSafe(F.col(f"carried.{name}")) for name in (*groups, SLICE)]
-        unchanged = [f"own.{name}" for name in own.columns if name not in scans]
-        combined = [
-            scan.combine(F.col(f"own.{name}"), F.col(f"carried.{name}")).cast(own.schema[name].dataType).alias(name)
+        window = Window.partitionBy(*groups)
+        whole = self.whole.withColumns({
+            name: scan.aggregate(scan.value).over(window.orderBy(scan.directed(self.order)).rowsBetween(*scan.frame))
             for name, scan in scans.items()
-        ]
-        return replace(self, whole=whole, sliced=own.join(carried, same_slice).select(*unchanged, *combined))
+        })
+        if self.sliced is None:
+            return Timeline(self.keys, self.order, whole)
+        sliced = self._scan_slices(self.sliced if self.cheap else materialize(self.sliced), groups, scans)
+        same_types = {name: F.col(name).cast(whole.schema[name].dataType) for name in scans}
+        return Timeline(self.keys, self.order, whole, sliced.withColumns(same_types))
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         sliced = None if self.sliced is None else change(self.sliced)
         return replace(self, whole=change(self.whole), sliced=sliced)
 
-    def _windowed(self, rows: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        return rows.withColumns({
-            name: scan.aggregate(scan.value).over(scan.window(groups, self.order, scan.frame))
-            for name, scan in scans.items()
-        })
-
-    def _carried(self, sliced: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        """For each slice, what every scan has gathered in the slices that it passes first."""
-        position = F.struct(*self.order)
-        summaries = [scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()]
-        return sliced.groupBy(*groups, SLICE).agg(*summaries).withColumns({
-            name: scan.aggregate(name).over(scan.window(groups, [SLICE], _BEFORE_HERE))
-            for name, scan in scans.items()
-        })
+    def _scan_slices(self, sliced: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """Start each slice with one extra row that carries what the scans gathered in the other slices."""
+        summaries, carried, results = [], {}, {}
+        for name, scan in scans.items():
+            across_slices = Window.partitionBy(*groups).orderBy(scan.directed([SLICE]))
+            in_slice = Window.partitionBy(*groups, SLICE).orderBy(F.desc(_CARRIER), *scan.directed(self.order))
+            value = F.when(F.col(_CARRIER), F.col(name)).otherwise(scan.value)
+            summaries.append(scan.summarize(scan.value, F.struct(*self.order)).alias(name))
+            carried[name] = scan.aggregate(F.col(name)).over(across_slices.rowsBetween(*_BEFORE_HERE))
+            results[name] = scan.aggregate(value).over(in_slice.rowsBetween(*scan.frame))
+        carriers = sliced.groupBy(*groups, SLICE).agg(*summaries).withColumns(carried | {_CARRIER: F.lit(True)})
+        return union_all([sliced, carriers]).withColumns(results).where(F.isnull(_CARRIER)).drop(_CARRIER)

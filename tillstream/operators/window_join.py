@@ -82,12 +82,27 @@ def flatten_pairs(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def join_paid_lines(payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One paid line per sub-order from the stored payments of both feeds.
+def without_repeats(payments: DataFrame) -> DataFrame:
+    """Keep the first of a header's or a line's payments in each second; no other can take precedence.
 
-    Of an order's headers in one second only the first can win, so the others are left out before the join.
     A line then meets a handful of headers, however often either was sent.
     """
-    headers = first_per(header_payments(payments), ["order_id", "modified_at"], ["record_id"])
-    pairs = flatten_pairs(window_join(line_payments(payments), headers, settings), settings)
+    paid_row = [name for name in ("order_id", "sub_order_id") if name in payments.columns]
+    return first_per(payments, ["modified_at", *paid_row], ["record_id"])
+
+
+def join_paid_lines(payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One paid line per sub-order from the stored payments of both feeds."""
+    lines, headers = without_repeats(line_payments(payments)), without_repeats(header_payments(payments))
+    pairs = flatten_pairs(window_join(lines, headers, settings), settings)
     return first_per(pairs, ["sub_order_id"], ["precedence"]).drop("precedence")
+
+
+def window_panes(lines: DataFrame, headers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each pair once for every window it shares. The windows are listed after the join, not copied into it."""
+    shared = SlidingWindows.of(settings).shared_starts(*pair_seconds())
+    return (
+        window_join(lines, headers, settings)
+        .select(F.explode(shared).alias("window_start"), *map(F.expr, PAIR_IDS))
+        .withColumn("window_start", F.timestamp_seconds("window_start"))
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.payloads import TEXT_MAP
 from tillstream.functions.text import sorted_list
 from tillstream.functions.times import parse_time, seconds_between
 from tillstream.operators.graphs import follow_links
@@ -74,7 +75,7 @@ def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
         F.xxhash64("payload").alias("digest"), "topic", "payload", *ARRIVAL_ORDER
     )
     originals = first_per(records, ["digest", "topic", "payload"], ARRIVAL_ORDER)
-    changes = accepted(decode_changes(originals)).selectExpr(
+    changes = accepted(decode_changes(originals, TEXT_MAP)).selectExpr(
         "topic", "coalesce(sub_order_id, order_id) AS row_id", *CHANGE_ORDER, "tp", "data", "updata"
     )
     compared = Timeline.of(changes, ["row_id", "topic"], CHANGE_ORDER).scan(before=previous(F.struct("tp", "data")))

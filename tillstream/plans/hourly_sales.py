@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import MONEY_TOTAL, money_total
 from tillstream.functions.text import is_empty
-from tillstream.functions.times import hour_key, hour_key_of, parse_time, plus_seconds
+from tillstream.functions.times import hour_key, hour_key_of, plus_seconds
 from tillstream.operators.ranking import first_per
-from tillstream.operators.sales import FIGURES, SALE_COLUMNS, first_sales, in_scope, sales_figures
+from tillstream.operators.sales import FIGURES, SALE_COLUMNS, first_sales, in_scope, sales_figures, unusable_reason
 from tillstream.operators.timeline import Timeline, following, previous, running_count, running_sum
 from tillstream.plans.paid_lines import paid_lines_backfill
 from tillstream.settings import DEFAULTS, Settings
@@ -63,8 +63,7 @@ def orders_to_hourly_sales(
     in ``unusable_paid_lines``, and upserts ``hourly_sales`` from the rest.
     """
     out = Output(spark, output)
-    unusable = F.when(F.isnull(parse_time(F.col("pay_time"))), "bad_pay_time").when(F.isnull("buy_count"), "bad_buy_count")
-    lines = paid_lines_backfill(spark, source, out.folder.path, settings).withColumn("reason", unusable)
+    lines = paid_lines_backfill(spark, source, out.folder.path, settings).withColumn("reason", unusable_reason())
     out.save("unusable_paid_lines", lines.where("reason IS NOT NULL"))
 
     sales = lines.where("reason IS NULL").where(in_scope(settings))

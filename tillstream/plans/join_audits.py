@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tillstream.functions.windows import SlidingWindows
 from tillstream.operators.payments import header_payments, line_payments
 from tillstream.operators.timeline import Timeline, following, previous, running_max, running_sum
-from tillstream.operators.window_join import PAIR_IDS, pair_seconds, window_join
+from tillstream.operators.window_join import PAIR_IDS, pair_seconds, window_join, window_panes
 from tillstream.plans.paid_lines import read_payments
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.tables import ARRIVAL_ORDER, CHANGE_FEEDS, HEADER_FEED, union_all
 from tillstream.storage import materialize
 
-__all__ = ["window_join_pairs", "unmatched_paid_changes", "window_size_recall", "late_change_audit"]
+__all__ = [
+    "window_join_pairs",
+    "join_sliding_window",
+    "unmatched_paid_changes",
+    "window_size_recall",
+    "late_change_audit",
+]
 
 
 def window_join_pairs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -30,6 +36,12 @@ def window_join_pairs(spark: SparkSession, source: str, settings: Settings = DEF
     )
 
 
+def join_sliding_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every pair of a header and a line payment, once for each window that it shares."""
+    payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
+    return window_panes(line_payments(payments), header_payments(payments), settings)
+
+
 def unmatched_paid_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments that the join silently loses: those without a counterpart, and those too far from any.
 

@@ -27,6 +27,7 @@ __all__ = [
     "keyed_score_range_count",
     "keyed_point_reads",
     "keyed_store_replay",
+    "keyed_store_snapshot",
 ]
 
 _SCORE_RANGES = ("[10,100]", "(10,100)", "(-inf,10)", "(100,+inf)", "(-inf,+inf)")
@@ -102,6 +103,15 @@ def keyed_store_replay(spark: SparkSession, source: str, output: str | None = No
     that is alive at the time of the last command.
     """
     out = Output(spark, output)
-    played = store.with_values(store.play(store.with_deadlines(read_commands(spark, source, *ARGUMENTS))))
+    played = _play_all(spark, source)
     out.save("store", store.contents(played))
     return out.save("replies", store.replies(played))
+
+
+def keyed_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Every value, member and field alive at the time of the last command, with its key's kind and deadline."""
+    return store.contents(_play_all(spark, source))
+
+
+def _play_all(spark: SparkSession, source: str) -> DataFrame:
+    return store.with_values(store.play(store.with_deadlines(read_commands(spark, source, *ARGUMENTS))))

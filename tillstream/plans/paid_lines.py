@@ -27,7 +27,7 @@ __all__ = [
 
 def read_payments(spark: SparkSession, source: str, settings: Settings, *topics: str) -> DataFrame:
     """The payments in the given stored change feeds."""
-    return payments_of(decode_changes(read_feed(spark, source, *topics)), settings)
+    return payments_of(read_feed(spark, source, *topics), settings)
 
 
 def paid_order_changes(spark: SparkSession, source: str) -> DataFrame:

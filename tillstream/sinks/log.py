@@ -11,7 +11,7 @@ class Log:
 
     def __init__(self, folder: Folder, schema: StructType | str, file_format: str = "parquet"):
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         folder.create()
 
@@ -19,7 +19,7 @@ class Log:
         name = f"delivery={delivery:08d}"
         if not (self.folder / name).exists():
             with self.folder.adding(name) as draft:
-                rows.write.save(draft.path, self.file_format)
+                rows.select(*self.schema.names).write.save(draft.path, self.file_format)
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.load(

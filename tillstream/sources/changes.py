@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import TEXT_MAP, parse_object
+from tillstream.functions.payloads import TEXT_MAP, parse_object, text_struct
 from tillstream.functions.text import is_empty
 from tillstream.functions.times import parse_time
 from tillstream.sources.tables import ARRIVAL_ORDER, LINE_FEED, read_feed
 from tillstream.sources.validation import accepted, first_defect
 
-# tp is the operation, data the row after it and updata the old values of the fields it changed. Both are maps,
-# because a struct cannot tell an absent field from a null one.
-ENVELOPE = f"struct<tp: string, es: string, data: {TEXT_MAP}, updata: {TEXT_MAP}>"
+# The columns of the two captured tables that the jobs use.
+KNOWN_ROW = text_struct(
+    "order_id", "consumer_id", "shop_id", "order_type", "channel_id", "buyer_province", "buyer_city", "pay_time",
+    "sub_order_id", "original_sub_order_id", "item_id", "barcode", "buy_count", "total_price", "minus_value",
+    "bus_type", "store_code", "shop_type", "sub_order_status", "modify_time",
+)
 
 CHANGE_ORDER = ("modified_at", *ARRIVAL_ORDER)
 
@@ -25,8 +28,14 @@ def data_fields(*names: str) -> list[Column]:
     return [data_field(name) for name in names]
 
 
-def decode_changes(records: DataFrame) -> DataFrame:
-    """Add the envelope, ``order_id``, ``sub_order_id``, ``modified_at`` and ``reason`` to feed records."""
+def decode_changes(records: DataFrame, row_shape: str = KNOWN_ROW) -> DataFrame:
+    """Add the envelope, ``order_id``, ``sub_order_id``, ``modified_at`` and ``reason`` to feed records.
+
+    In the envelope, ``tp`` is the operation, ``es`` an opaque stamp and ``data`` the row after the change; pass
+    ``TEXT_MAP`` as its shape to keep unknown fields too. ``updata`` has the old values of the changed fields. It
+    is always a map, because a struct cannot tell an absent field from a null one.
+    """
+    envelope = f"struct<tp: string, es: string, data: {row_shape}, updata: {TEXT_MAP}>"
     is_line = F.col("topic") == LINE_FEED
     reason = first_defect(
         bad_tp=F.expr("tp IS NULL OR tp NOT IN ('INSERT', 'UPDATE', 'DELETE')"),
@@ -36,7 +45,7 @@ def decode_changes(records: DataFrame) -> DataFrame:
         bad_modify_time=F.isnull("modified_at"),
     )
     return (
-        records.withColumn("body", parse_object("payload", ENVELOPE))
+        records.withColumn("body", parse_object("payload", envelope))
         .select("*", "body.*")
         .withColumns({
             "order_id": data_field("order_id"),

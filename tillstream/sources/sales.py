@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import MONEY, parse_amount, parse_count
-from tillstream.functions.payloads import parse_object
+from tillstream.functions.payloads import parse_object, text_struct
 from tillstream.functions.text import is_empty
 from tillstream.functions.times import hour_key, parse_time, utc_date
 from tillstream.sources.tables import PAID_FEED, read_feed
@@ -26,7 +26,7 @@ _OLDER_NAMES = {
     "json_create_time": "json_createTime",
 }
 
-_MESSAGE = "struct<" + ", ".join(f"{name}: string" for name in (*MESSAGE_FIELDS, *_OLDER_NAMES.values())) + ">"
+_MESSAGE = text_struct(*MESSAGE_FIELDS, *_OLDER_NAMES.values())
 
 
 def decode_sales(records: DataFrame) -> DataFrame:

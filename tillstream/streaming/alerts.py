@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.orders import first_events, order_events, paid_in_time
-from tillstream.operators.payments import header_payments, line_payments
 from tillstream.operators.watermarks import watermarked
 from tillstream.operators.window_join import window_join
 from tillstream.settings import DEFAULTS, Settings
@@ -28,16 +27,17 @@ def unmatched_paid_lines_stream(
     """Append to the log ``unmatched_lines`` each paid line whose header has not come within the allowed lateness."""
     out = Output(spark, output)
     alert = ["record_id", "order_id", "sub_order_id", "modified_at", "total_price"]
-    payments = open_payments(source, out, settings, *CHANGE_FEEDS)
-    handover = out.log("handover/payment_times", payments.select(*alert).schema)
+    payments = open_payments(source, out, settings, *CHANGE_FEEDS).select(*alert)
+    handover = out.log("handover/payment_times", payments.schema)
+    is_line = F.isnotnull("sub_order_id")
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
         # Only a header's time matters here, and its copies would multiply in the join.
-        times = header_payments(delivered).select("order_id", "modified_at").distinct()
-        handover.append(union_all([line_payments(delivered).select(*alert), times]), delivery)
+        header_times = delivered.where(~is_line).select("order_id", "modified_at").distinct()
+        handover.append(union_all([delivered.where(is_line), header_times]), delivery)
 
     both = handover.stream()
-    joined = window_join(both.where("sub_order_id IS NOT NULL"), both.where("sub_order_id IS NULL"), settings, "left")
+    joined = window_join(both.where(is_line), both.where(~is_line), settings, "left")
     unmatched = joined.where("header.order_id IS NULL").select(*[f"line.{name}" for name in alert])
     alerts = out.log("unmatched_lines", unmatched.schema)
     run(out, settings, Stage("payment_times", payments, collapse), Stage("unmatched_lines", unmatched, alerts.append))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import parse_amount, parse_count
+from tillstream.functions.payloads import TEXT_MAP
 from tillstream.functions.text import sorted_list
 from tillstream.operators.ranking import last_per
 from tillstream.settings import DEFAULTS, Settings
@@ -26,7 +27,7 @@ def change_log_landing_stream(
     """
     out = Output(spark, output)
     summary = ["tp", "es", "order_id", "sub_order_id", "modified_at", "changed_fields"]
-    decoded = decode_changes(open_feeds(source, out, settings, *CHANGE_FEEDS))
+    decoded = decode_changes(open_feeds(source, out, settings, *CHANGE_FEEDS), TEXT_MAP)
     sifted = sift(decoded.withColumn("changed_fields", sorted_list(F.map_keys("updata"))), [*summary, "data", "updata"])
     log = out.log("change_log", accepted(sifted).schema)
     run(out, settings, intake_stage("change_log", sifted, out, log.append))

@@ -7,7 +7,6 @@ from tillstream.operators.payments import payments_of
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
 from tillstream.sources import kafka
-from tillstream.sources.changes import decode_changes
 from tillstream.sources.commands import valid_commands
 from tillstream.sources.offsets import committed_offsets, from_offsets, resume_offsets
 from tillstream.sources.sales import decode_sales
@@ -26,7 +25,7 @@ def open_feeds(source: str, out: Output, settings: Settings, *topics: str) -> Da
 
 def open_payments(source: str, out: Output, settings: Settings, *topics: str) -> DataFrame:
     """The payments of the given change feeds as a stream."""
-    return payments_of(decode_changes(open_feeds(source, out, settings, *topics)), settings)
+    return payments_of(open_feeds(source, out, settings, *topics), settings)
 
 
 def open_sales(source: str, out: Output, settings: Settings) -> DataFrame:

@@ -73,10 +73,9 @@ def keyed_live_sets_stream(
         touched = _with_unnamed(sets.read(matching=keys, before=delivery), named)
 
         played = store.play(union_all([_restoring_commands(touched, named), store.with_deadlines(commands)]))
-        # A stored set's first life is the one that was restored; only that one still has the unnamed members.
-        living = materialize(
-            store.living_keys(played, clock).join(touched.withColumn("life", F.lit(1)), ["store_key", "life"], "left")
-        )
+        # Only a set that is still in its restored life has kept its unnamed members.
+        restored = touched.withColumn("life", F.lit(store.RESTORED_LIFE))
+        living = materialize(store.living_keys(played, clock).join(restored, ["store_key", "life"], "left"))
         sizes = living.selectExpr(
             "store_key", "size + if(unnamed > 0, unnamed - 1, 0) AS set_size", "timestamp_micros(expiry) AS expires_at"
         )
@@ -100,9 +99,6 @@ def _with_unnamed(sets: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _restoring_commands(sets: DataFrame, named: DataFrame) -> DataFrame:
-    """Adds that rebuild the stored sets. One null member, which no command can remove, stands for all unnamed ones.
-
-    They have no time, so they sort before every real command.
-    """
+    """Adds that rebuild the stored sets. One null member, which nothing can remove, stands for the unnamed ones."""
     restored = union_all([named.join(sets, "store_key"), sets.where("unnamed > 0")])
     return restored.selectExpr(*MEMBER, "'sadd' AS op", "unix_micros(expires_at) AS until")

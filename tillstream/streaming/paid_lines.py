@@ -16,7 +16,7 @@ from tillstream.operators.enrichment import enrich, message
 from tillstream.operators.lookups import CurrentLookups
 from tillstream.operators.payments import header_payments, line_payments, sift_payments
 from tillstream.operators.ranking import first_per
-from tillstream.operators.window_join import flatten_pairs, window_join
+from tillstream.operators.window_join import flatten_pairs, window_join, without_repeats
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks import kafka
 from tillstream.sinks.log import Log
@@ -71,9 +71,7 @@ def paid_line_stages(source: str, out: Output, settings: Settings) -> list[Stage
     joined_log = out.log("handover/joined_lines", pairs.schema)
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
-        # Only the first of a row's payments in one second can win, and copies would multiply in the join.
-        same_payment = ["topic", "order_id", "sub_order_id", "modified_at"]
-        payment_log.append(first_per(delivered, same_payment, ["record_id"]), delivery)
+        payment_log.append(without_repeats(delivered), delivery)
 
     def choose(delivered: DataFrame, delivery: int) -> None:
         lines = first_per(delivered, ["sub_order_id"], ["precedence"])

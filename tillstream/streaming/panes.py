@@ -1,124 +1,26 @@
 """The join of header and line payments seen window by window."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstream.functions.windows import SlidingWindows
 from tillstream.operators.payments import header_payments, line_payments
-from tillstream.operators.timeline import Timeline, running_max
-from tillstream.operators.window_join import PAIR_IDS, pair_seconds, window_join
+from tillstream.operators.window_join import window_panes
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.tables import ARRIVAL_ORDER, CHANGE_FEEDS, HEADER_FEED, LINE_FEED, union_all
-from tillstream.storage import materialize
+from tillstream.sources.tables import HEADER_FEED, LINE_FEED
 from tillstream.streaming.feeds import open_payments
 from tillstream.streaming.runner import Stage, run
 
-__all__ = ["window_join_panes_stream", "window_refire_stream"]
-
-_HELD_PAYMENTS = (
-    "topic string, arrived_at timestamp, record_id long, order_id string, sub_order_id string, second long,"
-    " delivery long, progress long"
-)
-_FIRINGS = (
-    "window_start timestamp, order_id string, firing string, trigger_topic string, trigger_record_id long,"
-    " header_record_id long, line_record_id long, sub_order_id string"
-)
-
-# Earlier than any time: the progress of a feed that has had no payment yet.
-_NOT_STARTED = -(2**62)
+__all__ = ["window_join_panes_stream"]
 
 
 def window_join_panes_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append to the log ``panes`` each pair of a header and a line payment once for every window that it shares.
-
-    The windows are listed after the join, so the join's state holds each line once.
-    """
+    """Append to the log ``panes`` each pair of a header and a line payment once for every window that it shares."""
     out = Output(spark, output)
     lines = line_payments(open_payments(source, out, settings, LINE_FEED))
     headers = header_payments(open_payments(source, out, settings, HEADER_FEED))
-    shared = SlidingWindows.of(settings).shared_starts(*pair_seconds())
-    panes = (
-        window_join(lines, headers, settings)
-        .select(F.explode(shared).alias("window_start"), *map(F.expr, PAIR_IDS))
-        .withColumn("window_start", F.timestamp_seconds("window_start"))
-    )
+    panes = window_panes(lines, headers, settings)
     log = out.log("panes", panes.schema)
     run(out, settings, Stage("panes", panes, log.append))
     return log.read()
-
-
-def window_refire_stream(
-    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Emit an order's window when it closes, and again in full for each payment that lands in it late.
-
-    Progress is the older of the two feeds' newest payment times. It is followed record by record in arrival
-    order, so the result does not depend on how the feeds are cut into deliveries. A window fires "on_time" when
-    progress reaches its end, fires "late" for each payment that arrives within ``lateness_seconds`` after that,
-    and ignores later ones. The log ``firings`` gets one row per firing and pair then in the window.
-    """
-    out = Output(spark, output)
-    payments = open_payments(source, out, settings, *CHANGE_FEEDS).select(
-        "topic", *ARRIVAL_ORDER, "order_id", "sub_order_id", F.unix_seconds("modified_at").alias("second")
-    )
-    held = out.table("held_payments", _HELD_PAYMENTS)
-    log = out.log("firings", _FIRINGS)
-
-    def fire(arrivals: DataFrame, delivery: int) -> None:
-        earlier = held.read(before=delivery)
-        newest = _newest_seconds(earlier)
-        known = materialize(earlier.unionByName(_with_progress(arrivals, delivery, newest)))
-        before, after = min(newest.values()), min(_newest_seconds(known).values())
-        log.append(_firings(known, delivery, before, after, settings), delivery)
-        released_at = SlidingWindows.of(settings).last_end(F.col("second")) + settings.lateness_seconds
-        held.replace(known.where(released_at > after), delivery)
-
-    run(out, settings, Stage("firings", payments, fire))
-    return log.read()
-
-
-def _newest_seconds(payments: DataFrame) -> dict[str, int]:
-    """Each feed's newest payment time. That payment is never released, so the held ones are enough to tell."""
-    return dict.fromkeys(CHANGE_FEEDS, _NOT_STARTED) | dict(payments.groupBy("topic").max("second").collect())
-
-
-def _with_progress(arrivals: DataFrame, delivery: int, newest: dict[str, int]) -> DataFrame:
-    """Stamp each payment with its ``delivery`` and the ``progress`` at its arrival."""
-    arrivals = arrivals.withColumn("delivery", F.lit(delivery).cast("long"))
-    seen = {topic: running_max(F.when(F.col("topic") == topic, F.col("second"))) for topic in newest}
-    progress = F.least(*[F.greatest(topic, F.lit(second)) for topic, second in newest.items()])
-    scanned = Timeline.of(arrivals, ["delivery"], [*ARRIVAL_ORDER, "topic"], like=arrivals).scan(**seen)
-    return scanned.rows.withColumn("progress", progress).drop(*seen)
-
-
-def _firings(payments: DataFrame, delivery: int, before: int, after: int, settings: Settings) -> DataFrame:
-    """What fires in a delivery that moves progress from ``before`` to ``after``."""
-    pane = ["order_id", "start"]
-    end = F.col("start") + settings.window_seconds
-    late_arrival = F.when(F.col("progress") >= end, F.struct("delivery", *ARRIVAL_ORDER, "topic"))
-    members = (
-        payments.withColumn("start", F.explode(SlidingWindows.of(settings).starts(F.col("second"))))
-        .where(F.col("progress") < end + settings.lateness_seconds)
-        .withColumn("late", late_arrival)
-    )
-    headers = members.where(F.col("topic") == HEADER_FEED).alias("header")
-    lines = members.where(F.col("topic") == LINE_FEED).alias("line")
-    pairs = lines.join(headers, pane).selectExpr("start", *PAIR_IDS, "greatest(header.late, line.late) AS completed")
-    pairs = materialize(pairs)
-
-    closing = pairs.where(F.isnull("completed") & (end > before) & (end <= after))
-    triggers = members.where(F.col("late.delivery") == delivery).selectExpr(*pane, "late AS trigger")
-    refired = pairs.join(triggers, pane).where("completed IS NULL OR completed <= trigger")
-    return union_all([closing, refired]).selectExpr(
-        "timestamp_seconds(start) AS window_start",
-        "order_id",
-        "nvl2(trigger, 'late', 'on_time') AS firing",
-        "trigger.topic AS trigger_topic",
-        "trigger.record_id AS trigger_record_id",
-        "header_record_id",
-        "line_record_id",
-        "sub_order_id",
-    )

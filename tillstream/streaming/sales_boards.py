@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import null_if_empty, or_default
 from tillstream.operators.lookups import CurrentLookups
 from tillstream.operators.ranking import top_per
-from tillstream.operators.sales import (
-    SALE_COLUMNS,
-    first_sales,
-    in_scope,
-    live_sales_figures,
-    order_totals,
-)
+from tillstream.operators.sales import SALE_COLUMNS, first_sales, in_scope, live_sales_figures, order_totals
 from tillstream.operators.watermarks import watermarked
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
@@ -21,7 +15,12 @@ from tillstream.sources.tables import LINE_FEED
 from tillstream.streaming.feeds import open_payments, open_sales
 from tillstream.streaming.runner import Stage, run
 
-__all__ = ["buyer_hourly_sales_stream", "hourly_top_items_stream", "payment_rate_sliding_stream"]
+__all__ = [
+    "buyer_hourly_sales_stream",
+    "dept_hourly_sales_stream",
+    "hourly_top_items_stream",
+    "payment_rate_sliding_stream",
+]
 
 _TOP_ITEMS = "pay_hour string, place int, item_id string, item_name string, revenue decimal(28,2), units long"
 
@@ -30,18 +29,27 @@ def buyer_hourly_sales_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the table ``buyer_hourly_sales``: each merchandiser's hourly figures, counting each sub-order once."""
-    out = Output(spark, output)
-    keys = ["pay_hour", "buyer"]
-    sales = first_sales(open_sales(source, out, settings), *SALE_COLUMNS, or_default("buyer").alias("buyer"))
-    orders = out.log("handover/buyer_orders", order_totals(sales, keys).schema)
+    return _hourly_sales_by("buyer", "buyer_hourly_sales", source, Output(spark, output), settings)
+
+
+def dept_hourly_sales_stream(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the table ``dept_hourly_sales``: each department's hourly figures, counting each sub-order once."""
+    return _hourly_sales_by("dept_id", "dept_hourly_sales", source, Output(spark, output), settings)
+
+
+def _hourly_sales_by(field: str, name: str, source: str, out: Output, settings: Settings) -> DataFrame:
+    keys = ["pay_hour", field]
+    sales = first_sales(open_sales(source, out, settings), *SALE_COLUMNS, or_default(field).alias(field))
+    orders = out.log("handover/order_totals", order_totals(sales, keys).schema)
+
+    def sum_orders(new_sales: DataFrame, delivery: int) -> None:
+        orders.append(order_totals(new_sales, keys), delivery)
+
     figures = live_sales_figures(orders.stream(), keys).withColumnRenamed("lines", "sub_orders")
-    table = out.table("buyer_hourly_sales", figures.schema, keys)
-    run(
-        out,
-        settings,
-        Stage("first_sales", sales, lambda new, delivery: orders.append(order_totals(new, keys), delivery), "update"),
-        Stage("buyer_hours", figures, table.upsert, "update"),
-    )
+    table = out.table(name, figures.schema, keys)
+    run(out, settings, Stage("first_sales", sales, sum_orders, "update"), Stage(name, figures, table.upsert, "update"))
     return table.read()
 
 
