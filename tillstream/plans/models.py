@@ -102,8 +102,9 @@ def item_category_fill(spark: SparkSession, source: str) -> DataFrame:
     """Propose a category, from the words of its name, for each item whose category lookup misses.
 
     Labelled items whose id ends in 0 or 5 are kept out of training and predicted too, so comparing
-    ``predicted_cid1`` with ``known_cid1`` shows the accuracy. The model is naive Bayes; a name without a known
-    word gets the commonest category.
+    ``predicted_cid1`` with ``known_cid1`` shows the accuracy. Each word votes for the categories by their share
+    of the training items that have it, a rare word a little less. A name without a known word gets the commonest
+    category.
     """
     entries = read_entries(spark, source)
     names = dimension(entries, "item_name").toDF("item_id", "name").where("name != ''")
@@ -119,26 +120,20 @@ def item_category_fill(spark: SparkSession, source: str) -> DataFrame:
     training = items.where("training").selectExpr("known_cid1 AS cid1", "words")
     to_predict = items.where("NOT training")
 
-    size = training.select(F.count("*")).scalar()
-    priors = training.groupBy("cid1").count().select("cid1", (F.col("count") / size).alias("prior"))
-    # Decimal weights add up exactly, so ties between categories do not depend on the order of the sum.
-    weight = F.log1p(F.col("count") / (F.col("prior") * _WORD_PRIOR_ITEMS)).cast("decimal(18,9)")
-    evidence = materialize(
-        training.select("cid1", F.explode("words").alias("word"))
-        .groupBy("word", "cid1")
-        .count()
-        .join(priors, "cid1")
-        .select("word", "cid1", "prior", weight.alias("weight"))
-    )
+    uses = materialize(training.select("cid1", F.explode("words").alias("word")).groupBy("word", "cid1").count())
+    totals = uses.groupBy("word").agg((F.sum("count") + _WORD_PRIOR_ITEMS).alias("total"))
+    # Decimal shares add up exactly, so ties between categories do not depend on the order of the sum.
+    share = "cast(count / total AS decimal(18,12)) AS share"
+    votes = materialize(uses.join(totals, "word").selectExpr("word", "cid1", share))
     best = (
         to_predict.select("item_id", F.explode("words").alias("word"))
-        .join(evidence, "word")
+        .join(votes, "word")
         .groupBy("item_id", "cid1")
-        .agg((F.sum("weight") + F.log(F.max("prior"))).alias("score"))
+        .agg(F.sum("share").alias("score"))
         .groupBy("item_id")
         .agg(_best("cid1", "score").alias("cid1"))
     )
-    commonest = priors.select(_best("cid1", "prior")).scalar()
+    commonest = training.groupBy("cid1").count().select(_best("cid1", "count")).scalar()
     predicted = F.coalesce("cid1", commonest).alias("predicted_cid1")
     return to_predict.join(best, "item_id", "left").select("item_id", "known_cid1", predicted)
 

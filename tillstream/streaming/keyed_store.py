@@ -84,7 +84,8 @@ def keyed_live_sets_stream(
         ended = union_all([touched, expired]).select("store_key").join(continued, "store_key", "left_anti")
 
         dropped = named.unionByName(members.read(matching=ended, before=delivery))
-        members.upsert(store.surviving_writes(played, living), delivery, delete=dropped)
+        kept = store.surviving_writes(played, living).where("member_key IS NOT NULL")
+        members.upsert(kept, delivery, delete=dropped)
         sets.upsert(sizes, delivery, delete=ended)
 
     run(out, settings, Stage("sets", open_commands(source, out, settings, "sadd", "srem", "del"), apply))
