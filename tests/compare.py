@@ -24,6 +24,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, as adaptive execution finally ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def query(source, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the tables of a source folder."""
     connection = duckdb.connect()

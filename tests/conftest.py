@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.compare import plan_of
 from tests.made_up import Source
 from tillstream.operators.slicing import MIN_SLICE_ROWS
 from tillstream.session import configured
@@ -43,6 +44,21 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every frame that is written during the test."""
+    plans = []
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def recording_writer(frame):
+        plans.append(plan_of(frame))
+        return writer(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return plans
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def slicing(request, spark):
     """Run a test twice: as it is, and with every key of more than a few rows treated as hot."""

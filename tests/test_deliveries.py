@@ -90,7 +90,8 @@ def test_a_closed_hour_is_published_once_and_released(spark, source, output, res
     source.sales(sale("A_2", 1), sale("B_2", 1.5 * HOUR))
     assert rows_of(resume("hourly_sales_closed_stream")) == [("2024030810", 1, Decimal(20), 2)]
     source.sales(sale("too late_1", 2), sale("C_1", 9 * HOUR))
-    assert rows_of(resume("hourly_sales_closed_stream"), "pay_hour", "total_sale") == [("2024030810", 20), ("2024030811", 20)]
+    closed = resume("hourly_sales_closed_stream")
+    assert rows_of(closed, "pay_hour", "total_sale") == [("2024030810", 20), ("2024030811", 20)]
     states = [spark.read.load(f"{output}/checkpoints/closed_hours", "statestore", operatorId=n) for n in (0, 1)]
     assert [row for state in states for row in rows_of(state, "key.pay_hour")] == [("2024030819",)]
 
@@ -162,7 +163,8 @@ def test_repeats_do_not_prolong_a_sub_orders_memory(spark, source, output, resum
 
 
 def test_a_fallen_member_is_replaced_and_a_deleted_ranking_removed(source, resume):
-    source.commands(*[command(n, "zadd", "r", f"m{n:02d}", amount=n) for n in range(11)], command(20, "zincr", "s", "x", amount=1))
+    source.commands(*[command(n, "zadd", "r", f"m{n:02d}", amount=n) for n in range(11)])
+    source.commands(command(20, "zincr", "s", "x", amount=1))
     assert ("m00",) not in rows_of(resume("keyed_leaderboard_stream"), "member_key")
     source.commands(command(30, "zincr", "r", "m10", amount=-99), command(31, "del", "s"))
     board = resume("keyed_leaderboard_stream")
@@ -170,7 +172,8 @@ def test_a_fallen_member_is_replaced_and_a_deleted_ranking_removed(source, resum
 
 
 def test_sets_are_released_when_they_expire_or_empty(spark, source, output, resume):
-    source.commands(*[command(0, "sadd", key, member, ttl=60) for key in ("idle", "emptied", "renewed") for member in "ab"])
+    keys = ("idle", "emptied", "renewed")
+    source.commands(*[command(0, "sadd", key, member, ttl=60) for key in keys for member in "ab"])
     resume("keyed_live_sets_stream")
     source.commands(
         command(1, "srem", "emptied", "a"), command(2, "srem", "emptied", "b"), command(3, "sadd", "emptied", "c"),
@@ -180,10 +183,29 @@ def test_sets_are_released_when_they_expire_or_empty(spark, source, output, resu
     assert rows_of(read_table(spark, f"{output}/members")) == [("emptied", "c"), ("renewed", "a"), ("renewed", "b")]
 
 
+def test_either_main_job_can_run_and_resume_alone(spark, source, output):
+    def run(*stages: str):
+        return rows_of(JOBS["orders_to_hourly_sales_stream"](spark, source.path, output, Settings(stages=stages)))
+
+    for order in "AB":
+        source.headers(header_payment(order, 0))
+        source.lines(line_payment(f"{order}_1", 0))
+        assert run("changes", "join", "publish") == []
+    assert run("sales", "hours") == run() == [("2024030810", 2, Decimal(60), 4)]
+    with pytest.raises(ValueError, match="the stages of this job"):
+        run("hourz")
+
+
 def test_both_main_jobs_keep_running_with_a_trigger(spark, source, output):
+    def orders_so_far() -> int:
+        try:
+            return read_table(spark, f"{output}/hourly_sales").first().total_order_num
+        except FileNotFoundError:
+            return 0
+
     def wait_for_orders(count: int) -> None:
         deadline = time.monotonic() + 120
-        while not (list(Path(output).glob("hourly_sales/writes-*")) and read_table(spark, f"{output}/hourly_sales").first()[1] == count):
+        while orders_so_far() != count:
             assert job.is_alive() and time.monotonic() < deadline
             time.sleep(0.5)
 

@@ -44,14 +44,18 @@ def test_hourly_orders_and_consumers(spark, tables):
 
 def test_daily_and_weekly_reach(spark, tables):
     visits = spec_rows(
-        tables, "sales", "DISTINCT body ->> 'shop_id' AS shop, pay_date, consumer_id", "WHERE shop != '' AND consumer_id != ''"
+        tables,
+        "sales",
+        "DISTINCT body ->> 'shop_id' AS shop, pay_date, consumer_id",
+        "WHERE shop != '' AND consumer_id != ''",
     )
     consumers: dict[str, dict] = {}
     for shop, day, consumer in visits:
         consumers.setdefault(shop, {}).setdefault(day, set()).add(consumer)
 
     def reach(shop, last_day, days: int):
-        return about(len({c for day, some in consumers[shop].items() if 0 <= (last_day - day).days < days for c in some}))
+        recent = [some for day, some in consumers[shop].items() if 0 <= (last_day - day).days < days]
+        return about(len(set().union(*recent)))
 
     days = sorted({(shop, day) for shop, day, _ in visits})
     expected = [(shop, day, reach(shop, day, 1), reach(shop, day, 7)) for shop, day in days]
@@ -63,7 +67,10 @@ def test_delay_quantiles(spark, tables):
         row
         for name, time in (("changes", "modified_at"), ("sales", "paid_at"))
         for row in spec_rows(
-            tables, name, f"topic, arrived_at::DATE, list((epoch_us(arrived_at) - epoch_us({time})) / 1e6)", "GROUP BY 1, 2"
+            tables,
+            name,
+            f"topic, arrived_at::DATE, list((epoch_us(arrived_at) - epoch_us({time})) / 1e6)",
+            "GROUP BY 1, 2",
         )
     )
     for actual, (topic, day, seconds) in zip(rows_of(feed_delay_quantiles(spark, tables)), delays, strict=True):
@@ -76,8 +83,10 @@ def test_delay_quantiles(spark, tables):
 
 def test_hot_keys(spark, tables):
     reported = {(table, key): figures for table, key, *figures in rows_of(hot_key_detection(spark, tables))}
-    for table, column in (("order_header_feed", "msg_key"), ("order_line_feed", "msg_key"), ("store_commands", "store_key")):
-        counts = dict(query(tables, f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1").fetchall())
+    key_columns = {"order_header_feed": "msg_key", "order_line_feed": "msg_key", "store_commands": "store_key"}
+    for table, column in key_columns.items():
+        counted = query(tables, f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1")
+        counts = dict(counted.fetchall())
         total = sum(counts.values())
         for key, rows in counts.items():
             if (table, key) in reported:

@@ -38,7 +38,8 @@ def test_anything_else_is_no_amount(check):
 
 
 def test_counts(check):
-    check(parse_count, {"2": 2, "-3": -3, "999999999": 999999999} | dict.fromkeys(["1234567890", "1.0", "", "2件", None]))
+    check(parse_count, {"2": 2, "-3": -3, "999999999": 999999999})
+    check(parse_count, dict.fromkeys(["1234567890", "1.0", "", "2件", None]))
 
 
 def test_times_must_be_real_and_ignore_what_follows(check):
@@ -47,13 +48,15 @@ def test_times_must_be_real_and_ignore_what_follows(check):
         "2024-03-10 02:30:00.975+08:00": datetime(2024, 3, 10, 2, 30),
         "0001-01-01 00:00:00": datetime(1, 1, 1),
     }
-    bad = ["2023-02-29 10:00:00", "2024-13-01 10:00:00", "0000-01-01 00:00:00", "2024-03-10", "2024/03/10 10:00:00", None]
+    bad = ["2023-02-29 10:00:00", "2024-13-01 10:00:00", "0000-01-01 00:00:00"]
+    bad += ["2024-03-10", "2024/03/10 10:00:00", None]
     check(parse_time, good | dict.fromkeys(bad))
 
 
 def test_dates_hours_and_durations_do_not_follow_the_session_zone(check):
     check(hour_key, {"2019-04-13 10:33:57": "2019041310"})
-    check(lambda text: utc_date(parse_time(text)), {"2024-03-10 00:00:00": date(2024, 3, 10), "1969-12-31 23:59:59": date(1969, 12, 31)})
+    dates = {"2024-03-10 00:00:00": date(2024, 3, 10), "1969-12-31 23:59:59": date(1969, 12, 31)}
+    check(lambda text: utc_date(parse_time(text)), dates)
     check(lambda text: plus_seconds(parse_time(text), 72 * 3600), {"2024-03-09 12:00:00": datetime(2024, 3, 12, 12)})
     check(lambda _: clock_text(datetime(2024, 3, 9, 1, 2, 3)), {"": "2024-03-09 01:02:03"})
 
@@ -64,13 +67,19 @@ def test_java_hash_works_on_utf16_code_units(check):
 
 def test_defaults_and_packed_pieces(check):
     check(or_default, {"x": "x", " ": " ", "": "-1", None: "-1"})
-    check(lambda text: packed_piece(text, 3), {"23_Food_Snacks_X": "Snacks", "23_Food": "-1", "1_2__4": "-1", None: "-1"})
+    third_pieces = {"23_Food_Snacks_X": "Snacks", "23_Food": "-1", "1_2__4": "-1", None: "-1"}
+    check(lambda text: packed_piece(text, 3), third_pieces)
 
 
 def test_only_a_whole_json_object_is_parsed(check):
     # Corrupted payloads, made up for this test.
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":tr', '{"a":1}}', '{"a":1}{}', "{'a':1}", '{"a":NaN}']
-    good = {"{}": [], ' {"a" : 1} ': [("a", "1")], '{"\\u0061":null}': [("a", None)], '{"a":{"b": 2}}': [("a", '{"b":2}')]}
+    good = {
+        "{}": [],
+        ' {"a" : 1} ': [("a", "1")],
+        '{"\\u0061":null}': [("a", None)],
+        '{"a":{"b": 2}}': [("a", '{"b":2}')],
+    }
     check(lambda text: parse_object(text, TEXT_MAP), good | dict.fromkeys(broken))
 
 
@@ -87,4 +96,5 @@ def test_messages_keep_null_fields_and_quote_numbers(check):
     [("[10,100]", {"10", "50", "100"}), ("(10,100)", {"50"}), ("(-inf,10]", {"-5", "10"}), ("[100.01,+inf)", {"101"})],
 )
 def test_ranges(check, interval, inside):
-    check(lambda text: in_range(parse_amount(text), interval), {n: n in inside for n in ("-5", "10", "50", "100", "101")})
+    cases = {number: number in inside for number in ("-5", "10", "50", "100", "101")}
+    check(lambda text: in_range(parse_amount(text), interval), cases)

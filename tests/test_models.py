@@ -65,7 +65,8 @@ def test_payment_scores_match_the_rate_of_each_segment(spark, sample):
 
 def test_null_and_unseen_values_get_a_score_that_ignores_the_outcome(spark, source):
     source.headers(opening("old", 0), header_payment("old", 5), opening("older", 0, order_type="STD"))
-    source.headers(opening("paid", 8 * DAY, order_type="new", pay_time="now"), opening("unpaid", 8 * DAY, order_type="new"))
+    source.headers(opening("paid", 8 * DAY, order_type="new", pay_time="now"))
+    source.headers(opening("unpaid", 8 * DAY, order_type="new"))
     (_, paid, one), (_, unpaid, other) = rows_of(payment_propensity(spark, source.path))
     assert (paid, unpaid) == (True, False) and 0 < one == other < 1
 

@@ -49,7 +49,8 @@ def test_which_order_changes_are_payments(spark, source):
         change("UPDATE", 0, order_id="no old values", pay_time="now"),
         change("DELETE", 0, {"pay_time": ""}, order_id="deleted", pay_time="now"),
     )
-    assert ids(paid_order_changes(spark, source.path), "order_id") == ["filled in", "inserted paid", "new value ignored"]
+    payments = paid_order_changes(spark, source.path)
+    assert ids(payments, "order_id") == ["filled in", "inserted paid", "new value ignored"]
 
 
 def test_which_line_changes_are_payments(spark, source):
@@ -68,7 +69,8 @@ def test_which_line_changes_are_payments(spark, source):
 
 def test_a_gap_of_four_seconds_matches_only_from_an_even_second(spark, source):
     source.headers(header_payment("even", 0), header_payment("odd", 1))
-    source.lines(*[line_payment(f"{order}_1", start + gap) for order, start in (("even", 0), ("odd", 1)) for gap in range(6)])
+    source.lines(*[line_payment("even_1", gap) for gap in range(6)])
+    source.lines(*[line_payment("odd_1", 1 + gap) for gap in range(6)])
     assert rows_of(window_join_pairs(spark, source.path), "order_id", "gap_seconds", "shared_windows") == [
         *[("even", gap, shared) for gap, shared in enumerate([3, 2, 2, 1, 1])],
         *[("odd", gap, shared) for gap, shared in enumerate([2, 2, 1, 1])],
@@ -134,6 +136,22 @@ def test_the_stream_resumes_with_its_waiting_payments_and_its_memory(source, res
     assert rows_of(resume(), "sub_order_id", "cid1") == [("first_1", "-1"), ("late_1", "91"), ("waiting_1", "91")]
 
 
+def test_the_join_releases_payments_beyond_the_lateness(spark, source, output, resume):
+    pay(source, "old_1", 30)
+    pay(source, "new_1", 1900)
+    resume()
+    for side in ("left", "right"):
+        state = spark.read.load(f"{output}/checkpoints/join", "statestore", joinSide=side)
+        assert set(ids(state, "value.order_id")) == {"new"}
+
+
+def test_the_stream_refuses_to_resume_with_another_join_key(resume):
+    resume()
+    resume(lateness_seconds=60)
+    with pytest.raises(ValueError, match="join_salts"):
+        resume(join_salts=16)
+
+
 def test_unreadable_lookups_fail_the_delivery_and_lose_nothing(source, resume):
     pay(source, "A_1", 10, store_code="first delivery")
     lookups = source.folder / "lookup_entries.parquet"
@@ -158,7 +176,8 @@ def test_a_sub_order_is_forgotten_after_the_memory_although_it_kept_repeating(so
 def test_saved_progress_wins_over_later_commits(spark, source, output):
     def commit(number: int, offset: int) -> None:
         where = {"group_name": "order_join", "partition_no": 0, "next_offset": offset, "committed_at": at(number)}
-        source.add("consumer_commits", [{"commit_id": 2 * number + n, "topic": t, **where} for n, t in enumerate(CHANGE_FEEDS)])
+        rows = [{"commit_id": 2 * number + n, "topic": topic, **where} for n, topic in enumerate(CHANGE_FEEDS)]
+        source.add("consumer_commits", rows)
 
     pay(source, "A_1", 0)
     pay(source, "B_1", 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.made_up import sale
-from tillstream import Settings, read_table
+from tillstream import Settings, read_table, superseded_folders
 from tillstream.plans.hourly_sales import hourly_sales_backfill
 from tillstream.sinks import table as table_module
 from tillstream.sinks.jdbc import upsert_statement
@@ -81,6 +81,7 @@ def test_replacing_a_table_removes_nothing_that_an_earlier_run_wrote(spark, outp
         saved = Output(spark, output).save("t", pairs((1, value)))
     assert rows_of(saved) == [(1, 3)]
     assert len(os.listdir(f"{output}/t")) == 4
+    assert superseded_folders(spark, f"{output}/t") == [f"{output}/t/writes-00000001-0000000{n}" for n in (2, 1)]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
@@ -132,6 +133,7 @@ def test_kafka_options():
 
 def test_kafka_rows_take_the_shape_of_a_stored_feed(spark):
     messages = spark.sql(
-        "SELECT binary('k') AS key, binary('{}') AS value, 2 AS partition, 7L AS offset, timestamp_seconds(0) AS timestamp"
+        "SELECT binary('k') AS key, binary('{}') AS value, 2 AS partition, 7L AS offset,"
+        " timestamp_seconds(0) AS timestamp"
     )
     assert rows_of(as_records(messages)) == [(2 * 2**48 + 7, 2, 7, datetime(1970, 1, 1), "k", "{}")]

@@ -1,9 +1,11 @@
 """Every job that has a SQL statement must return exactly its rows."""
 
+import re
+
 import pytest
 
 from tests.awkward import awkward_source
-from tests.compare import assert_matches_spec
+from tests.compare import assert_matches_spec, plan_of
 from tillstream.jobs import JOBS
 from tillstream.operators.lookups import MAX_BROADCAST_BYTES
 from tillstream.operators.slicing import MIN_SLICE_ROWS
@@ -22,9 +24,12 @@ def awkward(tmp_path_factory):
 
 
 @each_job
-def test_on_sample_data(spark, data_dir, name):
+def test_on_sample_data(spark, data_dir, written_plans, name):
     source = str(data_dir / "sf0.01")
-    assert_matches_spec(JOBS[name](spark, source), source, name)
+    result = JOBS[name](spark, source)
+    assert_matches_spec(result, source, name)
+    for plan in (*written_plans, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @each_job

@@ -1,6 +1,6 @@
 """Batch and streaming analytics for retail order feeds, on PySpark."""
 
 from tillstream.settings import Settings
-from tillstream.sinks.table import read_table
+from tillstream.sinks.table import read_table, superseded_folders
 
-__all__ = ["Settings", "read_table"]
+__all__ = ["Settings", "read_table", "superseded_folders"]

@@ -47,9 +47,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            parents=[common],
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in _own_parameters(job):
-            _add_option(command.add_argument, parameter.name, parameter.default, "see above")
+            _add_option(command.add_argument, parameter.name, parameter.default, "an option of this job")
     return parser
 
 
@@ -59,6 +65,8 @@ def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 def _add_option(add_argument: Callable[..., argparse.Action], name: str, default: object, description: str) -> None:
     """An option of the default's type that appears in the parsed arguments only if it is given."""
-    kind = {"type": type(default[0]), "nargs": "*"} if isinstance(default, tuple) else {"type": type(default)}
+    kind = {"type": type(default)}
+    if isinstance(default, tuple):
+        kind = {"type": type(default[0]) if default else str, "nargs": "*"}
     flag = "--" + name.replace("_", "-")
     add_argument(flag, default=argparse.SUPPRESS, help=f"{description} (default: {default!r})", **kind)

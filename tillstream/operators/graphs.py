@@ -14,7 +14,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     In every pass a node takes over its target's pointer, which doubles its reach. If any chain still had an
     end to find, some node on it would find it in the next pass; so a pass without progress leaves only loops.
     """
-    pointers = materialize(links.select("node", "target", F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended")))
+    pointers = materialize(links.selectExpr("node", "target", "1L AS depth", "false AS ended"))
     searching = pointers.count()
     while searching:
         onward = pointers.toDF("target", "next_target", "next_depth", "next_ended")

@@ -5,10 +5,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Timeline, latest
 from tillstream.sources.lookups import PREFIXES, dimension, in_dimension, lookup_key
-from tillstream.sources.tables import union_all
 from tillstream.storage import materialize
 
 # A session option: the largest dimension, in bytes, that is sent to every executor.

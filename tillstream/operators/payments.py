@@ -15,8 +15,8 @@ from tillstream.sources.validation import accepted, sift
 HEADER_TEXT = ("consumer_id", "pay_time", "buyer_province", "buyer_city", "order_type", "channel_id", "shop_id")
 LINE_TEXT = ("item_id", "barcode", "bus_type", "store_code", "shop_type")
 
-_IDENTITY = ("record_id", "arrived_at", "order_id", "modified_at")
-_MEASURES = ("buy_count", "total_price", "minus_value")
+_HEADER_ONLY = ("tp", "es", *HEADER_TEXT)
+_LINE_ONLY = ("sub_order_id", *LINE_TEXT, "buy_count", "total_price", "minus_value")
 
 
 def is_header_payment() -> Column:
@@ -60,11 +60,11 @@ def payments_of(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def header_payments(payments: DataFrame) -> DataFrame:
-    return payments.where(F.col("topic") == HEADER_FEED).select(*_IDENTITY, "tp", "es", *HEADER_TEXT)
+    """The header side."""
+    return payments.where(F.col("topic") == HEADER_FEED).drop("topic", *_LINE_ONLY)
 
 
 def line_payments(payments: DataFrame) -> DataFrame:
     """The line side. ``deal_price`` is the whole line's price after its discount, and may be negative."""
-    deal_price = (F.col("total_price") - F.col("minus_value")).cast(MONEY).alias("deal_price")
-    lines = payments.where(F.col("topic") == LINE_FEED)
-    return lines.select(*_IDENTITY, "sub_order_id", *LINE_TEXT, *_MEASURES, deal_price)
+    lines = payments.where(F.col("topic") == LINE_FEED).drop("topic", *_HEADER_ONLY)
+    return lines.withColumn("deal_price", (F.col("total_price") - F.col("minus_value")).cast(MONEY))

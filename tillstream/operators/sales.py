@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.numbers import money_total
 from tillstream.functions.times import parse_time
 from tillstream.operators.ranking import first_arrivals, first_per
 from tillstream.settings import DEFAULTS, Settings
-from tillstream.sources.tables import ARRIVAL_ORDER, union_all
+from tillstream.sources.tables import ARRIVAL_ORDER
 
 SALE_COLUMNS = ("pay_hour", "order_id", "total_price", "buy_count")
 FIGURES = ("total_order_num", "total_sale", "item_buy_num")

@@ -7,12 +7,12 @@ members and sizes then follow from window functions over each life of a key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.numbers import parse_amount
 from tillstream.operators.fold import Machine, fold
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Scan, Timeline, latest, previous, running_count, running_sum
 from tillstream.sources.commands import COMMAND_ORDER, deadline
-from tillstream.sources.tables import union_all
 from tillstream.storage import materialize
 
 ACCEPTED = "OK"
@@ -108,7 +108,8 @@ def play(commands: DataFrame) -> DataFrame:
         if revised.isEmpty():
             return union_all([*settled, played]).drop("stretch", "until", "empties", "emptied")
         settled.append(played.join(revised, stretch, "left_anti"))
-        marked = played.join(revised, stretch, "left_semi").selectExpr(*commands.columns, "stretch", "emptied AS empties")
+        unsettled = played.join(revised, stretch, "left_semi")
+        marked = unsettled.selectExpr(*commands.columns, "stretch", "emptied AS empties")
         decided = _decide(Timeline.of(marked, stretch, PLAY_ORDER, like=marked)).scan(life=_life())
 
 
@@ -164,7 +165,8 @@ def replies(valued: DataFrame) -> DataFrame:
 
 def living_keys(played: DataFrame, clock: int | None) -> DataFrame:
     """The ``kind``, ``expiry``, ``life`` and ``size`` of the keys present at ``clock``, after all commands."""
-    last = last_per(played.select("store_key", *PLAY_ORDER, "kind", "expiry", "life", "size"), ["store_key"], PLAY_ORDER)
+    states = played.select("store_key", *PLAY_ORDER, "kind", "expiry", "life", "size")
+    last = last_per(states, ["store_key"], PLAY_ORDER)
     return last.where(F.isnotnull("kind") & (F.isnull("expiry") | (F.col("expiry") >= clock))).drop(*PLAY_ORDER)
 
 

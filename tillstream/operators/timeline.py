@@ -15,8 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.slicing import SLICE, find_cuts, split_at
-from tillstream.sources.tables import union_all
 from tillstream.storage import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, 0)

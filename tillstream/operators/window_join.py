@@ -1,5 +1,7 @@
 """Joining header payments with the line payments of the same order that share a sliding window."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,11 @@ def window_join(lines: DataFrame, headers: DataFrame, settings: Settings = DEFAU
     reach = F.sequence(bucket(windows.first_start(second)), bucket(windows.last_end(second) - 1))
     lines = lines.withColumn("bucket", bucket(second))
     headers = headers.withColumn("bucket", F.explode(reach))
-    match = [F.expr("line.order_id = header.order_id AND line.bucket = header.bucket"), windows.share(*pair_seconds())]
+    match = [
+        F.expr("line.order_id = header.order_id AND line.bucket = header.bucket"),
+        # Left as a bare comparison, a stream would mistake this for a time range and warn at every delivery.
+        windows.share(*pair_seconds()).eqNullSafe(True),
+    ]
 
     if lines.isStreaming:
         # Adaptive execution splits a crowded bucket in batch. A stream has none, so its key is salted.
@@ -59,14 +65,15 @@ def window_join(lines: DataFrame, headers: DataFrame, settings: Settings = DEFAU
     return lines.alias("line").join(headers.alias("header"), match, how)
 
 
-def flatten_pairs(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flatten_pairs(pairs: DataFrame, settings: Settings = DEFAULTS, above_all: Sequence[Column] = ()) -> DataFrame:
     """Turn each joined pair into a paid line. ``joined_at`` is when the later of its two records arrived.
 
-    Of a sub-order's pairs, the one with the least ``precedence`` stands: the earliest common window, then the
-    earlier header, the earlier line and the lower record ids.
+    Of a sub-order's pairs, the one with the least ``precedence`` stands: the least numbers ``above_all``, then
+    the earliest common window, the earlier header, the earlier line and the lower record ids.
     """
     header_second, line_second = pair_seconds()
     precedence = F.array(
+        *above_all,
         SlidingWindows.of(settings).first_shared(header_second, line_second),
         header_second,
         line_second,

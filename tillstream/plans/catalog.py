@@ -37,7 +37,8 @@ def item_barcode_groups(spark: SparkSession, source: str) -> DataFrame:
     listings = materialize(sales.groupBy("item_id", "barcode").agg(F.sum("total_price").alias("sale")))
 
     # Linking each item to the least item of its barcode connects the same items as linking every pair would.
-    hubs = listings.where("barcode != ''").groupBy("barcode").agg(F.min("item_id").alias("b"), F.count("*").alias("items"))
+    barcodes = listings.where("barcode != ''").groupBy("barcode")
+    hubs = barcodes.agg(F.min("item_id").alias("b"), F.count("*").alias("items"))
     links = listings.join(materialize(hubs.where("items > 1")), "barcode").selectExpr("item_id AS a", "b")
     roots = connected_components(links).withColumnRenamed("node", "item_id")
 

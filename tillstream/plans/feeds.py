@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.payloads import TEXT_MAP, parse_object
 from tillstream.functions.times import utc_date
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import decode_changes, read_changes
 from tillstream.sources.sales import decode_sales, read_sales
-from tillstream.sources.tables import CHANGE_FEEDS, FEEDS, PAID_FEED, read_feed, read_input, union_all
+from tillstream.sources.tables import CHANGE_FEEDS, FEEDS, PAID_FEED, read_feed, read_input
 from tillstream.sources.validation import rejected
 
 __all__ = ["feed_rejects", "feed_field_profile", "feed_delay_quantiles", "hot_key_detection"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.numbers import MONEY_TOTAL, money_total
 from tillstream.functions.text import is_empty
 from tillstream.functions.times import hour_key, hour_key_of, plus_seconds
@@ -14,7 +15,7 @@ from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.hourly import open_hourly_table, upsert_hours
 from tillstream.sinks.output import Output
 from tillstream.sources.sales import decode_sales, read_sales
-from tillstream.sources.tables import ARRIVAL_ORDER, PAID_FEED, read_feed, read_input, union_all
+from tillstream.sources.tables import ARRIVAL_ORDER, PAID_FEED, read_feed, read_input
 from tillstream.sources.validation import sift
 from tillstream.storage import materialize
 

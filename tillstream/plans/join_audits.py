@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.windows import SlidingWindows
 from tillstream.operators.payments import header_payments, line_payments
 from tillstream.operators.timeline import Timeline, following, previous, running_max, running_sum
 from tillstream.operators.window_join import PAIR_IDS, pair_seconds, window_join, window_panes
 from tillstream.plans.paid_lines import read_payments
 from tillstream.settings import DEFAULTS, Settings
-from tillstream.sources.tables import ARRIVAL_ORDER, CHANGE_FEEDS, HEADER_FEED, union_all
+from tillstream.sources.tables import ARRIVAL_ORDER, CHANGE_FEEDS, HEADER_FEED
 from tillstream.storage import materialize
 
 __all__ = [
@@ -131,7 +132,8 @@ def late_change_audit(spark: SparkSession, source: str, settings: Settings = DEF
     lateness, and "dropped" beyond that.
     """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
-    arrivals = Timeline.of(payments.select("topic", *ARRIVAL_ORDER, "order_id", "modified_at"), ["topic"], ARRIVAL_ORDER)
+    payments = payments.select("topic", *ARRIVAL_ORDER, "order_id", "modified_at")
+    arrivals = Timeline.of(payments, ["topic"], ARRIVAL_ORDER)
     own, newest = F.unix_seconds("modified_at"), F.unix_seconds("newest_seen_at")
     overdue = newest - SlidingWindows.of(settings).last_end(own)
     verdict = F.when(overdue < 0, "in_time").when(overdue < settings.lateness_seconds, "late").otherwise("dropped")

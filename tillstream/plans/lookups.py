@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.numbers import amount_or_zero
 from tillstream.functions.text import is_empty, or_default
 from tillstream.operators.enrichment import department_fields
@@ -14,7 +15,7 @@ from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import CHANGE_ORDER
 from tillstream.sources.lookups import CORRECTION_ORDER, dimension, read_corrections, read_entries
-from tillstream.sources.tables import LINE_FEED, union_all
+from tillstream.sources.tables import LINE_FEED
 
 __all__ = ["lookup_dimensions", "lookup_merge", "lookup_history", "lookup_miss_report"]
 

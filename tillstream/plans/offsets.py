@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.timeline import Timeline, previous, running_max
 from tillstream.sources.offsets import COMMIT_ORDER, PARTITION, committed_offsets
-from tillstream.sources.tables import FEEDS, read_feed, read_input, union_all
+from tillstream.sources.tables import FEEDS, read_input, read_positions
 from tillstream.storage import materialize
 
 __all__ = ["feed_start_positions", "consumer_group_lag", "feed_offset_gaps"]
 
 
-def _positions(spark: SparkSession, source: str) -> DataFrame:
-    return read_feed(spark, source, *FEEDS).select(*PARTITION, "offset_no", "arrived_at")
-
-
 def feed_start_positions(spark: SparkSession, source: str) -> DataFrame:
     """Where a reader would start in every partition under each start mode, and how much it would have to read."""
-    records = _positions(spark, source)
+    records = read_positions(spark, source, *FEEDS)
     committed = committed_offsets(read_input(spark, source, "consumer_commits"))
     fixed_modes = spark.range(1).select(F.explode(F.lit(list(FEEDS))).alias("topic"))
     fixed_modes = fixed_modes.withColumn("start_mode", F.explode(F.lit(["earliest", "latest"])))
@@ -46,7 +43,7 @@ def consumer_group_lag(spark: SparkSession, source: str) -> DataFrame:
     compared = in_turn.scan(previous_offset=previous("next_offset")).rows
 
     # A record has no commit id, so it sorts before the commits made at the moment it arrived.
-    records = _positions(spark, source).withColumnRenamed("arrived_at", "committed_at")
+    records = read_positions(spark, source, *FEEDS).withColumnRenamed("arrived_at", "committed_at")
     events = Timeline.of(
         union_all([compared, records]), PARTITION, [*COMMIT_ORDER, "offset_no"], like=union_all([commits, records])
     )
@@ -66,7 +63,7 @@ def consumer_group_lag(spark: SparkSession, source: str) -> DataFrame:
 
 def feed_offset_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The runs of offsets missing between the records of each partition, as evidence of lost records."""
-    records = _positions(spark, source)
+    records = read_positions(spark, source, *FEEDS)
     return (
         Timeline.of(records, PARTITION, ["offset_no", "arrived_at"], like=records)
         .scan(offset_before=previous("offset_no"), before_at=previous("arrived_at"))

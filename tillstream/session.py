@@ -5,15 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a skewed join partition even where that costs a further shuffle.
+SKEW_OPTIONS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def open_session(name: str) -> SparkSession:
     """A session for the command line. The master and the resources come from ``spark-submit``."""
     spark = SparkSession.builder.appName(f"tillstream {name}").getOrCreate()
-    if spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin", None) is None:
-        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    for option, value in unless_set(spark, SKEW_OPTIONS).items():
+        spark.conf.set(option, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def unless_set(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """Those of the options that the session's owner has not chosen."""
+    return {name: value for name, value in options.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set session options for the length of a block, then put back what was there."""

@@ -28,6 +28,7 @@ class Settings:
 
     start: str = _setting("earliest", "where a new stream starts: earliest, latest or group:NAME")
     trigger_seconds: int = _setting(0, "seconds between deliveries; 0 reads what is available and stops")
+    stages: tuple[str, ...] = _setting((), "run only these stages of a streaming job, instead of all")
     feed_folder: str = _setting("", "the folder to stream from, if it is not the source folder")
     files_per_delivery: int = _setting(0, "most files of a feed in one delivery; 0 for no limit")
     join_salts: int = _setting(4, "tasks that share one order's burst of lines in a streaming join")

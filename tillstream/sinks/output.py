@@ -17,6 +17,7 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path) if path else scratch(spark, "output")
+        self.checkpoints = self.folder / "checkpoints"
 
     def table(
         self, name: str, schema: StructType | str, keys: Sequence[str] = (), newest_by: Sequence[str] = ()

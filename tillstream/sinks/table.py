@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.frames import empty_frame, union_all
 from tillstream.operators.ranking import last_per
-from tillstream.sources.tables import union_all
-from tillstream.storage import Folder, OwnFolder
+from tillstream.storage import Folder, OwnFolder, materialize
 
 # Every 16th write absorbs the 15 before it and every 256th rewrites the table, so a read opens at most 31
 # folders while most writes cost only as much as their own rows.
@@ -66,8 +66,8 @@ class Table:
         """
         parts = self._parts(before)
         rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if parts and matching is not None:
+            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi")
         if len(parts) > 1:
             rows = self._newest(rows)
         return rows.where("_deleted IS NULL").select(*self.schema.names)
@@ -116,24 +116,15 @@ class Table:
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that make up the table, newest first."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        found = [_Part(*(None if text is None else int(text) for text in match.groups())) for match in matches]
-        found.sort(key=lambda part: part.last, reverse=True)
-        if found and before is not None and found[0].delivery == before:
-            del found[0]
-        parts = found[:1]
-        for part in found[1:]:
-            if part.last < parts[-1].first:
-                parts.append(part)
-        return parts
+        parts = _parts_in(self.folder)
+        replayed = before is not None and parts and parts[0].delivery == before
+        return _current(parts[1:] if replayed else parts)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_write", "long").add("_deleted", "boolean")
-        paths = [(self.folder / part.name).path for part in parts]
-        if not paths:
-            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.folder.spark.range(0).select(*blanks).limit(0)
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        if not parts:
+            return empty_frame(self.folder.spark, schema)
+        return self.folder.spark.read.schema(schema).parquet(*[(self.folder / part.name).path for part in parts])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per(rows, self.keys, [*self.newest_by, "_write", F.isnull("_deleted")])
@@ -154,10 +145,36 @@ class Table:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job wrote to ``path``."""
     folder = Folder(spark, path)
-    matches = list(filter(None, map(_FOLDER_NAME.fullmatch, folder.names())))
-    if not matches:
+    parts = _current(_parts_in(folder))
+    if not parts:
         raise FileNotFoundError(f"no table has been written to {path}")
-    newest = max(matches, key=lambda match: int(match[2]))
-    description = json.loads((folder / newest[0]).read_text(_DESCRIPTION))
+    description = json.loads((folder / parts[0].name).read_text(_DESCRIPTION))
     schema = StructType.fromJson(description["schema"])
     return Table(folder, schema, description["keys"], description["newest_by"]).read()
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that neither its current nor its previous version needs.
+
+    A run clears away only what it wrote itself. What earlier runs left is listed here, for the owner to remove.
+    """
+    folder = Folder(spark, path)
+    parts = _parts_in(folder)
+    needed = {*_current(parts), *_current(parts[1:])}
+    return [(folder / part.name).path for part in parts if part not in needed]
+
+
+def _parts_in(folder: Folder) -> list[_Part]:
+    """Every completed write, newest first."""
+    matches = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
+    parts = [_Part(*(None if text is None else int(text) for text in match.groups())) for match in matches]
+    return sorted(parts, key=lambda part: part.last, reverse=True)
+
+
+def _current(parts: list[_Part]) -> list[_Part]:
+    """Those that no newer one has absorbed."""
+    current = parts[:1]
+    for part in parts[1:]:
+        if part.last < current[-1].first:
+            current.append(part)
+    return current

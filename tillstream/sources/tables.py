@@ -1,11 +1,11 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` inside a source folder."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.storage import Folder
 
 HEADER_FEED = "order_header_feed"
@@ -42,11 +42,6 @@ SCHEMAS = {
 }
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, filling the columns that a frame lacks with null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
-
-
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
@@ -63,6 +58,25 @@ def stream_input(spark: SparkSession, source: str, table: str, files_per_deliver
     return reader.parquet(f"{source}/{name}")
 
 
+def read_positions(spark: SparkSession, source: str, *topics: str) -> DataFrame:
+    """The place and arrival time of every stored record of one or more feeds."""
+    return _stack_feeds(spark, source, topics).select("topic", "partition_no", "offset_no", "arrived_at")
+
+
 def read_feed(spark: SparkSession, source: str, *topics: str) -> DataFrame:
     """The stored records of one or more feeds, each with its ``topic``."""
+    records = _stack_feeds(spark, source, topics)
+    return spread(records, stored=records)
+
+
+def spread(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Share feed records among all cores if the ``stored`` files would leave most of them idle.
+
+    JSON compresses so well that a file too small to be split can still take long to parse.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, "record_id") if 0 < stored.rdd.getNumPartitions() <= cores // 2 else records
+
+
+def _stack_feeds(spark: SparkSession, source: str, topics: Iterable[str]) -> DataFrame:
     return union_all(read_input(spark, source, topic).withColumn("topic", F.lit(topic)) for topic in topics)

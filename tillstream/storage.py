@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import is_local
+
 
 class Folder:
     """A path on any file system that Spark can write to and that renames atomically."""
@@ -103,7 +105,7 @@ def _shared_folder(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path:
         return path
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
     return context.getCheckpointDir()
@@ -135,8 +137,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return them from there.
 
-    Unlike a cache, the copy survives the loss of executors, ends the lineage, and tells the planner its true
-    size.
+    Unlike a cache, the copy survives the loss of executors and ends the lineage. It also makes a safe side of a
+    join on a hot key: Spark broadcasts it only if its files are small, and can otherwise split skewed partitions,
+    which it cannot do for a side that comes straight from an aggregation on that key.
     """
     folder = scratch(rows.sparkSession, "rows")
     rows.write.parquet(folder.path)

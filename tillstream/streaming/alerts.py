@@ -7,13 +7,14 @@ come any more.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.orders import first_events, order_events, paid_in_time
 from tillstream.operators.watermarks import watermarked
 from tillstream.operators.window_join import window_join
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import decode_changes
-from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, union_all
+from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED
 from tillstream.sources.validation import accepted
 from tillstream.streaming.feeds import open_feeds, open_payments
 from tillstream.streaming.runner import Stage, run

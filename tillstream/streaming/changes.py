@@ -56,5 +56,6 @@ def order_lines_mirror_stream(
 
     run(out, settings, intake_stage("order_lines", sifted, out, merge))
     return table.read().where("tp != 'DELETE'").select(
-        "sub_order_id", "order_id", "item_id", "sub_order_status", "buy_count", "total_price", "modified_at", "record_id"
+        "sub_order_id", "order_id", "item_id", "sub_order_status", "buy_count", "total_price", "modified_at",
+        "record_id",
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.ranking import first_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.tables import ARRIVAL_ORDER, union_all
+from tillstream.sources.tables import ARRIVAL_ORDER
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_sales
 from tillstream.streaming.runner import Stage, run

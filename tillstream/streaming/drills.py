@@ -10,11 +10,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.functions.times import parse_time
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.hourly import open_hourly_table
 from tillstream.sinks.output import Output
-from tillstream.sources.tables import CHANGE_FEEDS, PAID_FEED, SCHEMAS, read_input, union_all
+from tillstream.sources.tables import CHANGE_FEEDS, PAID_FEED, SCHEMAS, read_input
 from tillstream.streaming.hourly_sales import hourly_sales_stream
 from tillstream.streaming.paid_lines import paid_lines_stream
 

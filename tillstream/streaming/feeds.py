@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.payments import payments_of
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
@@ -10,7 +11,7 @@ from tillstream.sources import kafka
 from tillstream.sources.commands import valid_commands
 from tillstream.sources.offsets import committed_offsets, from_offsets, resume_offsets
 from tillstream.sources.sales import decode_sales
-from tillstream.sources.tables import PAID_FEED, read_feed, read_input, stream_input, union_all
+from tillstream.sources.tables import PAID_FEED, read_input, read_positions, spread, stream_input
 from tillstream.sources.validation import well_formed
 
 
@@ -19,8 +20,12 @@ def open_feeds(source: str, out: Output, settings: Settings, *topics: str) -> Da
 
     ``settings.start`` counts only the first time a job runs in ``out``; after that its saved progress wins.
     """
-    open_feed = _kafka_feed if settings.kafka_servers else _stored_feed
-    return union_all(open_feed(source, out, settings, topic) for topic in topics)
+    if settings.kafka_servers:
+        return union_all(_kafka_feed(source, out, settings, topic) for topic in topics)
+    records = union_all(_stored_feed(source, out, settings, topic) for topic in topics)
+    if settings.trigger_seconds:
+        return records
+    return spread(records, stored=read_positions(out.spark, settings.feed_folder or source, *topics))
 
 
 def open_payments(source: str, out: Output, settings: Settings, *topics: str) -> DataFrame:
@@ -43,8 +48,9 @@ def _stored_feed(source: str, out: Output, settings: Settings, topic: str) -> Da
     folder = settings.feed_folder or source
     records = stream_input(out.spark, folder, topic, settings.files_per_delivery).withColumn("topic", F.lit(topic))
     starts = out.table(f"start_offsets/{topic}", "topic string, partition_no long, start_offset long")
-    if settings.start != "earliest" and not (out.folder / "checkpoints").exists():
-        starts.replace(resume_offsets(read_feed(out.spark, folder, topic), _committed(source, out, settings, topic)))
+    if settings.start != "earliest" and not out.checkpoints.exists():
+        committed = _committed(source, out, settings, topic)
+        starts.replace(resume_offsets(read_positions(out.spark, folder, topic), committed))
     return from_offsets(records, starts.read()) if starts.exists() else records
 
 

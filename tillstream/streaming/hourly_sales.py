@@ -43,7 +43,8 @@ def orders_to_hourly_sales_stream(
 ) -> DataFrame:
     """Run both main jobs, with the hourly sales reading the messages that the paid-line stream publishes.
 
-    Every stage keeps its own progress, so one can fall behind or restart without the others counting twice.
+    The stages ``changes``, ``join`` and ``publish`` are the first job, and ``sales`` and ``hours`` the second. Each
+    keeps its own progress, so with ``Settings.stages`` either job can stop and resume alone without counting twice.
     """
     out = Output(spark, output)
     table = open_hourly_table(out, settings)

@@ -8,12 +8,12 @@ members it names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators import store
 from tillstream.operators.keyed import MEMBER, member_scores
 from tillstream.operators.ranking import top_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.tables import union_all
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_commands
 from tillstream.streaming.runner import Stage, run
@@ -68,9 +68,8 @@ def keyed_live_sets_stream(
 
     def apply(commands: DataFrame, delivery: int) -> None:
         clock = store.latest_time(commands)
-        keys = commands.select("store_key").distinct()
         named = members.read(matching=commands.select(*MEMBER), before=delivery)
-        touched = _with_unnamed(sets.read(matching=keys, before=delivery), named)
+        touched = materialize(_with_unnamed(sets.read(matching=commands.select("store_key"), before=delivery), named))
 
         played = store.play(union_all([_restoring_commands(touched, named), store.with_deadlines(commands)]))
         # Only a set that is still in its restored life has kept its unnamed members.

@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
 from tillstream.operators.enrichment import enrich, message
 from tillstream.operators.lookups import CurrentLookups
 from tillstream.operators.payments import header_payments, line_payments, sift_payments
@@ -24,8 +25,9 @@ from tillstream.sinks.output import Output
 from tillstream.sources.changes import decode_changes
 from tillstream.sources.lookups import read_entries
 from tillstream.sources.sales import decode_published
-from tillstream.sources.tables import CHANGE_FEEDS, union_all
+from tillstream.sources.tables import CHANGE_FEEDS
 from tillstream.sources.validation import accepted
+from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_feeds
 from tillstream.streaming.runner import Stage, intake_stage, run
 
@@ -64,34 +66,45 @@ def message_log(out: Output) -> Log:
 
 
 def paid_line_stages(source: str, out: Output, settings: Settings) -> list[Stage]:
+    changes, payments = _changes_stage(source, out, settings)
+    join, lines = _join_stage(payments.stream(), out, settings)
+    return [changes, join, _publish_stage(lines.stream(), source, out, settings)]
+
+
+def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage, Log]:
     sifted = sift_payments(decode_changes(open_feeds(source, out, settings, *CHANGE_FEEDS)), settings)
-    payment_log = out.log("handover/payments", accepted(sifted).schema)
-    payments = payment_log.stream()
-    pairs = flatten_pairs(window_join(line_payments(payments), header_payments(payments), settings), settings)
-    joined_log = out.log("handover/joined_lines", pairs.schema)
+    payments = out.log("handover/payments", accepted(sifted).schema.add("delivery_no", "long"))
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
-        payment_log.append(without_repeats(delivered), delivery)
+        payments.append(without_repeats(delivered).withColumn("delivery_no", F.lit(delivery).cast("long")), delivery)
+
+    return intake_stage("changes", sifted, out, collapse), payments
+
+
+def _join_stage(payments: DataFrame, out: Output, settings: Settings) -> tuple[Stage, Log]:
+    joined = window_join(line_payments(payments), header_payments(payments), settings)
+    completed_in = F.greatest("header.delivery_no", "line.delivery_no")
+    pairs = flatten_pairs(joined, settings, above_all=[completed_in])
+    lines = out.log("handover/joined_lines", pairs.schema)
 
     def choose(delivered: DataFrame, delivery: int) -> None:
-        lines = first_per(delivered, ["sub_order_id"], ["precedence"])
-        earlier_delivery_first = F.array_prepend("precedence", F.lit(delivery).cast("long"))
-        joined_log.append(lines.withColumn("precedence", earlier_delivery_first), delivery)
+        lines.append(first_per(delivered, ["sub_order_id"], ["precedence"]), delivery)
+
+    return Stage("join", pairs, choose), lines
+
 
+def _publish_stage(lines: DataFrame, source: str, out: Output, settings: Settings) -> Stage:
     def publish(delivered: DataFrame, delivery: int) -> None:
         # A line's null mark sorts first, so the line is picked rather than its marker row.
-        lines = first_per(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
+        first = first_per(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
         lookups = CurrentLookups(read_entries(out.spark, source))
-        messages = enrich(lines.where("unpublished"), lookups).select(message())
+        messages = enrich(first.where("unpublished"), lookups).select(message())
         if settings.kafka_servers:
+            messages = materialize(messages)
             kafka.publish(messages, settings)
         message_log(out).append(messages, delivery)
 
-    return [
-        intake_stage("changes", sifted, out, collapse),
-        Stage("join", pairs, choose),
-        Stage("publish", _with_unpublished_marks(joined_log.stream(), settings), publish),
-    ]
+    return Stage("publish", _with_unpublished_marks(lines, settings), publish)
 
 
 def _with_unpublished_marks(lines: DataFrame, settings: Settings) -> DataFrame:

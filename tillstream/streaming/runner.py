@@ -1,5 +1,6 @@
 """Running the streaming queries that make up a job."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import cycle
@@ -7,17 +8,18 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import configured
+from tillstream.session import SKEW_OPTIONS, configured, is_local, unless_set
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.validation import accepted, rejected
 from tillstream.storage import scratch_scope
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# Used where the session does not say otherwise: state lives off the heap, and a commit uploads only its changes.
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+# Unless the session chooses a state store, state lives off the heap and a commit uploads only its changes.
+_ROCKSDB_OPTIONS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -30,6 +32,10 @@ _MOUNTED_OPTIONS = {
     ),
 }
 
+# Saved state is keyed by these, so resuming with other values would silently miss it.
+_STATE_KEY_SETTINGS = ("window_seconds", "slide_seconds", "join_salts")
+_FIRST_SETTINGS = "started_with.json"
+
 Deliver = Callable[[DataFrame, int], None]
 
 
@@ -63,11 +69,16 @@ def run(out: Output, settings: Settings, *stages: Stage) -> None:
     """Run the stages, each of which may read what an earlier one writes. A failure in any is raised.
 
     Without ``trigger_seconds`` they take turns to process what is available. With it they run side by side
-    until one of them stops.
+    until one of them stops. ``Settings.stages`` picks some of them, so each can have an application of its own.
     """
+    names = [stage.name for stage in stages]
+    if not set(settings.stages) <= set(names):
+        raise ValueError(f"the stages of this job are {names}, not {list(settings.stages)}")
+    chosen = [stage for stage in stages if stage.name in (settings.stages or names)]
+    _require_same_state_keys(out, settings)
     queries: list[StreamingQuery] = []
     try:
-        for stage in stages:
+        for stage in chosen:
             queries.append(_start(stage, out, settings))
             if not settings.trigger_seconds:
                 queries[-1].awaitTermination()
@@ -79,24 +90,40 @@ def run(out: Output, settings: Settings, *stages: Stage) -> None:
             query.stop()
 
 
+def _require_same_state_keys(out: Output, settings: Settings) -> None:
+    current = {name: getattr(settings, name) for name in _STATE_KEY_SETTINGS}
+    if not (out.checkpoints / _FIRST_SETTINGS).exists():
+        out.checkpoints.write_text(_FIRST_SETTINGS, json.dumps(current))
+    elif (first := json.loads(out.checkpoints.read_text(_FIRST_SETTINGS))) != current:
+        raise ValueError(f"this stream was started with {first}; use a new output folder to change them")
+
+
 def _start(stage: Stage, out: Output, settings: Settings) -> StreamingQuery:
-    options = dict(stage.options)
-    for defaults in (_STATE_OPTIONS, _MOUNTED_OPTIONS if out.folder.is_mounted() else {}):
-        if not any(out.spark.conf.get(name, None) for name in defaults):
-            options |= defaults
     every = settings.trigger_seconds
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
     # A query keeps the options that the session had when it started.
-    with configured(out.spark, options):
+    with configured(out.spark, {**_default_options(out), **stage.options}):
         return (
             stage.rows.writeStream.outputMode(stage.mode)
             .foreachBatch(lambda rows, delivery: _deliver(stage, rows, delivery))
-            .option("checkpointLocation", (out.folder / "checkpoints" / stage.name).path)
+            .option("checkpointLocation", (out.checkpoints / stage.name).path)
             .trigger(**trigger)
             .start()
         )
 
 
+def _default_options(out: Output) -> dict[str, str]:
+    options = {}
+    if out.spark.conf.get(_STATE_STORE, None) is None:
+        options |= _ROCKSDB_OPTIONS
+    if out.folder.is_mounted():
+        options |= _MOUNTED_OPTIONS
+    if is_local(out.spark):
+        # Every partition opens a state store of its own, and Spark's default is 200.
+        options["spark.sql.shuffle.partitions"] = str(out.spark.sparkContext.defaultParallelism)
+    return unless_set(out.spark, options)
+
+
 def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     """Compute a delivery once, which also commits the query's state, and hand it over as an ordinary batch."""
     spark = rows.sparkSession
@@ -104,7 +131,7 @@ def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     try:
         if rows.count():
             # Spark turns adaptive execution off for a stateful query, but the batch work needs it for skew.
-            with configured(spark, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(spark):
+            with configured(spark, SKEW_OPTIONS), scratch_scope(spark):
                 stage.deliver(rows, delivery)
     finally:
         rows.unpersist()
