@@ -31,7 +31,8 @@ def plan_of(frame: DataFrame) -> str:
 
 def query(source, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the tables of a source folder."""
-    connection = duckdb.connect()
+    # Some statements are quadratic in a key's rows. Let those fail rather than spill into the working folder.
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"})
     for table in SCHEMAS:
         path = Path(str(source)) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path

@@ -2,10 +2,13 @@
 
 import threading
 import time
+from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.compare import assert_matches_spec, rows_of
@@ -23,6 +26,34 @@ def resume(spark, source, output):
     return lambda name: JOBS[name](spark, source.path, output)
 
 
+@pytest.fixture
+def resume_with_crashes(resume, monkeypatch):
+    """Like ``resume``, but each stage crashes once, after writing its second result and before saving progress."""
+    deliver = runner._deliver
+    results = Counter()
+
+    def crashing(stage, rows, delivery):
+        def write_then_crash(*arguments):
+            stage.deliver(*arguments)
+            results[stage.name] += 1
+            if results[stage.name] == 2:
+                raise OSError("lost power")
+
+        deliver(replace(stage, deliver=write_then_crash), rows, delivery)
+
+    def run(name):
+        while True:
+            try:
+                return resume(name)
+            except StreamingQueryException as error:
+                if "lost power" not in str(error):
+                    raise
+
+    monkeypatch.setattr(runner, "_deliver", crashing)
+    yield run
+    assert min(results.values()) > 2
+
+
 def deliveries(seed: int) -> list[dict[str, list[dict]]]:
     """Awkward tables cut into three deliveries in arrival order. The last command of one starts the next again."""
     tables = awkward.tables(seed)
@@ -51,29 +82,20 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
         "keyed_live_sets_stream",
     ],
 )
-def test_the_result_survives_cuts_and_a_crash_between_writing_and_saving_progress(source, resume, monkeypatch, name):
-    deliver = runner._deliver
-    crashed = set()
-
-    def crash_once_per_stage(stage, rows, delivery):
-        deliver(stage, rows, delivery)
-        if delivery == 1 and stage.name not in crashed:
-            crashed.add(stage.name)
-            raise OSError("lost power")
-
-    monkeypatch.setattr(runner, "_deliver", crash_once_per_stage)
+def test_the_result_does_not_depend_on_cuts_or_crashes(source, resume_with_crashes, name):
     for tables in deliveries(seed=5):
         for table, rows in tables.items():
             source.add(table, rows)
-        while True:
-            try:
-                result = resume(name)
-                break
-            except Exception as error:
-                if "lost power" not in str(error):
-                    raise
-        assert_matches_spec(result, source, name)
-    assert crashed
+        assert_matches_spec(resume_with_crashes(name), source, name)
+
+
+def test_crashes_in_the_main_jobs_neither_lose_nor_repeat_a_line(source, resume_with_crashes):
+    for count, order in enumerate("ABC", start=1):
+        source.headers(header_payment(order, 0))
+        source.lines(line_payment(f"{order}_1", 0), line_payment("A_1", 1))
+        assert rows_of(resume_with_crashes("orders_to_hourly_sales_stream")) == [
+            ("2024030810", count, Decimal(30 * count), 2 * count)
+        ]
 
 
 def test_a_failed_upsert_fails_the_hourly_stream(source, output, resume):

@@ -2,5 +2,6 @@
 
 from tillstream.settings import Settings
 from tillstream.sinks.table import read_table, superseded_folders
+from tillstream.storage import scratch_scope
 
-__all__ = ["Settings", "read_table", "superseded_folders"]
+__all__ = ["Settings", "read_table", "scratch_scope", "superseded_folders"]

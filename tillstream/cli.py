@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     parameters = inspect.signature(JOBS[name]).parameters
     given |= {key: value for key, value in {"output": output, "settings": settings}.items() if key in parameters}
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     spark = open_session(name)
     result = JOBS[name](spark, source, **given)
     if "output" not in parameters:

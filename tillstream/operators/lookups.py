@@ -1,5 +1,7 @@
 """Resolving ids in the lookup key space, as it is now or as it was at a moment of each row."""
 
+from __future__ import annotations
+
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -36,6 +38,19 @@ class CurrentLookups:
         [sizes] = entries.agg(*[F.sum(F.when(in_dimension(name), size)).alias(name) for name in PREFIXES]).collect()
         self.small = {name for name in PREFIXES if (sizes[name] or 0) <= limit}
 
+    def narrowed_to(self, rows: DataFrame, **ids: str) -> CurrentLookups:
+        """These lookups with the large dimensions cut down to the ids in ``rows``.
+
+        One delivery of a stream asks for few ids. Narrowed, it scans a large dimension instead of shuffling it.
+        """
+        large = [name for name in ids if name not in self.small]
+        if not large:
+            return self
+        keys = F.array(*[lookup_key(name, ids[name]) for name in large])
+        asked = materialize(rows.select(F.explode(keys).alias("lookup_key")).distinct())
+        found = materialize(self.entries.where(in_dimension(*large)).join(asked, "lookup_key", "left_semi"))
+        return CurrentLookups(self.entries.where(~in_dimension(*large)).unionByName(found))
+
     def attach(self, rows: DataFrame, **ids: str) -> DataFrame:
         for name, id_column in ids.items():
             values = dimension(self.entries, name).toDF(id_column, f"{name}_value")
@@ -67,7 +82,7 @@ class LookupsAsOf:
         rows = materialize(rows)
         asked = [F.struct(F.lit(name), lookup_key(name, id_column)) for name, id_column in ids.items()]
         questions = rows.select(self.row_id, self.moment, F.inline(F.array(*asked)).alias("dimension", "lookup_key"))
-        states = self.states.where(F.array_contains(F.array(*map(in_dimension, ids)), True))
+        states = self.states.where(in_dimension(*ids))
         # A state has no row id, so it sorts before the questions asked at the same moment.
         events = union_all([states, questions.where("lookup_key IS NOT NULL")])
         answers = (

@@ -1,11 +1,14 @@
 """Cutting the ordered rows of hot keys into consecutive slices that separate tasks can work on."""
 
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # A session option: keys with fewer rows than this are never worth cutting.
@@ -40,6 +43,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
         .toArrow()
     )
+    logger.info("%d values of %s are hot and cut into slices of about %d rows", cuts.num_rows, keys, slice_rows)
     return cuts if cuts.num_rows else None
 
 

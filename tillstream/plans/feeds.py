@@ -1,6 +1,6 @@
 """The quality and shape of the raw feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
@@ -15,6 +15,10 @@ from tillstream.sources.validation import rejected
 __all__ = ["feed_rejects", "feed_field_profile", "feed_delay_quantiles", "hot_key_detection"]
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# A string value up to its end or its first escape. What follows the quote could not follow a closing quote.
+_START_OF_TEXT_VALUE = r': ?"(?![ ,:}\]])[^"\\\x00-\x1f]++'
+
 _QUANTILE_ACCURACY = 10_000
 _KEYS_TRACKED = 10_000
 
@@ -32,28 +36,36 @@ def feed_field_profile(spark: SparkSession, source: str) -> DataFrame:
 
     A field's ``section`` is "top" for the payload's own names, or "data" or "updata" for the names inside those.
     """
+    # With their text values shortened, most payloads are alike, and each shape is taken apart only once.
+    shapes = (
+        read_feed(spark, source, *FEEDS)
+        .groupBy("topic", F.regexp_replace("payload", _START_OF_TEXT_VALUE, ':"x').alias("shape"))
+        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    )
     # Read as text, "1" and 1 look alike. A $ put at the start of every JSON string keeps them apart.
-    marked = F.regexp_replace("payload", _JSON_STRING, r'"\$$1"')
+    marked = F.regexp_replace("shape", _JSON_STRING, r'"\$$1"')
     sections = F.create_map(
         F.lit("top"), "top",
         F.lit("data"), F.from_json(F.col("top")["$data"], TEXT_MAP),
         F.lit("updata"), F.from_json(F.col("top")["$updata"], TEXT_MAP),
     )
-    value = F.col("value")
+    value = F.expr("fields[name]")
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("records")).otherwise(0))
+
     return (
-        read_feed(spark, source, *FEEDS)
-        .select("topic", "arrived_at", parse_object(marked, TEXT_MAP).alias("top"))
-        .select("topic", "arrived_at", F.explode(sections).alias("section", "fields"))
+        shapes.withColumn("top", parse_object(marked, TEXT_MAP))
+        .select("*", F.explode(sections).alias("section", "fields"))
         .withColumn("name", F.explode(F.array_distinct(F.map_keys("fields"))))
-        .withColumn("value", F.expr("fields[name]"))
         .groupBy("topic", "section", F.substr("name", F.lit(2)).alias("field_name"))
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(value.isNull()).alias("null_values"),
-            F.count_if(value == "$").alias("blank_values"),
-            F.count_if(~value.startswith("$")).alias("unquoted_values"),
-            F.min("arrived_at").alias("first_seen_at"),
-            F.max("arrived_at").alias("last_seen_at"),
+            F.sum("records").alias("records"),
+            records_where(value.isNull()).alias("null_values"),
+            records_where(value == "$").alias("blank_values"),
+            records_where(~value.startswith("$")).alias("unquoted_values"),
+            F.min("first").alias("first_seen_at"),
+            F.max("last").alias("last_seen_at"),
         )
     )
 

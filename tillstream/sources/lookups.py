@@ -1,5 +1,8 @@
 """The lookup key space: several dimensions in one key-value table, each under its own key prefix."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,9 @@ def lookup_key(name: str, lookup_id: Column | str) -> Column:
     return F.concat(F.lit(PREFIXES[name]), lookup_id)
 
 
-def in_dimension(name: str) -> Column:
-    return F.col("lookup_key").startswith(PREFIXES[name])
+def in_dimension(*names: str) -> Column:
+    """Whether ``lookup_key`` belongs to one of the dimensions."""
+    return reduce(or_, [F.col("lookup_key").startswith(PREFIXES[name]) for name in names])
 
 
 def dimension(entries: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_local
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path on any file system that Spark can write to and that renames atomically."""
@@ -75,6 +78,7 @@ class Folder:
         except BaseException:
             draft.remove()
             raise
+        logger.info("wrote %s", draft.path)
 
 
 class OwnFolder(Folder):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.operators.enrichment import enrich, message
+from tillstream.operators.enrichment import LINE_LOOKUPS, enrich, message
 from tillstream.operators.lookups import CurrentLookups
 from tillstream.operators.payments import header_payments, line_payments, sift_payments
 from tillstream.operators.ranking import first_per
@@ -97,7 +97,7 @@ def _publish_stage(lines: DataFrame, source: str, out: Output, settings: Setting
     def publish(delivered: DataFrame, delivery: int) -> None:
         # A line's null mark sorts first, so the line is picked rather than its marker row.
         first = first_per(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
-        lookups = CurrentLookups(read_entries(out.spark, source))
+        lookups = CurrentLookups(read_entries(out.spark, source)).narrowed_to(delivered, **LINE_LOOKUPS)
         messages = enrich(first.where("unpublished"), lookups).select(message())
         if settings.kafka_servers:
             messages = materialize(messages)

@@ -1,6 +1,7 @@
 """Running the streaming queries that make up a job."""
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import cycle
@@ -14,6 +15,8 @@ from tillstream.sinks.output import Output
 from tillstream.sources.validation import accepted, rejected
 from tillstream.storage import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -105,6 +108,7 @@ def _start(stage: Stage, out: Output, settings: Settings) -> StreamingQuery:
     with configured(out.spark, {**_default_options(out), **stage.options}):
         return (
             stage.rows.writeStream.outputMode(stage.mode)
+            .queryName(f"{stage.name} in {out.folder.path}")
             .foreachBatch(lambda rows, delivery: _deliver(stage, rows, delivery))
             .option("checkpointLocation", (out.checkpoints / stage.name).path)
             .trigger(**trigger)
@@ -129,7 +133,8 @@ def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     spark = rows.sparkSession
     rows.persist()
     try:
-        if rows.count():
+        if size := rows.count():
+            logger.info("stage %s: delivery %d has %d rows", stage.name, delivery, size)
             # Spark turns adaptive execution off for a stateful query, but the batch work needs it for skew.
             with configured(spark, SKEW_OPTIONS), scratch_scope(spark):
                 stage.deliver(rows, delivery)

@@ -74,7 +74,8 @@ def hourly_top_items_stream(
         totals.upsert(changed, delivery)
         rivals = totals.read(matching=changed.select("pay_hour"))
         best = top_per(rivals, ["pay_hour"], [F.desc("revenue"), "item_id"], places)
-        named = CurrentLookups(read_entries(spark, source)).attach(best, item_name="item_id")
+        lookups = CurrentLookups(read_entries(spark, source)).narrowed_to(best, item_name="item_id")
+        named = lookups.attach(best, item_name="item_id")
         board.upsert(named.withColumn("item_name", null_if_empty("item_name_value")), delivery)
 
     run(out, settings, Stage("top_items", items, rank, "update"))
