@@ -13,9 +13,8 @@ from tillstream.operators.window_join import window_join
 from tillstream.plans.hourly_sales import hourly_sales_backfill, orders_to_hourly_sales
 from tillstream.plans.offsets import feed_offset_gaps
 from tillstream.session import configured
-from tillstream.sources.changes import decode_changes
-from tillstream.sources.lookups import dimension, read_entries
-from tillstream.sources.sales import decode_sales
+from tillstream.sources.lookups import dimensions, read_entries
+from tillstream.sources.sales import MESSAGE_FIELDS, decode_sales
 from tillstream.sources.tables import CHANGE_FEEDS, PAID_FEED, read_feed
 
 # Thresholds at which a few thousand rows behave as gigabytes do.
@@ -50,8 +49,8 @@ def test_a_job_and_its_quarantine_share_one_pass_over_each_feed(spark, sample, w
 def test_the_code_generated_for_decoding_is_small_enough_for_the_jvm_to_compile(spark, sample):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         for frame in (
-            sift_payments(decode_changes(read_feed(spark, sample, *CHANGE_FEEDS))),
-            decode_sales(read_feed(spark, sample, PAID_FEED)).where("reason IS NULL"),
+            sift_payments(read_feed(spark, sample, *CHANGE_FEEDS)),
+            decode_sales(read_feed(spark, sample, PAID_FEED), *MESSAGE_FIELDS).where("reason IS NULL"),
         ):
             stages = frame._jdf.queryExecution().debug().codegenToSeq()
             assert max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) < 8000
@@ -62,7 +61,7 @@ def test_offset_reports_do_not_read_payloads(spark, sample):
 
 
 def test_a_dimensions_prefix_reaches_the_scan(spark, sample):
-    assert "StringStartsWith(lookup_key,t_item_bc)" in plan_of(dimension(read_entries(spark, sample), "brand"))
+    assert "StringStartsWith(lookup_key,t_item_bc)" in plan_of(dimensions(read_entries(spark, sample), "brand"))
 
 
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark, sample):

@@ -14,7 +14,7 @@ _STRICT = {
 
 def text_struct(*names: str) -> str:
     """The type of an object whose fields are all read as text, quoted or not."""
-    return "struct<" + ", ".join(f"{name}: string" for name in names) + ">"
+    return "struct<" + ", ".join(f"{name}: string" for name in dict.fromkeys(names)) + ">"
 
 
 def parse_object(payload: Column | str, shape: str) -> Column:

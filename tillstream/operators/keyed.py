@@ -19,7 +19,7 @@ MEMBER = ["store_key", "member_key"]
 
 def by_key(commands: DataFrame) -> Timeline:
     """Each key's distinct commands in the order they were issued."""
-    return Timeline.of(commands.distinct(), ["store_key"], COMMAND_ORDER, like=commands)
+    return Timeline.of(commands, ["store_key"], COMMAND_ORDER, like=commands).distinct()
 
 
 def latest_values(commands: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.frames import union_all
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Timeline, latest
-from tillstream.sources.lookups import PREFIXES, dimension, in_dimension, lookup_key
+from tillstream.sources.lookups import PREFIXES, dimensions, in_dimension, lookup_key
 from tillstream.storage import materialize
 
 # A session option: the largest dimension, in bytes, that is sent to every executor.
@@ -28,22 +28,22 @@ class CurrentLookups:
     """Lookups in one snapshot of the key space.
 
     The dimensions are measured first. Small ones are broadcast. The others, such as the adjustments, which
-    grow with the orders, are joined by a shuffle in which adaptive execution splits hot ids.
+    grow with the orders, are stored and joined by a shuffle in which adaptive execution splits hot ids.
     """
 
     def __init__(self, entries: DataFrame):
         self.entries = entries
-        limit = int(entries.sparkSession.conf.get(MAX_BROADCAST_BYTES, _DEFAULT_MAX_BROADCAST_BYTES))
+        self.max_broadcast = int(entries.sparkSession.conf.get(MAX_BROADCAST_BYTES, _DEFAULT_MAX_BROADCAST_BYTES))
         size = F.octet_length(F.concat_ws("", "lookup_key", "lookup_value")) + _ROW_OVERHEAD_BYTES
-        [sizes] = entries.agg(*[F.sum(F.when(in_dimension(name), size)).alias(name) for name in PREFIXES]).collect()
-        self.small = {name for name in PREFIXES if (sizes[name] or 0) <= limit}
+        [sizes] = entries.agg(*[F.zeroifnull(F.sum(F.when(in_dimension(name), size))) for name in PREFIXES]).collect()
+        self.bytes = dict(zip(PREFIXES, sizes))
 
     def narrowed_to(self, rows: DataFrame, **ids: str) -> CurrentLookups:
         """These lookups with the large dimensions cut down to the ids in ``rows``.
 
         One delivery of a stream asks for few ids. Narrowed, it scans a large dimension instead of shuffling it.
         """
-        large = [name for name in ids if name not in self.small]
+        large = [name for names in _by_id_column(ids).values() if not self._fit_broadcast(names) for name in names]
         if not large:
             return self
         keys = F.array(*[lookup_key(name, ids[name]) for name in large])
@@ -52,11 +52,20 @@ class CurrentLookups:
         return CurrentLookups(self.entries.where(~in_dimension(*large)).unionByName(found))
 
     def attach(self, rows: DataFrame, **ids: str) -> DataFrame:
-        for name, id_column in ids.items():
-            values = dimension(self.entries, name).toDF(id_column, f"{name}_value")
-            rows = rows.join(F.broadcast(values) if name in self.small else values, id_column, "left")
+        for id_column, names in _by_id_column(ids).items():
+            values = dimensions(self.entries, *names).withColumnRenamed("lookup_id", id_column)
+            values = F.broadcast(values) if self._fit_broadcast(names) else materialize(values)
+            rows = rows.join(values, id_column, "left")
         return rows
 
+    def _fit_broadcast(self, names: list[str]) -> bool:
+        return sum(self.bytes[name] for name in names) <= self.max_broadcast
+
+
+def _by_id_column(ids: dict[str, str]) -> dict[str, list[str]]:
+    """The dimensions that each column is looked up in, which one join serves."""
+    return {column: [name for name in ids if ids[name] == column] for column in ids.values()}
+
 
 def key_states(entries: DataFrame, corrections: DataFrame) -> DataFrame:
     """What each key became at each ``changed_at``, which is null for its bulk-loaded value."""

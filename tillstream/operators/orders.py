@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import plus_seconds
-from tillstream.operators.payments import is_header_payment
+from tillstream.operators.payments import HEADER_PAYMENT_FIELDS, is_header_payment
 from tillstream.settings import Settings
-from tillstream.sources.changes import CHANGE_ORDER, data_field
+from tillstream.sources.changes import CHANGE_ORDER, data_field, decode_changes
+from tillstream.sources.validation import accepted
 
 
-def order_events(changes: DataFrame, *fields: str) -> DataFrame:
-    """The order changes that open or pay an order. An order inserted as paid does both.
+def order_events(records: DataFrame, *fields: str) -> DataFrame:
+    """The changes among raw header records that open or pay an order. An order inserted as paid does both.
 
     ``opening`` holds an insert's place in change order and its ``fields``; ``paid_at`` is a payment's time.
     """
+    changes = accepted(decode_changes(records, *HEADER_PAYMENT_FIELDS, *fields))
     opening = F.struct(*CHANGE_ORDER, *[data_field(name).alias(name) for name in fields])
     return changes.where((F.col("tp") == "INSERT") | is_header_payment()).select(
         "order_id",

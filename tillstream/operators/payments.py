@@ -15,8 +15,13 @@ from tillstream.sources.validation import accepted, sift
 HEADER_TEXT = ("consumer_id", "pay_time", "buyer_province", "buyer_city", "order_type", "channel_id", "shop_id")
 LINE_TEXT = ("item_id", "barcode", "bus_type", "store_code", "shop_type")
 
+# The fields that tell whether a change of a header, or of a line, is a payment.
+HEADER_PAYMENT_FIELDS = ("pay_time",)
+LINE_PAYMENT_FIELDS = ("sub_order_status", "original_sub_order_id")
+
+_LINE_NUMBERS = ("buy_count", "total_price", "minus_value")
 _HEADER_ONLY = ("tp", "es", *HEADER_TEXT)
-_LINE_ONLY = ("sub_order_id", *LINE_TEXT, "buy_count", "total_price", "minus_value")
+_LINE_ONLY = ("sub_order_id", *LINE_TEXT, *_LINE_NUMBERS)
 
 
 def is_header_payment() -> Column:
@@ -34,8 +39,9 @@ def is_line_payment(settings: Settings = DEFAULTS) -> Column:
     )
 
 
-def sift_payments(decoded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The payments of either change feed as flat rows, together with the malformed records."""
+def sift_payments(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The payments among raw records of either change feed as flat rows, together with the malformed records."""
+    decoded = decode_changes(records, *HEADER_TEXT, *LINE_TEXT, *_LINE_NUMBERS, *LINE_PAYMENT_FIELDS)
     is_payment = F.when(F.col("topic") == HEADER_FEED, is_header_payment()).otherwise(is_line_payment(settings))
     columns = [
         "tp", "es", "order_id", "sub_order_id", "modified_at",
@@ -56,7 +62,7 @@ def payments_of(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     payload = F.col("payload")
     names_paid_status = payload.rlike(rf'"sub_order_status"\s*:\s*"?\Q{settings.paid_status}\E')
     candidates = records.where((F.col("topic") == HEADER_FEED) | payload.contains("\\") | names_paid_status)
-    return accepted(sift_payments(decode_changes(candidates), settings))
+    return accepted(sift_payments(candidates, settings))
 
 
 def header_payments(payments: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tillstream.operators.ranking import first_arrivals, first_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.tables import ARRIVAL_ORDER
 
+SCOPE_FIELDS = ("bus_type", "cid1")
 SALE_COLUMNS = ("pay_hour", "order_id", "total_price", "buy_count")
 FIGURES = ("total_order_num", "total_sale", "item_buy_num")
 

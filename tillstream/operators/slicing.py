@@ -23,21 +23,27 @@ _SAMPLES_PER_SLICE = 16
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """The sorted positions (``_cuts``) at which to cut each hot key, or None if no key is hot.
 
-    The cuts are quantiles of a sample, so slices come out even however the rows crowd together in time. They
-    affect only the balance of the work, never a result.
+    A key is hot if it has more rows than an even share of one shuffle partition. The cuts are quantiles of a
+    sample, so slices come out even however the rows crowd together in time. They affect only the balance of the
+    work, never a result.
     """
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)), total // slices)
-    if total <= slice_rows:
+    hot_rows = max(slice_rows, total // partitions)
+    if total <= hot_rows:
         return None
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
+    rate = samples / slice_rows
+    in_order = Window.partitionBy(*keys).orderBy("_cut")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cuts = (
         rows.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(samples / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_rank") % samples == 0)
+        .sample(rate, seed=0)
+        .withColumns({"_rank": F.row_number().over(in_order), "_sampled": F.count("*").over(whole_key)})
+        .where((F.col("_sampled") >= hot_rows * rate) & (F.col("_rank") % samples == 0))
         .limit(2 * _MAX_SLICES)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.frames import union_all
 from tillstream.functions.numbers import parse_amount
 from tillstream.operators.fold import Machine, fold
+from tillstream.operators.keyed import by_key
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Scan, Timeline, latest, previous, running_count, running_sum
 from tillstream.sources.commands import COMMAND_ORDER, deadline
@@ -71,8 +72,7 @@ def with_deadlines(commands: DataFrame) -> DataFrame:
 
 def conditional_writes(commands: DataFrame) -> DataFrame:
     """The ``reply`` to each ``setnx`` and ``setxx``, and the value that its key held afterwards."""
-    commands = with_deadlines(commands).withColumn("empties", F.lit(False))
-    decided = _decide(Timeline.of(commands.distinct(), ["store_key"], COMMAND_ORDER, like=commands))
+    decided = _decide(by_key(with_deadlines(commands)).derive(empties=F.lit(False)))
     writes = decided.scan(standing=latest(F.expr("if(born, text_value, NULL)"))).where("op IN ('setnx', 'setxx')")
     return writes.rows.select(
         "seq",
@@ -98,7 +98,7 @@ def play(commands: DataFrame) -> DataFrame:
     stretch = ["store_key", "stretch"]
     marked = commands.withColumn("empties", F.lit(False))
     decided = (
-        _decide(Timeline.of(marked.distinct(), ["store_key"], PLAY_ORDER, like=marked))
+        _decide(Timeline.of(marked, ["store_key"], PLAY_ORDER, like=marked).distinct())
         .scan(life=_life(), resets=running_count(F.col("op").isin("set", "del")))
         .derive(stretch=F.expr("resets - int(op = 'del')"))
     )

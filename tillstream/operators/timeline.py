@@ -109,9 +109,9 @@ class Timeline:
         if like is None:
             rows = like = materialize(rows)
         cuts = find_cuts(like, keys, order)
-        if cuts is None:
-            return cls(keys, order, rows)
-        return cls(keys, order, *split_at(rows, keys, order, cuts), cheap=rows is like)
+        whole, sliced = (rows, None) if cuts is None else split_at(rows, keys, order, cuts)
+        # This one shuffle serves every later step on the ordinary keys.
+        return cls(keys, order, whole.repartition(*keys), sliced, cheap=rows is like)
 
     @property
     def rows(self) -> DataFrame:
@@ -123,6 +123,9 @@ class Timeline:
     def derive(self, **columns: Column) -> Timeline:
         return self._each(lambda rows: rows.withColumns(columns))
 
+    def distinct(self) -> Timeline:
+        return replace(self._each(lambda rows: rows.distinct()), cheap=False)
+
     def scan(self, within: Sequence[str] = (), **scans: Scan) -> Timeline:
         """Add a new column per scan. ``within`` divides each key's rows further, for these scans only."""
         groups = [*self.keys, *within]

@@ -18,7 +18,7 @@ def items_bought_together(spark: SparkSession, source: str, min_orders: int = 3)
 
     ``lift`` says how much more often that is than by chance. Every order counts, however large.
     """
-    sales = read_sales(spark, source).where("item_id != ''")
+    sales = read_sales(spark, source, "item_id").where("item_id != ''")
     contents = materialize(sales.selectExpr("order_id AS basket", "item_id AS item").distinct())
     baskets = contents.select(F.count_distinct("basket")).scalar()
     return frequent_pairs(contents, min_orders).select(
@@ -33,7 +33,8 @@ def items_bought_together(spark: SparkSession, source: str, min_orders: int = 3)
 
 def item_barcode_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the listings that chains of shared barcodes link into products, and total each product's revenue."""
-    sales = first_sales(read_sales(spark, source), "item_id", "barcode", "total_price").where("item_id != ''")
+    sales = read_sales(spark, source, "sub_order_id", "item_id", "barcode")
+    sales = first_sales(sales, "item_id", "barcode", "total_price").where("item_id != ''")
     listings = materialize(sales.groupBy("item_id", "barcode").agg(F.sum("total_price").alias("sale")))
 
     # Linking each item to the least item of its barcode connects the same items as linking every pair would.

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import TEXT_MAP
+from tillstream.functions.payloads import TEXT_MAP, parse_object
 from tillstream.functions.text import sorted_list
 from tillstream.functions.times import parse_time, seconds_between
 from tillstream.operators.graphs import follow_links
-from tillstream.operators.ranking import first_per, last_per
+from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Timeline, following, previous, running_count
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import CHANGE_ORDER, data_field, data_fields, decode_changes, read_changes
-from tillstream.sources.tables import ARRIVAL_ORDER, CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
-from tillstream.sources.validation import accepted, sift
+from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
+from tillstream.sources.validation import sift, well_formed
 from tillstream.storage import materialize
 
 __all__ = ["orders_mirror", "line_status_history", "lost_change_audit", "sub_order_lineage"]
@@ -28,7 +28,7 @@ def orders_mirror(spark: SparkSession, source: str, output: str | None = None) -
     """
     out = Output(spark, output)
     paid_at = parse_time(data_field("pay_time")).alias("paid_at")
-    decoded = decode_changes(read_feed(spark, source, HEADER_FEED))
+    decoded = decode_changes(read_feed(spark, source, HEADER_FEED), "pay_time", *_ORDER_FIELDS)
     changes = out.quarantine(sift(decoded, ["tp", "order_id", "modified_at", paid_at, *data_fields(*_ORDER_FIELDS)]))
     orders = last_per(changes, ["order_id"], CHANGE_ORDER).where("tp != 'DELETE'")
     return out.save("orders", orders.select("order_id", *_ORDER_FIELDS, "paid_at", "modified_at", "record_id"))
@@ -38,7 +38,7 @@ def line_status_history(spark: SparkSession, source: str) -> DataFrame:
     """Each line's periods in one status, to see how long lines stay open, paid or shipped."""
     # A delete takes part as the null status: it ends a period without starting one.
     changes = (
-        read_changes(spark, source, LINE_FEED)
+        read_changes(spark, source, LINE_FEED, fields=["sub_order_status"])
         .where("tp = 'DELETE' OR data.sub_order_status != ''")
         .selectExpr("sub_order_id", *CHANGE_ORDER, "if(tp = 'DELETE', NULL, data.sub_order_status) AS status")
     )
@@ -70,16 +70,18 @@ def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
     The problems are "no_insert" (the row did not exist), "second_insert" (it did) and "old_value_differs" (an
     update's old values are not what the row held). Messages that were merely sent again are ignored.
     """
-    # Payloads start alike, so their hash leads the key and spares most comparisons of the text.
-    records = read_feed(spark, source, *CHANGE_FEEDS).select(
-        F.xxhash64("payload").alias("digest"), "topic", "payload", *ARRIVAL_ORDER
+    changes = well_formed(decode_changes(read_feed(spark, source, *CHANGE_FEEDS))).selectExpr(
+        "topic", "coalesce(sub_order_id, order_id) AS row_id", *CHANGE_ORDER, "tp", "updata", "payload"
     )
-    originals = first_per(records, ["digest", "topic", "payload"], ARRIVAL_ORDER)
-    changes = accepted(decode_changes(originals, TEXT_MAP)).selectExpr(
-        "topic", "coalesce(sub_order_id, order_id) AS row_id", *CHANGE_ORDER, "tp", "data", "updata"
+    in_turn = (
+        Timeline.of(changes, ["row_id", "topic"], CHANGE_ORDER)
+        .scan(within=["modified_at", "payload"], copy_no=running_count())
+        .where("copy_no = 1")
+        .scan(tp_before=previous("tp"), payload_before=previous("payload"))
     )
-    compared = Timeline.of(changes, ["row_id", "topic"], CHANGE_ORDER).scan(before=previous(F.struct("tp", "data")))
-    existed = F.expr("coalesce(before.tp != 'DELETE', false)")
+    # A row travels as text, which is far cheaper to sort and shuffle than a map of its fields.
+    before = parse_object(F.expr("nvl2(updata, payload_before, NULL)"), f"struct<data: {TEXT_MAP}>")
+    existed = F.expr("coalesce(tp_before != 'DELETE', false)")
     differing = F.expr("filter(map_keys(updata), name -> updata[name] IS DISTINCT FROM before.data[name])")
     problem = (
         F.when(F.col("tp") == "INSERT", F.when(existed, "second_insert"))
@@ -88,7 +90,8 @@ def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
     )
     names = F.when(F.col("problem") == "old_value_differs", sorted_list(differing))
     return (
-        compared.rows.withColumn("problem", problem)
+        in_turn.rows.withColumn("before", before)
+        .withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .select("topic", "record_id", "row_id", "problem", names.alias("differing_fields"))
     )
@@ -100,7 +103,7 @@ def sub_order_lineage(spark: SparkSession, source: str) -> DataFrame:
     The outcome is "resolved" if the chain ends at a known line, "dangling" if it ends at an unknown id, and
     "loop" if it never ends.
     """
-    changes = read_changes(spark, source, LINE_FEED)
+    changes = read_changes(spark, source, LINE_FEED, fields=["original_sub_order_id"])
     parent = F.max_by(data_field("original_sub_order_id"), F.struct(*CHANGE_ORDER))
     lines = materialize(changes.groupBy("sub_order_id").agg(parent).toDF("node", "target"))
     known = lines.selectExpr("node AS root", "true AS known")

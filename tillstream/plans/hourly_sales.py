@@ -8,7 +8,15 @@ from tillstream.functions.numbers import MONEY_TOTAL, money_total
 from tillstream.functions.text import is_empty
 from tillstream.functions.times import hour_key, hour_key_of, plus_seconds
 from tillstream.operators.ranking import first_per
-from tillstream.operators.sales import FIGURES, SALE_COLUMNS, first_sales, in_scope, sales_figures, unusable_reason
+from tillstream.operators.sales import (
+    FIGURES,
+    SALE_COLUMNS,
+    SCOPE_FIELDS,
+    first_sales,
+    in_scope,
+    sales_figures,
+    unusable_reason,
+)
 from tillstream.operators.timeline import Timeline, following, previous, running_count, running_sum
 from tillstream.plans.paid_lines import paid_lines_backfill
 from tillstream.settings import DEFAULTS, Settings
@@ -29,6 +37,11 @@ __all__ = [
 ]
 
 
+def read_sales_in_scope(spark: SparkSession, source: str, settings: Settings, *fields: str) -> DataFrame:
+    """The stored sales that count in the hourly figures, repeats included."""
+    return read_sales(spark, source, *SCOPE_FIELDS, *fields).where(in_scope(settings))
+
+
 def hourly_sales_backfill(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,7 +51,7 @@ def hourly_sales_backfill(
     and the others are kept. Returns the whole table, with what happened to each hour and its revenue before.
     """
     out = Output(spark, output)
-    decoded = decode_sales(read_feed(spark, source, PAID_FEED))
+    decoded = decode_sales(read_feed(spark, source, PAID_FEED), *SCOPE_FIELDS)
     sales = out.quarantine(sift(decoded, SALE_COLUMNS, in_scope(settings)))
     computed = materialize(sales.groupBy("pay_hour").agg(*sales_figures()))
 
@@ -75,7 +88,7 @@ def orders_to_hourly_sales(
 
 def hourly_running_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hour's figures after every sale, in arrival order: the full history of the hourly table."""
-    sales = materialize(read_sales(spark, source).where(in_scope(settings)).select(*ARRIVAL_ORDER, *SALE_COLUMNS))
+    sales = materialize(read_sales_in_scope(spark, source, settings).select(*ARRIVAL_ORDER, *SALE_COLUMNS))
     opening = first_per(sales.select("pay_hour", "order_id", *ARRIVAL_ORDER), ["pay_hour", "order_id"], ARRIVAL_ORDER)
     marked = sales.join(opening.selectExpr("record_id", "true AS new_order"), "record_id", "left")
     totals = Timeline.of(marked, ["pay_hour"], ARRIVAL_ORDER, like=sales).scan(
@@ -88,7 +101,7 @@ def hourly_running_totals(spark: SparkSession, source: str, settings: Settings =
 
 def hourly_sales_deduplicated(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hourly sales with each sub-order counted once, and how much its repeats add to the published figures."""
-    scoped = read_sales(spark, source).where(in_scope(settings))
+    scoped = read_sales_in_scope(spark, source, settings, "sub_order_id")
     sales = materialize(scoped.select("sub_order_id", *ARRIVAL_ORDER, *SALE_COLUMNS))
     originals = union_all([first_sales(sales, *SALE_COLUMNS), sales.where(is_empty("sub_order_id"))])
     published = sales.selectExpr("pay_hour", "total_price AS published_price")
@@ -108,7 +121,7 @@ def hourly_orders_idle_expiry(
     which is emptied first if the last write is over ``idle_seconds`` old. What remains in the end are the orders
     from the sale before the last emptying onward.
     """
-    sales = read_sales(spark, source).where(in_scope(settings)).select("pay_hour", "order_id", *ARRIVAL_ORDER)
+    sales = read_sales_in_scope(spark, source, settings).select("pay_hour", "order_id", *ARRIVAL_ORDER)
     empties = (F.col("sale_no") > 2) & (F.col("arrived_at") > plus_seconds("previous_at", idle_seconds))
     marked = (
         Timeline.of(sales, ["pay_hour"], ARRIVAL_ORDER)
@@ -136,7 +149,7 @@ def hourly_order_anomalies(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, deviations: float = 6
 ) -> DataFrame:
     """Flag the hours, such as outages and flash sales, whose order count is far from normal for that time of day."""
-    hours = with_typical_orders(order_counts_by_hour(read_sales(spark, source).where(in_scope(settings))))
+    hours = with_typical_orders(order_counts_by_hour(read_sales_in_scope(spark, source, settings)))
     excess = F.col("total_order_num") - F.col("typical_orders")
     tolerance = F.greatest("typical_deviation", F.lit(1.0)) * deviations
     verdict = F.when(excess > tolerance, "spike").when(-excess > tolerance, "drop").otherwise("normal")

@@ -86,29 +86,32 @@ def window_size_recall(
 ) -> DataFrame:
     """How many of the paid sub-orders the join would capture with windows of each size.
 
-    No pair is formed. The headers within a line's reach are the order's running count of headers at the end of
-    that reach less the count just before it.
+    No pair is formed. For each size, a header can be met during one span of seconds, and a running sum over its
+    order counts the spans that are open at each line.
     """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
     moments = materialize(
         payments.groupBy("order_id", F.unix_seconds("modified_at").alias("second"), "sub_order_id").count()
     )
+    second, copies = F.col("second"), F.col("count")
     edges = []
     for size in sizes:
         windows = SlidingWindows(size, settings.slide_seconds)
-        edges.append(F.struct(F.lit(size), windows.last_end(F.col("second")) - 1, F.lit(1)))
-        edges.append(F.struct(F.lit(size), windows.first_start(F.col("second")) - 1, F.lit(-1)))
-    probes = moments.where("sub_order_id IS NOT NULL").select(
-        "order_id", "sub_order_id", "count", F.inline(F.array(*edges)).alias("size", "second", "sign")
+        edges.append(F.struct(F.lit(size), windows.first_start(second), copies.alias("opened")))
+        edges.append(F.struct(F.lit(size), windows.last_end(second), (-copies).alias("opened")))
+    spans = moments.where("sub_order_id IS NULL").select(
+        "order_id", F.inline(F.array(*edges)).alias("size", "second", "opened")
+    )
+    # The edge of a span has no sub-order, so it sorts before the lines of its second.
+    events = union_all([spans, moments.where("sub_order_id IS NOT NULL")])
+    open_spans = {f"open_{size}": running_sum(F.when(F.col("size") == size, F.col("opened"))) for size in sizes}
+    per_sub_order = (
+        Timeline.of(events, ["order_id"], ["second", "sub_order_id"], like=events)
+        .scan(**open_spans)
+        .rows.where("sub_order_id IS NOT NULL")
+        .groupBy("sub_order_id")
+        .agg(*[F.sum(copies * F.col(f"open_{size}")).alias(f"pairs_{size}") for size in sizes])
     )
-    # A header has no sub-order, so it sorts before the probes of its second.
-    headers = moments.where("sub_order_id IS NULL").withColumnRenamed("count", "headers")
-    counted = Timeline.of(union_all([headers, probes]), ["order_id"], ["second", "sub_order_id"], like=moments)
-    answers = counted.scan(so_far=running_sum("headers")).rows.where("sub_order_id IS NOT NULL")
-
-    per_sub_order = answers.groupBy("sub_order_id").agg(*[
-        F.expr(f"sum(sign * count * so_far) FILTER (WHERE size = {size}) AS pairs_{size}") for size in sizes
-    ])
     per_size = [
         F.struct(
             F.lit(size).alias("window_seconds"),

@@ -14,7 +14,7 @@ from tillstream.plans.paid_lines import read_payments
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import CHANGE_ORDER
-from tillstream.sources.lookups import CORRECTION_ORDER, dimension, read_corrections, read_entries
+from tillstream.sources.lookups import CORRECTION_ORDER, dimensions, read_corrections, read_entries
 from tillstream.sources.tables import LINE_FEED
 
 __all__ = ["lookup_dimensions", "lookup_merge", "lookup_history", "lookup_miss_report"]
@@ -37,7 +37,7 @@ def lookup_dimensions(spark: SparkSession, source: str, output: str | None = Non
         "brand": {"code": or_default(value)},
     }
     tables = {
-        name: out.save(name, dimension(entries, name).toDF("lookup_id", "raw_value").withColumns(columns))
+        name: out.save(name, dimensions(entries, name).toDF("lookup_id", "raw_value").withColumns(columns))
         for name, columns in typed.items()
     }
     return union_all(table.select(F.lit(name).alias("dimension"), "*") for name, table in tables.items())

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import hour_key_of, utc_date
 from tillstream.operators.orders import first_events, order_events, paid_in_time
-from tillstream.operators.sales import in_scope
-from tillstream.plans.hourly_sales import order_counts_by_hour, with_typical_orders
+from tillstream.plans.hourly_sales import order_counts_by_hour, read_sales_in_scope, with_typical_orders
 from tillstream.settings import DEFAULTS, Settings
-from tillstream.sources.changes import read_changes
-from tillstream.sources.lookups import dimension, read_entries
-from tillstream.sources.sales import read_sales
-from tillstream.sources.tables import HEADER_FEED
+from tillstream.sources.lookups import dimensions, read_entries
+from tillstream.sources.tables import HEADER_FEED, read_feed
 from tillstream.storage import materialize
 
 __all__ = ["hourly_orders_forecast", "payment_propensity", "item_category_fill"]
@@ -34,7 +31,7 @@ def hourly_orders_forecast(
     The forecast is the usual count for that hour of the day, with outages and flash sales damped, times a
     factor for weekdays or weekends.
     """
-    counts = materialize(order_counts_by_hour(read_sales(spark, source).where(in_scope(settings))))
+    counts = materialize(order_counts_by_hour(read_sales_in_scope(spark, source, settings)))
     first_day = F.lit(settings.train_before).cast("date")
     weekend = (F.weekday("pay_date") >= 5).alias("weekend")
 
@@ -73,7 +70,7 @@ def payment_propensity(spark: SparkSession, source: str, settings: Settings = DE
     prior for their combination, whose own record takes over as it grows. Unseen values shift nothing.
     """
     features = ("order_type", "channel_id")
-    events = order_events(read_changes(spark, source, HEADER_FEED), *features)
+    events = order_events(read_feed(spark, source, HEADER_FEED), *features)
     orders = materialize(
         first_events(events).where("opening IS NOT NULL").select(
             "order_id",
@@ -106,11 +103,11 @@ def item_category_fill(spark: SparkSession, source: str) -> DataFrame:
     of the training items that have it, a rare word a little less. A name without a known word gets the commonest
     category.
     """
-    entries = read_entries(spark, source)
-    names = dimension(entries, "item_name").toDF("item_id", "name").where("name != ''")
-    known = dimension(entries, "category").toDF("item_id", "known_cid1").where("known_cid1 != ''")
+    catalog = dimensions(read_entries(spark, source), "item_name", "category").selectExpr(
+        "lookup_id AS item_id", "item_name_value AS name", "nullif(category_value, '') AS known_cid1"
+    )
     items = materialize(
-        names.join(known, "item_id", "left").selectExpr(
+        catalog.where("name != ''").selectExpr(
             "item_id",
             "known_cid1",
             "array_remove(array_distinct(split(lower(name), ' ')), '') AS words",

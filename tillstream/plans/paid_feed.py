@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import java_hash
 from tillstream.functions.times import plus_seconds
-from tillstream.operators.sales import in_scope
+from tillstream.operators.sales import SCOPE_FIELDS, in_scope
 from tillstream.operators.timeline import Timeline, running_count
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
@@ -28,7 +28,8 @@ def paid_feed_archive(
     """
     out = Output(spark, output)
     columns = [*MESSAGE_FIELDS, "paid_at", "pay_hour", in_scope(settings).alias("in_scope"), "pay_date"]
-    sales = out.quarantine(sift(decode_sales(read_feed(spark, source, PAID_FEED)), columns)).drop("topic")
+    decoded = decode_sales(read_feed(spark, source, PAID_FEED), *MESSAGE_FIELDS)
+    sales = out.quarantine(sift(decoded, columns)).drop("topic")
     archive = out.save("paid_archive", sales.hint("rebalance", "pay_date"), partition_by=["pay_date"])
     return archive.select(
         "record_id", "order_id", "sub_order_id", "paid_at", "pay_date", "pay_hour", "total_price", "deal_price",
@@ -62,7 +63,7 @@ def sub_order_conflicts(spark: SparkSession, source: str, settings: Settings = D
     arrival = F.struct(*ARRIVAL_ORDER)
     forgotten_at = plus_seconds("first_arrived_at", settings.memory_seconds)
     return (
-        read_sales(spark, source)
+        read_sales(spark, source, "sub_order_id")
         .where("sub_order_id != ''")
         .groupBy("sub_order_id")
         .agg(
@@ -91,7 +92,7 @@ def scope_text_mismatch(spark: SparkSession, source: str, settings: Settings = D
 
     by_text = mentions("bus_type", settings.business_types) & ~mentions("cid1", settings.excluded_categories)
     return (
-        read_sales(spark, source)
+        read_sales(spark, source, *SCOPE_FIELDS)
         .select("record_id", "pay_hour", "total_price", by_text.alias("by_text"), in_scope(settings).alias("by_fields"))
         .where("by_text != by_fields")
     )

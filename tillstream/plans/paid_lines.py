@@ -11,7 +11,6 @@ from tillstream.operators.sales import first_sales
 from tillstream.operators.window_join import join_paid_lines
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.changes import decode_changes
 from tillstream.sources.lookups import read_corrections, read_entries
 from tillstream.sources.sales import LINE_FIELDS, read_sales
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
@@ -53,7 +52,7 @@ def paid_lines_backfill(
     out once, however often it was sent or paid. Replaces the tables ``paid_lines`` and ``quarantine``.
     """
     out = Output(spark, output)
-    payments = out.quarantine(sift_payments(decode_changes(read_feed(spark, source, *CHANGE_FEEDS)), settings))
+    payments = out.quarantine(sift_payments(read_feed(spark, source, *CHANGE_FEEDS), settings))
     lines = enrich(join_paid_lines(payments, settings), CurrentLookups(read_entries(spark, source)))
     return out.save("paid_lines", stamped(lines)).select(*LINE_FIELDS)
 
@@ -67,7 +66,7 @@ def paid_lines_live_lookups(
     history. Replaces the tables ``paid_lines`` and ``quarantine``.
     """
     out = Output(spark, output)
-    payments = out.quarantine(sift_payments(decode_changes(read_feed(spark, source, *CHANGE_FEEDS)), settings))
+    payments = out.quarantine(sift_payments(read_feed(spark, source, *CHANGE_FEEDS), settings))
     lookups = LookupsAsOf(read_entries(spark, source), read_corrections(spark, source), "sub_order_id", "joined_at")
     lines = enrich(join_paid_lines(payments, settings), lookups).withColumnRenamed("joined_at", "looked_up_at")
     saved = out.save("paid_lines", stamped(lines, "looked_up_at"))
@@ -82,7 +81,7 @@ def paid_lines_repair_defaults(spark: SparkSession, source: str, output: str | N
     """
     copied = [name for name in LINE_FIELDS if name not in ("sub_order_id", *LOOKED_UP_FIELDS)]
     published = F.struct(*[or_default(name).alias(name) for name in LOOKED_UP_FIELDS]).alias("published")
-    lines = first_sales(read_sales(spark, source), *copied, published)
+    lines = first_sales(read_sales(spark, source, *LINE_FIELDS), *copied, published)
 
     def retried(name: str, lookup_value: str) -> Column:
         return F.coalesce(F.nullif(f"published.{name}", F.lit(UNKNOWN)), or_default(lookup_value))

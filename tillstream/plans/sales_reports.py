@@ -8,7 +8,7 @@ from tillstream.functions.sketches import distinct_sketch
 from tillstream.functions.text import null_if_empty, or_default
 from tillstream.functions.times import utc_date
 from tillstream.operators.lookups import CurrentLookups
-from tillstream.operators.payments import is_line_payment
+from tillstream.operators.payments import LINE_PAYMENT_FIELDS, is_line_payment
 from tillstream.operators.sales import FIGURES, first_sales, sales_figures
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
@@ -30,7 +30,7 @@ def dept_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Daily sales by department, buyer group and merchandiser, with subtotals and exact orders at every level."""
     hierarchy = ("dept_id", "buyer_group_name", "buyer")
     sales = first_sales(
-        read_sales(spark, source),
+        read_sales(spark, source, "sub_order_id", *hierarchy),
         "pay_date", "order_id", "total_price", "buy_count",
         *[or_default(name).alias(name) for name in hierarchy],
     )
@@ -63,7 +63,7 @@ def brand_net_sales(spark: SparkSession, source: str, settings: Settings = DEFAU
     )
     is_payment = is_line_payment(settings)
     lines = (
-        read_changes(spark, source, LINE_FEED)
+        read_changes(spark, source, LINE_FEED, fields=[*LINE_PAYMENT_FIELDS, "item_id", "total_price", "minus_value"])
         .select(
             "sub_order_id",
             order.alias("position"),
@@ -96,14 +96,15 @@ def brand_net_sales(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 def region_daily_sales(spark: SparkSession, source: str) -> DataFrame:
     """Daily revenue, orders and distinct consumers per city, with each city's share of its province."""
+    region = ("buyer_province", "buyer_city")
     sales = first_sales(
-        read_sales(spark, source),
+        read_sales(spark, source, "sub_order_id", "consumer_id", *region),
         "pay_date", "order_id", "consumer_id", "total_price",
-        *[or_default(name).alias(name) for name in ("buyer_province", "buyer_city")],
+        *[or_default(name).alias(name) for name in region],
     )
     province_sale = F.sum("total_sale").over(Window.partitionBy("pay_date", "buyer_province"))
     return (
-        sales.groupBy("pay_date", "buyer_province", "buyer_city")
+        sales.groupBy("pay_date", *region)
         .agg(
             F.count_distinct("order_id").alias("total_order_num"),
             F.count_distinct(null_if_empty("consumer_id")).alias("consumers"),
@@ -115,7 +116,8 @@ def region_daily_sales(spark: SparkSession, source: str) -> DataFrame:
 
 def consumer_repeat_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Follow each day's first-time payers to see how many of them pay again on later days."""
-    sales = first_sales(read_sales(spark, source), "consumer_id", "pay_date", "total_price")
+    sales = read_sales(spark, source, "sub_order_id", "consumer_id")
+    sales = first_sales(sales, "consumer_id", "pay_date", "total_price")
     # Both windows run over at most one row per calendar day.
     active_days = (
         sales.where("consumer_id != ''")
@@ -137,7 +139,7 @@ def consumer_reach_rolling(spark: SparkSession, source: str, output: str | None
 
     Replaces the table ``shop_day_sketches``. The weekly figure merges those sketches and never rereads sales.
     """
-    sales = read_sales(spark, source).where("shop_id != '' AND consumer_id != ''")
+    sales = read_sales(spark, source, "shop_id", "consumer_id").where("shop_id != '' AND consumer_id != ''")
     daily = sales.groupBy("shop_id", "pay_date").agg(distinct_sketch("consumer_id").alias("sketch"))
     week = Window.partitionBy("shop_id").orderBy(F.unix_date("pay_date")).rangeBetween(-6, 0)
     return Output(spark, output).save("shop_day_sketches", daily).select(

@@ -1,5 +1,7 @@
 """The two change feeds: inserts, updates and deletes captured from the orders and order-lines tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,8 @@ from tillstream.functions.times import parse_time
 from tillstream.sources.tables import ARRIVAL_ORDER, LINE_FEED, read_feed
 from tillstream.sources.validation import accepted, first_defect
 
-# The columns of the two captured tables that the jobs use.
-KNOWN_ROW = text_struct(
-    "order_id", "consumer_id", "shop_id", "order_type", "channel_id", "buyer_province", "buyer_city", "pay_time",
-    "sub_order_id", "original_sub_order_id", "item_id", "barcode", "buy_count", "total_price", "minus_value",
-    "bus_type", "store_code", "shop_type", "sub_order_status", "modify_time",
-)
+# The fields of a changed row that decide whether its record is well-formed.
+_REQUIRED_FIELDS = ("order_id", "sub_order_id", "modify_time")
 
 CHANGE_ORDER = ("modified_at", *ARRIVAL_ORDER)
 
@@ -28,13 +26,27 @@ def data_fields(*names: str) -> list[Column]:
     return [data_field(name) for name in names]
 
 
-def decode_changes(records: DataFrame, row_shape: str = KNOWN_ROW) -> DataFrame:
+def read_changes(spark: SparkSession, source: str, *topics: str, fields: Sequence[str] = ()) -> DataFrame:
+    """The well-formed changes of one or both stored change feeds, with ``fields`` in their ``data``."""
+    return accepted(decode_changes(read_feed(spark, source, *topics), *fields))
+
+
+def decode_changes(records: DataFrame, *fields: str) -> DataFrame:
     """Add the envelope, ``order_id``, ``sub_order_id``, ``modified_at`` and ``reason`` to feed records.
 
-    In the envelope, ``tp`` is the operation, ``es`` an opaque stamp and ``data`` the row after the change; pass
-    ``TEXT_MAP`` as its shape to keep unknown fields too. ``updata`` has the old values of the changed fields. It
-    is always a map, because a struct cannot tell an absent field from a null one.
+    In the envelope, ``tp`` is the operation, ``es`` an opaque stamp and ``data`` the row after the change. Of that
+    row only ``fields`` are parsed. ``updata`` has the old values of the changed fields; it is a map, because a
+    struct cannot tell an absent field from a null one.
     """
+    return _decode(records, text_struct(*_REQUIRED_FIELDS, *fields))
+
+
+def decode_whole_changes(records: DataFrame) -> DataFrame:
+    """As ``decode_changes``, but ``data`` is a map of all the row's fields, known or not."""
+    return _decode(records, TEXT_MAP)
+
+
+def _decode(records: DataFrame, row_shape: str) -> DataFrame:
     envelope = f"struct<tp: string, es: string, data: {row_shape}, updata: {TEXT_MAP}>"
     is_line = F.col("topic") == LINE_FEED
     reason = first_defect(
@@ -55,8 +67,3 @@ def decode_changes(records: DataFrame, row_shape: str = KNOWN_ROW) -> DataFrame:
         .withColumn("reason", reason)
         .drop("body")
     )
-
-
-def read_changes(spark: SparkSession, source: str, *topics: str) -> DataFrame:
-    """The well-formed changes of one or both stored change feeds."""
-    return accepted(decode_changes(read_feed(spark, source, *topics)))

@@ -31,15 +31,11 @@ def in_dimension(*names: str) -> Column:
     return reduce(or_, [F.col("lookup_key").startswith(PREFIXES[name]) for name in names])
 
 
-def dimension(entries: DataFrame, name: str) -> DataFrame:
-    """One dimension as ``lookup_id`` and ``lookup_value``, unique on its id."""
-    lookup_id = F.substr("lookup_key", F.lit(len(PREFIXES[name]) + 1))
-    return (
-        entries.where(in_dimension(name))
-        .groupBy("lookup_key")
-        .agg(F.max("lookup_value").alias("lookup_value"))
-        .select(lookup_id.alias("lookup_id"), "lookup_value")
-    )
+def dimensions(entries: DataFrame, *names: str) -> DataFrame:
+    """Dimensions that share their ids as one table: ``lookup_id``, which is unique, and each ``<name>_value``."""
+    ids = [F.when(in_dimension(name), F.substr("lookup_key", F.lit(len(PREFIXES[name]) + 1))) for name in names]
+    values = [F.max(F.when(in_dimension(name), F.col("lookup_value"))).alias(f"{name}_value") for name in names]
+    return entries.where(in_dimension(*names)).groupBy(F.coalesce(*ids).alias("lookup_id")).agg(*values)
 
 
 def read_entries(spark: SparkSession, source: str) -> DataFrame:

@@ -26,14 +26,27 @@ _OLDER_NAMES = {
     "json_create_time": "json_createTime",
 }
 
-_MESSAGE = text_struct(*MESSAGE_FIELDS, *_OLDER_NAMES.values())
+# The fields without which a message is no sale.
+_REQUIRED_FIELDS = ("order_id", "pay_time", "total_price", "buy_count")
 
+_PARSERS = {"total_price": parse_amount, "deal_price": parse_amount, "buy_count": parse_count}
 
-def decode_sales(records: DataFrame) -> DataFrame:
-    """Add the message's fields, ``paid_at``, ``pay_date``, ``pay_hour`` and ``reason`` to feed records.
 
-    Both message formats give the same columns. The prices and ``buy_count`` are typed, and null if bad.
+def read_sales(spark: SparkSession, source: str, *fields: str) -> DataFrame:
+    """The well-formed records of the stored paid-line feed, repeats included, as ``decode_sales`` gives them."""
+    return well_formed(decode_sales(read_feed(spark, source, PAID_FEED), *fields))
+
+
+def decode_sales(records: DataFrame, *fields: str) -> DataFrame:
+    """Add the required fields, ``fields``, ``paid_at``, ``pay_date``, ``pay_hour`` and ``reason`` to feed records.
+
+    No other field is parsed. Both message formats give the same columns. The prices and ``buy_count`` are typed,
+    and null if bad.
     """
+    names = (*_REQUIRED_FIELDS, *fields)
+    older_names = {name: _OLDER_NAMES[name] for name in names if name in _OLDER_NAMES}
+    typed = {name: _PARSERS[name](F.col(name)) for name in names if name in _PARSERS}
+    in_either_format = {name: F.coalesce(name, older) for name, older in older_names.items()}
     reason = first_defect(
         no_order_id=is_empty("order_id"),
         bad_pay_time=F.isnull("paid_at"),
@@ -41,25 +54,14 @@ def decode_sales(records: DataFrame) -> DataFrame:
         bad_buy_count=F.isnull("buy_count"),
     )
     return (
-        records.withColumn("body", parse_object("payload", _MESSAGE))
+        records.withColumn("body", parse_object("payload", text_struct(*names, *older_names.values())))
         .select("*", "body.*")
-        .withColumns({
-            "paid_at": parse_time(F.col("pay_time")),
-            "total_price": parse_amount(F.col("total_price")),
-            "deal_price": parse_amount(F.col("deal_price")),
-            "buy_count": parse_count(F.col("buy_count")),
-            **{name: F.coalesce(name, older) for name, older in _OLDER_NAMES.items()},
-        })
+        .withColumns({**typed, **in_either_format, "paid_at": parse_time(F.col("pay_time"))})
         .withColumns({"pay_date": utc_date("paid_at"), "pay_hour": hour_key("pay_time"), "reason": reason})
-        .drop("body", *_OLDER_NAMES.values())
+        .drop("body", *older_names.values())
     )
 
 
-def read_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The well-formed records of the stored paid-line feed, repeats included."""
-    return well_formed(decode_sales(read_feed(spark, source, PAID_FEED)))
-
-
 def messages_as_records(messages: DataFrame) -> DataFrame:
     """Text files of messages (column ``value``) in the shape of the feed. They have no ids or offsets."""
     return messages.select(
@@ -72,6 +74,6 @@ def messages_as_records(messages: DataFrame) -> DataFrame:
 
 def decode_published(messages: DataFrame) -> DataFrame:
     """Turn messages that this library wrote (column ``value``) back into the paid lines they came from."""
-    lines = messages.select(parse_object("value", _MESSAGE).alias("body")).select("body.*")
+    lines = messages.select(parse_object("value", text_struct(*LINE_FIELDS)).alias("body")).select("body.*")
     types = {"buy_count": "long", "deal_price": MONEY, "total_price": MONEY}
     return lines.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()}).select(*LINE_FIELDS)

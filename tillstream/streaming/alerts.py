@@ -13,9 +13,7 @@ from tillstream.operators.watermarks import watermarked
 from tillstream.operators.window_join import window_join
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.changes import decode_changes
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED
-from tillstream.sources.validation import accepted
 from tillstream.streaming.feeds import open_feeds, open_payments
 from tillstream.streaming.runner import Stage, run
 
@@ -54,7 +52,7 @@ def unpaid_order_timeouts_stream(
     is remembered for ``memory_seconds``, so inserting it again within that time raises no second alert.
     """
     out = Output(spark, output)
-    events = order_events(accepted(decode_changes(open_feeds(source, out, settings, HEADER_FEED))), "shop_id")
+    events = order_events(open_feeds(source, out, settings, HEADER_FEED), "shop_id")
     handover = out.log("handover/order_events", events.schema)
 
     def summarize(delivered: DataFrame, delivery: int) -> None:

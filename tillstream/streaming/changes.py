@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import parse_amount, parse_count
-from tillstream.functions.payloads import TEXT_MAP
 from tillstream.functions.text import sorted_list
 from tillstream.operators.ranking import last_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.changes import CHANGE_ORDER, data_field, data_fields, decode_changes
+from tillstream.sources.changes import CHANGE_ORDER, data_field, data_fields, decode_changes, decode_whole_changes
 from tillstream.sources.tables import CHANGE_FEEDS, LINE_FEED
 from tillstream.sources.validation import accepted, sift
 from tillstream.streaming.feeds import open_feeds
@@ -27,7 +26,7 @@ def change_log_landing_stream(
     """
     out = Output(spark, output)
     summary = ["tp", "es", "order_id", "sub_order_id", "modified_at", "changed_fields"]
-    decoded = decode_changes(open_feeds(source, out, settings, *CHANGE_FEEDS), TEXT_MAP)
+    decoded = decode_whole_changes(open_feeds(source, out, settings, *CHANGE_FEEDS))
     sifted = sift(decoded.withColumn("changed_fields", sorted_list(F.map_keys("updata"))), [*summary, "data", "updata"])
     log = out.log("change_log", accepted(sifted).schema)
     run(out, settings, intake_stage("change_log", sifted, out, log.append))
@@ -48,7 +47,8 @@ def order_lines_mirror_stream(
         parse_count(data_field("buy_count")).alias("buy_count"),
         parse_amount(data_field("total_price")).alias("total_price"),
     ]
-    sifted = sift(decode_changes(open_feeds(source, out, settings, LINE_FEED)), columns)
+    records = open_feeds(source, out, settings, LINE_FEED)
+    sifted = sift(decode_changes(records, "item_id", "sub_order_status", "buy_count", "total_price"), columns)
     table = out.table("order_lines", accepted(sifted).drop("topic").schema, ["sub_order_id"], newest_by=CHANGE_ORDER)
 
     def merge(changes: DataFrame, delivery: int) -> None:

@@ -25,7 +25,7 @@ def sub_order_dedup_stream(
     all copies of a sub-order through one task. Returns the passed sales, numbered per sub-order.
     """
     out = Output(spark, output)
-    sales = open_sales(source, out, settings).where("sub_order_id != ''")
+    sales = open_sales(source, out, settings, "sub_order_id").where("sub_order_id != ''")
     sales = sales.select("record_id", "sub_order_id", "arrived_at", "total_price", "payload")
     log = out.log("passed_sales", sales.schema)
     memory = out.table("remembered", "sub_order_id string, until long", ["sub_order_id"])

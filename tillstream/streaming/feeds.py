@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.operators.payments import payments_of
+from tillstream.operators.sales import SCOPE_FIELDS, in_scope
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
 from tillstream.sources import kafka
@@ -33,9 +34,14 @@ def open_payments(source: str, out: Output, settings: Settings, *topics: str) ->
     return payments_of(open_feeds(source, out, settings, *topics), settings)
 
 
-def open_sales(source: str, out: Output, settings: Settings) -> DataFrame:
-    """The well-formed records of the paid-line feed as a stream."""
-    return well_formed(decode_sales(open_feeds(source, out, settings, PAID_FEED)))
+def open_sales(source: str, out: Output, settings: Settings, *fields: str) -> DataFrame:
+    """The well-formed records of the paid-line feed as a stream, with ``fields`` besides the required ones."""
+    return well_formed(decode_sales(open_feeds(source, out, settings, PAID_FEED), *fields))
+
+
+def open_sales_in_scope(source: str, out: Output, settings: Settings, *fields: str) -> DataFrame:
+    """The sales that count in the hourly figures as a stream."""
+    return open_sales(source, out, settings, *SCOPE_FIELDS, *fields).where(in_scope(settings))
 
 
 def open_commands(source: str, out: Output, settings: Settings, *ops: str) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.sketches import distinct_sketch
 from tillstream.functions.text import null_if_empty
-from tillstream.operators.sales import SALE_COLUMNS, in_scope, live_sales_figures, order_totals, sales_figures
+from tillstream.operators.sales import (
+    SALE_COLUMNS,
+    SCOPE_FIELDS,
+    in_scope,
+    live_sales_figures,
+    order_totals,
+    sales_figures,
+)
 from tillstream.operators.watermarks import watermarked
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.hourly import HourlyTable, open_hourly_table, upsert_hours
@@ -13,7 +20,7 @@ from tillstream.sinks.output import Output
 from tillstream.sources.sales import decode_sales, messages_as_records
 from tillstream.sources.tables import PAID_FEED
 from tillstream.sources.validation import accepted, sift
-from tillstream.streaming.feeds import open_feeds, open_sales
+from tillstream.streaming.feeds import open_feeds, open_sales_in_scope
 from tillstream.streaming.paid_lines import message_log, paid_line_stages
 from tillstream.streaming.runner import Stage, intake_stage, run
 
@@ -55,7 +62,7 @@ def orders_to_hourly_sales_stream(
 
 def _hourly_stages(records: DataFrame, table: HourlyTable, out: Output, settings: Settings) -> list[Stage]:
     """Sum each delivery per order, so that no order can crowd a task, and keep the hours from those sums."""
-    sifted = sift(decode_sales(records), SALE_COLUMNS, in_scope(settings))
+    sifted = sift(decode_sales(records, *SCOPE_FIELDS), SALE_COLUMNS, in_scope(settings))
     orders = out.log("handover/order_totals", order_totals(accepted(sifted), ["pay_hour"]).schema)
 
     def sum_orders(sales: DataFrame, delivery: int) -> None:
@@ -76,7 +83,7 @@ def hourly_sales_closed_stream(
     An hour closes when a payment is seen ``lateness_seconds`` past its end; later sales for it change nothing.
     """
     out = Output(spark, output)
-    sales = open_sales(source, out, settings).where(in_scope(settings)).select("paid_at", *SALE_COLUMNS)
+    sales = open_sales_in_scope(source, out, settings).select("paid_at", *SALE_COLUMNS)
     sales = watermarked(sales, "paid_at", settings.lateness_seconds)
     hours = (
         order_totals(sales, [F.window("event_time", "1 hour"), "pay_hour"])
@@ -97,7 +104,7 @@ def hourly_orders_approx_stream(
     An hour's state is two sketches of bounded size, however many orders it has.
     """
     out = Output(spark, output)
-    hours = open_sales(source, out, settings).where(in_scope(settings)).groupBy("pay_hour").agg(
+    hours = open_sales_in_scope(source, out, settings, "consumer_id").groupBy("pay_hour").agg(
         F.sum("total_price").alias("total_sale"),
         F.hll_sketch_estimate(distinct_sketch("order_id")).alias("approx_orders"),
         F.hll_sketch_estimate(distinct_sketch(null_if_empty("consumer_id"))).alias("approx_consumers"),

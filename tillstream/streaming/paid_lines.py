@@ -22,7 +22,6 @@ from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks import kafka
 from tillstream.sinks.log import Log
 from tillstream.sinks.output import Output
-from tillstream.sources.changes import decode_changes
 from tillstream.sources.lookups import read_entries
 from tillstream.sources.sales import decode_published
 from tillstream.sources.tables import CHANGE_FEEDS
@@ -72,7 +71,7 @@ def paid_line_stages(source: str, out: Output, settings: Settings) -> list[Stage
 
 
 def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage, Log]:
-    sifted = sift_payments(decode_changes(open_feeds(source, out, settings, *CHANGE_FEEDS)), settings)
+    sifted = sift_payments(open_feeds(source, out, settings, *CHANGE_FEEDS), settings)
     payments = out.log("handover/payments", accepted(sifted).schema.add("delivery_no", "long"))
 
     def collapse(delivered: DataFrame, delivery: int) -> None:

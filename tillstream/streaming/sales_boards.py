@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import null_if_empty, or_default
 from tillstream.operators.lookups import CurrentLookups
 from tillstream.operators.ranking import top_per
-from tillstream.operators.sales import SALE_COLUMNS, first_sales, in_scope, live_sales_figures, order_totals
+from tillstream.operators.sales import SALE_COLUMNS, first_sales, live_sales_figures, order_totals
 from tillstream.operators.watermarks import watermarked
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.lookups import read_entries
 from tillstream.sources.tables import LINE_FEED
-from tillstream.streaming.feeds import open_payments, open_sales
+from tillstream.streaming.feeds import open_payments, open_sales, open_sales_in_scope
 from tillstream.streaming.runner import Stage, run
 
 __all__ = [
@@ -41,7 +41,8 @@ def dept_hourly_sales_stream(
 
 def _hourly_sales_by(field: str, name: str, source: str, out: Output, settings: Settings) -> DataFrame:
     keys = ["pay_hour", field]
-    sales = first_sales(open_sales(source, out, settings), *SALE_COLUMNS, or_default(field).alias(field))
+    published = open_sales(source, out, settings, "sub_order_id", field)
+    sales = first_sales(published, *SALE_COLUMNS, or_default(field).alias(field))
     orders = out.log("handover/order_totals", order_totals(sales, keys).schema)
 
     def sum_orders(new_sales: DataFrame, delivery: int) -> None:
@@ -62,8 +63,8 @@ def hourly_top_items_stream(
     """
     out = Output(spark, output)
     items = (
-        open_sales(source, out, settings)
-        .where(in_scope(settings) & (F.col("item_id") != ""))
+        open_sales_in_scope(source, out, settings, "item_id")
+        .where("item_id != ''")
         .groupBy("pay_hour", "item_id")
         .agg(F.sum("total_price").alias("revenue"), F.sum("buy_count").alias("units"))
     )
