@@ -30,7 +30,15 @@ def test_the_help_lists_every_job(capsys):
 
 
 @pytest.mark.parametrize(
-    "bad", [{"windw_seconds": 5}, {"window_seconds": "5"}, {"slide_seconds": 9}, {"start": "soon"}, {"join_salts": 0}]
+    "bad",
+    [
+        {"windw_seconds": 5},
+        {"window_seconds": "5"},
+        {"slide_seconds": 9},
+        {"start": "soon"},
+        {"join_salts": 0},
+        {"jdbc_options": ["user"]},
+    ],
 )
 def test_bad_settings_are_refused(bad):
     with pytest.raises(ValueError):

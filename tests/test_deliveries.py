@@ -55,7 +55,10 @@ def resume_with_crashes(resume, monkeypatch):
 
 
 def deliveries(seed: int) -> list[dict[str, list[dict]]]:
-    """Awkward tables cut into three deliveries in arrival order. The last command of one starts the next again."""
+    """Awkward tables cut into three deliveries in arrival order, except that corrections come in any order.
+
+    The last command of one delivery starts the next again.
+    """
     tables = awkward.tables(seed)
     commands = sorted(tables["store_commands"], key=lambda row: (row["issued_at"], row["seq"]))
     third = len(commands) // 3 + 1
@@ -63,6 +66,7 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
     parts = [
         {feed: [row for row in tables[feed] if limits[n] <= row["arrived_at"] < limits[n + 1]] for feed in FEEDS}
         | {"store_commands": commands[max(n * third - 1, 0) : (n + 1) * third]}
+        | {"lookup_changes": tables["lookup_changes"][n::3]}
         for n in range(3)
     ]
     return [tables | parts[0], *parts[1:]]
@@ -76,6 +80,7 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
         "hourly_top_items_stream",
         "change_log_landing_stream",
         "order_lines_mirror_stream",
+        "lookup_merge_stream",
         "window_refire_stream",
         "sub_order_dedup_stream",
         "keyed_leaderboard_stream",
@@ -218,6 +223,22 @@ def test_either_main_job_can_run_and_resume_alone(spark, source, output):
         run("hourz")
 
 
+def test_a_run_removes_its_own_handovers_once_they_are_read(spark, source, output):
+    def left_after(*stages: str) -> list[str]:
+        JOBS["orders_to_hourly_sales_stream"](spark, source.path, output, Settings(stages=stages))
+        return [str(folder.relative_to(output)) for folder in Path(output).glob("handover/*/*")]
+
+    source.headers(header_payment("A", 0))
+    source.lines(line_payment("A_1", 0))
+    assert left_after() == []
+    source.lines(line_payment("A_2", 0))
+    unread = left_after("changes")
+    assert unread == ["handover/payments/delivery=00000001"]
+    source.lines(line_payment("A_3", 0))
+    assert left_after() == unread
+    assert rows_of(read_table(spark, f"{output}/hourly_sales"), "total_sale") == [(90,)]
+
+
 def test_both_main_jobs_keep_running_with_a_trigger(spark, source, output):
     def orders_so_far() -> int:
         try:

@@ -14,11 +14,13 @@ from tillstream.plans.join_audits import window_join_pairs
 from tillstream.plans.paid_lines import (
     paid_line_changes,
     paid_lines_backfill,
+    paid_lines_recovered,
     paid_lines_repair_defaults,
     paid_order_changes,
 )
 from tillstream.sources.sales import MESSAGE_FIELDS
 from tillstream.sources.tables import CHANGE_FEEDS
+from tillstream.streaming.lookups import lookup_merge_stream
 from tillstream.streaming.paid_lines import paid_lines_from_commits, paid_lines_stream
 
 
@@ -136,6 +138,27 @@ def test_the_stream_resumes_with_its_waiting_payments_and_its_memory(source, res
     assert rows_of(resume(), "sub_order_id", "cid1") == [("first_1", "-1"), ("late_1", "91"), ("waiting_1", "91")]
 
 
+def test_payments_dropped_as_too_late_are_reported(source, resume, caplog):
+    pay(source, "A_1", 30)
+    resume()
+    assert not caplog.messages
+    source.lines(line_payment("B_1", -3600), line_payment("B_2", -3600))
+    resume()
+    assert caplog.messages == ["stage join, delivery 2: the watermark dropped 2 late rows"]
+
+
+def test_the_stream_sees_corrections_merged_since_its_last_delivery(spark, source, tmp_path, resume):
+    source.lookups({"t_item_new11": "91"})
+    corrections = {"A_1": [], "B_1": [{"op": "set", "lookup_value": "92"}], "C_1": [{"op": "del"}]}
+    for number, (sub_order, rows) in enumerate(corrections.items()):
+        key = {"change_id": number, "changed_at": at(number), "lookup_key": "t_item_new11"}
+        source.add("lookup_changes", [key | row for row in rows])
+        lookup_merge_stream(spark, source.path, f"{tmp_path}/lookups")
+        pay(source, sub_order, 0)
+        lines = resume(lookup_table=f"{tmp_path}/lookups/live_lookups")
+    assert rows_of(lines, "sub_order_id", "cid1") == [("A_1", "91"), ("B_1", "92"), ("C_1", "-1")]
+
+
 def test_the_join_releases_payments_beyond_the_lateness(spark, source, output, resume):
     pay(source, "old_1", 30)
     pay(source, "new_1", 1900)
@@ -195,6 +218,17 @@ def test_starting_at_the_latest_offsets_skips_the_backlog(source, resume):
     assert ids(resume(start="latest")) == ["B_1"]
 
 
+def test_a_lost_line_is_recovered_with_the_nearest_header(spark, source):
+    source.headers(header_payment("A", 0, shop_id="earlier"), header_payment("A", 100, shop_id="later"))
+    source.lines(
+        line_payment("A_joined", 2), line_payment("A_midway", 50), line_payment("A_past midway", 51),
+        line_payment("A_joined later", 20), line_payment("A_joined later", 100), line_payment("B_no header", 0),
+    )
+    assert rows_of(paid_lines_recovered(spark, source.path), "sub_order_id", "shop_id", "gap_seconds") == [
+        ("A_midway", "earlier", 50), ("A_past midway", "later", -49),
+    ]
+
+
 def test_repairs_are_written_as_whole_messages(spark, source, output):
     source.sales(sale("A_1", 0, cid1="-1"), sale("B_1", 0, cid1="7"))
     source.lookups({"t_item_new11": "91"})

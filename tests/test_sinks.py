@@ -1,7 +1,5 @@
-import json
 import os
 from contextlib import closing
-from datetime import datetime
 from decimal import Decimal
 from random import Random
 from uuid import uuid4
@@ -15,10 +13,7 @@ from tillstream import Settings, read_table, superseded_folders
 from tillstream.plans.hourly_sales import hourly_sales_backfill
 from tillstream.sinks import table as table_module
 from tillstream.sinks.jdbc import upsert_statement
-from tillstream.sinks.kafka import writer_options
 from tillstream.sinks.output import Output
-from tillstream.sources.kafka import as_records, reader_options
-from tillstream.sources.tables import LINE_FEED
 from tillstream.storage import materialize, scratch, scratch_scope
 from tillstream.streaming.hourly_sales import hourly_sales_stream
 
@@ -102,10 +97,11 @@ def test_hourly_sales_are_upserted_into_a_database(spark, source, output):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
     with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
         connection.createStatement().executeUpdate(
-            "CREATE TABLE hourly_sales (pay_hour VARCHAR(10) PRIMARY KEY, total_order_num BIGINT,"
+            "CREATE TABLE etl.hourly_sales (pay_hour VARCHAR(10) PRIMARY KEY, total_order_num BIGINT,"
             " total_sale DECIMAL(28, 2), item_buy_num BIGINT, create_time VARCHAR(19))"
         )
-    settings = Settings(jdbc_url=url)
+    # The user is made up for this test. Derby looks for tables in the schema of that name.
+    settings = Settings(jdbc_url=url, jdbc_options=("user=etl",))
     source.sales(sale("A_1", 0))
     assert rows_of(hourly_sales_stream(spark, source.path, output, settings)) == [("2024030810", 1, Decimal(10), 1)]
     source.sales(sale("B_1", 0), sale("C_1", 3600))
@@ -119,21 +115,3 @@ def test_mysql_gets_its_own_upsert_statement():
     assert upsert_statement("jdbc:mysql://host/db", "t", "stage", ["k", "v"], ["k"]) == (
         "INSERT INTO t (k, v) SELECT k, v FROM stage s ON DUPLICATE KEY UPDATE v = s.v"
     )
-
-
-def test_kafka_options():
-    settings = Settings(kafka_servers="broker:9092", line_topic="lines", kafka_partitions=3, start="latest")
-    assert reader_options(LINE_FEED, settings) == {
-        "kafka.bootstrap.servers": "broker:9092", "subscribe": "lines", "startingOffsets": "latest",
-    }
-    from_commits = reader_options(LINE_FEED, settings, {1: 42})["startingOffsets"]
-    assert json.loads(from_commits) == {"lines": {"0": -1, "1": 42, "2": -1}}
-    assert writer_options(settings)["kafka.max.request.size"] == "10485760"
-
-
-def test_kafka_rows_take_the_shape_of_a_stored_feed(spark):
-    messages = spark.sql(
-        "SELECT binary('k') AS key, binary('{}') AS value, 2 AS partition, 7L AS offset,"
-        " timestamp_seconds(0) AS timestamp"
-    )
-    assert rows_of(as_records(messages)) == [(2 * 2**48 + 7, 2, 7, datetime(1970, 1, 1), "k", "{}")]

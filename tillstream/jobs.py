@@ -22,6 +22,7 @@ from tillstream.plans import (
 from tillstream.streaming import alerts, changes, dedup, drills, panes, refiring, sales_boards
 from tillstream.streaming import hourly_sales as live_hourly_sales
 from tillstream.streaming import keyed_store as live_keyed_store
+from tillstream.streaming import lookups as live_lookups
 from tillstream.streaming import paid_lines as live_paid_lines
 
 _BATCH = (
@@ -29,7 +30,8 @@ _BATCH = (
     sales_reports, catalog, models, keyed_store,
 )
 _STREAMING = (
-    live_paid_lines, live_hourly_sales, sales_boards, changes, panes, refiring, alerts, dedup, live_keyed_store, drills,
+    live_paid_lines, live_hourly_sales, sales_boards, changes, live_lookups, panes, refiring, alerts, dedup,
+    live_keyed_store, drills,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

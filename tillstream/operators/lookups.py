@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Timeline, latest
-from tillstream.sources.lookups import PREFIXES, dimensions, in_dimension, lookup_key
+from tillstream.settings import Settings
+from tillstream.sources.lookups import PREFIXES, dimensions, in_dimension, lookup_key, read_current_entries
 from tillstream.storage import materialize
 
 # A session option: the largest dimension, in bytes, that is sent to every executor.
@@ -62,15 +63,23 @@ class CurrentLookups:
         return sum(self.bytes[name] for name in names) <= self.max_broadcast
 
 
+def current_lookups(spark: SparkSession, source: str, settings: Settings) -> CurrentLookups:
+    return CurrentLookups(read_current_entries(spark, source, settings))
+
+
 def _by_id_column(ids: dict[str, str]) -> dict[str, list[str]]:
     """The dimensions that each column is looked up in, which one join serves."""
     return {column: [name for name in ids if ids[name] == column] for column in ids.values()}
 
 
+def key_log(entries: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections, and the bulk load as sets without a time, which sort before all of them."""
+    return union_all([entries.withColumn("present", F.lit(True)), corrections])
+
+
 def key_states(entries: DataFrame, corrections: DataFrame) -> DataFrame:
     """What each key became at each ``changed_at``, which is null for its bulk-loaded value."""
-    states = union_all([entries.withColumn("present", F.lit(True)), corrections])
-    return last_per(states, ["lookup_key", "changed_at"], ["change_id"]).drop("change_id")
+    return last_per(key_log(entries, corrections), ["lookup_key", "changed_at"], ["change_id"]).drop("change_id")
 
 
 class LookupsAsOf:

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.frames import union_all
+from tillstream.functions.times import seconds_between
 from tillstream.functions.windows import SlidingWindows
 from tillstream.operators.payments import HEADER_TEXT, LINE_TEXT, header_payments, line_payments
 from tillstream.operators.ranking import first_per
+from tillstream.operators.timeline import Timeline, following, previous
 from tillstream.operators.watermarks import watermarked
 from tillstream.settings import DEFAULTS, Settings
 
@@ -105,6 +108,28 @@ def join_paid_lines(payments: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return first_per(pairs, ["sub_order_id"], ["precedence"]).drop("precedence")
 
 
+def with_nearest_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Complete each line from its order's nearest header payment, however far; of two as near, the earlier.
+
+    ``gap_seconds`` is the line's time less the header's. Lines of an order without a header payment are left out.
+    """
+    header = F.struct("modified_at", "es", *HEADER_TEXT).alias("header")
+    events = union_all([without_repeats(headers).select("order_id", "modified_at", header), lines])
+    since = seconds_between("before.modified_at", "modified_at")
+    wait = seconds_between("modified_at", "after.modified_at")
+    return (
+        Timeline.of(events, ["order_id"], ["modified_at", "sub_order_id"])
+        .scan(before=previous("header"), after=following("header"))
+        .rows.where("sub_order_id IS NOT NULL AND coalesce(before, after) IS NOT NULL")
+        .withColumn("header", F.when(wait < since, F.col("after")).otherwise(F.coalesce("before", "after")))
+        .select(
+            *lines.columns,
+            *[f"header.{name}" for name in ("es", *HEADER_TEXT)],
+            seconds_between("header.modified_at", "modified_at").alias("gap_seconds"),
+        )
+    )
+
+
 def window_panes(lines: DataFrame, headers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair once for every window it shares. The windows are listed after the join, not copied into it."""
     shared = SlidingWindows.of(settings).shared_starts(*pair_seconds())

@@ -32,6 +32,7 @@ __all__ = [
     "orders_to_hourly_sales",
     "hourly_running_totals",
     "hourly_sales_deduplicated",
+    "hourly_sales_late_arrivals",
     "hourly_orders_idle_expiry",
     "hourly_order_anomalies",
 ]
@@ -112,6 +113,22 @@ def hourly_sales_deduplicated(spark: SparkSession, source: str, settings: Settin
     )
 
 
+def hourly_sales_late_arrivals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long each hour's figures kept moving, and what closing the hour after the allowed lateness would miss.
+
+    A sale is late if it arrives more than ``lateness_seconds`` after the end of its hour.
+    """
+    hour_end = F.timestamp_seconds((F.floor(F.unix_seconds("paid_at") / 3600) + 1) * 3600)
+    late = F.col("arrived_at") > plus_seconds(hour_end, settings.lateness_seconds)
+    return read_sales_in_scope(spark, source, settings).groupBy("pay_hour").agg(
+        F.count("*").alias("lines"),
+        money_total("total_price").alias("total_sale"),
+        F.count_if(late).alias("late_lines"),
+        money_total(F.when(late, F.col("total_price"))).alias("late_sale"),
+        F.max("arrived_at").alias("settled_at"),
+    )
+
+
 def hourly_orders_idle_expiry(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, idle_seconds: int = 60
 ) -> DataFrame:

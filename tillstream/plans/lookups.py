@@ -7,7 +7,7 @@ from tillstream.frames import union_all
 from tillstream.functions.numbers import amount_or_zero
 from tillstream.functions.text import is_empty, or_default
 from tillstream.operators.enrichment import department_fields
-from tillstream.operators.lookups import CurrentLookups, key_states
+from tillstream.operators.lookups import current_lookups, key_states
 from tillstream.operators.ranking import first_per, last_per
 from tillstream.operators.timeline import Timeline, following, previous, running_count
 from tillstream.plans.paid_lines import read_payments
@@ -85,7 +85,7 @@ def lookup_miss_report(spark: SparkSession, source: str, settings: Settings = DE
     payments = payments.select("sub_order_id", *CHANGE_ORDER, "barcode", "item_id", "total_price")
     lines = first_per(payments, ["sub_order_id"], CHANGE_ORDER)
 
-    lookups = CurrentLookups(read_entries(spark, source))
+    lookups = current_lookups(spark, source, settings)
     ids = {"buyer": "barcode", "category": "item_id", "brand": "item_id"}
     lines = lookups.attach(lines, **ids).withColumn("buyer", or_default("buyer_value"))
     lines = lookups.attach(lines, department="buyer")

@@ -5,21 +5,25 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import UNKNOWN, or_default
 from tillstream.operators.enrichment import LOOKED_UP_FIELDS, department_fields, enrich, message, stamped
-from tillstream.operators.lookups import CurrentLookups, LookupsAsOf
+from tillstream.operators.lookups import LookupsAsOf, current_lookups
 from tillstream.operators.payments import header_payments, line_payments, payments_of, sift_payments
+from tillstream.operators.ranking import first_per
 from tillstream.operators.sales import first_sales
-from tillstream.operators.window_join import join_paid_lines
+from tillstream.operators.window_join import join_paid_lines, with_nearest_header
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
+from tillstream.sources.changes import CHANGE_ORDER
 from tillstream.sources.lookups import read_corrections, read_entries
 from tillstream.sources.sales import LINE_FIELDS, read_sales
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
+from tillstream.storage import materialize
 
 __all__ = [
     "paid_order_changes",
     "paid_line_changes",
     "paid_lines_backfill",
     "paid_lines_live_lookups",
+    "paid_lines_recovered",
     "paid_lines_repair_defaults",
 ]
 
@@ -53,7 +57,7 @@ def paid_lines_backfill(
     """
     out = Output(spark, output)
     payments = out.quarantine(sift_payments(read_feed(spark, source, *CHANGE_FEEDS), settings))
-    lines = enrich(join_paid_lines(payments, settings), CurrentLookups(read_entries(spark, source)))
+    lines = enrich(join_paid_lines(payments, settings), current_lookups(spark, source, settings))
     return out.save("paid_lines", stamped(lines)).select(*LINE_FIELDS)
 
 
@@ -73,7 +77,26 @@ def paid_lines_live_lookups(
     return saved.select("sub_order_id", "looked_up_at", "deal_price", *LOOKED_UP_FIELDS)
 
 
-def paid_lines_repair_defaults(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def paid_lines_recovered(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the paid lines that the window join lost because their order was paid too long before or after them.
+
+    Each such sub-order's first payment is paired with its order's nearest header payment, ``gap_seconds`` earlier,
+    and enriched as usual. No sub-order is both here and in the backfill. Replaces the table ``recovered_lines``,
+    whose column ``value`` is the JSON message.
+    """
+    payments = materialize(read_payments(spark, source, settings, *CHANGE_FEEDS))
+    paid = first_per(line_payments(payments), ["sub_order_id"], CHANGE_ORDER)
+    lost = paid.join(join_paid_lines(payments, settings), "sub_order_id", "left_anti")
+    lines = enrich(with_nearest_header(lost, header_payments(payments)), current_lookups(spark, source, settings))
+    recovered = lines.select(*LINE_FIELDS, "gap_seconds", message())
+    return Output(spark, output).save("recovered_lines", recovered).drop("value")
+
+
+def paid_lines_repair_defaults(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Look up again the fields that went out as "-1", and publish the lines that change.
 
     Fields that were resolved stay as published, even if the lookups now disagree, except that the department
@@ -86,7 +109,7 @@ def paid_lines_repair_defaults(spark: SparkSession, source: str, output: str | N
     def retried(name: str, lookup_value: str) -> Column:
         return F.coalesce(F.nullif(f"published.{name}", F.lit(UNKNOWN)), or_default(lookup_value))
 
-    lookups = CurrentLookups(read_entries(spark, source))
+    lookups = current_lookups(spark, source, settings)
     lines = lookups.attach(lines, buyer="barcode", category="item_id", brand="item_id").withColumns({
         "buyer": retried("buyer", "buyer_value"),
         "cid1": retried("cid1", "category_value"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_date
 from tillstream.operators.enrichment import DEPARTMENT_FIELDS, LINE_LOOKUPS, enrich
-from tillstream.operators.lookups import CurrentLookups
+from tillstream.operators.lookups import current_lookups
 from tillstream.operators.payments import line_payments
 from tillstream.operators.ranking import first_per
 from tillstream.operators.sales import in_scope, unusable_reason
@@ -13,7 +13,7 @@ from tillstream.operators.window_join import join_paid_lines
 from tillstream.plans.paid_lines import read_payments
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.changes import CHANGE_ORDER
-from tillstream.sources.lookups import lookup_key, read_entries
+from tillstream.sources.lookups import lookup_key
 from tillstream.sources.tables import CHANGE_FEEDS
 from tillstream.storage import materialize
 
@@ -30,7 +30,7 @@ def paid_line_funnel(spark: SparkSession, source: str, settings: Settings = DEFA
     payments = materialize(read_payments(spark, source, settings, *CHANGE_FEEDS))
     paid = line_payments(payments).selectExpr("sub_order_id", *CHANGE_ORDER, "total_price AS first_price")
     outcome = F.coalesce(unusable_reason(), F.when(in_scope(settings), "counted").otherwise("out_of_scope"))
-    joined = enrich(join_paid_lines(payments, settings), CurrentLookups(read_entries(spark, source)))
+    joined = enrich(join_paid_lines(payments, settings), current_lookups(spark, source, settings))
     return (
         first_per(paid, ["sub_order_id"], CHANGE_ORDER)
         .join(joined.select("sub_order_id", "total_price", outcome.alias("outcome")), "sub_order_id", "left")
@@ -43,7 +43,7 @@ def paid_line_funnel(spark: SparkSession, source: str, settings: Settings = DEFA
 def paid_line_lookup_trace(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five lookups behind each paid line: the key asked for, the value found and what the line made of it."""
     joined = join_paid_lines(read_payments(spark, source, settings, *CHANGE_FEEDS), settings)
-    lines = enrich(joined.withColumn("unadjusted", F.col("deal_price")), CurrentLookups(read_entries(spark, source)))
+    lines = enrich(joined.withColumn("unadjusted", F.col("deal_price")), current_lookups(spark, source, settings))
     results = {
         "adjustment": F.expr("string(unadjusted - deal_price)"),
         "buyer": F.col("buyer"),

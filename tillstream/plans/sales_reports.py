@@ -7,13 +7,12 @@ from tillstream.functions.numbers import amount_or_zero, money_total
 from tillstream.functions.sketches import distinct_sketch
 from tillstream.functions.text import null_if_empty, or_default
 from tillstream.functions.times import utc_date
-from tillstream.operators.lookups import CurrentLookups
+from tillstream.operators.lookups import current_lookups
 from tillstream.operators.payments import LINE_PAYMENT_FIELDS, is_line_payment
 from tillstream.operators.sales import FIGURES, first_sales, sales_figures
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import CHANGE_ORDER, data_field, read_changes
-from tillstream.sources.lookups import read_entries
 from tillstream.sources.sales import read_sales
 from tillstream.sources.tables import LINE_FEED
 
@@ -78,7 +77,7 @@ def brand_net_sales(spark: SparkSession, source: str, settings: Settings = DEFAU
         .where("payment IS NOT NULL")
         .select("sub_order_id", "payment.*", "refunded")
     )
-    lines = CurrentLookups(read_entries(spark, source)).attach(lines, adjustment="sub_order_id", brand="item_id")
+    lines = current_lookups(spark, source, settings).attach(lines, adjustment="sub_order_id", brand="item_id")
     paid = F.expr("gross - discount - adjustment")
     return (
         lines.withColumn("adjustment", amount_or_zero(F.col("adjustment_value")))

@@ -25,6 +25,7 @@ class Settings:
     refunded_status: str = _setting("7", "the sub_order_status of a refunded line")
     business_types: tuple[str, ...] = _setting(("0", "1"), "the bus_type values that count as sales")
     excluded_categories: tuple[str, ...] = _setting(("293",), "the cid1 values that do not count as sales")
+    lookup_table: str = _setting("", "a table kept by a lookup merge job, to use instead of the bulk-loaded lookups")
 
     start: str = _setting("earliest", "where a new stream starts: earliest, latest or group:NAME")
     trigger_seconds: int = _setting(0, "seconds between deliveries; 0 reads what is available and stops")
@@ -39,8 +40,10 @@ class Settings:
     header_topic: str = _setting("order_header_feed", "the Kafka topic of order changes")
     line_topic: str = _setting("order_line_feed", "the Kafka topic of order-line changes")
     paid_topic: str = _setting("paid_line_feed", "the Kafka topic of paid lines")
+    kafka_options: tuple[str, ...] = _setting((), "further options of Spark's Kafka connector, each as NAME=VALUE")
     jdbc_url: str = _setting("", "a database to hold the hourly sales, instead of a folder")
     jdbc_table: str = _setting("hourly_sales", "the hourly sales table in that database")
+    jdbc_options: tuple[str, ...] = _setting((), "connection properties, such as user and password, as NAME=VALUE")
 
     stop_at: str = _setting("2024-03-08 20:30:00", "arrival time at which a restart drill stops the job")
     train_before: str = _setting("2024-03-15", "the date on which models stop learning and start predicting")
@@ -52,6 +55,8 @@ class Settings:
             raise ValueError(f"start must be earliest, latest or group:NAME, not {self.start!r}")
         if self.join_salts < 1:
             raise ValueError("join_salts must be at least 1")
+        if not all("=" in option for option in (*self.kafka_options, *self.jdbc_options)):
+            raise ValueError("kafka_options and jdbc_options must be written as NAME=VALUE")
 
     @classmethod
     def load(cls, path: str | None = None, **overrides: Any) -> Settings:
@@ -68,3 +73,8 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def named_values(options: tuple[str, ...]) -> dict[str, str]:
+    """Options written as ``NAME=VALUE``, by name."""
+    return dict(option.split("=", 1) for option in options)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillstream.functions.times import clock_text
-from tillstream.settings import Settings
+from tillstream.settings import Settings, named_values
 from tillstream.sinks.jdbc import JdbcTable
 from tillstream.sinks.output import Output
 from tillstream.sinks.table import Table
@@ -17,7 +17,8 @@ _SCHEMA = SCHEMAS["stored_hour_totals"]
 def open_hourly_table(out: Output, settings: Settings, initial: DataFrame | None = None) -> HourlyTable:
     """The database table that the settings name, or else ``hourly_sales``, which starts as ``initial``."""
     if settings.jdbc_url:
-        return JdbcTable(out.spark, settings.jdbc_url, settings.jdbc_table, _SCHEMA, ["pay_hour"])
+        properties = named_values(settings.jdbc_options)
+        return JdbcTable(out.spark, settings.jdbc_url, properties, settings.jdbc_table, _SCHEMA, ["pay_hour"])
     table = out.table("hourly_sales", _SCHEMA, ["pay_hour"])
     if initial is not None and not table.exists():
         table.replace(initial)

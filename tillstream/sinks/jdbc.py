@@ -1,6 +1,6 @@
 """Upserts into a relational database. Needs the database's JDBC jar on the cluster's class path."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -32,16 +32,19 @@ def upsert_statement(url: str, table: str, staging: str, columns: Sequence[str],
 class JdbcTable:
     """An existing database table whose primary key is ``keys``."""
 
-    def __init__(self, spark: SparkSession, url: str, table: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str], table: str, schema: str, keys: Sequence[str]
+    ):
         self.spark = spark
         self.url = url
+        self.properties = dict(properties)
         self.table = table
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later upserts do not show in the result."""
-        return materialize(self.spark.read.jdbc(self.url, self.table).to(self.schema))
+        return materialize(self.spark.read.jdbc(self.url, self.table, properties=self.properties).to(self.schema))
 
     def upsert(self, rows: DataFrame) -> None:
         """Load ``rows`` into a new staging table in parallel, then merge them with one statement.
@@ -51,13 +54,17 @@ class JdbcTable:
         staging = f"{self.table}_{uuid4().hex[:12]}"
         texts = [f"{column.name} {_STAGED_TEXT}" for column in self.schema if column.dataType == StringType()]
         rows = rows.select(*self.schema.names)
-        rows.limit(0).write.jdbc(self.url, staging, properties={"createTableColumnTypes": ", ".join(texts)})
+        column_types = {"createTableColumnTypes": ", ".join(texts)}
+        rows.limit(0).write.jdbc(self.url, staging, properties=self.properties | column_types)
         try:
-            rows.write.jdbc(self.url, staging, mode="append")
+            rows.write.jdbc(self.url, staging, mode="append", properties=self.properties)
             self._execute(upsert_statement(self.url, self.table, staging, self.schema.names, self.keys))
         finally:
             self._execute(f"DROP TABLE {staging}")
 
     def _execute(self, sql: str) -> None:
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.createStatement().executeUpdate(sql)

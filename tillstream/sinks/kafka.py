@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillstream.settings import Settings
+from tillstream.settings import Settings, named_values
+from tillstream.sources import kafka
 
 MAX_REQUEST_BYTES = 10 * 1024 * 1024
 
@@ -12,9 +13,10 @@ def writer_options(settings: Settings) -> dict[str, str]:
         "kafka.bootstrap.servers": settings.kafka_servers,
         "kafka.max.request.size": str(MAX_REQUEST_BYTES),
         "topic": settings.paid_topic,
+        **named_values(settings.kafka_options),
     }
 
 
 def publish(messages: DataFrame, settings: Settings) -> None:
     """Send column ``value`` to the paid-line topic, at least once. ``key`` and ``partition`` are optional."""
-    messages.write.format("kafka").options(**writer_options(settings)).save()
+    messages.write.format(kafka.FORMAT).options(**writer_options(settings)).mode("append").save()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillstream.storage import Folder
+from tillstream.storage import Folder, OwnFolder
 
 
 class Log:
@@ -15,11 +15,14 @@ class Log:
         self.file_format = file_format
         folder.create()
 
-    def append(self, rows: DataFrame, delivery: int) -> None:
+    def append(self, rows: DataFrame, delivery: int) -> OwnFolder | None:
+        """Returns the delivery's new folder, or None if it had been written before."""
         name = f"delivery={delivery:08d}"
-        if not (self.folder / name).exists():
-            with self.folder.adding(name) as draft:
-                rows.select(*self.schema.names).write.save(draft.path, self.file_format)
+        if (self.folder / name).exists():
+            return None
+        with self.folder.adding(name) as draft:
+            rows.select(*self.schema.names).write.save(draft.path, self.file_format)
+        return draft
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.load(

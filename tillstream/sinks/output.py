@@ -36,5 +36,5 @@ class Output:
     def quarantine(self, sifted: DataFrame) -> DataFrame:
         """Save the malformed records among ``sifted`` as the table ``quarantine`` and return the others."""
         sifted = materialize(sifted)
-        self.save("quarantine", rejected(sifted))
+        self.save("quarantine", rejected(sifted).hint("rebalance"))
         return accepted(sifted)

@@ -3,16 +3,25 @@
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.settings import Settings
+from tillstream.settings import Settings, named_values
 from tillstream.sources.tables import HEADER_FEED, LINE_FEED, PAID_FEED
 
+FORMAT = "kafka"
+
 _PARTITION_END = -1
 _OFFSET_BITS = 48
 
 
+def stream_topic(
+    spark: SparkSession, feed: str, settings: Settings, committed: Mapping[int, int] | None = None
+) -> DataFrame:
+    """A feed's topic as a stream of records."""
+    return as_records(spark.readStream.format(FORMAT).options(**reader_options(feed, settings, committed)).load())
+
+
 def reader_options(feed: str, settings: Settings, committed: Mapping[int, int] | None = None) -> dict[str, str]:
     """Source options for a feed's topic. With ``committed`` offsets, other partitions start at their end."""
     topics = {HEADER_FEED: settings.header_topic, LINE_FEED: settings.line_topic, PAID_FEED: settings.paid_topic}
@@ -27,7 +36,7 @@ def reader_options(feed: str, settings: Settings, committed: Mapping[int, int] |
     }
     if settings.records_per_delivery:
         options["maxOffsetsPerTrigger"] = str(settings.records_per_delivery)
-    return options
+    return options | named_values(settings.kafka_options)
 
 
 def as_records(messages: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.settings import Settings
+from tillstream.sinks.table import read_table
 from tillstream.sources.tables import read_input
 
 # Each dimension's key prefix. The id follows the prefix directly.
@@ -39,15 +41,26 @@ def dimensions(entries: DataFrame, *names: str) -> DataFrame:
 
 
 def read_entries(spark: SparkSession, source: str) -> DataFrame:
+    """The key space as it was bulk-loaded."""
     return read_input(spark, source, "lookup_entries")
 
 
+def read_current_entries(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    """The key space to look ids up in: the maintained table if the settings name one, or else the bulk load."""
+    if settings.lookup_table:
+        return read_table(spark, settings.lookup_table).select("lookup_key", "lookup_value")
+    return read_entries(spark, source)
+
+
 def read_corrections(spark: SparkSession, source: str) -> DataFrame:
+    return valid_corrections(read_input(spark, source, "lookup_changes"))
+
+
+def valid_corrections(log: DataFrame) -> DataFrame:
     """The logged sets and deletes of single keys. A delete has ``present`` false and a null value."""
     present = F.col("op") == "set"
     return (
-        read_input(spark, source, "lookup_changes")
-        .where(F.col("op").isin("set", "del"))
+        log.where(F.col("op").isin("set", "del"))
         .withColumns({"present": present, "lookup_value": F.when(present, F.col("lookup_value"))})
         .drop("op")
     )

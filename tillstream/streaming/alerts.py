@@ -15,6 +15,7 @@ from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED
 from tillstream.streaming.feeds import open_feeds, open_payments
+from tillstream.streaming.handover import Handover
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["unmatched_paid_lines_stream", "unpaid_order_timeouts_stream"]
@@ -27,7 +28,7 @@ def unmatched_paid_lines_stream(
     out = Output(spark, output)
     alert = ["record_id", "order_id", "sub_order_id", "modified_at", "total_price"]
     payments = open_payments(source, out, settings, *CHANGE_FEEDS).select(*alert)
-    handover = out.log("handover/payment_times", payments.schema)
+    handover = Handover(out, "payment_times", payments.schema)
     is_line = F.isnotnull("sub_order_id")
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
@@ -39,7 +40,12 @@ def unmatched_paid_lines_stream(
     joined = window_join(both.where(is_line), both.where(~is_line), settings, "left")
     unmatched = joined.where("header.order_id IS NULL").select(*[f"line.{name}" for name in alert])
     alerts = out.log("unmatched_lines", unmatched.schema)
-    run(out, settings, Stage("payment_times", payments, collapse), Stage("unmatched_lines", unmatched, alerts.append))
+    run(
+        out,
+        settings,
+        Stage("payment_times", payments, collapse),
+        Stage("unmatched_lines", unmatched, alerts.append, reads=handover),
+    )
     return alerts.read()
 
 
@@ -53,7 +59,7 @@ def unpaid_order_timeouts_stream(
     """
     out = Output(spark, output)
     events = order_events(open_feeds(source, out, settings, HEADER_FEED), "shop_id")
-    handover = out.log("handover/order_events", events.schema)
+    handover = Handover(out, "order_events", events.schema)
 
     def summarize(delivered: DataFrame, delivery: int) -> None:
         orders = first_events(delivered).withColumn("opening", F.when(~paid_in_time(settings), F.col("opening")))
@@ -69,7 +75,7 @@ def unpaid_order_timeouts_stream(
         out,
         settings,
         Stage("order_events", events, summarize),
-        Stage("unpaid_orders", unpaid, alerts.append, options=one_clock),
+        Stage("unpaid_orders", unpaid, alerts.append, reads=handover, options=one_clock),
     )
     return alerts.read()
 

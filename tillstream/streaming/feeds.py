@@ -10,6 +10,7 @@ from tillstream.settings import Settings
 from tillstream.sinks.output import Output
 from tillstream.sources import kafka
 from tillstream.sources.commands import valid_commands
+from tillstream.sources.lookups import valid_corrections
 from tillstream.sources.offsets import committed_offsets, from_offsets, resume_offsets
 from tillstream.sources.sales import decode_sales
 from tillstream.sources.tables import PAID_FEED, read_input, read_positions, spread, stream_input
@@ -50,6 +51,12 @@ def open_commands(source: str, out: Output, settings: Settings, *ops: str) -> Da
     return valid_commands(log, *ops)
 
 
+def open_corrections(source: str, out: Output, settings: Settings) -> DataFrame:
+    """The sets and deletes of lookup keys as a stream."""
+    log = stream_input(out.spark, settings.feed_folder or source, "lookup_changes", settings.files_per_delivery)
+    return valid_corrections(log)
+
+
 def _stored_feed(source: str, out: Output, settings: Settings, topic: str) -> DataFrame:
     folder = settings.feed_folder or source
     records = stream_input(out.spark, folder, topic, settings.files_per_delivery).withColumn("topic", F.lit(topic))
@@ -63,8 +70,7 @@ def _stored_feed(source: str, out: Output, settings: Settings, topic: str) -> Da
 def _kafka_feed(source: str, out: Output, settings: Settings, topic: str) -> DataFrame:
     committed = _committed(source, out, settings, topic)
     offsets = None if committed is None else dict(committed.select("partition_no", "start_offset").collect())
-    messages = out.spark.readStream.format("kafka").options(**kafka.reader_options(topic, settings, offsets)).load()
-    return kafka.as_records(messages).withColumn("topic", F.lit(topic))
+    return kafka.stream_topic(out.spark, topic, settings, offsets).withColumn("topic", F.lit(topic))
 
 
 def _committed(source: str, out: Output, settings: Settings, topic: str) -> DataFrame | None:

@@ -21,6 +21,7 @@ from tillstream.sources.sales import decode_sales, messages_as_records
 from tillstream.sources.tables import PAID_FEED
 from tillstream.sources.validation import accepted, sift
 from tillstream.streaming.feeds import open_feeds, open_sales_in_scope
+from tillstream.streaming.handover import Handover
 from tillstream.streaming.paid_lines import message_log, paid_line_stages
 from tillstream.streaming.runner import Stage, intake_stage, run
 
@@ -63,7 +64,7 @@ def orders_to_hourly_sales_stream(
 def _hourly_stages(records: DataFrame, table: HourlyTable, out: Output, settings: Settings) -> list[Stage]:
     """Sum each delivery per order, so that no order can crowd a task, and keep the hours from those sums."""
     sifted = sift(decode_sales(records, *SCOPE_FIELDS), SALE_COLUMNS, in_scope(settings))
-    orders = out.log("handover/order_totals", order_totals(accepted(sifted), ["pay_hour"]).schema)
+    orders = Handover(out, "order_totals", order_totals(accepted(sifted), ["pay_hour"]).schema)
 
     def sum_orders(sales: DataFrame, delivery: int) -> None:
         orders.append(order_totals(sales, ["pay_hour"]), delivery)
@@ -71,7 +72,7 @@ def _hourly_stages(records: DataFrame, table: HourlyTable, out: Output, settings
     hours = live_sales_figures(orders.stream(), ["pay_hour"])
     return [
         intake_stage("sales", sifted, out, sum_orders),
-        Stage("hours", hours, lambda changed, _: upsert_hours(table, changed), "update"),
+        Stage("hours", hours, lambda changed, _: upsert_hours(table, changed), "update", reads=orders),
     ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.operators.enrichment import LINE_LOOKUPS, enrich, message
-from tillstream.operators.lookups import CurrentLookups
+from tillstream.operators.lookups import current_lookups
 from tillstream.operators.payments import header_payments, line_payments, sift_payments
 from tillstream.operators.ranking import first_per
 from tillstream.operators.window_join import flatten_pairs, window_join, without_repeats
@@ -22,12 +22,12 @@ from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks import kafka
 from tillstream.sinks.log import Log
 from tillstream.sinks.output import Output
-from tillstream.sources.lookups import read_entries
 from tillstream.sources.sales import decode_published
 from tillstream.sources.tables import CHANGE_FEEDS
 from tillstream.sources.validation import accepted
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_feeds
+from tillstream.streaming.handover import Handover
 from tillstream.streaming.runner import Stage, intake_stage, run
 
 __all__ = ["paid_lines_stream", "paid_lines_from_commits"]
@@ -66,44 +66,45 @@ def message_log(out: Output) -> Log:
 
 def paid_line_stages(source: str, out: Output, settings: Settings) -> list[Stage]:
     changes, payments = _changes_stage(source, out, settings)
-    join, lines = _join_stage(payments.stream(), out, settings)
-    return [changes, join, _publish_stage(lines.stream(), source, out, settings)]
+    join, lines = _join_stage(payments, out, settings)
+    return [changes, join, _publish_stage(lines, source, out, settings)]
 
 
-def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage, Log]:
+def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage, Handover]:
     sifted = sift_payments(open_feeds(source, out, settings, *CHANGE_FEEDS), settings)
-    payments = out.log("handover/payments", accepted(sifted).schema.add("delivery_no", "long"))
+    payments = Handover(out, "payments", accepted(sifted).schema)
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
-        payments.append(without_repeats(delivered).withColumn("delivery_no", F.lit(delivery).cast("long")), delivery)
+        payments.append(without_repeats(delivered), delivery)
 
     return intake_stage("changes", sifted, out, collapse), payments
 
 
-def _join_stage(payments: DataFrame, out: Output, settings: Settings) -> tuple[Stage, Log]:
-    joined = window_join(line_payments(payments), header_payments(payments), settings)
+def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[Stage, Handover]:
+    both = payments.stream()
+    joined = window_join(line_payments(both), header_payments(both), settings)
     completed_in = F.greatest("header.delivery_no", "line.delivery_no")
     pairs = flatten_pairs(joined, settings, above_all=[completed_in])
-    lines = out.log("handover/joined_lines", pairs.schema)
+    lines = Handover(out, "joined_lines", pairs.schema)
 
     def choose(delivered: DataFrame, delivery: int) -> None:
         lines.append(first_per(delivered, ["sub_order_id"], ["precedence"]), delivery)
 
-    return Stage("join", pairs, choose), lines
+    return Stage("join", pairs, choose, reads=payments), lines
 
 
-def _publish_stage(lines: DataFrame, source: str, out: Output, settings: Settings) -> Stage:
+def _publish_stage(lines: Handover, source: str, out: Output, settings: Settings) -> Stage:
     def publish(delivered: DataFrame, delivery: int) -> None:
         # A line's null mark sorts first, so the line is picked rather than its marker row.
         first = first_per(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
-        lookups = CurrentLookups(read_entries(out.spark, source)).narrowed_to(delivered, **LINE_LOOKUPS)
+        lookups = current_lookups(out.spark, source, settings).narrowed_to(delivered, **LINE_LOOKUPS)
         messages = enrich(first.where("unpublished"), lookups).select(message())
         if settings.kafka_servers:
             messages = materialize(messages)
             kafka.publish(messages, settings)
         message_log(out).append(messages, delivery)
 
-    return Stage("publish", _with_unpublished_marks(lines, settings), publish)
+    return Stage("publish", _with_unpublished_marks(lines.stream(), settings), publish, reads=lines)
 
 
 def _with_unpublished_marks(lines: DataFrame, settings: Settings) -> DataFrame:

@@ -14,6 +14,7 @@ from tillstream.settings import Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.validation import accepted, rejected
 from tillstream.storage import scratch_scope
+from tillstream.streaming.handover import Handover
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +40,9 @@ _MOUNTED_OPTIONS = {
 _STATE_KEY_SETTINGS = ("window_seconds", "slide_seconds", "join_salts")
 _FIRST_SETTINGS = "started_with.json"
 
-Deliver = Callable[[DataFrame, int], None]
+_POLL_SECONDS = 3
+
+Deliver = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -47,13 +50,15 @@ class Stage:
     """One streaming query with its own checkpoint.
 
     ``deliver`` gets the rows and the number of each delivery that has any. After a failure it gets the last one
-    again, so it must be idempotent. ``options`` are session options for this query alone.
+    again, so it must be idempotent. ``reads`` is the handover that ``rows`` come from, if any, and ``options`` are
+    session options for this query alone.
     """
 
     name: str
     rows: DataFrame
     deliver: Deliver
     mode: str = "append"
+    reads: Handover | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -62,7 +67,7 @@ def intake_stage(name: str, decoded: DataFrame, out: Output, deliver: Deliver) -
     quarantine = out.log(f"{name}_quarantine", rejected(decoded).schema)
 
     def sort_out(records: DataFrame, delivery: int) -> None:
-        quarantine.append(rejected(records), delivery)
+        quarantine.append(rejected(records).hint("rebalance"), delivery)
         deliver(accepted(records), delivery)
 
     return Stage(name, decoded, sort_out)
@@ -79,18 +84,50 @@ def run(out: Output, settings: Settings, *stages: Stage) -> None:
         raise ValueError(f"the stages of this job are {names}, not {list(settings.stages)}")
     chosen = [stage for stage in stages if stage.name in (settings.stages or names)]
     _require_same_state_keys(out, settings)
-    queries: list[StreamingQuery] = []
+    running: list[_Running] = []
     try:
         for stage in chosen:
-            queries.append(_start(stage, out, settings))
+            running.append(_Running(stage, _start(stage, out, settings)))
             if not settings.trigger_seconds:
-                queries[-1].awaitTermination()
-        for query in cycle(queries):
-            if query.awaitTermination(1):
-                break
+                _watch(running[-1:])
+        _watch(running)
     finally:
-        for query in queries:
-            query.stop()
+        for each in running:
+            each.stop()
+
+
+@dataclass
+class _Running:
+    stage: Stage
+    query: StreamingQuery
+    reported: int = -1
+
+    def report(self) -> None:
+        """Log the deliveries committed since the last report, with the rows that Spark dropped as too late."""
+        for progress in self.query.recentProgress:
+            if not progress.numInputRows or progress.batchId <= self.reported:
+                continue
+            self.reported = progress.batchId
+            delivery = f"stage {self.stage.name}, delivery {progress.batchId}"
+            logger.info("%s: %d rows in %d ms", delivery, progress.numInputRows, progress.batchDuration)
+            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                logger.warning("%s: the watermark dropped %d late rows", delivery, late)
+            if self.stage.reads:
+                self.stage.reads.note_read(progress)
+
+    def stop(self) -> None:
+        self.query.stop()
+        if self.stage.reads:
+            self.stage.reads.remove_read()
+
+
+def _watch(running: list[_Running]) -> None:
+    """Report on the queries until one of them ends."""
+    for each in cycle(running):
+        ended = each.query.awaitTermination(_POLL_SECONDS)
+        each.report()
+        if ended:
+            return
 
 
 def _require_same_state_keys(out: Output, settings: Settings) -> None:
@@ -130,11 +167,12 @@ def _default_options(out: Output) -> dict[str, str]:
 
 def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     """Compute a delivery once, which also commits the query's state, and hand it over as an ordinary batch."""
+    if stage.reads:
+        stage.reads.remove_read()
     spark = rows.sparkSession
     rows.persist()
     try:
-        if size := rows.count():
-            logger.info("stage %s: delivery %d has %d rows", stage.name, delivery, size)
+        if rows.count():
             # Spark turns adaptive execution off for a stateful query, but the batch work needs it for skew.
             with configured(spark, SKEW_OPTIONS), scratch_scope(spark):
                 stage.deliver(rows, delivery)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import null_if_empty, or_default
-from tillstream.operators.lookups import CurrentLookups
+from tillstream.operators.lookups import current_lookups
 from tillstream.operators.ranking import top_per
 from tillstream.operators.sales import SALE_COLUMNS, first_sales, live_sales_figures, order_totals
 from tillstream.operators.watermarks import watermarked
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.lookups import read_entries
 from tillstream.sources.tables import LINE_FEED
 from tillstream.streaming.feeds import open_payments, open_sales, open_sales_in_scope
+from tillstream.streaming.handover import Handover
 from tillstream.streaming.runner import Stage, run
 
 __all__ = [
@@ -43,14 +43,19 @@ def _hourly_sales_by(field: str, name: str, source: str, out: Output, settings:
     keys = ["pay_hour", field]
     published = open_sales(source, out, settings, "sub_order_id", field)
     sales = first_sales(published, *SALE_COLUMNS, or_default(field).alias(field))
-    orders = out.log("handover/order_totals", order_totals(sales, keys).schema)
+    orders = Handover(out, "order_totals", order_totals(sales, keys).schema)
 
     def sum_orders(new_sales: DataFrame, delivery: int) -> None:
         orders.append(order_totals(new_sales, keys), delivery)
 
     figures = live_sales_figures(orders.stream(), keys).withColumnRenamed("lines", "sub_orders")
     table = out.table(name, figures.schema, keys)
-    run(out, settings, Stage("first_sales", sales, sum_orders, "update"), Stage(name, figures, table.upsert, "update"))
+    run(
+        out,
+        settings,
+        Stage("first_sales", sales, sum_orders, "update"),
+        Stage(name, figures, table.upsert, "update", reads=orders),
+    )
     return table.read()
 
 
@@ -75,7 +80,7 @@ def hourly_top_items_stream(
         totals.upsert(changed, delivery)
         rivals = totals.read(matching=changed.select("pay_hour"))
         best = top_per(rivals, ["pay_hour"], [F.desc("revenue"), "item_id"], places)
-        lookups = CurrentLookups(read_entries(spark, source)).narrowed_to(best, item_name="item_id")
+        lookups = current_lookups(spark, source, settings).narrowed_to(best, item_name="item_id")
         named = lookups.attach(best, item_name="item_id")
         board.upsert(named.withColumn("item_name", null_if_empty("item_name_value")), delivery)
 
