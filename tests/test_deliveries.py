@@ -111,6 +111,16 @@ def test_a_failed_upsert_fails_the_hourly_stream(source, output, resume):
         resume("hourly_sales_stream")
 
 
+def test_the_hourly_stream_can_forget_orders_and_keep_their_totals(spark, source, output):
+    for order in "AB":
+        source.sales(sale(f"{order}_1", 0), sale(f"{order}_2", 0))
+        hours = JOBS["hourly_sales_stream"](spark, source.path, output, Settings(forget_orders_seconds=1))
+        time.sleep(1)
+    assert rows_of(hours) == [("2024030810", 2, Decimal(40), 4)]
+    remembered = spark.read.load(f"{output}/checkpoints/hours", "statestore", operatorId=1)
+    assert rows_of(remembered, "key.order_id") == [("B",)]
+
+
 def test_a_closed_hour_is_published_once_and_released(spark, source, output, resume):
     source.sales(sale("A_1", 0), sale("B_1", 1.5 * HOUR - 1))
     assert rows_of(resume("hourly_sales_closed_stream")) == []

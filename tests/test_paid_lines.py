@@ -1,6 +1,7 @@
 """The paid-line jobs on cases worked out by hand."""
 
 import json
+import logging
 import time
 from decimal import Decimal
 
@@ -61,12 +62,14 @@ def test_which_line_changes_are_payments(spark, source):
         line_payment("A_2", 0, sub_order_status=4, original_sub_order_id=None) | {"updata": {"sub_order_status": None}},
         json.dumps(line_payment("A_3", 0), indent=1),
         json.dumps(line_payment("A_4", 0)).replace("_status", "\\u005fstatus").replace('"4"', '"\\u0034"'),
+        {"updata": {"sub_order_status": "4"}, "tp": "UPDATE", "data": line_payment("A_5", 0)["data"]},
+        line_payment("A_shipped", 0, sub_order_status="5") | {"updata": {"sub_order_status": "4"}},
         line_payment("A_split", 0, original_sub_order_id="A_1"),
         line_payment("A_other", 0, sub_order_status="40"),
         line_payment("A_untouched", 0) | {"updata": {}},
         line_payment("A_inserted", 0) | {"tp": "INSERT"},
     )
-    assert ids(paid_line_changes(spark, source.path)) == ["A_1", "A_2", "A_3", "A_4"]
+    assert ids(paid_line_changes(spark, source.path)) == ["A_1", "A_2", "A_3", "A_4", "A_5"]
 
 
 def test_a_gap_of_four_seconds_matches_only_from_an_even_second(spark, source):
@@ -139,6 +142,7 @@ def test_the_stream_resumes_with_its_waiting_payments_and_its_memory(source, res
 
 
 def test_payments_dropped_as_too_late_are_reported(source, resume, caplog):
+    caplog.set_level(logging.WARNING, "tillstream")
     pay(source, "A_1", 30)
     resume()
     assert not caplog.messages

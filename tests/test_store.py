@@ -89,6 +89,12 @@ def test_an_emptied_collection_frees_its_key_for_another_kind(spark, source):
     assert rows_of(keyed_store_snapshot(spark, source.path)) == [("k", "value", None, "2.50", None)]
 
 
+def test_the_largest_score_can_still_be_incremented(spark, source):
+    largest = "9999999999999999.99"
+    source.commands(command(0, "zadd", member="a", amount=largest), command(1, "zincr", member="a", amount=0.01))
+    assert rows_of(keyed_store_snapshot(spark, source.path), "value") == [("10000000000000000.00",)]
+
+
 def test_a_contended_lock_that_is_never_released(spark, source, slicing):
     source.commands(*[command(second, "setnx", text=str(second), ttl=6) for second in range(40)])
     writes = keyed_conditional_write(spark, source.path)

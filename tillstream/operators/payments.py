@@ -56,11 +56,12 @@ def sift_payments(records: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def payments_of(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments among raw change records, for jobs that keep no quarantine. Their time is ``modified_at``.
 
-    Most line changes are not payments. A payload without escapes that does not spell out the paid status cannot
-    be one, and is not parsed.
+    Most line changes are not payments. A payload without escapes that does not spell out the paid status, other
+    than as an old value, cannot be one and is not parsed.
     """
     payload = F.col("payload")
-    names_paid_status = payload.rlike(rf'"sub_order_status"\s*:\s*"?\Q{settings.paid_status}\E')
+    new_status = r'"sub_order_status"(?<!"updata":\{"sub_order_status")'
+    names_paid_status = payload.rlike(rf'{new_status}\s*:\s*"?\Q{settings.paid_status}\E')
     candidates = records.where((F.col("topic") == HEADER_FEED) | payload.contains("\\") | names_paid_status)
     return accepted(sift_payments(candidates, settings))
 

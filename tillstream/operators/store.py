@@ -120,9 +120,11 @@ def with_values(played: DataFrame) -> DataFrame:
     """
     op = F.col("op")
     resets = F.col("applied") & op.isin(*OVERWRITES, "hset", "zadd", *REMOVALS)
-    written = F.when(resets, F.struct(F.coalesce("text_value", F.col("amount").cast("string")).alias("text")))
+    text = F.coalesce("text_value", F.col("amount").cast("string"))
+    number = F.coalesce("amount", parse_amount(F.col("text_value")))
+    written = F.when(resets, F.struct(text.alias("text"), number.alias("number")))
     increment = F.when(F.col("applied") & op.isin(*INCREMENTS), F.col("amount"))
-    start = F.when(F.isnull("written.text"), 0).otherwise(parse_amount(F.col("written.text")))
+    start = F.when(F.isnull("written.text"), 0).otherwise(F.col("written.number"))
     summed = (
         Timeline.of(played, ["store_key"], COMMAND_ORDER, like=played)
         .scan(within=["life", "member_key"], written=latest(written), resets=running_count(resets))

@@ -1,4 +1,4 @@
-"""Event time for streams."""
+"""Bounding the state of streams, by event time or by the wall clock."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,17 @@ def watermarked(rows: DataFrame, time: Column | str, delay_seconds: int) -> Data
     """
     event_time = F.greatest(time, F.timestamp_seconds(F.lit(86400)))
     return rows.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_seconds} seconds")
+
+
+def distinct_within(rows: DataFrame, seconds: int) -> DataFrame:
+    """Each row of a stream once, and again only after ``seconds`` of wall-clock time; repeats do not prolong that.
+
+    Spark forgets a row once the watermark, which trails the clock by the delay, is another delay past it; hence half
+    the time. The clock is read per delivery, so a row is forgotten with the first delivery after its time is up.
+    """
+    return (
+        rows.withColumn("clock", F.current_timestamp())
+        .withWatermark("clock", f"{seconds * 1000 // 2} milliseconds")
+        .dropDuplicatesWithinWatermark(rows.columns)
+        .drop("clock")
+    )

@@ -16,7 +16,9 @@ __all__ = ["items_bought_together", "item_barcode_groups"]
 def items_bought_together(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
     """The pairs of items paid for in the same order at least ``min_orders`` times.
 
-    ``lift`` says how much more often that is than by chance. Every order counts, however large.
+    One row per pair, with ``item_a`` before ``item_b`` as text. ``both_orders`` counts the orders that hold both and
+    ``orders_a`` and ``orders_b`` those that hold each; repeats and units do not matter. ``lift`` says how much more
+    often they meet than they would by chance. Every order counts, however large.
     """
     sales = read_sales(spark, source, "item_id").where("item_id != ''")
     contents = materialize(sales.selectExpr("order_id AS basket", "item_id AS item").distinct())
@@ -32,7 +34,12 @@ def items_bought_together(spark: SparkSession, source: str, min_orders: int = 3)
 
 
 def item_barcode_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the listings that chains of shared barcodes link into products, and total each product's revenue."""
+    """Group the listings that chains of shared barcodes link into products, and total each product's revenue.
+
+    A relisted item gets a new id but keeps a barcode, so sales by item understate a product. One row per item sold:
+    ``group_id`` is the least item id that it is linked to, however indirectly, and ``group_items`` and ``group_sale``
+    describe the whole group. Each sub-order counts once.
+    """
     sales = read_sales(spark, source, "sub_order_id", "item_id", "barcode")
     sales = first_sales(sales, "item_id", "barcode", "total_price").where("item_id != ''")
     listings = materialize(sales.groupBy("item_id", "barcode").agg(F.sum("total_price").alias("sale")))

@@ -35,7 +35,12 @@ def orders_mirror(spark: SparkSession, source: str, output: str | None = None) -
 
 
 def line_status_history(spark: SparkSession, source: str) -> DataFrame:
-    """Each line's periods in one status, to see how long lines stay open, paid or shipped."""
+    """Each line's periods in one status, to see how long lines stay open, paid or shipped.
+
+    One row per run of changes that leave a line in the same status, numbered from 1 in ``period_no``. A period ends
+    at the change that gives ``next_status``, which is "deleted" for a delete; the end is null while it lasts. Changes
+    without a status are skipped.
+    """
     # A delete takes part as the null status: it ends a period without starting one.
     changes = (
         read_changes(spark, source, LINE_FEED, fields=["sub_order_status"])
@@ -100,8 +105,9 @@ def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
 def sub_order_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Trace every split or exchanged line back to the original line it stems from.
 
-    The outcome is "resolved" if the chain ends at a known line, "dangling" if it ends at an unknown id, and
-    "loop" if it never ends.
+    A line's parent is the ``original_sub_order_id`` of its last change. One row per line that has one, with the root
+    reached and the number of links to it. The outcome is "resolved" if the chain ends at a known line, "dangling" if
+    it ends at an unknown id, and "loop", without root or depth, if it never ends.
     """
     changes = read_changes(spark, source, LINE_FEED, fields=["original_sub_order_id"])
     parent = F.max_by(data_field("original_sub_order_id"), F.struct(*CHANGE_ORDER))

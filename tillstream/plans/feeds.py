@@ -24,7 +24,11 @@ _KEYS_TRACKED = 10_000
 
 
 def feed_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Validate all three feeds and save every unusable record, with its first defect, as ``quarantine``."""
+    """Validate all three feeds and save every unusable record, with its first defect, as ``quarantine``.
+
+    The table keeps each record's partition, offset, arrival time and unchanged payload, so that it can be traced to
+    its producer and sent again. A record is either here or used by the other jobs, never both.
+    """
     changes = decode_changes(read_feed(spark, source, *CHANGE_FEEDS))
     sales = decode_sales(read_feed(spark, source, PAID_FEED))
     quarantine = Output(spark, output).save("quarantine", rejected(changes).unionByName(rejected(sales)))
@@ -34,7 +38,9 @@ def feed_rejects(spark: SparkSession, source: str, output: str | None = None) ->
 def feed_field_profile(spark: SparkSession, source: str) -> DataFrame:
     """The fields that the feeds really carry, how they are filled and when they appeared, to catch schema drift.
 
-    A field's ``section`` is "top" for the payload's own names, or "data" or "updata" for the names inside those.
+    One row per topic, section and field name, over every payload that is a JSON object, usable or not. The
+    ``section`` is "top" for the payload's own names, or "data" or "updata" for the names inside those. Of the
+    ``records`` that have the field, it counts those where it is null, ``""`` or not a string.
     """
     # With their text values shortened, most payloads are alike, and each shape is taken apart only once.
     shapes = (
@@ -73,7 +79,9 @@ def feed_field_profile(spark: SparkSession, source: str) -> DataFrame:
 def feed_delay_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """How long after its event each feed's records arrive, day by day, to choose the allowed lateness.
 
-    The counts are exact. The quantiles come from a mergeable summary and are off by at most 0.01% of the rows.
+    One row per topic and arrival date. The delay runs from a change's ``modify_time``, or a sale's ``pay_time``, to
+    its arrival. The counts are exact. The quantiles come from a mergeable summary and are off by at most 0.01% of the
+    rows.
     """
     events = union_all([
         read_changes(spark, source, *CHANGE_FEEDS).selectExpr("topic", "arrived_at", "modified_at AS happened_at"),

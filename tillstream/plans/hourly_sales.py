@@ -88,7 +88,11 @@ def orders_to_hourly_sales(
 
 
 def hourly_running_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The hour's figures after every sale, in arrival order: the full history of the hourly table."""
+    """The hour's figures after every sale, in arrival order: the full history of the hourly table.
+
+    One row per sale in scope, with its hour's distinct orders, revenue and units up to and including it. It tells
+    what a dashboard showed at any moment; an hour's last row equals its row in the hourly table.
+    """
     sales = materialize(read_sales_in_scope(spark, source, settings).select(*ARRIVAL_ORDER, *SALE_COLUMNS))
     opening = first_per(sales.select("pay_hour", "order_id", *ARRIVAL_ORDER), ["pay_hour", "order_id"], ARRIVAL_ORDER)
     marked = sales.join(opening.selectExpr("record_id", "true AS new_order"), "record_id", "left")
@@ -101,7 +105,12 @@ def hourly_running_totals(spark: SparkSession, source: str, settings: Settings =
 
 
 def hourly_sales_deduplicated(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The hourly sales with each sub-order counted once, and how much its repeats add to the published figures."""
+    """The hourly sales with each sub-order counted once, and how much its repeats add to the published figures.
+
+    The hourly table sums every message, so a line that is sent twice counts twice. Here a sale in scope is a repeat
+    if an earlier one has its sub-order id, whatever its hour or values. The figures cover the others, and
+    ``total_sale`` plus ``repeated_sale`` is the published revenue.
+    """
     scoped = read_sales_in_scope(spark, source, settings, "sub_order_id")
     sales = materialize(scoped.select("sub_order_id", *ARRIVAL_ORDER, *SALE_COLUMNS))
     originals = union_all([first_sales(sales, *SALE_COLUMNS), sales.where(is_empty("sub_order_id"))])
@@ -165,7 +174,12 @@ def hourly_orders_idle_expiry(
 def hourly_order_anomalies(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, deviations: float = 6
 ) -> DataFrame:
-    """Flag the hours, such as outages and flash sales, whose order count is far from normal for that time of day."""
+    """Flag the hours, such as outages and flash sales, whose order count is far from normal for that time of day.
+
+    One row for each of the 24 hours of every day with a sale. Normal is the median count for that hour of the day,
+    and the usual spread is the median distance from it, at least 1. An hour more than ``deviations`` spreads away is
+    a "spike" or a "drop". Medians keep the anomalies themselves from shifting the norm.
+    """
     hours = with_typical_orders(order_counts_by_hour(read_sales_in_scope(spark, source, settings)))
     excess = F.col("total_order_num") - F.col("typical_orders")
     tolerance = F.greatest("typical_deviation", F.lit(1.0)) * deviations

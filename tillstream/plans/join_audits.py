@@ -25,7 +25,12 @@ __all__ = [
 
 
 def window_join_pairs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every header payment with every line payment of its order that shares a window, each pair once."""
+    """Every header payment with every line payment of its order that shares a window, each pair once.
+
+    This is the join behind the paid lines, before a sub-order's pairs are cut down to one: messages sent again are
+    separate records here. ``gap_seconds`` is the line's time less the header's. With the default windows a gap of up
+    to 3 seconds always matches, 4 only from an even second, and 5 never.
+    """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
     header_second, line_second = pair_seconds()
     shared = SlidingWindows.of(settings).shared_starts(header_second, line_second)
@@ -38,7 +43,11 @@ def window_join_pairs(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def join_sliding_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every pair of a header and a line payment, once for each window that it shares."""
+    """Every pair of a header and a line payment, once for each window that it shares.
+
+    The batch counterpart of ``window_join_panes_stream``, for rebuilding its output from the stored feeds. No payment
+    is too late here.
+    """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
     return window_panes(line_payments(payments), header_payments(payments), settings)
 
@@ -46,8 +55,11 @@ def join_sliding_window(spark: SparkSession, source: str, settings: Settings = D
 def unmatched_paid_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments that the join silently loses: those without a counterpart, and those too far from any.
 
-    If any counterpart shares a window with a payment, the nearest before it or the nearest after it does, so
-    only those two are looked at.
+    A counterpart is a payment of the same order in the other feed. One row per payment that shares a window with
+    none, with the reason "no_counterpart" or "outside_window" and the seconds to the nearest.
+
+    If any counterpart shares a window with a payment, the nearest before it or the nearest after it does, so only
+    those two are looked at.
     """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS).select(
         F.when(F.col("topic") == HEADER_FEED, "header").otherwise("line").alias("side"),
@@ -86,8 +98,11 @@ def window_size_recall(
 ) -> DataFrame:
     """How many of the paid sub-orders the join would capture with windows of each size.
 
-    No pair is formed. For each size, a header can be met during one span of seconds, and a running sum over its
-    order counts the spans that are open at each line.
+    One row per size, with the ``pairs`` that the join would form and the share of the paid sub-orders, ``recall``,
+    that are in one. A wider window loses fewer lines but forms more pairs.
+
+    No pair is formed. For each size, a header can be met during one span of seconds, and a running sum over its order
+    counts the spans that are open at each line.
     """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
     moments = materialize(
@@ -131,8 +146,9 @@ def window_size_recall(
 def late_change_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments that arrived after a newer one of their feed.
 
-    The verdict is "in_time" if the payment's last window was still open, "late" if it was within the allowed
-    lateness, and "dropped" beyond that.
+    Each feed's payments are taken in arrival order, across its partitions, and ``newest_seen_at`` is the greatest
+    payment time before. The verdict is "in_time" if the payment's last window was still open, "late" if it was within
+    the allowed lateness, and "dropped" beyond that.
     """
     payments = read_payments(spark, source, settings, *CHANGE_FEEDS)
     payments = payments.select("topic", *ARRIVAL_ORDER, "order_id", "modified_at")

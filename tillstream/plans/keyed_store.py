@@ -1,7 +1,8 @@
 """What a keyed store holds and answers, computed from its command log.
 
-Most jobs look at one kind of value and the deletes. ``keyed_store_replay`` lets all kinds and lifetimes act
-together.
+Commands take effect by ``issued_at`` and then ``seq``, whatever their stored order, and a row that was logged twice
+counts once. Most jobs look at one kind of value and the deletes. ``keyed_store_replay`` lets all kinds and lifetimes
+act together.
 """
 
 from collections.abc import Sequence
@@ -34,54 +35,96 @@ _SCORE_RANGES = ("[10,100]", "(10,100)", "(-inf,10)", "(100,+inf)", "(-inf,+inf)
 
 
 def keyed_latest_value(spark: SparkSession, source: str) -> DataFrame:
-    """Every key's current value: the last write wins and a delete removes the key."""
+    """Every key's current value: the last write wins and a delete removes the key.
+
+    One row per key whose last ``set`` or ``del`` is a ``set``, with that command's value, seq and time. Conditional
+    writes and lifetimes are ignored.
+    """
     return keyed.latest_values(read_commands(spark, source, "set", "del"))
 
 
 def keyed_conditional_write(spark: SparkSession, source: str) -> DataFrame:
-    """Decide every only-if-absent and only-if-present write, as used for expiring locks and sessions."""
+    """Decide every only-if-absent and only-if-present write, as used for expiring locks and sessions.
+
+    One row per ``setnx`` and ``setxx``, with the reply "OK" or "-1" and the value that the key held afterwards. An
+    accepted write replaces the value and the deadline, and a refused one changes neither. A key is still present
+    exactly at its deadline, and absent after it or after a ``del``.
+    """
     return store.conditional_writes(read_commands(spark, source, *store.OVERWRITES, "del"))
 
 
 def keyed_counter(spark: SparkSession, source: str) -> DataFrame:
-    """The exact total of every whole or fractional counter."""
+    """The exact total of every whole or fractional counter.
+
+    One row per key with an ``incr`` since its last ``del``: the sum of those amounts, their number and the time of
+    the last. Lifetimes are ignored; ``keyed_idle_expiry`` follows them.
+    """
     return keyed.counters(read_commands(spark, source, "incr", "del"))
 
 
 def keyed_idle_expiry(spark: SparkSession, source: str) -> DataFrame:
-    """Each counter's lives, when writes renew its expiry and an idle gap resets it."""
+    """Each counter's lives, when writes renew its expiry and an idle gap resets it.
+
+    One row per life, ended or not, named by the seq of its first ``incr``. An ``incr`` with a lifetime moves the
+    deadline, even to an earlier one, and one without leaves it alone. A life ends at a ``del`` or once its deadline
+    has passed, and the next ``incr`` starts again from 0.
+    """
     return keyed.counter_lives(read_commands(spark, source, "incr", "del"))
 
 
 def keyed_member_set(spark: SparkSession, source: str) -> DataFrame:
-    """Every set's members and exact size after all adds and removes."""
+    """Every set's members and exact size after all adds and removes.
+
+    One row per key and member left by ``sadd``, ``srem`` and ``del``, so no set has to fit in a row. ``member_since``
+    is when the member last went from absent to present. Lifetimes are ignored.
+    """
     return keyed.set_members(read_commands(spark, source, "sadd", "srem", "del"))
 
 
 def keyed_approx_distinct(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Estimate every key's distinct members from a mergeable sketch, which the table ``key_sketches`` keeps."""
+    """Estimate every key's distinct members from a mergeable sketch, which the table ``key_sketches`` keeps.
+
+    One row per key with a ``pfadd`` since its last ``del``. ``additions`` counts those exactly. The estimate has a
+    standard error of 0.8%, and stored sketches can be merged across keys with ``hll_union_agg``.
+    """
     sketches = keyed.distinct_sketches(read_commands(spark, source, "pfadd", "del"))
     saved = Output(spark, output).save("key_sketches", sketches)
     return saved.select("store_key", "additions", F.hll_sketch_estimate("sketch").alias("approx_members"))
 
 
 def keyed_field_map(spark: SparkSession, source: str) -> DataFrame:
-    """Every key's field map, such as a cart, as one row per field."""
+    """Every key's field map, such as a cart, as one row per field.
+
+    A field has the value and time of its last ``hset``, unless an ``hdel`` of the field or a ``del`` of the key
+    followed. ``field_count`` is its key's number of fields. Lifetimes are ignored.
+    """
     return keyed.field_values(read_commands(spark, source, "hset", "hdel", "del"))
 
 
 def keyed_field_counter(spark: SparkSession, source: str) -> DataFrame:
-    """The total of every per-field counter, such as an item's stock movements per store."""
+    """The total of every per-field counter, such as an item's stock movements per store.
+
+    One row per key and field with an ``hincr`` that no ``hdel`` of the field or ``del`` of the key followed: the
+    exact sum of those amounts and their number. Lifetimes are ignored.
+    """
     return keyed.field_counters(read_commands(spark, source, "hincr", "hdel", "del"))
 
 
 def keyed_member_score(spark: SparkSession, source: str) -> DataFrame:
-    """Every member's score in every ranking, where ``zadd`` overwrites and ``zincr`` adds."""
+    """Every member's score in every ranking, where ``zadd`` overwrites and ``zincr`` adds.
+
+    One row per key and member written since the key's last ``del``, with the time of its last command. A member
+    without a ``zadd`` starts from 0. Lifetimes are ignored.
+    """
     return keyed.member_scores(read_commands(spark, source, "zadd", "zincr", "del")).drop("seq")
 
 
 def keyed_score_range_count(spark: SparkSession, source: str, ranges: Sequence[str] = _SCORE_RANGES) -> DataFrame:
-    """How many of each ranking's members have a score in each range."""
+    """How many of each ranking's members have a score in each range.
+
+    One row per ranking and range, zeros included, over the scores of ``keyed_member_score``. A square bracket
+    includes its bound, a round one excludes it, and a bound may be infinite.
+    """
     counts = [F.struct(F.lit(interval), F.count_if(in_range(F.col("score"), interval))) for interval in ranges]
     return (
         keyed_member_score(spark, source)
@@ -92,7 +135,11 @@ def keyed_score_range_count(spark: SparkSession, source: str, ranges: Sequence[s
 
 
 def keyed_point_reads(spark: SparkSession, source: str) -> DataFrame:
-    """Answer every logged read with the value that its key or field held at that moment."""
+    """Answer every logged read with the value that its key or field held at that moment.
+
+    One row per ``get`` and ``hget``. If it found a value, ``written_seq`` names the ``set`` or ``hset`` that wrote
+    it, which explains what an application saw. Conditional writes and lifetimes are ignored.
+    """
     return keyed.point_reads(read_commands(spark, source, "get", "hget", "set", "hset", "hdel", "del"))
 
 
@@ -109,7 +156,11 @@ def keyed_store_replay(spark: SparkSession, source: str, output: str | None = No
 
 
 def keyed_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
-    """Every value, member and field alive at the time of the last command, with its key's kind and deadline."""
+    """Every value, member and field alive at the time of the last command, with its key's kind and deadline.
+
+    These are the final contents that ``keyed_store_replay`` writes, without the replies: enough to load a new store
+    or to compare with the live one.
+    """
     return store.contents(_play_all(spark, source))
 
 

@@ -23,7 +23,9 @@ __all__ = ["lookup_dimensions", "lookup_merge", "lookup_history", "lookup_miss_r
 def lookup_dimensions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the key space into a typed table for each of the five dimensions that enrich a paid line.
 
-    Each table is named after its dimension and is unique on ``lookup_id``. Returns all five, stacked.
+    Each table is named after its dimension and is unique on ``lookup_id``. Next to the raw value it has what a paid
+    line would make of it: an ``amount``, 0 if bad, or a ``code`` and a department's names, "-1" if empty. Returns all
+    five, stacked.
     """
     out = Output(spark, output)
     entries = read_entries(spark, source)
@@ -46,7 +48,9 @@ def lookup_dimensions(spark: SparkSession, source: str, output: str | None = Non
 def lookup_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the logged corrections into the table ``lookup_entries``, which starts as a copy of the bulk load.
 
-    Each key's last correction decides, so merging the same log again changes nothing.
+    Each key's last correction decides, so merging the same log again changes nothing, and a merge that fails leaves
+    the table as it was. ``changed_at`` is null for a key that was never corrected. Name the table in
+    ``Settings.lookup_table`` to enrich paid lines from it.
     """
     entries = read_entries(spark, source).distinct().withColumn("changed_at", F.lit(None).cast("timestamp"))
     table = Output(spark, output).table("lookup_entries", entries.schema, ["lookup_key"])
@@ -80,7 +84,12 @@ def lookup_history(spark: SparkSession, source: str, output: str | None = None)
 
 
 def lookup_miss_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ids that the lookups cannot resolve, with the paid lines and revenue that get defaults because of them."""
+    """The ids that the lookups cannot resolve, with the paid lines and revenue that get defaults because of them.
+
+    One row per dimension and id whose key is absent or has an empty value; a missing id is listed as ``""``. Each
+    sub-order counts once, by its first payment, but may miss in several dimensions. Sorted by revenue, this is the
+    work list for whoever maintains the lookups.
+    """
     payments = read_payments(spark, source, settings, LINE_FEED)
     payments = payments.select("sub_order_id", *CHANGE_ORDER, "barcode", "item_id", "total_price")
     lines = first_per(payments, ["sub_order_id"], CHANGE_ORDER)

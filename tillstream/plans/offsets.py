@@ -13,7 +13,12 @@ __all__ = ["feed_start_positions", "consumer_group_lag", "feed_offset_gaps"]
 
 
 def feed_start_positions(spark: SparkSession, source: str) -> DataFrame:
-    """Where a reader would start in every partition under each start mode, and how much it would have to read."""
+    """Where a reader would start in every partition under each start mode, and how much it would have to read.
+
+    One row per topic, partition and mode: "earliest", "latest", and "group:NAME" for each group that has committed in
+    the topic. A group starts at its last commit, or at the end of a partition for which it has none. Look here before
+    choosing ``Settings.start``.
+    """
     records = read_positions(spark, source, *FEEDS)
     committed = committed_offsets(read_input(spark, source, "consumer_commits"))
     fixed_modes = spark.range(1).select(F.explode(F.lit(list(FEEDS))).alias("topic"))
@@ -37,7 +42,11 @@ def feed_start_positions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def consumer_group_lag(spark: SparkSession, source: str) -> DataFrame:
-    """How far each reader group was behind at every commit, and which commits moved back and so cause repeats."""
+    """How far each reader group was behind at every commit, and which commits moved back and so cause repeats.
+
+    One row per commit. ``end_offset`` is the end of its partition at that moment, null if nothing had arrived yet,
+    and ``offsets_behind`` is never negative. ``rewound`` compares with the group's previous commit in that partition.
+    """
     commits = read_input(spark, source, "consumer_commits")
     in_turn = Timeline.of(commits, ["group_name", *PARTITION], COMMIT_ORDER, like=commits)
     compared = in_turn.scan(previous_offset=previous("next_offset")).rows
@@ -62,7 +71,11 @@ def consumer_group_lag(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feed_offset_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """The runs of offsets missing between the records of each partition, as evidence of lost records."""
+    """The runs of offsets missing between the records of each partition, as evidence of lost records.
+
+    One row per run, with the arrival times of the records on either side, which date the loss. Nothing is known to be
+    missing before a partition's first record or after its last.
+    """
     records = read_positions(spark, source, *FEEDS)
     return (
         Timeline.of(records, PARTITION, ["offset_no", "arrived_at"], like=records)

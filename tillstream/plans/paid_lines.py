@@ -34,13 +34,22 @@ def read_payments(spark: SparkSession, source: str, settings: Settings, *topics:
 
 
 def paid_order_changes(spark: SparkSession, source: str) -> DataFrame:
-    """The order changes that mean an order has just been paid."""
+    """The order changes that mean an order has just been paid.
+
+    One row per update that fills in a ``pay_time`` that was ``""``, and per order inserted as already paid. A message
+    sent again gives another row. This is the header side of the paid-line join.
+    """
     headers = header_payments(read_payments(spark, source, DEFAULTS, HEADER_FEED))
     return headers.select("record_id", "tp", "order_id", "consumer_id", "shop_id", "pay_time", "modified_at")
 
 
 def paid_line_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The line changes that mean an original line has just been paid, with its price after discount."""
+    """The line changes that mean an original line has just been paid, with its price after discount.
+
+    One row per update that moves a line to the paid status, unless the line came from a split or an exchange. Both
+    prices are for the whole line; a bad amount counts as 0 and a bad unit count is null. This is the line side of the
+    paid-line join.
+    """
     lines = line_payments(read_payments(spark, source, settings, LINE_FEED))
     return lines.select(
         "record_id", "order_id", "sub_order_id", "item_id", "modified_at", "buy_count", "total_price", "deal_price"

@@ -26,7 +26,12 @@ __all__ = [
 
 
 def dept_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Daily sales by department, buyer group and merchandiser, with subtotals and exact orders at every level."""
+    """Daily sales by department, buyer group and merchandiser, with subtotals and exact orders at every level.
+
+    ``rollup_level`` is "buyer", "group", "dept" or "day", and the columns that a level does not group by are ``""``.
+    Each sub-order counts once, under the values it was first published with. Revenue and units add up from level to
+    level; orders do not, since one can span departments.
+    """
     hierarchy = ("dept_id", "buyer_group_name", "buyer")
     sales = first_sales(
         read_sales(spark, source, "sub_order_id", *hierarchy),
@@ -51,7 +56,8 @@ def dept_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
 def brand_net_sales(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily sales per brand, from list price down to net revenue after discounts, adjustments and refunds.
 
-    A line whose last change leaves it refunded is taken off on the day it was first paid, at the price paid.
+    One row per day and brand, from each sub-order's first payment; no header payment is needed. A line whose last
+    change leaves it refunded is taken off on the day it was first paid, at the price paid.
     """
     order = F.struct(*CHANGE_ORDER)
     payment = F.struct(
@@ -94,7 +100,11 @@ def brand_net_sales(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 
 def region_daily_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Daily revenue, orders and distinct consumers per city, with each city's share of its province."""
+    """Daily revenue, orders and distinct consumers per city, with each city's share of its province.
+
+    Each sub-order counts once. A missing province or city is "-1", and guests count as orders but not as consumers.
+    The share is null on a day when the province's revenue is 0.
+    """
     region = ("buyer_province", "buyer_city")
     sales = first_sales(
         read_sales(spark, source, "sub_order_id", "consumer_id", *region),
@@ -114,7 +124,11 @@ def region_daily_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def consumer_repeat_cohorts(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each day's first-time payers to see how many of them pay again on later days."""
+    """Follow each day's first-time payers to see how many of them pay again on later days.
+
+    A consumer's cohort is the date of their first payment in the feed. One row per cohort and later day on which any
+    of it paid, with ``retention`` as the share that did. Each sub-order counts once, and guests are left out.
+    """
     sales = read_sales(spark, source, "sub_order_id", "consumer_id")
     sales = first_sales(sales, "consumer_id", "pay_date", "total_price")
     # Both windows run over at most one row per calendar day.

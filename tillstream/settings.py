@@ -19,7 +19,8 @@ class Settings:
     window_seconds: int = _setting(5, "length of the windows in which a header and a line must meet")
     slide_seconds: int = _setting(2, "distance between the starts of those windows")
     lateness_seconds: int = _setting(1800, "how far behind the newest event a record may arrive")
-    memory_seconds: int = _setting(72 * 3600, "how long a published sub-order or a seen order is remembered")
+    memory_seconds: int = _setting(72 * 3600, "how long a published sub-order or a placed order is remembered")
+    forget_orders_seconds: int = _setting(0, "how long live sales figures remember a counted order; 0 for ever")
     payment_timeout_seconds: int = _setting(1800, "how long a new order may stay unpaid")
     paid_status: str = _setting("4", "the sub_order_status of a paid line")
     refunded_status: str = _setting("7", "the sub_order_status of a refunded line")

@@ -24,7 +24,11 @@ __all__ = ["unmatched_paid_lines_stream", "unpaid_order_timeouts_stream"]
 def unmatched_paid_lines_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append to the log ``unmatched_lines`` each paid line whose header has not come within the allowed lateness."""
+    """Append to the log ``unmatched_lines`` each paid line whose header has not come within the allowed lateness.
+
+    Such a line has been paid for but will never be published. It is reported once both feeds have moved
+    ``lateness_seconds`` past its last window; until then it waits in the saved state. Returns the alerts so far.
+    """
     out = Output(spark, output)
     alert = ["record_id", "order_id", "sub_order_id", "modified_at", "total_price"]
     payments = open_payments(source, out, settings, *CHANGE_FEEDS).select(*alert)

@@ -22,7 +22,9 @@ def change_log_landing_stream(
 ) -> DataFrame:
     """Decode both change streams into the typed, replayable log ``change_log``.
 
-    The log keeps all of ``data`` and ``updata``. Returns it without those two maps.
+    One row per well-formed change, however late or often it came; the other records go to ``change_log_quarantine``.
+    ``changed_fields`` lists the names in ``updata``. The log keeps all of ``data`` and ``updata``, so later jobs need
+    not parse JSON again. Returns it without those two maps.
     """
     out = Output(spark, output)
     summary = ["tp", "es", "order_id", "sub_order_id", "modified_at", "changed_fields"]

@@ -25,7 +25,11 @@ __all__ = ["paid_lines_restart", "hourly_sales_restart"]
 def paid_lines_restart(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stop and resume the paid-line stream. Returns each published line with the run that published it."""
+    """Stop and resume the paid-line stream. Returns each published line with the run that published it.
+
+    Run 1 gets the records that arrived before ``stop_at``, and run 2 the rest. The drill shows that a payment waiting
+    for its counterpart survives the stop, and that no sub-order is published by both runs.
+    """
     first, both = _run_twice(paid_lines_stream, source, Output(spark, output), settings, *CHANGE_FEEDS)
     return both.join(first.selectExpr("sub_order_id", "1 AS run_no"), "sub_order_id", "left").selectExpr(
         "sub_order_id", "coalesce(run_no, 2) AS run_no", "order_id", "pay_time", "deal_price", "cid1"
@@ -35,7 +39,11 @@ def paid_lines_restart(
 def hourly_sales_restart(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stop and resume the hourly stream on a copy of the stored totals. Returns the table after each run."""
+    """Stop and resume the hourly stream on a copy of the stored totals. Returns the table after each run.
+
+    Run 1 gets the records that arrived before ``stop_at``, and run 2 the rest. The drill shows that an hour split by
+    the stop keeps its totals, and that an order seen by both runs counts once.
+    """
     out = Output(spark, output)
     open_hourly_table(out, _rehearsal(settings, out), initial=read_input(spark, source, "stored_hour_totals"))
     tables = _run_twice(hourly_sales_stream, source, out, settings, PAID_FEED)

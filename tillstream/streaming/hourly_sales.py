@@ -38,7 +38,10 @@ def hourly_sales_stream(
 ) -> DataFrame:
     """Keep revenue, units and distinct orders per payment hour current in the upserted table ``hourly_sales``.
 
-    A sale of any age updates its hour, and a repeated message counts again in the sums. Returns the table.
+    A sale counts if its business type and category are in scope, and revenue is at list price. A sale of any age
+    updates its hour, and a repeated message counts again in the sums. Malformed records go to the log
+    ``sales_quarantine``. Each delivery overwrites the hours that it changed, so a replay is harmless, and a failed
+    write fails the run. Returns the table.
     """
     out = Output(spark, output)
     table = open_hourly_table(out, settings)
@@ -69,7 +72,7 @@ def _hourly_stages(records: DataFrame, table: HourlyTable, out: Output, settings
     def sum_orders(sales: DataFrame, delivery: int) -> None:
         orders.append(order_totals(sales, ["pay_hour"]), delivery)
 
-    hours = live_sales_figures(orders.stream(), ["pay_hour"])
+    hours = live_sales_figures(orders.stream(), ["pay_hour"], settings)
     return [
         intake_stage("sales", sifted, out, sum_orders),
         Stage("hours", hours, lambda changed, _: upsert_hours(table, changed), "update", reads=orders),

@@ -17,6 +17,7 @@ from tillstream.operators.enrichment import LINE_LOOKUPS, enrich, message
 from tillstream.operators.lookups import current_lookups
 from tillstream.operators.payments import header_payments, line_payments, sift_payments
 from tillstream.operators.ranking import first_per
+from tillstream.operators.watermarks import distinct_within
 from tillstream.operators.window_join import flatten_pairs, window_join, without_repeats
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks import kafka
@@ -38,8 +39,12 @@ def paid_lines_stream(
 ) -> DataFrame:
     """Join the order and order-line change streams into enriched paid lines and publish each once as JSON.
 
-    Messages go to the log ``paid_line_messages``, and also to Kafka if it is set up. Each delivery uses the
-    lookups current at that time and fails if it cannot read them. Returns the published lines.
+    A line is paid when its own payment and its order's fall in one sliding window; either may come up to
+    ``lateness_seconds`` late. A published sub-order is suppressed for ``memory_seconds`` of clock time. Malformed
+    records go to the log ``changes_quarantine``.
+
+    Messages go to the log ``paid_line_messages``, and also to Kafka if it is set up. Each delivery uses the lookups
+    current at that time and fails if it cannot read them. Returns the published lines.
     """
     out = Output(spark, output)
     run(out, settings, *paid_line_stages(source, out, settings))
@@ -110,13 +115,7 @@ def _publish_stage(lines: Handover, source: str, out: Output, settings: Settings
 def _with_unpublished_marks(lines: DataFrame, settings: Settings) -> DataFrame:
     """Add a row with ``mark`` set for each sub-order that has not been published within the memory.
 
-    Only ids are deduplicated, because Spark would keep an arbitrary one of a sub-order's lines. It forgets an
-    id once the watermark, which trails the clock by the delay, is another delay past it; hence half the memory.
-    Repeats do not move that moment. The clock is read per delivery, so an id goes with the first one after it.
+    Only ids are deduplicated, because Spark would keep an arbitrary one of a sub-order's lines.
     """
-    unpublished = (
-        lines.select("sub_order_id", F.current_timestamp().alias("clock"))
-        .withWatermark("clock", f"{settings.memory_seconds * 1000 // 2} milliseconds")
-        .dropDuplicatesWithinWatermark(["sub_order_id"])
-    )
-    return union_all([lines, unpublished.select("sub_order_id", F.lit(True).alias("mark"))])
+    unpublished = distinct_within(lines.select("sub_order_id"), settings.memory_seconds)
+    return union_all([lines, unpublished.withColumn("mark", F.lit(True))])

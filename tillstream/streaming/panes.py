@@ -16,7 +16,12 @@ __all__ = ["window_join_panes_stream"]
 def window_join_panes_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append to the log ``panes`` each pair of a header and a line payment once for every window that it shares."""
+    """Append to the log ``panes`` each pair of a header and a line payment once for every window that it shares.
+
+    Nothing is deduplicated, so this shows what each window of the paid-line join holds. With the default windows, a
+    header and a line in the same second give two or three rows. A payment is kept until its last window is
+    ``lateness_seconds`` old.
+    """
     out = Output(spark, output)
     lines = line_payments(open_payments(source, out, settings, LINE_FEED))
     headers = header_payments(open_payments(source, out, settings, HEADER_FEED))

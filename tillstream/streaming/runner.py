@@ -90,7 +90,8 @@ def run(out: Output, settings: Settings, *stages: Stage) -> None:
             running.append(_Running(stage, _start(stage, out, settings)))
             if not settings.trigger_seconds:
                 _watch(running[-1:])
-        _watch(running)
+        if settings.trigger_seconds:
+            _watch(running)
     finally:
         for each in running:
             each.stop()
@@ -109,7 +110,7 @@ class _Running:
                 continue
             self.reported = progress.batchId
             delivery = f"stage {self.stage.name}, delivery {progress.batchId}"
-            logger.info("%s: %d rows in %d ms", delivery, progress.numInputRows, progress.batchDuration)
+            logger.info("%s: read %d rows in %d ms", delivery, progress.numInputRows, progress.batchDuration)
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 logger.warning("%s: the watermark dropped %d late rows", delivery, late)
             if self.stage.reads:

@@ -28,14 +28,22 @@ _TOP_ITEMS = "pay_hour string, place int, item_id string, item_name string, reve
 def buyer_hourly_sales_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the table ``buyer_hourly_sales``: each merchandiser's hourly figures, counting each sub-order once."""
+    """Keep the table ``buyer_hourly_sales``: each merchandiser's hourly figures, counting each sub-order once.
+
+    Only the first sale to arrive of a sub-order counts, however old, and no scope filter applies. An order with lines
+    of several merchandisers counts for each. A missing merchandiser is "-1".
+    """
     return _hourly_sales_by("buyer", "buyer_hourly_sales", source, Output(spark, output), settings)
 
 
 def dept_hourly_sales_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the table ``dept_hourly_sales``: each department's hourly figures, counting each sub-order once."""
+    """Keep the table ``dept_hourly_sales``: each department's hourly figures, counting each sub-order once.
+
+    The rules are those of ``buyer_hourly_sales_stream``. Distinct orders cannot be added up from that table, because
+    one order may have lines of several merchandisers in a department.
+    """
     return _hourly_sales_by("dept_id", "dept_hourly_sales", source, Output(spark, output), settings)
 
 
@@ -48,7 +56,7 @@ def _hourly_sales_by(field: str, name: str, source: str, out: Output, settings:
     def sum_orders(new_sales: DataFrame, delivery: int) -> None:
         orders.append(order_totals(new_sales, keys), delivery)
 
-    figures = live_sales_figures(orders.stream(), keys).withColumnRenamed("lines", "sub_orders")
+    figures = live_sales_figures(orders.stream(), keys, settings).withColumnRenamed("lines", "sub_orders")
     table = out.table(name, figures.schema, keys)
     run(
         out,
@@ -64,7 +72,8 @@ def hourly_top_items_stream(
 ) -> DataFrame:
     """Keep the table ``top_items``: each hour's best-selling items by revenue, with their names.
 
-    Revenue can fall, so ``item_totals`` keeps every item and a changed hour is ranked anew from it.
+    The sales are those of the hourly table, repeats included, and ties go to the lesser item id. Revenue can fall, so
+    ``item_totals`` keeps every item and a changed hour is ranked anew from it.
     """
     out = Output(spark, output)
     items = (
@@ -91,7 +100,11 @@ def hourly_top_items_stream(
 def payment_rate_sliding_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the table ``payment_rates``: each item's payments, units and revenue in every sliding window."""
+    """Keep the table ``payment_rates``: each item's payments, units and revenue in every sliding window.
+
+    It shows a rush on an item within seconds. One row per window and item with a line payment, repeats included. A
+    row is written at once and updated by payments up to ``lateness_seconds`` late, after which its state is released.
+    """
     out = Output(spark, output)
     window = F.window("modified_at", f"{settings.window_seconds} seconds", f"{settings.slide_seconds} seconds")
     payments = open_payments(source, out, settings, LINE_FEED).select(
