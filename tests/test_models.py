@@ -8,7 +8,6 @@ import pytest
 from tests.awkward import awkward_source
 from tests.compare import rows_of, spec_rows
 from tests.made_up import header_payment, opening, sale
-from tillstream import Settings
 from tillstream.plans.models import hourly_orders_forecast, item_category_fill, payment_propensity
 
 DAY = 86400
@@ -109,5 +108,5 @@ def test_held_out_categories_and_letter_case_do_not_count(spark, source):
 @pytest.mark.parametrize("model", [hourly_orders_forecast, payment_propensity, item_category_fill])
 def test_awkward_rows_give_the_same_output_every_time(spark, tmp_path, model):
     source = awkward_source(tmp_path, seed=3).path
-    arguments = {} if model is item_category_fill else {"settings": Settings(train_before="2024-03-11")}
+    arguments = {} if model is item_category_fill else {"train_before": "2024-03-11"}
     assert rows_of(model(spark, source, **arguments)) == rows_of(model(spark, source, **arguments))

@@ -89,6 +89,15 @@ def test_an_emptied_collection_frees_its_key_for_another_kind(spark, source):
     assert rows_of(keyed_store_snapshot(spark, source.path)) == [("k", "value", None, "2.50", None)]
 
 
+def test_members_that_come_and_go_do_not_cost_a_pass_each(spark, source, written_plans):
+    # Until the first removal is known to end the deadline, every later removal seems to empty the set.
+    source.commands(command(0, "sadd", member="a", ttl=5), command(1, "srem", member="a"))
+    source.commands(command(2, "sadd", member="stays"))
+    source.commands(*[command(second, op, member="b") for second in range(10, 30) for op in ("sadd", "srem")])
+    assert rows_of(keyed_store_snapshot(spark, source.path)) == [("k", "set", "stays", None, None)]
+    assert sum("MapInArrow" in plan for plan in written_plans) <= 3
+
+
 def test_the_largest_score_can_still_be_incremented(spark, source):
     largest = "9999999999999999.99"
     source.commands(command(0, "zadd", member="a", amount=largest), command(1, "zincr", member="a", amount=0.01))

@@ -1,7 +1,8 @@
 """Commands whose effect depends on the store itself: conditional writes, expiry and clashes between kinds.
 
 Only one thing has to be decided row by row: whether a key is present, as which kind, and until when. Values,
-members and sizes then follow from window functions over each life of a key.
+members and sizes then follow from window functions over each *life* of a key, which lasts until its contents are
+cleared by a delete, an overwrite or its deadline.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from tillstream.functions.numbers import parse_amount
 from tillstream.operators.fold import Machine, fold
 from tillstream.operators.keyed import by_key
 from tillstream.operators.ranking import last_per
-from tillstream.operators.timeline import Scan, Timeline, latest, previous, running_count, running_sum
+from tillstream.operators.timeline import Timeline, latest, previous, running_count, running_sum
 from tillstream.sources.commands import COMMAND_ORDER, deadline
 from tillstream.storage import materialize
 
@@ -34,33 +35,40 @@ INCREMENTS = ("incr", "hincr", "zincr")
 READS = ("get", "hget")
 REMOVALS = ("srem", "hdel")
 
-# Commands that restore earlier contents have neither time nor seq. They sort first and begin RESTORED_LIFE.
+# Commands that restore earlier contents have neither time nor seq. They sort first, and so fall in FIRST_LIFE.
 PLAY_ORDER = (*COMMAND_ORDER, "member_key")
-RESTORED_LIFE = -(2**63)
+FIRST_LIFE = -(2**63)
 
 
 def _step(state: tuple, op: str, now: int | None, until: int | None, empties: bool) -> tuple:
-    """A key's kind and deadline after a command, whether the command applied, and whether it began a life."""
+    """A key's kind and deadline after a command, whether the command applied, and whether the key was cleared."""
     kind, expiry = state[:2]
-    if now is not None and expiry is not None and now > expiry:
+    cleared = now is not None and expiry is not None and now > expiry
+    if cleared:
         kind = expiry = None
+
     if op == "del":
-        return None, None, kind is not None, False
-    if op in OVERWRITES:
-        applies = op == "set" or (kind is None) == (op == "setnx")
-        return ("value", until, True, True) if applies else (kind, expiry, False, False)
-    if op in READS or op in REMOVALS:
-        applies = kind == KINDS[op]
-        return (None, None, True, False) if applies and empties else (kind, expiry, applies, False)
-    if kind in (None, KINDS[op]):
-        return KINDS[op], expiry if until is None else until, True, kind is None
-    return kind, expiry, False, False
+        applied = kind is not None
+        kind, expiry, cleared = None, None, True
+    elif op in OVERWRITES:
+        applied = op == "set" or (kind is None) == (op == "setnx")
+        if applied:
+            kind, expiry, cleared = "value", until, True
+    elif op in READS or op in REMOVALS:
+        applied = kind == KINDS[op]
+        if applied and empties:
+            kind = expiry = None
+    else:
+        applied = kind in (None, KINDS[op])
+        if applied:
+            kind, expiry = KINDS[op], expiry if until is None else until
+    return kind, expiry, applied, cleared
 
 
 _PRESENCE = Machine(
     _step,
     inputs=("op", "now", "until", "empties"),
-    state="kind string, expiry long, applied boolean, born boolean",
+    state="kind string, expiry long, applied boolean, cleared boolean",
     initial=(None, None, False, False),
 )
 
@@ -73,7 +81,7 @@ def with_deadlines(commands: DataFrame) -> DataFrame:
 def conditional_writes(commands: DataFrame) -> DataFrame:
     """The ``reply`` to each ``setnx`` and ``setxx``, and the value that its key held afterwards."""
     decided = _decide(by_key(with_deadlines(commands)).derive(empties=F.lit(False)))
-    writes = decided.scan(standing=latest(F.expr("if(born, text_value, NULL)"))).where("op IN ('setnx', 'setxx')")
+    writes = decided.scan(standing=latest(F.expr("if(applied, text_value, NULL)"))).where("op IN ('setnx', 'setxx')")
     return writes.rows.select(
         "seq",
         "store_key",
@@ -87,30 +95,33 @@ def play(commands: DataFrame) -> DataFrame:
     """Add to each distinct command what it did to its key.
 
     ``applied`` says whether it took effect, and ``kind`` and ``expiry`` describe the key after it. ``life`` is
-    the seq that created the key, ``growth`` the change in its number of members and ``size`` that number.
+    the seq at which the key was last cleared, ``growth`` the change in its number of members and ``size`` that number.
 
     A collection that loses its last member is gone, and its deadline with it. That feeds sizes back into
     presence, so commands are played again with the emptying removals marked, until the marks stop changing; they
-    settle from the first command onward. Nothing carries across a ``set`` or a ``del``, so only the stretches
-    between those in which a mark changed are played again.
+    settle from the first command onward. An emptying does not end a life, so a wrong mark loses no members and
+    does not cause the next. Nothing carries across a ``del``, so only the stretches between deletes in which a mark
+    changed are played again.
     """
     settled = []
     stretch = ["store_key", "stretch"]
+    life = latest(F.expr("if(cleared, seq, NULL)"))
     marked = commands.withColumn("empties", F.lit(False))
     decided = (
         _decide(Timeline.of(marked, ["store_key"], PLAY_ORDER, like=marked).distinct())
-        .scan(life=_life(), resets=running_count(F.col("op").isin("set", "del")))
-        .derive(stretch=F.expr("resets - int(op = 'del')"))
+        .scan(life=life, stretch=previous(F.expr("if(op = 'del', seq, NULL)")))
+        .derive(stretch=F.coalesce("stretch", F.lit(FIRST_LIFE)))
     )
     while True:
-        played = materialize(_count_members(decided).rows.drop("now", "resets", "born", "was_member"))
+        counted = _count_members(decided.derive(life=F.coalesce("life", "stretch")))
+        played = materialize(counted.rows.drop("now", "cleared", "was_member"))
         revised = materialize(played.where("empties != emptied").select(*stretch).distinct())
         if revised.isEmpty():
             return union_all([*settled, played]).drop("stretch", "until", "empties", "emptied")
         settled.append(played.join(revised, stretch, "left_anti"))
         unsettled = played.join(revised, stretch, "left_semi")
         marked = unsettled.selectExpr(*commands.columns, "stretch", "emptied AS empties")
-        decided = _decide(Timeline.of(marked, stretch, PLAY_ORDER, like=marked)).scan(life=_life())
+        decided = _decide(Timeline.of(marked, stretch, PLAY_ORDER, like=marked)).scan(life=life)
 
 
 def with_values(played: DataFrame) -> DataFrame:
@@ -195,10 +206,6 @@ def _decide(commands: Timeline) -> Timeline:
     return fold(commands.derive(now=F.unix_micros("issued_at")), _PRESENCE)
 
 
-def _life() -> Scan:
-    return latest(F.when(F.col("born"), F.coalesce("seq", F.lit(RESTORED_LIFE))))
-
-
 def _count_members(decided: Timeline) -> Timeline:
     removal = F.col("applied") & F.col("op").isin(*REMOVALS)
     is_member = F.when(removal, 0).when(_is_write(), 1)

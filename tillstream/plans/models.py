@@ -13,6 +13,9 @@ from tillstream.storage import materialize
 
 __all__ = ["hourly_orders_forecast", "payment_propensity", "item_category_fill"]
 
+# The date on which the models stop learning and start predicting, unless the caller names another.
+_TRAIN_BEFORE = "2024-03-15"
+
 # An hour further than this many typical deviations from its median is pulled back before averaging.
 _OUTLIER_DEVIATIONS = 4
 
@@ -24,7 +27,7 @@ _WORD_PRIOR_ITEMS = 1
 
 
 def hourly_orders_forecast(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, days: int = 3
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, train_before: str = _TRAIN_BEFORE, days: int = 3
 ) -> DataFrame:
     """Forecast the paid orders of each hour for some days from ``train_before`` on, next to the actual counts.
 
@@ -32,7 +35,7 @@ def hourly_orders_forecast(
     factor for weekdays or weekends.
     """
     counts = materialize(order_counts_by_hour(read_sales_in_scope(spark, source, settings)))
-    first_day = F.lit(settings.train_before).cast("date")
+    first_day = F.lit(train_before).cast("date")
     weekend = (F.weekday("pay_date") >= 5).alias("weekend")
 
     # Counts vary by at least their square root, however steady the few days seen happen to be.
@@ -63,7 +66,9 @@ def hourly_orders_forecast(
     )
 
 
-def payment_propensity(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def payment_propensity(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, train_before: str = _TRAIN_BEFORE
+) -> DataFrame:
     """Score the orders opened from ``train_before`` on with their chance of being paid within the timeout.
 
     The order type and the channel each shift the log-odds of the overall rate. That additive estimate is the
@@ -75,7 +80,7 @@ def payment_propensity(spark: SparkSession, source: str, settings: Settings = DE
         first_events(events).where("opening IS NOT NULL").select(
             "order_id",
             paid_in_time(settings).alias("paid_in_time"),
-            (utc_date("opening.modified_at") < F.lit(settings.train_before).cast("date")).alias("training"),
+            (utc_date("opening.modified_at") < F.lit(train_before).cast("date")).alias("training"),
             # Wrapped in an array, a null is a value that joins like any other.
             *[F.array(f"opening.{name}").alias(name) for name in features],
         )

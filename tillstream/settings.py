@@ -46,9 +46,6 @@ class Settings:
     jdbc_table: str = _setting("hourly_sales", "the hourly sales table in that database")
     jdbc_options: tuple[str, ...] = _setting((), "connection properties, such as user and password, as NAME=VALUE")
 
-    stop_at: str = _setting("2024-03-08 20:30:00", "arrival time at which a restart drill stops the job")
-    train_before: str = _setting("2024-03-15", "the date on which models stop learning and start predicting")
-
     def __post_init__(self) -> None:
         if not 0 < self.slide_seconds <= self.window_seconds:
             raise ValueError("slide_seconds must be positive and at most window_seconds")

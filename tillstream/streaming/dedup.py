@@ -35,8 +35,8 @@ def sub_order_dedup_stream(
     def let_through(arrivals: DataFrame, delivery: int) -> None:
         known = materialize(memory.read(matching=arrivals.select("sub_order_id"), before=delivery))
         free = arrivals.join(known, "sub_order_id", "left").where(F.isnull("until") | (clock >= F.col("until")))
-        passed = _passing(free.drop("until"), clock, until)
-        log.append(passed, delivery)
+        passed = _passing(free.select("sub_order_id", *ARRIVAL_ORDER), clock, until)
+        log.append(arrivals.join(passed, "record_id", "left_semi"), delivery)
         now = arrivals.agg(F.max(clock)).first()[0]
         renewed = passed.groupBy("sub_order_id").agg(F.max(until).alias("until"))
         memory.upsert(renewed, delivery, keep=F.col("until") > now)

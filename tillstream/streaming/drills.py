@@ -1,7 +1,7 @@
 """Restart drills: replay a stored feed into a job, stopping the job part-way, to see that it resumes correctly.
 
-Run 1 gets the records that arrived before ``Settings.stop_at`` and stops. Run 2 starts anew from the saved
-progress and gets the rest. Give a drill an output folder that has not been used before.
+The job really stops, and its second run starts anew from the saved progress. Give a drill an output folder that has
+not been used before.
 """
 
 from collections.abc import Callable
@@ -21,23 +21,26 @@ from tillstream.streaming.paid_lines import paid_lines_stream
 
 __all__ = ["paid_lines_restart", "hourly_sales_restart"]
 
+# Unless the caller names another moment: the peak of a flash sale, when the most payments are half-joined.
+_STOP_AT = "2024-03-08 20:30:00"
+
 
 def paid_lines_restart(
-    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, stop_at: str = _STOP_AT
 ) -> DataFrame:
     """Stop and resume the paid-line stream. Returns each published line with the run that published it.
 
     Run 1 gets the records that arrived before ``stop_at``, and run 2 the rest. The drill shows that a payment waiting
     for its counterpart survives the stop, and that no sub-order is published by both runs.
     """
-    first, both = _run_twice(paid_lines_stream, source, Output(spark, output), settings, *CHANGE_FEEDS)
+    first, both = _run_twice(paid_lines_stream, source, Output(spark, output), settings, stop_at, *CHANGE_FEEDS)
     return both.join(first.selectExpr("sub_order_id", "1 AS run_no"), "sub_order_id", "left").selectExpr(
         "sub_order_id", "coalesce(run_no, 2) AS run_no", "order_id", "pay_time", "deal_price", "cid1"
     )
 
 
 def hourly_sales_restart(
-    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, stop_at: str = _STOP_AT
 ) -> DataFrame:
     """Stop and resume the hourly stream on a copy of the stored totals. Returns the table after each run.
 
@@ -46,7 +49,7 @@ def hourly_sales_restart(
     """
     out = Output(spark, output)
     open_hourly_table(out, _rehearsal(settings, out), initial=read_input(spark, source, "stored_hour_totals"))
-    tables = _run_twice(hourly_sales_stream, source, out, settings, PAID_FEED)
+    tables = _run_twice(hourly_sales_stream, source, out, settings, stop_at, PAID_FEED)
     return union_all(table.select(F.lit(run_no).alias("run_no"), "*") for run_no, table in enumerate(tables, 1))
 
 
@@ -59,10 +62,10 @@ def _rehearsal(settings: Settings, out: Output) -> Settings:
 
 
 def _run_twice(
-    job: Callable[..., DataFrame], source: str, out: Output, settings: Settings, *topics: str
+    job: Callable[..., DataFrame], source: str, out: Output, settings: Settings, stop_at: str, *topics: str
 ) -> list[DataFrame]:
     settings = _rehearsal(settings, out)
-    early = F.col("arrived_at") < parse_time(F.lit(settings.stop_at))
+    early = F.col("arrived_at") < parse_time(F.lit(stop_at))
     results = []
     for run_no, due in enumerate((early, ~early), 1):
         for topic in topics:

@@ -72,8 +72,8 @@ def keyed_live_sets_stream(
         touched = materialize(_with_unnamed(sets.read(matching=commands.select("store_key"), before=delivery), named))
 
         played = store.play(union_all([_restoring_commands(touched, named), store.with_deadlines(commands)]))
-        # Only a set that is still in its restored life has kept its unnamed members.
-        restored = touched.withColumn("life", F.lit(store.RESTORED_LIFE))
+        # Only a set that was not cleared since it was restored has kept its unnamed members.
+        restored = touched.withColumn("life", F.lit(store.FIRST_LIFE))
         living = materialize(store.living_keys(played, clock).join(restored, ["store_key", "life"], "left"))
         sizes = living.selectExpr(
             "store_key", "size + if(unnamed > 0, unnamed - 1, 0) AS set_size", "timestamp_micros(expiry) AS expires_at"
