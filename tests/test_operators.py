@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tillstream.operators.baskets import frequent_pairs
 from tillstream.operators.graphs import connected_components, follow_links
+from tillstream.operators.ranking import first_per, last_per
 from tillstream.operators.slicing import MIN_SLICE_ROWS, SLICE
 from tillstream.operators.timeline import Timeline, following, latest, previous, running_max, running_sum
 from tillstream.operators.window_join import window_panes
@@ -56,6 +57,12 @@ def test_a_hot_key_is_cut_evenly_even_when_its_rows_share_one_moment(spark):
     assert max(row["count"] for row in slices) < 4000
 
 
+def test_first_and_last_rows_keep_their_columns_and_sort_null_lowest(spark):
+    rows = spark.sql("VALUES ('a', NULL, 7), ('a', 1, 8), ('a', 2, 9), (NULL, NULL, 5)").toDF("key", "n", "place")
+    assert rows_of(first_per(rows, ["key"], ["n"])) == [(None, None, 5), ("a", None, 7)]
+    assert rows_of(last_per(rows, ["key"], ["n"])) == [(None, None, 5), ("a", 2, 9)]
+
+
 seconds = st.lists(st.integers(-40, 100), min_size=1, max_size=25)
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import plan_of
 from tillstream.operators.lookups import MAX_BROADCAST_BYTES, CurrentLookups
 from tillstream.operators.payments import sift_payments
-from tillstream.operators.ranking import top_per
+from tillstream.operators.ranking import first_per, last_per, top_per
 from tillstream.operators.window_join import window_join
 from tillstream.plans.hourly_sales import hourly_sales_backfill, orders_to_hourly_sales
 from tillstream.plans.offsets import feed_offset_gaps
@@ -82,6 +83,7 @@ def test_one_orders_burst_of_lines_is_split_in_the_batch_join(spark):
         assert "skew=true" in final_plan(window_join(lines, payments.withColumnRenamed("id", "order_id")))
 
 
-def test_top_rows_are_limited_before_the_shuffle(spark):
+@pytest.mark.parametrize("pick", [first_per, last_per, partial(top_per, places=10)])
+def test_picked_rows_are_limited_before_the_shuffle(spark, pick):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 3 AS key", "id")
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_per(rows, ["key"], ["id"], 10)))
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(pick(rows, ["key"], ["id"])))

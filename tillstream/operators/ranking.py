@@ -1,48 +1,48 @@
 """Picking the first, the last or the best rows of each key.
 
-Each is decided within every input partition before the shuffle, so a hot key sends few rows to its task.
+Each is decided within every input partition before the shuffle, so a hot key sends few rows to its task. For a
+filter on a row number Spark does that by itself; it shows in the plan as a partial ``WindowGroupLimit``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
-    """Each key's row with the least ``order``, plus any aggregate ``totals`` over all the key's rows."""
-    return _pick(F.min_by, rows, keys, order, totals)
+def top_per(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int, name: str = "place"
+) -> DataFrame:
+    """Each key's first rows in ``order``, numbered from 1 in the column ``name``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """``first_per`` for a stream in update mode: a key's row comes out once, in the delivery that first has it.
-
-    ``dropDuplicates`` would keep an arbitrary row of that delivery and shuffle all the others.
-    """
-    delivered = rows.withColumn("_delivered_at", F.current_timestamp())
-    picked = first_per(delivered, keys, order, _new=F.min("_delivered_at") == F.max("_delivered_at"))
-    return picked.where("_new").drop("_delivered_at", "_new")
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's row with the least ``order``, in which null is less than any value."""
+    return top_per(rows, keys, order, 1, "_place").drop("_place")
 
 
-def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
-    """Each key's row with the greatest ``order``, plus any aggregate ``totals`` over all the key's rows."""
-    return _pick(F.max_by, rows, keys, order, totals)
+def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's row with the greatest ``order``, in which null is less than any value."""
+    return first_per(rows, keys, [F.desc(column) for column in order])
 
 
-def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
-    """Each key's first rows in ``order``, numbered from 1 in ``place``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
-
-
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: dict[str, Column],
+def first_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
 ) -> DataFrame:
+    """``first_per`` as an aggregation, which can add ``totals`` over all the key's rows and can run on a stream."""
     rest = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = choose(rest, F.struct(*order)).alias("_picked")
+    first = F.min_by(rest, F.struct(*order)).alias("_first")
     named = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(picked, *named).select(*keys, "_picked.*", *totals)
+    return rows.groupBy(*keys).agg(first, *named).select(*keys, "_first.*", *totals)
+
+
+def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``first_per`` for a stream in update mode: a key's row comes out once, in the delivery that first has it.
+
+    ``dropDuplicates`` would keep an arbitrary row of that delivery and shuffle all the others.
+    """
+    delivered = rows.withColumn("_delivered_at", F.current_timestamp())
+    picked = first_with_totals(delivered, keys, order, _new=F.min("_delivered_at") == F.max("_delivered_at"))
+    return picked.where("_new").drop("_delivered_at", "_new")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.operators.ranking import first_per
+from tillstream.operators.ranking import first_with_totals
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.tables import ARRIVAL_ORDER
@@ -54,7 +54,7 @@ def _passing(sales: DataFrame, clock: Column, until: Column) -> DataFrame:
     """
     passed = []
     while True:
-        first = materialize(first_per(sales, ["sub_order_id"], ARRIVAL_ORDER, last_seen=F.max(clock)))
+        first = materialize(first_with_totals(sales, ["sub_order_id"], ARRIVAL_ORDER, last_seen=F.max(clock)))
         passed.append(first.drop("last_seen"))
         returning = first.where(F.col("last_seen") >= until).select("sub_order_id", until.alias("until"))
         if returning.isEmpty():

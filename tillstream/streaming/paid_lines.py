@@ -16,7 +16,7 @@ from tillstream.frames import union_all
 from tillstream.operators.enrichment import LINE_LOOKUPS, enrich, message
 from tillstream.operators.lookups import current_lookups
 from tillstream.operators.payments import header_payments, line_payments, sift_payments
-from tillstream.operators.ranking import first_per
+from tillstream.operators.ranking import first_per, first_with_totals
 from tillstream.operators.watermarks import distinct_within
 from tillstream.operators.window_join import flatten_pairs, window_join, without_repeats
 from tillstream.settings import DEFAULTS, Settings
@@ -101,7 +101,7 @@ def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[St
 def _publish_stage(lines: Handover, source: str, out: Output, settings: Settings) -> Stage:
     def publish(delivered: DataFrame, delivery: int) -> None:
         # A line's null mark sorts first, so the line is picked rather than its marker row.
-        first = first_per(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
+        first = first_with_totals(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
         lookups = current_lookups(out.spark, source, settings).narrowed_to(delivered, **LINE_LOOKUPS)
         messages = enrich(first.where("unpublished"), lookups).select(message())
         if settings.kafka_servers:
