@@ -55,6 +55,10 @@ def line_payment(sub_order: str, second: float, **data) -> dict:
     return change("UPDATE", second, {"sub_order_status": "1"}, **(line | data))
 
 
+def line_status(sub_order: str, second: float, status: str) -> dict:
+    return line_payment(sub_order, second, sub_order_status=status)
+
+
 def sale(sub_order: str, second: float, **fields) -> dict:
     return {
         "order_id": sub_order.partition("_")[0], "sub_order_id": sub_order, "pay_time": text_at(second),

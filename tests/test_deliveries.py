@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.compare import assert_matches_spec, rows_of
-from tests.made_up import at, command, header_payment, line_payment, opening, sale
+from tests.made_up import at, command, header_payment, line_payment, line_status, opening, sale
 from tillstream import Settings, read_table
 from tillstream.jobs import JOBS
 from tillstream.sources.tables import FEEDS
@@ -83,6 +83,8 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
         "lookup_merge_stream",
         "window_refire_stream",
         "sub_order_dedup_stream",
+        "hourly_net_sales_stream",
+        "keyed_counter_stream",
         "keyed_leaderboard_stream",
         "keyed_live_sets_stream",
     ],
@@ -133,6 +135,16 @@ def test_a_closed_hour_is_published_once_and_released(spark, source, output, res
     assert [row for state in states for row in rows_of(state, "key.pay_hour")] == [("2024030819",)]
 
 
+def test_a_refund_and_a_late_earlier_payment_revise_the_net_sales(source, resume):
+    paid = Decimal("27.50")
+    source.lines(line_payment("A_1", HOUR))
+    assert rows_of(resume("hourly_net_sales_stream")) == [(at(HOUR), 1, 0, 0, paid)]
+    source.lines(line_status("A_1", 99 * HOUR, "7"))
+    assert rows_of(resume("hourly_net_sales_stream")) == [(at(HOUR), 1, 1, paid, 0)]
+    source.lines(line_payment("A_1", 0))
+    assert rows_of(resume("hourly_net_sales_stream")) == [(at(0), 1, 1, paid, 0)]
+
+
 def test_sketches_carry_over_a_stop(source, resume):
     source.sales(sale("A_1", 0, consumer_id=""), sale("B_1", 0))
     assert rows_of(resume("hourly_orders_approx_stream")) == [("2024030810", 20, 2, 0)]
@@ -199,6 +211,18 @@ def test_repeats_do_not_prolong_a_sub_orders_memory(spark, source, output, resum
     assert rows_of(read_table(spark, f"{output}/remembered"), "sub_order_id") == [("A_1",)]
 
 
+def test_counters_carry_over_a_stop_until_they_expire_or_are_deleted(source, resume):
+    keys = ("deleted", "idle", "renewed", "restarted")
+    source.commands(*[command(0, "incr", key, amount=1, ttl=60) for key in keys])
+    resume("keyed_counter_stream")
+    source.commands(
+        command(1, "del", "deleted"), command(60, "incr", "renewed", amount=2, ttl=1),
+        command(61, "incr", "restarted", amount=2),
+    )
+    counters = resume("keyed_counter_stream")
+    assert rows_of(counters, "store_key", "total", "expires_at") == [("renewed", 3, at(61)), ("restarted", 2, None)]
+
+
 def test_a_fallen_member_is_replaced_and_a_deleted_ranking_removed(source, resume):
     source.commands(*[command(n, "zadd", "r", f"m{n:02d}", amount=n) for n in range(11)])
     source.commands(command(20, "zincr", "s", "x", amount=1))

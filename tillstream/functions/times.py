@@ -27,6 +27,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
 
 
+def hour_start(time: Column | str) -> Column:
+    """The start of the UTC hour. ``date_trunc`` would follow a session zone that is off by half an hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     """Elapsed-time addition. Adding an interval would follow the session zone's daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * 1_000_000)

@@ -19,7 +19,7 @@ from tillstream.plans import (
     reconciliation,
     sales_reports,
 )
-from tillstream.streaming import alerts, changes, dedup, drills, panes, refiring, sales_boards
+from tillstream.streaming import alerts, changes, dedup, drills, net_sales, panes, refiring, sales_boards
 from tillstream.streaming import hourly_sales as live_hourly_sales
 from tillstream.streaming import keyed_store as live_keyed_store
 from tillstream.streaming import lookups as live_lookups
@@ -30,8 +30,8 @@ _BATCH = (
     sales_reports, catalog, models, keyed_store,
 )
 _STREAMING = (
-    live_paid_lines, live_hourly_sales, sales_boards, changes, live_lookups, panes, refiring, alerts, dedup,
-    live_keyed_store, drills,
+    live_paid_lines, live_hourly_sales, net_sales, sales_boards, changes, live_lookups, panes, refiring, alerts,
+    dedup, live_keyed_store, drills,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

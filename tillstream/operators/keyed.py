@@ -11,7 +11,7 @@ from tillstream.functions.numbers import money_total
 from tillstream.functions.sketches import distinct_sketch
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Timeline, following, latest, previous, running_count
-from tillstream.sources.commands import COMMAND_ORDER, deadline
+from tillstream.sources.commands import COMMAND_ORDER
 from tillstream.storage import materialize
 
 MEMBER = ["store_key", "member_key"]
@@ -70,20 +70,20 @@ def member_scores(commands: DataFrame) -> DataFrame:
 def counter_lives(commands: DataFrame) -> DataFrame:
     """One row per life of a counter, which ends at a ``del`` or when the last lifetime given to it runs out.
 
-    A life starts at an ``incr`` that is the key's first, follows a ``del``, or is the first command past the
-    standing deadline. Whether an ``incr`` sets a deadline does not depend on which life it falls in, so this
-    needs no row-by-row replay.
+    Commands carry the ``deadline`` that they ask for. A life starts at an ``incr`` that is the key's first, follows a
+    ``del``, or is the first command past the standing deadline. Whether an ``incr`` sets a deadline does not depend
+    on which life it falls in, so this needs no row-by-row replay.
     """
-    decides_deadline = F.expr("op = 'del' OR ttl_seconds IS NOT NULL")
-    decision = F.when(decides_deadline, F.struct(_where_op(deadline(), "incr").alias("deadline")))
+    decides_deadline = F.expr("op = 'del' OR deadline IS NOT NULL")
+    decision = F.when(decides_deadline, F.struct(_where_op(F.col("deadline"), "incr").alias("deadline")))
     starts_life = F.expr(
         "before IS NULL OR before.op = 'del' OR (issued_at > standing.deadline"
-        " AND (before.issued_at <= standing.deadline OR before.ttl_seconds IS NOT NULL))"
+        " AND (before.issued_at <= standing.deadline OR before.deadline IS NOT NULL))"
     )
     still_standing = F.expr("if(issued_at <= standing.deadline, standing.deadline, NULL)")
     increments = (
         by_key(commands)
-        .scan(standing=previous(decision), before=previous(F.struct("op", "issued_at", "ttl_seconds")))
+        .scan(standing=previous(decision), before=previous(F.struct("op", "issued_at", "deadline")))
         .where("op = 'incr'")
         .scan(first_seq=latest(F.when(starts_life, F.col("seq"))))
     )
@@ -93,7 +93,7 @@ def counter_lives(commands: DataFrame) -> DataFrame:
         _last_write("last_written_at"),
         count,
         total,
-        F.max_by(F.coalesce(deadline(), still_standing), F.struct(*COMMAND_ORDER)).alias("expires_at"),
+        F.max_by(F.coalesce("deadline", still_standing), F.struct(*COMMAND_ORDER)).alias("expires_at"),
     )
 
 

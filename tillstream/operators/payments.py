@@ -20,6 +20,7 @@ HEADER_PAYMENT_FIELDS = ("pay_time",)
 LINE_PAYMENT_FIELDS = ("sub_order_status", "original_sub_order_id")
 
 _LINE_NUMBERS = ("buy_count", "total_price", "minus_value")
+_PARSED_FIELDS = (*HEADER_TEXT, *LINE_TEXT, *_LINE_NUMBERS, *LINE_PAYMENT_FIELDS)
 _HEADER_ONLY = ("tp", "es", *HEADER_TEXT)
 _LINE_ONLY = ("sub_order_id", *LINE_TEXT, *_LINE_NUMBERS)
 
@@ -39,18 +40,29 @@ def is_line_payment(settings: Settings = DEFAULTS) -> Column:
     )
 
 
+def is_payment(settings: Settings = DEFAULTS) -> Column:
+    return F.when(F.col("topic") == HEADER_FEED, is_header_payment()).otherwise(is_line_payment(settings))
+
+
 def sift_payments(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments among raw records of either change feed as flat rows, together with the malformed records."""
-    decoded = decode_changes(records, *HEADER_TEXT, *LINE_TEXT, *_LINE_NUMBERS, *LINE_PAYMENT_FIELDS)
-    is_payment = F.when(F.col("topic") == HEADER_FEED, is_header_payment()).otherwise(is_line_payment(settings))
-    columns = [
+    return sift(decode_changes(records, *_PARSED_FIELDS), _flat_columns(), is_payment(settings))
+
+
+def flat_changes(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """All well-formed changes in the shape of payments, plus ``sub_order_status`` and ``is_payment``."""
+    columns = [*_flat_columns(), data_field("sub_order_status"), is_payment(settings).alias("is_payment")]
+    return accepted(sift(decode_changes(records, *_PARSED_FIELDS), columns))
+
+
+def _flat_columns() -> list[Column | str]:
+    return [
         "tp", "es", "order_id", "sub_order_id", "modified_at",
         *data_fields(*HEADER_TEXT, *LINE_TEXT),
         parse_count(data_field("buy_count")).alias("buy_count"),
         amount_or_zero(data_field("total_price")).alias("total_price"),
         amount_or_zero(data_field("minus_value")).alias("minus_value"),
     ]
-    return sift(decoded, columns, is_payment)
 
 
 def payments_of(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

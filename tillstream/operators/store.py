@@ -14,7 +14,7 @@ from tillstream.operators.fold import Machine, fold
 from tillstream.operators.keyed import by_key
 from tillstream.operators.ranking import last_per
 from tillstream.operators.timeline import Timeline, latest, previous, running_count, running_sum
-from tillstream.sources.commands import COMMAND_ORDER, deadline
+from tillstream.sources.commands import COMMAND_ORDER
 from tillstream.storage import materialize
 
 ACCEPTED = "OK"
@@ -73,14 +73,9 @@ _PRESENCE = Machine(
 )
 
 
-def with_deadlines(commands: DataFrame) -> DataFrame:
-    """Valid commands as ``play`` takes them: ``until`` is the deadline that each asks for, in microseconds."""
-    return commands.withColumn("until", F.unix_micros(deadline())).drop("ttl_seconds")
-
-
 def conditional_writes(commands: DataFrame) -> DataFrame:
     """The ``reply`` to each ``setnx`` and ``setxx``, and the value that its key held afterwards."""
-    decided = _decide(by_key(with_deadlines(commands)).derive(empties=F.lit(False)))
+    decided = _decide(by_key(commands).derive(empties=F.lit(False)))
     writes = decided.scan(standing=latest(F.expr("if(applied, text_value, NULL)"))).where("op IN ('setnx', 'setxx')")
     return writes.rows.select(
         "seq",
@@ -114,10 +109,10 @@ def play(commands: DataFrame) -> DataFrame:
     )
     while True:
         counted = _count_members(decided.derive(life=F.coalesce("life", "stretch")))
-        played = materialize(counted.rows.drop("now", "cleared", "was_member"))
+        played = materialize(counted.rows.drop("now", "until", "cleared", "was_member"))
         revised = materialize(played.where("empties != emptied").select(*stretch).distinct())
         if revised.isEmpty():
-            return union_all([*settled, played]).drop("stretch", "until", "empties", "emptied")
+            return union_all([*settled, played]).drop("stretch", "deadline", "empties", "emptied")
         settled.append(played.join(revised, stretch, "left_anti"))
         unsettled = played.join(revised, stretch, "left_semi")
         marked = unsettled.selectExpr(*commands.columns, "stretch", "emptied AS empties")
@@ -203,7 +198,7 @@ def latest_time(commands: DataFrame) -> int | None:
 
 
 def _decide(commands: Timeline) -> Timeline:
-    return fold(commands.derive(now=F.unix_micros("issued_at")), _PRESENCE)
+    return fold(commands.derive(now=F.unix_micros("issued_at"), until=F.unix_micros("deadline")), _PRESENCE)
 
 
 def _count_members(decided: Timeline) -> Timeline:

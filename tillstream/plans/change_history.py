@@ -1,21 +1,29 @@
 """Rebuilding orders and their lines, past and present, from the change feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import TEXT_MAP, parse_object
-from tillstream.functions.text import sorted_list
-from tillstream.functions.times import parse_time, seconds_between
+from tillstream.functions.text import is_empty, sorted_list
+from tillstream.functions.times import parse_time, seconds_between, utc_date
 from tillstream.operators.graphs import follow_links
-from tillstream.operators.ranking import last_per
+from tillstream.operators.lines import current_rows
 from tillstream.operators.timeline import Timeline, following, previous, running_count
+from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.changes import CHANGE_ORDER, data_field, data_fields, decode_changes, read_changes
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
 from tillstream.sources.validation import sift, well_formed
 from tillstream.storage import materialize
 
-__all__ = ["orders_mirror", "line_status_history", "lost_change_audit", "sub_order_lineage"]
+__all__ = [
+    "orders_mirror",
+    "order_state_mismatches",
+    "line_status_history",
+    "line_status_backlog",
+    "lost_change_audit",
+    "sub_order_lineage",
+]
 
 _ORDER_FIELDS = ("consumer_id", "shop_id", "order_type", "channel_id", "buyer_province", "buyer_city")
 
@@ -30,10 +38,45 @@ def orders_mirror(spark: SparkSession, source: str, output: str | None = None) -
     paid_at = parse_time(data_field("pay_time")).alias("paid_at")
     decoded = decode_changes(read_feed(spark, source, HEADER_FEED), "pay_time", *_ORDER_FIELDS)
     changes = out.quarantine(sift(decoded, ["tp", "order_id", "modified_at", paid_at, *data_fields(*_ORDER_FIELDS)]))
-    orders = last_per(changes, ["order_id"], CHANGE_ORDER).where("tp != 'DELETE'")
+    orders = current_rows(changes, "order_id")
     return out.save("orders", orders.select("order_id", *_ORDER_FIELDS, "paid_at", "modified_at", "record_id"))
 
 
+def order_state_mismatches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The orders on which the current header and the current lines disagree, a sign that one feed lost a change.
+
+    The problem is "no_header", "no_lines", "paid_line_of_unpaid_order" or "open_line_of_paid_order". An order whose
+    ``changed_at`` is very recent may only be waiting for the other feed.
+    """
+    status = data_field("sub_order_status")
+    headers = current_rows(read_changes(spark, source, HEADER_FEED, fields=["pay_time"]), "order_id").select(
+        "order_id", (~is_empty(data_field("pay_time"))).alias("paid"), F.col("modified_at").alias("header_changed_at")
+    )
+    lines = current_rows(read_changes(spark, source, LINE_FEED, fields=["sub_order_status"]), "sub_order_id")
+    line_counts = lines.groupBy("order_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if(status == settings.open_status).alias("open_lines"),
+        F.count_if(status == settings.paid_status).alias("paid_lines"),
+        F.max("modified_at").alias("line_changed_at"),
+    )
+    problem = (
+        F.when(F.isnull("paid"), "no_header")
+        .when(F.isnull("lines"), "no_lines")
+        .when(F.expr("paid_lines > 0 AND NOT paid"), "paid_line_of_unpaid_order")
+        .when(F.expr("open_lines > 0 AND paid"), "open_line_of_paid_order")
+    )
+    return (
+        headers.join(line_counts, "order_id", "full")
+        .select(
+            "order_id",
+            problem.alias("problem"),
+            *[F.zeroifnull(name).alias(name) for name in ("lines", "open_lines", "paid_lines")],
+            F.greatest("header_changed_at", "line_changed_at").alias("changed_at"),
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
 def line_status_history(spark: SparkSession, source: str) -> DataFrame:
     """Each line's periods in one status, to see how long lines stay open, paid or shipped.
 
@@ -69,6 +112,22 @@ def line_status_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def line_status_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines stood in each status at the end of each day, such as those paid but not yet shipped.
+
+    One row per status and day on which lines entered or left it, from the periods of ``line_status_history``.
+    """
+    moves = line_status_history(spark, source).unpivot("sub_order_status", ["started_at", "ended_at"], "move", "time")
+    # This window runs over one row per calendar day.
+    up_to_the_day = Window.partitionBy("sub_order_status").orderBy("status_date")
+    return (
+        moves.where("time IS NOT NULL")
+        .groupBy(utc_date("time").alias("status_date"), "sub_order_status")
+        .agg(F.expr("count_if(move = 'started_at') AS lines_in"), F.expr("count_if(move = 'ended_at') AS lines_out"))
+        .withColumn("backlog", F.sum(F.col("lines_in") - F.col("lines_out")).over(up_to_the_day))
+    )
+
+
 def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
     """Detect lost or misordered changes by checking each one against the row's previous change.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.frames import union_all
 from tillstream.functions.numbers import MONEY_TOTAL, money_total
 from tillstream.functions.text import is_empty
-from tillstream.functions.times import hour_key, hour_key_of, plus_seconds
+from tillstream.functions.times import hour_key, hour_key_of, hour_start, plus_seconds
 from tillstream.operators.ranking import first_per
 from tillstream.operators.sales import (
     FIGURES,
@@ -127,8 +127,7 @@ def hourly_sales_late_arrivals(spark: SparkSession, source: str, settings: Setti
 
     A sale is late if it arrives more than ``lateness_seconds`` after the end of its hour.
     """
-    hour_end = F.timestamp_seconds((F.floor(F.unix_seconds("paid_at") / 3600) + 1) * 3600)
-    late = F.col("arrived_at") > plus_seconds(hour_end, settings.lateness_seconds)
+    late = F.col("arrived_at") > plus_seconds(hour_start("paid_at"), 3600 + settings.lateness_seconds)
     return read_sales_in_scope(spark, source, settings).groupBy("pay_hour").agg(
         F.count("*").alias("lines"),
         money_total("total_price").alias("total_sale"),

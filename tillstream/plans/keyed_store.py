@@ -165,4 +165,4 @@ def keyed_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _play_all(spark: SparkSession, source: str) -> DataFrame:
-    return store.with_values(store.play(store.with_deadlines(read_commands(spark, source, *ARGUMENTS))))
+    return store.with_values(store.play(read_commands(spark, source, *ARGUMENTS)))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import utc_date
+from tillstream.frames import union_all
+from tillstream.functions.numbers import money_total
+from tillstream.functions.times import hour_key, parse_time, utc_date
 from tillstream.operators.enrichment import DEPARTMENT_FIELDS, LINE_LOOKUPS, enrich
+from tillstream.operators.lines import current_rows
 from tillstream.operators.lookups import current_lookups
-from tillstream.operators.payments import line_payments
+from tillstream.operators.payments import flat_changes, line_payments
 from tillstream.operators.ranking import first_per
 from tillstream.operators.sales import in_scope, unusable_reason
 from tillstream.operators.window_join import join_paid_lines
@@ -14,10 +17,10 @@ from tillstream.plans.paid_lines import read_payments
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.changes import CHANGE_ORDER
 from tillstream.sources.lookups import lookup_key
-from tillstream.sources.tables import CHANGE_FEEDS
+from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
 from tillstream.storage import materialize
 
-__all__ = ["paid_line_funnel", "paid_line_lookup_trace"]
+__all__ = ["paid_line_funnel", "paid_line_lookup_trace", "hourly_sales_restated"]
 
 
 def paid_line_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,3 +65,44 @@ def paid_line_lookup_trace(spark: SparkSession, source: str, settings: Settings
         for name, result in results.items()
     ]
     return lines.select("sub_order_id", F.inline(F.array(*lookups)))
+
+
+def hourly_sales_restated(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bridge each hour's published revenue to what the source tables say now.
+
+    A line is published once, so nothing that happens to it later reaches the hourly sales. Its revenue is
+    *withdrawn* if it has since been refunded or deleted, or its order deleted or left without a payment time. It has
+    *moved* if its order's payment time now lies in another hour. ``published_sale`` is the revenue of
+    ``orders_to_hourly_sales``; less what was withdrawn or moved out, plus what moved in, it gives ``restated_sale``.
+    """
+    changes = materialize(flat_changes(read_feed(spark, source, *CHANGE_FEEDS), settings))
+    published = (
+        enrich(join_paid_lines(changes.where("is_payment"), settings), current_lookups(spark, source, settings))
+        .where(unusable_reason().isNull() & in_scope(settings))
+        .select("order_id", "sub_order_id", "total_price", hour_key("pay_time").alias("pay_hour"))
+    )
+    paid_orders = (
+        current_rows(changes.where(F.col("topic") == HEADER_FEED), "order_id")
+        .where(parse_time(F.col("pay_time")).isNotNull())
+        .select("order_id", hour_key("pay_time").alias("order_hour"))
+    )
+    standing_lines = current_rows(changes.where(F.col("topic") == LINE_FEED), "sub_order_id").select(
+        "sub_order_id", (~F.col("sub_order_status").eqNullSafe(settings.refunded_status)).alias("stands")
+    )
+    flows = materialize(
+        published.join(standing_lines, "sub_order_id", "left")
+        .join(materialize(paid_orders), "order_id", "left")
+        .groupBy("pay_hour", F.expr("if(stands, order_hour, NULL)").alias("hour_now"))
+        .agg(F.sum("total_price").alias("sale"))
+    )
+    outgoing = flows.selectExpr(
+        "pay_hour",
+        "sale AS published_sale",
+        "if(hour_now IS NULL, sale, 0) AS withdrawn_sale",
+        "if(hour_now != pay_hour, sale, 0) AS moved_out_sale",
+    )
+    incoming = flows.where("hour_now IS NOT NULL").selectExpr(
+        "if(hour_now != pay_hour, sale, 0) AS moved_in_sale", "sale AS restated_sale", "hour_now AS pay_hour"
+    )
+    bridge = union_all([outgoing, incoming])
+    return bridge.groupBy("pay_hour").agg(*[money_total(name).alias(name) for name in bridge.drop("pay_hour").columns])

@@ -7,14 +7,13 @@ from tillstream.functions.numbers import amount_or_zero, money_total
 from tillstream.functions.sketches import distinct_sketch
 from tillstream.functions.text import null_if_empty, or_default
 from tillstream.functions.times import utc_date
+from tillstream.operators.lines import line_events, line_outcomes
 from tillstream.operators.lookups import current_lookups
-from tillstream.operators.payments import LINE_PAYMENT_FIELDS, is_line_payment
 from tillstream.operators.sales import FIGURES, first_sales, sales_figures
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.changes import CHANGE_ORDER, data_field, read_changes
 from tillstream.sources.sales import read_sales
-from tillstream.sources.tables import LINE_FEED
+from tillstream.sources.tables import LINE_FEED, read_feed
 
 __all__ = [
     "dept_sales_rollup",
@@ -59,35 +58,16 @@ def brand_net_sales(spark: SparkSession, source: str, settings: Settings = DEFAU
     One row per day and brand, from each sub-order's first payment; no header payment is needed. A line whose last
     change leaves it refunded is taken off on the day it was first paid, at the price paid.
     """
-    order = F.struct(*CHANGE_ORDER)
-    payment = F.struct(
-        utc_date("modified_at").alias("paid_date"),
-        data_field("item_id").alias("item_id"),
-        amount_or_zero(data_field("total_price")).alias("gross"),
-        amount_or_zero(data_field("minus_value")).alias("discount"),
-    )
-    is_payment = is_line_payment(settings)
     lines = (
-        read_changes(spark, source, LINE_FEED, fields=[*LINE_PAYMENT_FIELDS, "item_id", "total_price", "minus_value"])
-        .select(
-            "sub_order_id",
-            order.alias("position"),
-            F.when(is_payment, payment).alias("payment"),
-            data_field("sub_order_status").eqNullSafe(settings.refunded_status).alias("refunded"),
-        )
-        .groupBy("sub_order_id")
-        .agg(
-            F.min_by("payment", F.expr("nvl2(payment, position, NULL)")).alias("payment"),
-            F.max_by("refunded", "position").alias("refunded"),
-        )
+        line_outcomes(line_events(read_feed(spark, source, LINE_FEED), settings))
         .where("payment IS NOT NULL")
-        .select("sub_order_id", "payment.*", "refunded")
+        .select("sub_order_id", "payment.*", "state.refunded")
     )
     lines = current_lookups(spark, source, settings).attach(lines, adjustment="sub_order_id", brand="item_id")
     paid = F.expr("gross - discount - adjustment")
     return (
         lines.withColumn("adjustment", amount_or_zero(F.col("adjustment_value")))
-        .groupBy("paid_date", or_default("brand_value").alias("brand_id"))
+        .groupBy(utc_date("modified_at").alias("paid_date"), or_default("brand_value").alias("brand_id"))
         .agg(
             F.count("*").alias("paid_lines"),
             money_total("gross").alias("gross"),

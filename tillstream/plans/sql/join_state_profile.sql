@@ -1,0 +1,20 @@
+WITH spans AS (
+    SELECT topic, t, max(w) + 1805 AS released FROM windowed_payments GROUP BY topic, record_id, t
+),
+hours AS (
+    SELECT DISTINCT topic, floor(unnest([t, released]) / 3600)::BIGINT * 3600 AS h FROM spans
+),
+-- An hour peaks at its start or at one of its payments.
+levels AS (
+    SELECT p.topic, p.moment, count(s.t) AS held, count(*) FILTER (s.t = p.moment) AS taken_in
+    FROM (SELECT topic, h AS moment FROM hours UNION SELECT topic, t FROM spans) p
+    LEFT JOIN spans s ON s.topic = p.topic AND s.t <= p.moment AND p.moment < s.released
+    GROUP BY p.topic, p.moment
+)
+SELECT
+    topic,
+    date_trunc('hour', make_timestamp(moment * 1000000)) AS hour_start,
+    sum(taken_in)::BIGINT AS payments,
+    max(held) AS peak_held
+FROM levels
+GROUP BY topic, hour_start

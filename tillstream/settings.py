@@ -22,6 +22,7 @@ class Settings:
     memory_seconds: int = _setting(72 * 3600, "how long a published sub-order or a placed order is remembered")
     forget_orders_seconds: int = _setting(0, "how long live sales figures remember a counted order; 0 for ever")
     payment_timeout_seconds: int = _setting(1800, "how long a new order may stay unpaid")
+    open_status: str = _setting("1", "the sub_order_status of a line that awaits payment")
     paid_status: str = _setting("4", "the sub_order_status of a paid line")
     refunded_status: str = _setting("7", "the sub_order_status of a refunded line")
     business_types: tuple[str, ...] = _setting(("0", "1"), "the bus_type values that count as sales")

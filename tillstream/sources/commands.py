@@ -1,6 +1,6 @@
 """The log of commands sent to the keyed store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import plus_seconds
@@ -32,6 +32,7 @@ def valid_commands(log: DataFrame, *ops: str) -> DataFrame:
     """The rows that have one of ``ops`` and all of its arguments. Repeated rows are still there.
 
     An argument that an operation does not take is set to null, and left out if none of ``ops`` takes it.
+    ``deadline`` is the last moment of the lifetime that a command gives its key, or null if it gives none.
     """
     op = F.col("op")
     complete = F.isnotnull("store_key") & op.isin(*ops)
@@ -40,13 +41,9 @@ def valid_commands(log: DataFrame, *ops: str) -> DataFrame:
         if takers := [name for name in ops if argument in ARGUMENTS[name]]:
             complete &= ~op.isin(takers) | F.isnotnull(argument)
             arguments.append(F.when(op.isin(takers), F.col(argument)).alias(argument))
-    return log.where(complete).select("store_key", *COMMAND_ORDER, "op", *arguments, "ttl_seconds")
+    deadline = plus_seconds("issued_at", F.col("ttl_seconds")).alias("deadline")
+    return log.where(complete).select("store_key", *COMMAND_ORDER, "op", *arguments, deadline)
 
 
 def read_commands(spark: SparkSession, source: str, *ops: str) -> DataFrame:
     return valid_commands(read_input(spark, source, "store_commands"), *ops)
-
-
-def deadline() -> Column:
-    """The last moment of the lifetime that a command gives its key; null if it gives none."""
-    return plus_seconds("issued_at", F.col("ttl_seconds"))

@@ -1,4 +1,4 @@
-"""Rankings and sets kept current from a stream of commands, which must be delivered in the order they were issued.
+"""Counters, rankings and sets kept current from a stream of commands, delivered in the order they were issued.
 
 The members live in tables keyed by key and member, not in per-key stream state, so a huge ranking or set is
 spread over tasks. Each delivery is played by the batch operators, preceded by commands that restore just the
@@ -10,22 +10,52 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.operators import store
-from tillstream.operators.keyed import MEMBER, member_scores
-from tillstream.operators.ranking import top_per
+from tillstream.operators.keyed import MEMBER, counter_lives, member_scores
+from tillstream.operators.ranking import last_per, top_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
+from tillstream.sources.commands import COMMAND_ORDER
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_commands
 from tillstream.streaming.runner import Stage, run
 
-__all__ = ["keyed_leaderboard_stream", "keyed_live_sets_stream"]
+__all__ = ["keyed_counter_stream", "keyed_leaderboard_stream", "keyed_live_sets_stream"]
 
+_COUNTERS = "store_key string, total decimal(28,2), last_written_at timestamp, expires_at timestamp, seq long"
 _SCORES = "store_key string, member_key string, score decimal(28,2), updated_at timestamp, seq long"
 _LEADERBOARDS = "store_key string, place int, member_key string, score decimal(28,2)"
 _SETS = "store_key string, set_size long, expires_at timestamp"
 _MEMBERS = "store_key string, member_key string"
 
 
+def keyed_counter_stream(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the total and the deadline of every living counter, such as a rate limit, in the table ``counters``.
+
+    Lifetimes work as in ``keyed_idle_expiry``, and the clock is the newest command's time. A counter that is
+    deleted or passes its deadline is removed.
+    """
+    out = Output(spark, output)
+    counters = out.table("counters", _COUNTERS, ["store_key"])
+
+    def apply(commands: DataFrame, delivery: int) -> None:
+        expired = (F.unix_micros("expires_at") < store.latest_time(commands)).eqNullSafe(True)
+        restored = materialize(counters.read(matching=commands.select("store_key"), before=delivery)).selectExpr(
+            "store_key", "'incr' AS op", "total AS amount", "last_written_at AS issued_at", "seq",
+            "expires_at AS deadline",
+        )
+        # A restored total stands in for its key's last command, which may have been sent again.
+        fresh = commands.join(restored, "seq", "left_anti")
+        lives = last_per(counter_lives(union_all([restored, fresh])), ["store_key"], ["started_at", "first_seq"])
+        undeleted = last_per(commands, ["store_key"], COMMAND_ORDER).where("op = 'incr'")
+        ended = union_all([restored, counters.read(before=delivery).where(expired)])
+        counters.upsert(lives.join(undeleted, "store_key").where(~expired), delivery, delete=ended)
+
+    run(out, settings, Stage("counters", open_commands(source, out, settings, "incr", "del"), apply))
+    return counters.read().drop("seq")
+
+
 def keyed_leaderboard_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, places: int = 10
 ) -> DataFrame:
@@ -71,7 +101,7 @@ def keyed_live_sets_stream(
         named = members.read(matching=commands.select(*MEMBER), before=delivery)
         touched = materialize(_with_unnamed(sets.read(matching=commands.select("store_key"), before=delivery), named))
 
-        played = store.play(union_all([_restoring_commands(touched, named), store.with_deadlines(commands)]))
+        played = store.play(union_all([_restoring_commands(touched, named), commands]))
         # Only a set that was not cleared since it was restored has kept its unnamed members.
         restored = touched.withColumn("life", F.lit(store.FIRST_LIFE))
         living = materialize(store.living_keys(played, clock).join(restored, ["store_key", "life"], "left"))
@@ -101,4 +131,4 @@ def _with_unnamed(sets: DataFrame, named: DataFrame) -> DataFrame:
 def _restoring_commands(sets: DataFrame, named: DataFrame) -> DataFrame:
     """Adds that rebuild the stored sets. One null member, which nothing can remove, stands for the unnamed ones."""
     restored = union_all([named.join(sets, "store_key"), sets.where("unnamed > 0")])
-    return restored.selectExpr(*MEMBER, "'sadd' AS op", "unix_micros(expires_at) AS until")
+    return restored.selectExpr(*MEMBER, "'sadd' AS op", "expires_at AS deadline")
