@@ -37,6 +37,8 @@ def test_the_help_lists_every_job(capsys):
         {"slide_seconds": 9},
         {"start": "soon"},
         {"join_salts": 0},
+        {"lateness_seconds": -1},
+        {"excluded_categories": [293]},
         {"jdbc_options": ["user"]},
     ],
 )

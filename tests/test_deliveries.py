@@ -17,6 +17,7 @@ from tillstream import Settings, read_table
 from tillstream.jobs import JOBS
 from tillstream.sources.tables import FEEDS
 from tillstream.streaming import runner
+from tillstream.streaming.handover import Handover
 
 HOUR = 3600
 
@@ -273,6 +274,27 @@ def test_a_run_removes_its_own_handovers_once_they_are_read(spark, source, outpu
     assert rows_of(read_table(spark, f"{output}/hourly_sales"), "total_sale") == [(90,)]
 
 
+def test_a_handover_that_was_read_stays_until_its_writer_has_committed_it(spark, source, output, resume, monkeypatch):
+    deliver, note_read, read = runner._deliver, Handover.note_read, threading.Event()
+
+    def crash_once_read(stage, rows, delivery):
+        deliver(stage, rows, delivery)
+        if stage.name == "sales":
+            assert read.wait(60)
+            raise OSError("lost power")
+
+    def announce(handover, progress):
+        note_read(handover, progress)
+        read.set()
+
+    source.sales(sale("A_1", 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
+        patch.setattr(runner, "_deliver", crash_once_read)
+        patch.setattr(Handover, "note_read", announce)
+        JOBS["hourly_sales_stream"](spark, source.path, output, Settings(trigger_seconds=1))
+    assert rows_of(resume("hourly_sales_stream")) == [("2024030810", 1, Decimal(10), 1)]
+
+
 def test_both_main_jobs_keep_running_with_a_trigger(spark, source, output):
     def orders_so_far() -> int:
         try:

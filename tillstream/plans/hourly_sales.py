@@ -171,7 +171,7 @@ def hourly_orders_idle_expiry(
 
 
 def hourly_order_anomalies(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, deviations: float = 6
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, deviations: float = 6.0
 ) -> DataFrame:
     """Flag the hours, such as outages and flash sales, whose order count is far from normal for that time of day.
 

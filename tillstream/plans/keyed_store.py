@@ -88,8 +88,8 @@ def keyed_approx_distinct(spark: SparkSession, source: str, output: str | None =
     standard error of 0.8%, and stored sketches can be merged across keys with ``hll_union_agg``.
     """
     sketches = keyed.distinct_sketches(read_commands(spark, source, "pfadd", "del"))
-    saved = Output(spark, output).save("key_sketches", sketches)
-    return saved.select("store_key", "additions", F.hll_sketch_estimate("sketch").alias("approx_members"))
+    estimated = sketches.withColumn("approx_members", F.hll_sketch_estimate("sketch"))
+    return Output(spark, output).save("key_sketches", estimated).drop("sketch")
 
 
 def keyed_field_map(spark: SparkSession, source: str) -> DataFrame:

@@ -130,14 +130,17 @@ def consumer_repeat_cohorts(spark: SparkSession, source: str) -> DataFrame:
 def consumer_reach_rolling(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate each shop's distinct paying consumers per day and over the seven days up to it.
 
-    Replaces the table ``shop_day_sketches``. The weekly figure merges those sketches and never rereads sales.
+    Replaces the tables ``shop_day_sketches`` and ``consumer_reach``, and returns the second. The weekly figure merges
+    the stored sketches and never rereads sales.
     """
+    out = Output(spark, output)
     sales = read_sales(spark, source, "shop_id", "consumer_id").where("shop_id != '' AND consumer_id != ''")
     daily = sales.groupBy("shop_id", "pay_date").agg(distinct_sketch("consumer_id").alias("sketch"))
     week = Window.partitionBy("shop_id").orderBy(F.unix_date("pay_date")).rangeBetween(-6, 0)
-    return Output(spark, output).save("shop_day_sketches", daily).select(
+    reach = out.save("shop_day_sketches", daily).select(
         "shop_id",
         "pay_date",
         F.hll_sketch_estimate("sketch").alias("day_consumers"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("week_consumers"),
     )
+    return out.save("consumer_reach", reach)

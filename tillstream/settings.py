@@ -48,6 +48,11 @@ class Settings:
     jdbc_options: tuple[str, ...] = _setting((), "connection properties, such as user and password, as NAME=VALUE")
 
     def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if isinstance(value, int) and value < 0:
+                raise ValueError(f"{name} must not be negative")
+            if isinstance(value, tuple) and not all(isinstance(item, str) for item in value):
+                raise ValueError(f"the values of {name} must be quoted")
         if not 0 < self.slide_seconds <= self.window_seconds:
             raise ValueError("slide_seconds must be positive and at most window_seconds")
         if self.start not in ("earliest", "latest") and not self.start.startswith("group:"):

@@ -47,7 +47,7 @@ def unmatched_paid_lines_stream(
     run(
         out,
         settings,
-        Stage("payment_times", payments, collapse),
+        Stage("payment_times", payments, collapse, writes=handover),
         Stage("unmatched_lines", unmatched, alerts.append, reads=handover),
     )
     return alerts.read()
@@ -78,7 +78,7 @@ def unpaid_order_timeouts_stream(
     run(
         out,
         settings,
-        Stage("order_events", events, summarize),
+        Stage("order_events", events, summarize, writes=handover),
         Stage("unpaid_orders", unpaid, alerts.append, reads=handover, options=one_clock),
     )
     return alerts.read()

@@ -1,7 +1,7 @@
 """Restart drills: replay a stored feed into a job, stopping the job part-way, to see that it resumes correctly.
 
 The job really stops, and its second run starts anew from the saved progress. Give a drill an output folder that has
-not been used before.
+not been used before. What it returns is also saved there, as the table ``drill_result``.
 """
 
 from collections.abc import Callable
@@ -33,10 +33,12 @@ def paid_lines_restart(
     Run 1 gets the records that arrived before ``stop_at``, and run 2 the rest. The drill shows that a payment waiting
     for its counterpart survives the stop, and that no sub-order is published by both runs.
     """
-    first, both = _run_twice(paid_lines_stream, source, Output(spark, output), settings, stop_at, *CHANGE_FEEDS)
-    return both.join(first.selectExpr("sub_order_id", "1 AS run_no"), "sub_order_id", "left").selectExpr(
+    out = Output(spark, output)
+    first, both = _run_twice(paid_lines_stream, source, out, settings, stop_at, *CHANGE_FEEDS)
+    lines = both.join(first.selectExpr("sub_order_id", "1 AS run_no"), "sub_order_id", "left").selectExpr(
         "sub_order_id", "coalesce(run_no, 2) AS run_no", "order_id", "pay_time", "deal_price", "cid1"
     )
+    return out.save("drill_result", lines)
 
 
 def hourly_sales_restart(
@@ -50,7 +52,8 @@ def hourly_sales_restart(
     out = Output(spark, output)
     open_hourly_table(out, _rehearsal(settings, out), initial=read_input(spark, source, "stored_hour_totals"))
     tables = _run_twice(hourly_sales_stream, source, out, settings, stop_at, PAID_FEED)
-    return union_all(table.select(F.lit(run_no).alias("run_no"), "*") for run_no, table in enumerate(tables, 1))
+    numbered = [table.select(F.lit(run_no).alias("run_no"), "*") for run_no, table in enumerate(tables, 1)]
+    return out.save("drill_result", union_all(numbered))
 
 
 def _rehearsal(settings: Settings, out: Output) -> Settings:

@@ -15,30 +15,35 @@ class Handover:
     """A log with a single reader. Its rows carry the ``delivery_no`` in which they were written.
 
     A file source lists its whole folder at every trigger, so a log that only grew would slow its reader down more
-    and more. The deliveries that this run wrote are therefore removed once the reader has committed them.
+    and more. The deliveries that this run wrote are therefore removed once both queries have committed them. Until
+    the writer has, it could replay a delivery, and only the folder keeps that from being written and read again.
     """
 
     def __init__(self, out: Output, name: str, schema: StructType):
         self.name = name
         self.log = out.log(f"handover/{name}", StructType(list(schema)).add("delivery_no", "long"))
-        self._written: deque[tuple[int, OwnFolder]] = deque()
-        self._read_up_to = -1
+        self._own: deque[tuple[int, OwnFolder]] = deque()
+        self._written_up_to = self._read_up_to = -1
 
     def append(self, rows: DataFrame, delivery: int) -> None:
         if folder := self.log.append(rows.withColumn("delivery_no", F.lit(delivery).cast("long")), delivery):
-            self._written.append((delivery, folder))
+            self._own.append((delivery, folder))
 
     def stream(self) -> DataFrame:
         return self.log.stream().observe(self.name, F.max("delivery_no").alias("newest"))
 
+    def note_written(self, progress: StreamingQueryProgress) -> None:
+        """Learn of a delivery that the writer has committed."""
+        self._written_up_to = progress.batchId
+
     def note_read(self, progress: StreamingQueryProgress) -> None:
         """Learn from a committed delivery of the reader how far it has come."""
         observed = progress.observedMetrics.get(self.name)
         if observed and observed.newest is not None:
             self._read_up_to = observed.newest
 
-    def remove_read(self) -> None:
+    def remove_finished(self) -> None:
         """Call this from the reader's own delivery or after it has stopped, when it cannot be listing files."""
-        while self._written and self._written[0][0] <= self._read_up_to:
-            _, folder = self._written.popleft()
+        while self._own and self._own[0][0] <= min(self._written_up_to, self._read_up_to):
+            _, folder = self._own.popleft()
             folder.remove()

@@ -74,7 +74,7 @@ def _hourly_stages(records: DataFrame, table: HourlyTable, out: Output, settings
 
     hours = live_sales_figures(orders.stream(), ["pay_hour"], settings)
     return [
-        intake_stage("sales", sifted, out, sum_orders),
+        intake_stage("sales", sifted, out, sum_orders, writes=orders),
         Stage("hours", hours, lambda changed, _: upsert_hours(table, changed), "update", reads=orders),
     ]
 

@@ -82,7 +82,7 @@ def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage,
     def collapse(delivered: DataFrame, delivery: int) -> None:
         payments.append(without_repeats(delivered), delivery)
 
-    return intake_stage("changes", sifted, out, collapse), payments
+    return intake_stage("changes", sifted, out, collapse, writes=payments), payments
 
 
 def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[Stage, Handover]:
@@ -95,7 +95,7 @@ def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[St
     def choose(delivered: DataFrame, delivery: int) -> None:
         lines.append(first_per(delivered, ["sub_order_id"], ["precedence"]), delivery)
 
-    return Stage("join", pairs, choose, reads=payments), lines
+    return Stage("join", pairs, choose, reads=payments, writes=lines), lines
 
 
 def _publish_stage(lines: Handover, source: str, out: Output, settings: Settings) -> Stage:

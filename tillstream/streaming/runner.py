@@ -50,8 +50,8 @@ class Stage:
     """One streaming query with its own checkpoint.
 
     ``deliver`` gets the rows and the number of each delivery that has any. After a failure it gets the last one
-    again, so it must be idempotent. ``reads`` is the handover that ``rows`` come from, if any, and ``options`` are
-    session options for this query alone.
+    again, so it must be idempotent. ``reads`` is the handover that ``rows`` come from and ``writes`` the one that
+    ``deliver`` appends to, if any. ``options`` are session options for this query alone.
     """
 
     name: str
@@ -59,10 +59,11 @@ class Stage:
     deliver: Deliver
     mode: str = "append"
     reads: Handover | None = None
+    writes: Handover | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-def intake_stage(name: str, decoded: DataFrame, out: Output, deliver: Deliver) -> Stage:
+def intake_stage(name: str, decoded: DataFrame, out: Output, deliver: Deliver, writes: Handover | None = None) -> Stage:
     """A stage that logs malformed records to ``<name>_quarantine`` and delivers the rest, parsing both once."""
     quarantine = out.log(f"{name}_quarantine", rejected(decoded).schema)
 
@@ -70,7 +71,7 @@ def intake_stage(name: str, decoded: DataFrame, out: Output, deliver: Deliver) -
         quarantine.append(rejected(records).hint("rebalance"), delivery)
         deliver(accepted(records), delivery)
 
-    return Stage(name, decoded, sort_out)
+    return Stage(name, decoded, sort_out, writes=writes)
 
 
 def run(out: Output, settings: Settings, *stages: Stage) -> None:
@@ -115,11 +116,13 @@ class _Running:
                 logger.warning("%s: the watermark dropped %d late rows", delivery, late)
             if self.stage.reads:
                 self.stage.reads.note_read(progress)
+            if self.stage.writes:
+                self.stage.writes.note_written(progress)
 
     def stop(self) -> None:
         self.query.stop()
         if self.stage.reads:
-            self.stage.reads.remove_read()
+            self.stage.reads.remove_finished()
 
 
 def _watch(running: list[_Running]) -> None:
@@ -169,7 +172,7 @@ def _default_options(out: Output) -> dict[str, str]:
 def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     """Compute a delivery once, which also commits the query's state, and hand it over as an ordinary batch."""
     if stage.reads:
-        stage.reads.remove_read()
+        stage.reads.remove_finished()
     spark = rows.sparkSession
     rows.persist()
     try:

@@ -61,7 +61,7 @@ def _hourly_sales_by(field: str, name: str, source: str, out: Output, settings:
     run(
         out,
         settings,
-        Stage("first_sales", sales, sum_orders, "update"),
+        Stage("first_sales", sales, sum_orders, "update", writes=orders),
         Stage(name, figures, table.upsert, "update", reads=orders),
     )
     return table.read()
