@@ -34,7 +34,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (``a``, ``b``), the least ``root`` of the component of every ``node`` but the least itself.
 
-    Each pass links every node to its least smaller neighbour, contracts the resulting trees to their roots and
+    Each pass links every node to its least smaller neighbour, shrinks the resulting trees to their roots and
     goes on with the edges between different trees. The nodes in play halve at least every second pass.
     """
     edges = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if edges.isEmpty():
         return edges.toDF("node", "root")
     trees = follow_links(edges.groupBy("a").agg(F.min("b")).toDF("node", "target")).select("node", "root")
-    between_trees = connected_components(_relabel(_relabel(edges, "a", trees), "b", trees))
+    # A large tree's edges become copies of one another, which compress too well for Spark to notice the skew.
+    from_roots = _relabel(edges, "a", trees).distinct()
+    between_trees = connected_components(_relabel(from_roots, "b", trees))
     merged = _relabel(trees.toDF("a", "b"), "b", between_trees).selectExpr("a AS node", "b AS root")
     return materialize(merged.unionByName(between_trees))
 

@@ -123,7 +123,7 @@ def keyed_score_range_count(spark: SparkSession, source: str, ranges: Sequence[s
     """How many of each ranking's members have a score in each range.
 
     One row per ranking and range, zeros included, over the scores of ``keyed_member_score``. A square bracket
-    includes its bound, a round one excludes it, and a bound may be infinite.
+    includes its bound, a parenthesis excludes it, and a bound may be infinite.
     """
     counts = [F.struct(F.lit(interval), F.count_if(in_range(F.col("score"), interval))) for interval in ranges]
     return (

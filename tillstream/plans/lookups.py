@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.functions.numbers import amount_or_zero
+from tillstream.functions.numbers import amount_or_zero, money_total
 from tillstream.functions.text import is_empty, or_default
 from tillstream.operators.enrichment import department_fields
 from tillstream.operators.lookups import current_lookups, key_states
@@ -91,20 +91,23 @@ def lookup_miss_report(spark: SparkSession, source: str, settings: Settings = DE
     work list for whoever maintains the lookups.
     """
     payments = read_payments(spark, source, settings, LINE_FEED)
-    payments = payments.select("sub_order_id", *CHANGE_ORDER, "barcode", "item_id", "total_price")
-    lines = first_per(payments, ["sub_order_id"], CHANGE_ORDER)
+    listings = (
+        first_per(payments, ["sub_order_id"], CHANGE_ORDER)
+        .groupBy("barcode", "item_id")
+        .agg(F.count("*").alias("lines"), F.sum("total_price").alias("revenue"))
+    )
 
     lookups = current_lookups(spark, source, settings)
     ids = {"buyer": "barcode", "category": "item_id", "brand": "item_id"}
-    lines = lookups.attach(lines, **ids).withColumn("buyer", or_default("buyer_value"))
-    lines = lookups.attach(lines, department="buyer")
+    listings = lookups.attach(listings, **ids).withColumn("buyer", or_default("buyer_value"))
+    listings = lookups.attach(listings, department="buyer")
     attempts = [
         F.struct(F.lit(name), or_default(id_column, ""), is_empty(f"{name}_value"))
         for name, id_column in (ids | {"department": "buyer"}).items()
     ]
     return (
-        lines.select("total_price", F.inline(F.array(*attempts)).alias("dimension", "lookup_id", "missed"))
+        listings.select("lines", "revenue", F.inline(F.array(*attempts)).alias("dimension", "lookup_id", "missed"))
         .where("missed")
         .groupBy("dimension", "lookup_id")
-        .agg(F.count("*").alias("missed_lines"), F.sum("total_price").alias("missed_revenue"))
+        .agg(F.sum("lines").alias("missed_lines"), money_total("revenue").alias("missed_revenue"))
     )

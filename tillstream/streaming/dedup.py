@@ -56,7 +56,7 @@ def _passing(sales: DataFrame, clock: Column, until: Column) -> DataFrame:
     while True:
         first = materialize(first_with_totals(sales, ["sub_order_id"], ARRIVAL_ORDER, last_seen=F.max(clock)))
         passed.append(first.drop("last_seen"))
-        returning = first.where(F.col("last_seen") >= until).select("sub_order_id", until.alias("until"))
+        returning = materialize(first.where(F.col("last_seen") >= until).select("sub_order_id", until.alias("until")))
         if returning.isEmpty():
             return union_all(passed)
         sales = materialize(sales.join(returning, "sub_order_id").where(clock >= F.col("until")).drop("until"))
