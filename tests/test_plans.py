@@ -76,6 +76,14 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, sample):
         assert "SortMergeJoin(skew=true)" in plan()
 
 
+def test_a_small_delivery_filters_a_large_dimension_before_any_shuffle(spark, sample, written_plans):
+    with configured(spark, {MAX_BROADCAST_BYTES: "1000"}):
+        CurrentLookups(read_entries(spark, sample)).narrowed_to(spark.sql("SELECT '1' AS item_id"), brand="item_id")
+    assert re.findall("Exchange hashpartitioning|BroadcastHashJoin", written_plans[-1]) == [
+        "Exchange hashpartitioning", "BroadcastHashJoin",
+    ]
+
+
 def test_one_orders_burst_of_lines_is_split_in_the_batch_join(spark):
     payments = spark.range(30_000, numPartitions=8).select("id", F.timestamp_seconds(F.lit(30)).alias("modified_at"))
     lines = payments.withColumn("order_id", F.expr("if(id % 4 > 0, 0, id)"))

@@ -49,7 +49,7 @@ class CurrentLookups:
             return self
         keys = F.array(*[lookup_key(name, ids[name]) for name in large])
         asked = materialize(rows.select(F.explode(keys).alias("lookup_key")).distinct())
-        found = materialize(self.entries.where(in_dimension(*large)).join(asked, "lookup_key", "left_semi"))
+        found = materialize(self.entries.where(in_dimension(*large)).distinct().join(asked, "lookup_key", "left_semi"))
         return CurrentLookups(self.entries.where(~in_dimension(*large)).unionByName(found))
 
     def attach(self, rows: DataFrame, **ids: str) -> DataFrame:
