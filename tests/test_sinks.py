@@ -63,6 +63,18 @@ def test_a_replayed_delivery_sees_the_old_rows_and_writes_nothing(out, pairs):
     assert rows_of(table.read()) == rows_of(log.read()) == [(1, 2)]
 
 
+def test_a_delivery_that_merged_or_rewrote_the_table_can_be_replayed(out, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_EVERY", 2)
+    monkeypatch.setattr(table_module, "REWRITE_EVERY", 4)
+    running, restarted = out.table("t", PAIRS, ["k"]), out.table("t", PAIRS, ["k"])
+    running.upsert(pairs((1, 0)), 0)
+    for delivery in range(1, 9):
+        for table in (running, restarted):
+            assert rows_of(table.read(before=delivery)) == [(1, delivery - 1)]
+            table.upsert(table.read(before=delivery).withColumn("v", F.col("v") + 1), delivery)
+    assert rows_of(running.read()) == [(1, 8)]
+
+
 def test_expired_rows_go_when_the_table_is_rewritten(out, pairs, monkeypatch):
     monkeypatch.setattr(table_module, "REWRITE_EVERY", 2)
     table = out.table("t", PAIRS, ["k"])

@@ -39,8 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="the folder of input tables")
-    common.add_argument("--output", required=True, help="the folder for this job's tables and saved progress")
+    common.add_argument("--source", required=True, metavar="FOLDER", help="the folder of input tables")
+    common.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables and progress")
     common.add_argument("--settings", metavar="FILE", help="a TOML file of settings")
     overrides = common.add_argument_group("settings, which override the file")
     for setting in fields(Settings):
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name,
             parents=[common],
+            usage="%(prog)s --source FOLDER --output FOLDER [options]",
             help=description.splitlines()[0],
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,

@@ -45,9 +45,7 @@ def keyed_counter_stream(
             "store_key", "'incr' AS op", "total AS amount", "last_written_at AS issued_at", "seq",
             "expires_at AS deadline",
         )
-        # A restored total stands in for its key's last command, which may have been sent again.
-        fresh = commands.join(restored, "seq", "left_anti")
-        lives = last_per(counter_lives(union_all([restored, fresh])), ["store_key"], ["started_at", "first_seq"])
+        lives = last_per(counter_lives(_resumed(restored, commands)), ["store_key"], ["started_at", "first_seq"])
         undeleted = last_per(commands, ["store_key"], COMMAND_ORDER).where("op = 'incr'")
         ended = union_all([restored, counters.read(before=delivery).where(expired)])
         counters.upsert(lives.join(undeleted, "store_key").where(~expired), delivery, delete=ended)
@@ -71,10 +69,8 @@ def keyed_leaderboard_stream(
         restored = scores.read(matching=commands.select(*MEMBER), before=delivery).selectExpr(
             *MEMBER, "'zadd' AS op", "score AS amount", "updated_at AS issued_at", "seq"
         )
-        # A restored score stands in for its member's last command, which may have been sent again.
-        fresh = commands.join(restored, "seq", "left_anti")
         deleted = scores.read(matching=commands.where("op = 'del'").select("store_key"), before=delivery)
-        scores.upsert(member_scores(union_all([restored, fresh])), delivery, delete=deleted)
+        scores.upsert(member_scores(_resumed(restored, commands)), delivery, delete=deleted)
 
         changed = commands.select("store_key")
         best = top_per(scores.read(matching=changed), ["store_key"], [F.desc("score"), "member_key"], places)
@@ -121,6 +117,14 @@ def keyed_live_sets_stream(
     return sets.read()
 
 
+def _resumed(restored: DataFrame, commands: DataFrame) -> DataFrame:
+    """The restoring commands and the new ones. Each of the former has the seq of the last command it stands in for.
+
+    That command may have been sent again, and is then left out. Copies are collapsed first, so none crowd the join.
+    """
+    return materialize(union_all([restored, commands.distinct().join(restored, "seq", "left_anti")]))
+
+
 def _with_unnamed(sets: DataFrame, named: DataFrame) -> DataFrame:
     """Add to each stored set the number of its members that are not ``named``."""
     return sets.join(named.groupBy("store_key").count(), "store_key", "left").selectExpr(
