@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.storage import materialize
+from tillstream.storage import materialize, release
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -14,6 +14,11 @@ def follow_links(links: DataFrame) -> DataFrame:
     In every pass a node takes over its target's pointer, which doubles its reach. If any chain still had an
     end to find, some node on it would find it in the next pass; so a pass without progress leaves only loops.
     """
+    pointers = _furthest_targets(links)
+    return pointers.selectExpr("node", "if(ended, target, NULL) AS root", "if(ended, depth, NULL) AS depth")
+
+
+def _furthest_targets(links: DataFrame) -> DataFrame:
     pointers = materialize(links.selectExpr("node", "target", "1L AS depth", "false AS ended"))
     searching = pointers.count()
     while searching:
@@ -24,11 +29,12 @@ def follow_links(links: DataFrame) -> DataFrame:
             "depth + coalesce(next_depth, 0) AS depth",
             "coalesce(next_ended, true) AS ended",
         )
-        pointers = materialize(pointers.where("ended").unionByName(advanced))
+        superseded, pointers = pointers, materialize(pointers.where("ended").unionByName(advanced))
+        release(superseded)
         before, searching = searching, pointers.where("NOT ended").count()
         if searching == before:
             break
-    return pointers.selectExpr("node", "if(ended, target, NULL) AS root", "if(ended, depth, NULL) AS depth")
+    return pointers
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,16 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass links every node to its least smaller neighbour, shrinks the resulting trees to their roots and
     goes on with the edges between different trees. The nodes in play halve at least every second pass.
     """
-    edges = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    edges = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     edges = materialize(edges)
     if edges.isEmpty():
-        return edges.toDF("node", "root")
-    trees = follow_links(edges.groupBy("a").agg(F.min("b")).toDF("node", "target")).select("node", "root")
+        return edges
+    pointers = _furthest_targets(edges.groupBy("node").agg(F.min("root").alias("target")))
+    trees = pointers.select("node", "target")
     # A large tree's edges become copies of one another, which compress too well for Spark to notice the skew.
-    from_roots = _relabel(edges, "a", trees).distinct()
+    from_roots = _relabel(edges.toDF("a", "b"), "a", trees).distinct()
     between_trees = connected_components(_relabel(from_roots, "b", trees))
     merged = _relabel(trees.toDF("a", "b"), "b", between_trees).selectExpr("a AS node", "b AS root")
-    return materialize(merged.unionByName(between_trees))
+    components = materialize(merged.unionByName(between_trees))
+    release(edges, pointers, between_trees)
+    return components
 
 
 def _relabel(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.session import is_local
+from tillstream.session import configured, is_local, unless_set
 
 logger = logging.getLogger(__name__)
 
@@ -62,9 +64,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -102,28 +107,32 @@ class OwnFolder(Folder):
 
 _run_folders: dict[str, OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_copies: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+# Spark otherwise keeps a finished query's shuffle files until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if path:
+    if path := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return path
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
-def scratch(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir``, which lasts until the process or the scratch scope ends."""
-    if scope := _scope.get():
-        return OwnFolder(scope, label)
+def run_folder(spark: SparkSession) -> Folder:
+    """This process's own folder under ``spark.checkpoint.dir``. It is removed when the process ends."""
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = OwnFolder(Folder(spark, shared), "tillstream")
         _run_folders[shared].remove_at_exit()
-    return OwnFolder(Folder(spark, _run_folders[shared].path), label)
+    return Folder(spark, _run_folders[shared].path)
+
+
+def scratch(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``, which lasts until the process or the scratch scope ends."""
+    return OwnFolder(_scope.get() or run_folder(spark), label)
 
 
 @contextmanager
@@ -145,6 +154,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     join on a hot key: Spark broadcasts it only if its files are small, and can otherwise split skewed partitions,
     which it cannot do for a side that comes straight from an aggregation on that key.
     """
-    folder = scratch(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    spark = rows.sparkSession
+    folder = scratch(spark, "rows")
+    with configured(spark, unless_set(spark, _FREE_SHUFFLES)):
+        rows.write.parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    _copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the scratch space of frames that ``materialize`` returned. Nothing may read them afterwards."""
+    for copy in copies:
+        _copies.pop(copy).remove()
