@@ -17,7 +17,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.frames import union_all
 from tillstream.llm.corpus import join_side, one_per_id
 from tillstream.llm.text import ascii_lower, let
 from tillstream.session import configured
@@ -26,6 +25,7 @@ from tillstream.storage import Folder, OwnFolder, materialize, release, scratch
 _SPACES = " \t\n\v\f\r"
 _HASH_BYTES = 16
 _LAYOUT_FILE = "layout.json"
+_RUN_SCHEMA = "hash binary, n_docs long, keeper long"
 _RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)")
 # Lets a merge join rely on the order of a run, which has one file per bucket.
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -113,7 +113,9 @@ class LineIndex:
         return counts.where(F.col("n_docs") >= self.rule.min_documents).select("hash", "keeper")
 
     def _merge(self, runs: Sequence[Run]) -> DataFrame:
-        entries = union_all(map(self._read, runs)).repartition(self.buckets, "hash")
+        # Not a union of the bucketed tables: Spark 4.1 would take that for bucketed too, and skip the shuffle.
+        entries = self.spark.read.schema(_RUN_SCHEMA).parquet(*[(self.folder / run.name).path for run in runs])
+        entries = entries.repartition(self.buckets, "hash")
         return entries.groupBy("hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _compact(self) -> None:
@@ -135,7 +137,7 @@ class LineIndex:
         location = (self.folder / run.name).path
         with self._table_name() as table:
             self.spark.sql(
-                f"CREATE TABLE {table} (hash binary, n_docs long, keeper long) USING parquet"
+                f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet"
                 f" CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION {location!r}"
             )
             return self.spark.table(table)
@@ -186,7 +188,7 @@ def dedup_lines(docs: DataFrame, rule: Boilerplate = Boilerplate(), batches: int
     lines = materialize(hash_lines(docs, rule))
     folder = scratch(docs.sparkSession, "line-index")
     index = LineIndex(docs.sparkSession, folder.path, rule)
-    cuts = set(lines.approxQuantile("doc_id", [step / batches for step in range(1, batches)], 0.01))
+    cuts = set(lines.approxQuantile("doc_id", [step / batches for step in range(batches)], 0.01)[1:])
     batch_number = sum(((F.col("doc_id") < cut).cast("int") for cut in cuts), F.lit(0))
     for batch in range(len(cuts) + 1):
         index.add(lines.where(batch_number == batch), batch)
