@@ -39,6 +39,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is not one of those of ``unwanted``."""
+    ids = join_side(unwanted.select("doc_id").distinct())
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def join_side(rows: DataFrame) -> DataFrame:
     """``rows``, stored and measured: broadcast if they are small, else left to a shuffle that splits hot keys."""
     rows = materialize(rows)

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import join_side, one_per_id, texts_of
+from tillstream.llm.corpus import join_side, one_per_id, texts_of, without_ids
 from tillstream.llm.text import TERM, let, matches, shingles
 from tillstream.storage import materialize
 
@@ -72,8 +72,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, with all their columns."""
     docs = one_per_id(docs)
-    contaminated = find_contamination(docs, benchmark, rule).select("doc_id").distinct()
-    return docs.join(join_side(contaminated), "doc_id", "left_anti")
+    return without_ids(docs, find_contamination(docs, benchmark, rule))
 
 
 def _words() -> Column:

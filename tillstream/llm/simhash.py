@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import join_side, one_per_id, texts_of
+from tillstream.llm.corpus import join_side, one_per_id, texts_of, without_ids
 from tillstream.llm.text import WORD, ascii_lower, let, matches, shingles
 from tillstream.operators.graphs import connected_components
 from tillstream.shipping import ship_package
@@ -76,8 +76,7 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """The document with the least id of each group of ``near_duplicates``, with all its columns."""
     docs = one_per_id(docs)
-    surplus = near_duplicates(docs, settings).where("doc_id != component_id").select("doc_id")
-    return docs.join(join_side(surplus), "doc_id", "left_anti")
+    return without_ids(docs, near_duplicates(docs, settings).where("doc_id != component_id"))
 
 
 def close_pairs(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
