@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillstream.functions.numbers import in_range, parse_amount, parse_count
-from tillstream.functions.payloads import TEXT_MAP, has_field, parse_object, to_message
+from tillstream.functions.payloads import TEXT_MAP, has_field, parse_object, text_struct, to_message
 from tillstream.functions.text import java_hash, or_default, packed_piece
 from tillstream.functions.times import clock_text, hour_key, parse_time, plus_seconds, utc_date
 
@@ -74,6 +74,9 @@ def test_defaults_and_packed_pieces(check):
 def test_only_a_whole_json_object_is_parsed(check):
     # Corrupted payloads, made up for this test.
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":tr', '{"a":1}}', '{"a":1}{}', "{'a':1}", '{"a":NaN}']
+    trailers = [',"x":1', ',"complete":true} junk', ",{}", ",null", '],"x":[{}', "]} junk", ',{"x":']
+    broken += ["5", '""', *['{"a":1}' + trailer for trailer in trailers]]
+    broken += ['{"a":1.10,' + member + "}" for member in ("1.10:1", '"b":01.10', '"b":+1', '"b":.5', '"b":1.', '"b')]
     good = {
         "{}": [],
         ' {"a" : 1} ': [("a", "1")],
@@ -81,6 +84,18 @@ def test_only_a_whole_json_object_is_parsed(check):
         '{"a":{"b": 2}}': [("a", '{"b":2}')],
     }
     check(lambda text: parse_object(text, TEXT_MAP), good | dict.fromkeys(broken))
+    check(lambda text: parse_object(text, text_struct("a")), {"{}": {"a": None}} | dict.fromkeys(broken))
+
+
+def test_an_unquoted_number_keeps_its_own_text(check):
+    values = [
+        "1.10", "1.1", "29.95", "7", "-0", "0.00", "1E2", "25e-3", "99999999999999.99", "1.0049999999999999",
+        "12345678.5", "[1.10,2]", '{"b":1.10,"c":"1.10"}',
+    ]
+    cases = {f'{{"q":"\\":1.10,\\\\", "a": {value} }}': value for value in values}
+    quoted = '":1.10,\\'
+    check(lambda text: parse_object(text, text_struct("a", "b")), {k: {"a": a, "b": None} for k, a in cases.items()})
+    check(lambda text: parse_object(text, TEXT_MAP), {k: [("q", quoted), ("a", a)] for k, a in cases.items()})
 
 
 def test_a_null_field_is_present(check):

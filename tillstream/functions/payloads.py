@@ -1,7 +1,10 @@
 """Reading and writing JSON message bodies."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 TEXT_MAP = "map<string,string>"
 
@@ -11,6 +14,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+# A word that no producer can know.
+_MARK = f"m{uuid4().hex[:16]}"
+
+# The parser spells an unquoted number anew from its value. Only integers and short fractions are sure to stay the same.
+_UNSAFE_NUMBER = (
+    r"[:,\[]\s*+(?:-0|-?\d{8,}+[.eE][-+.\deE]++|-?\d++(?!\.\d[1-9]?\b)[.eE][-+.\deE]++)\s*+[,\]}]"
+)
+_UP_TO_NUMBER = r'\G((?:[^-"\d]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+
 
 def text_struct(*names: str) -> str:
     """The type of an object whose fields are all read as text, quoted or not."""
@@ -20,21 +33,45 @@ def text_struct(*names: str) -> str:
 def parse_object(payload: Column | str, shape: str) -> Column:
     """The payload as the struct or map type ``shape``; null unless it is exactly one JSON object.
 
-    On its own, ``from_json`` overlooks text after the object and reads a broken payload like an object with
-    no fields. So the payload is parsed inside a wrapper, ahead of a marker that the parser must reach. The few
-    payloads it has trouble with are read once more without a shape, to tell bad syntax from a mistyped field.
+    An unquoted number keeps its own text, so ``1.10`` is not ``1.1`` and no amount passes through a double.
 
     The result is a generator of one value per row. Filters stay above a generator; pushed through a plain
     projection, each of their conditions would parse the payload again.
     """
-    wrapped = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"body {shape}, complete boolean, trouble string", _STRICT)
-    valid_syntax = F.from_json(wrapped, "complete boolean", _STRICT)["complete"]
+    unsafe = F.regexp_like(payload, F.lit(_UNSAFE_NUMBER))
+    return F.explode(F.when(unsafe, _parse_numbers_as_text(payload, shape)).otherwise(_parse(payload, shape)))
+
+
+def _parse(payload: Column | str, shape: str) -> Column:
+    """An array of one value: the parsed object, or null.
+
+    On its own, ``from_json`` overlooks text after the object and reads a broken payload like an object with no
+    fields. So the payload is parsed as the first element of an array, whose second must be the mark. The few payloads
+    that the parser has trouble with are read once more without a shape, to tell bad syntax from a mistyped field.
+    """
+    fields = DataType.fromDDL(shape)
+    is_struct = isinstance(fields, StructType)
+    element = fields.add(_MARK, "string").simpleString() if is_struct else shape
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f',{{"{_MARK}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"{_MARK} array<{element}>, trouble string", _STRICT)
+    skimmed = F.from_json(wrapped, f"{_MARK} array<struct<>>, trouble string", _STRICT)
 
     def body(it: Column) -> Column:
-        return F.when(it["complete"] & (it["trouble"].isNull() | valid_syntax), it["body"])
+        first, second = F.get(it[_MARK], 0), F.get(it[_MARK], 1)
+        whole = second[_MARK].isNotNull() & (it["trouble"].isNull() | skimmed["trouble"].isNull())
+        return F.when(whole, first.dropFields(_MARK) if is_struct else first)
+
+    return F.transform(F.array(parsed), body)
+
+
+def _parse_numbers_as_text(payload: Column | str, shape: str) -> Column:
+    """``_parse`` with every number quoted and marked. Then the marks go, and in a nested value the quotes too."""
+    quoted = F.regexp_replace(payload, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
+
+    def unmarked(body: Column) -> Column:
+        return F.from_json(F.regexp_replace(F.to_json(body), rf'\\"{_MARK}([^\\]++)\\"|{_MARK}', "$1"), shape)
 
-    return F.explode(F.transform(F.array(parsed), body))
+    return F.transform(_parse(quoted, shape), unmarked)
 
 
 def has_field(fields: Column | str, name: str) -> Column:
