@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import TEXT_MAP, parse_object
 from tillstream.functions.text import is_empty, sorted_list
 from tillstream.functions.times import parse_time, seconds_between, utc_date
 from tillstream.operators.graphs import follow_links
@@ -11,7 +10,14 @@ from tillstream.operators.lines import current_rows
 from tillstream.operators.timeline import Timeline, following, previous, running_count
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.changes import CHANGE_ORDER, data_field, data_fields, decode_changes, read_changes
+from tillstream.sources.changes import (
+    CHANGE_ORDER,
+    data_field,
+    data_fields,
+    decode_changes,
+    decode_whole_changes,
+    read_changes,
+)
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
 from tillstream.sources.validation import sift, well_formed
 from tillstream.storage import materialize
@@ -134,19 +140,23 @@ def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
     The problems are "no_insert" (the row did not exist), "second_insert" (it did) and "old_value_differs" (an
     update's old values are not what the row held). Messages that were merely sent again are ignored.
     """
-    changes = well_formed(decode_changes(read_feed(spark, source, *CHANGE_FEEDS))).selectExpr(
-        "topic", "coalesce(sub_order_id, order_id) AS row_id", *CHANGE_ORDER, "tp", "updata", "payload"
+    # A row travels as the hashes of its filled fields and of their names, and a payload as its digest.
+    filled = "map_entries(map_filter(data, (name, value) -> value IS NOT NULL))"
+    changes = well_formed(decode_whole_changes(read_feed(spark, source, *CHANGE_FEEDS))).selectExpr(
+        "topic", "coalesce(sub_order_id, order_id) AS row_id", *CHANGE_ORDER, "tp", "updata",
+        "unhex(sha2(payload, 256)) AS digest",
+        f"flatten(transform({filled}, field -> array(xxhash64(field.key), xxhash64(field.key, field.value)))) AS held",
     )
     in_turn = (
         Timeline.of(changes, ["row_id", "topic"], CHANGE_ORDER)
-        .scan(within=["modified_at", "payload"], copy_no=running_count())
+        .scan(within=["modified_at", "digest"], copy_no=running_count())
         .where("copy_no = 1")
-        .scan(tp_before=previous("tp"), payload_before=previous("payload"))
+        .scan(tp_before=previous("tp"), held_before=previous("held"))
     )
-    # A row travels as text, which is far cheaper to sort and shuffle than a map of its fields.
-    before = parse_object(F.expr("nvl2(updata, payload_before, NULL)"), f"struct<data: {TEXT_MAP}>")
     existed = F.expr("coalesce(tp_before != 'DELETE', false)")
-    differing = F.expr("filter(map_keys(updata), name -> updata[name] IS DISTINCT FROM before.data[name])")
+    # A null adds nothing to a hash, so an old value of null asks whether the field was filled at all.
+    was_held = "array_contains(held_before, xxhash64(name, updata[name]))"
+    differing = F.expr(f"filter(map_keys(updata), name -> {was_held} = isnull(updata[name]))")
     problem = (
         F.when(F.col("tp") == "INSERT", F.when(existed, "second_insert"))
         .when(~existed, "no_insert")
@@ -154,8 +164,7 @@ def lost_change_audit(spark: SparkSession, source: str) -> DataFrame:
     )
     names = F.when(F.col("problem") == "old_value_differs", sorted_list(differing))
     return (
-        in_turn.rows.withColumn("before", before)
-        .withColumn("problem", problem)
+        in_turn.rows.withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .select("topic", "record_id", "row_id", "problem", names.alias("differing_fields"))
     )
