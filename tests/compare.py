@@ -5,8 +5,9 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import configured
 from tillstream.sources.tables import SCHEMAS
 from tillstream.specs import spec_sql
 
@@ -24,11 +25,27 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def remembered(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The sub-orders in the state of a remembering stage."""
+    state = spark.read.load(checkpoint, "statestore", joinSide="right")
+    return [sub_order for (sub_order,) in rows_of(state, "value.sub_order_id") if sub_order]
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after the frame has been collected, as adaptive execution finally ran it."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the Parquet readers hand on when the frame is computed, after all that they could skip."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
+
+
 def query(source, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the tables of a source folder."""
     # Some statements are quadratic in a key's rows. Let those fail rather than spill into the working folder.

@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_scanned
 from tests.made_up import sale
 from tillstream import Settings, read_table, superseded_folders
 from tillstream.plans.hourly_sales import hourly_sales_backfill
@@ -30,9 +30,8 @@ def pairs(spark):
     return lambda *rows: spark.sql("VALUES " + ", ".join(map(str, rows))).toDF("k", "v")
 
 
-def test_upserts_and_deletes_equal_a_dict_across_merges_and_rewrites(spark, out, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGE_EVERY", 3)
-    monkeypatch.setattr(table_module, "REWRITE_EVERY", 9)
+def test_upserts_and_deletes_equal_a_dict_across_compactions(spark, out, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 2)
     rng, expected = Random(0), {}
     table = out.table("t", PAIRS, ["k"])
     for value in range(22):
@@ -44,6 +43,25 @@ def test_upserts_and_deletes_equal_a_dict_across_merges_and_rewrites(spark, out,
     assert len(table.folder.names()) <= 6
 
 
+def test_a_read_of_some_keys_skips_the_other_buckets_and_pages(spark, out):
+    table = out.table("t", "k string, v long", ["k"])
+    table.replace(spark.range(400_000).selectExpr("string(id) AS k", "id AS v"))
+    found = table.read(matching=spark.sql("VALUES '7', '7', NULL").toDF("k"))
+    assert rows_of(found) == [("7", 7)]
+    assert rows_scanned(found) <= 25_000
+
+
+def test_no_write_compacts_the_whole_table_or_a_part_that_dwarfs_the_changes(spark, out, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 3)
+    table = out.table("t", "k long, v long", ["k"])
+    table.replace(spark.range(40_000).selectExpr("id AS k", "xxhash64(id) AS v"))
+    for delivery in range(5):
+        table.upsert(spark.range(delivery * 40, delivery * 40 + 40).selectExpr("id AS k", "0L AS v"), delivery)
+        assert spark.read.parquet((table.folder / table.folder.names()[-1]).path).count() < 40 * (delivery + 1) + 1
+    assert len(table.read().inputFiles()) <= 4 * 4
+    assert (table.read().count(), table.read().where("v = 0").count()) == (40_000, 200)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(out, pairs):
     table = out.table("t", PAIRS, ["k"])
     table.replace(pairs((1, 1)))
@@ -63,9 +81,8 @@ def test_a_replayed_delivery_sees_the_old_rows_and_writes_nothing(out, pairs):
     assert rows_of(table.read()) == rows_of(log.read()) == [(1, 2)]
 
 
-def test_a_delivery_that_merged_or_rewrote_the_table_can_be_replayed(out, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGE_EVERY", 2)
-    monkeypatch.setattr(table_module, "REWRITE_EVERY", 4)
+def test_a_delivery_that_compacted_a_bucket_can_be_replayed(out, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 2)
     running, restarted = out.table("t", PAIRS, ["k"]), out.table("t", PAIRS, ["k"])
     running.upsert(pairs((1, 0)), 0)
     for delivery in range(1, 9):
@@ -75,12 +92,12 @@ def test_a_delivery_that_merged_or_rewrote_the_table_can_be_replayed(out, pairs,
     assert rows_of(running.read()) == [(1, 8)]
 
 
-def test_expired_rows_go_when_the_table_is_rewritten(out, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "REWRITE_EVERY", 2)
-    table = out.table("t", PAIRS, ["k"])
-    table.upsert(pairs((1, 5), (2, 50)))
-    table.upsert(pairs((3, 7), (4, 70)), keep=F.col("v") > 10)
-    assert rows_of(table.read()) == [(2, 50), (4, 70)]
+def test_keys_of_no_more_use_go_when_they_are_compacted(out, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 3)
+    table = out.table("t", PAIRS, ["k"], small=True)
+    for k in range(4):
+        table.upsert(pairs((k, 0), (k + 10, 0)), keep=F.col("k") >= 4 * k)
+    assert rows_of(table.read(), "k") == [(12,), (13,)]
 
 
 def test_replacing_a_table_removes_nothing_that_an_earlier_run_wrote(spark, output, pairs):
@@ -88,7 +105,7 @@ def test_replacing_a_table_removes_nothing_that_an_earlier_run_wrote(spark, outp
         saved = Output(spark, output).save("t", pairs((1, value)))
     assert rows_of(saved) == [(1, 3)]
     assert len(os.listdir(f"{output}/t")) == 4
-    assert superseded_folders(spark, f"{output}/t") == [f"{output}/t/writes-00000001-0000000{n}" for n in (2, 1)]
+    assert superseded_folders(spark, f"{output}/t") == [f"{output}/t/write-0000000{n}" for n in (2, 1)]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

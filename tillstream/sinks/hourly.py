@@ -19,7 +19,7 @@ def open_hourly_table(out: Output, settings: Settings, initial: DataFrame | None
     if settings.jdbc_url:
         properties = named_values(settings.jdbc_options)
         return JdbcTable(out.spark, settings.jdbc_url, properties, settings.jdbc_table, _SCHEMA, ["pay_hour"])
-    table = out.table("hourly_sales", _SCHEMA, ["pay_hour"])
+    table = out.table("hourly_sales", _SCHEMA, ["pay_hour"], small=True)
     if initial is not None and not table.exists():
         table.replace(initial)
     return table

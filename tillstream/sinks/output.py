@@ -20,9 +20,14 @@ class Output:
         self.checkpoints = self.folder / "checkpoints"
 
     def table(
-        self, name: str, schema: StructType | str, keys: Sequence[str] = (), newest_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+        small: bool = False,
     ) -> Table:
-        return Table(self.folder / name, schema, keys, newest_by)
+        return Table(self.folder / name, schema, keys, newest_by, small)
 
     def log(self, name: str, schema: StructType | str, file_format: str = "parquet") -> Log:
         return Log(self.folder / name, schema, file_format)

@@ -1,15 +1,23 @@
 """Upserts into plain Parquet, for clusters that have no table format with MERGE.
 
-Every write adds one folder, which appears atomically and is named for the range of writes it holds. An upsert
-stores only the changed rows, and reading keeps the newest row of each key. A table has one writer at a time.
+Every write adds one folder, which appears atomically and lists the folders that make up the table from then on. An
+upsert stores only the changed rows, and reading keeps the newest row of each key. A table has one writer at a time.
+
+A keyed table is partitioned into buckets by a hash of its first key column, and sorted by key. So a read of some keys
+opens only their buckets and lets Parquet skip the other pages, and only a few buckets are compacted at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import accumulate, pairwise
+from math import ceil
+from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,64 +27,105 @@ from tillstream.frames import empty_frame, union_all
 from tillstream.operators.ranking import last_per
 from tillstream.storage import Folder, OwnFolder, materialize
 
-# Every 16th write absorbs the 15 before it and every 256th rewrites the table, so a read opens at most 31
-# folders while most writes cost only as much as their own rows.
-MERGE_EVERY = 16
-REWRITE_EVERY = 256
+# A session option: the buckets of a new keyed table. By default one per shuffle partition, up to 32.
+TABLE_BUCKETS = "spark.tillstream.tableBuckets"
+_DEFAULT_BUCKETS = 32
+
+# A bucket that has this many parts is due for compaction, and a write compacts at most one bucket in this many.
+COMPACT_AT = 8
+
+# A read of more keys than this is not worth narrowing, and the filter that narrows one has at most so many ranges.
+_MAX_NARROWING_KEYS = 200_000
+_MAX_KEY_RANGES = 32
 
+_BUCKET = "_bucket"
 _DESCRIPTION = "_table.json"
-_FOLDER_NAME = re.compile(r"writes-(\d+)-(\d+)(?:-delivery-(\d+))?")
+_FOLDER_NAME = re.compile(r"write-(\d+)")
+
+# For each bucket's subfolder, the writes that hold its rows, newest first. A table with one bucket has no subfolders.
+_Parts = Mapping[str, Sequence[int]]
+
 
+@dataclass(frozen=True)
+class _Version:
+    """A table as its write ``number`` left it."""
 
-class _Part(NamedTuple):
-    first: int
-    last: int
-    delivery: int | None
+    number: int = 0
+    delivery: int | None = None
+    label: str | None = None
+    buckets: int = 1
+    parts: _Parts = field(default_factory=dict)
 
-    @property
-    def name(self) -> str:
-        suffix = "" if self.delivery is None else f"-delivery-{self.delivery}"
-        return f"writes-{self.first:08d}-{self.last:08d}{suffix}"
+    def writes(self) -> set[int]:
+        return {self.number}.union(*self.parts.values())
 
 
 class Table:
-    """A table with one row per value of ``keys``.
+    """A table with one row per value of ``keys``. One that stays ``small`` is neither bucketed nor sorted.
 
     The row written last wins, unless ``newest_by`` names columns: then the row with their greatest values
     does, whenever it was written. A write that names its ``delivery`` is skipped if that one is replayed.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, keys: Sequence[str] = (), newest_by: Sequence[str] = ()
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+        small: bool = False,
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.newest_by = list(newest_by)
-        self._written: dict[_Part, OwnFolder] = {}
+        self.small = small
+        self._written: dict[int, OwnFolder] = {}
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Table:
+        """The table that a job wrote to ``path``."""
+        folder = Folder(spark, path)
+        if not (numbers := _write_numbers(folder)):
+            raise FileNotFoundError(f"no table has been written to {path}")
+        described = _description(folder, numbers[0])
+        return cls(folder, StructType.fromJson(described["schema"]), described["keys"], described["newest_by"])
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return bool(_write_numbers(self.folder))
+
+    def label(self) -> str | None:
+        """What the last ``replace`` called its rows."""
+        return self._version().label
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows.
 
-        ``matching`` holds some of the key columns and limits the result, and the work, to those keys.
-        ``before`` hides that delivery's own write, so that its replay sees what its first attempt saw.
+        ``matching`` holds the first key column, which must be text, and perhaps others. It limits the result, and
+        the work, to those keys. ``before`` hides that delivery's own write, so that its replay sees what its first
+        attempt saw.
         """
-        parts = self._parts(before)
-        rows = self._scan(parts)
-        if parts and matching is not None:
-            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi")
-        if len(parts) > 1:
+        version = self._version(before)
+        if version.parts and matching is not None:
+            wanted = materialize(matching.dropna().distinct())
+            rows = self._scan_around(wanted, version).join(wanted, wanted.columns, "left_semi")
+        else:
+            rows = self._scan(version.parts)
+        if any(len(writes) > 1 for writes in version.parts.values()):
             rows = self._newest(rows)
         return rows.where("_deleted IS NULL").select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, delivery: int | None = None, *, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
-        parts = self._parts()
-        number = parts[0].last + 1 if parts else 1
-        self._write(rows.select(*self.schema.names), _Part(1, number, delivery), parts, partition_by)
+    def replace(
+        self,
+        rows: DataFrame,
+        delivery: int | None = None,
+        *,
+        partition_by: Sequence[str] = (),
+        label: str | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table. Only a table without keys can be partitioned by its own columns."""
+        old = self._version()
+        self._write(rows.select(*self.schema.names), old, replace(old, label=label, parts={}), delivery, partition_by)
 
     def upsert(
         self,
@@ -88,69 +137,97 @@ class Table:
     ) -> None:
         """Remove the keys in ``delete``, then insert or overwrite ``rows``, which are unique on the key.
 
-        Rows that fail ``keep`` have expired: they are not written, and stored ones go when next rewritten.
+        Keys that fail ``keep`` are of no more use: they are not written, and stored ones go when next compacted.
         """
-        parts = self._parts()
-        number = parts[0].last + 1 if parts else 1
-        absorbed = [part for part in parts if part.last > number - self._reach(number)]
-        first = absorbed[-1].first if absorbed else number
+        old = self._version()
+        absorbed = self._due_for_compaction(old)
+        staying = {name: writes[len(absorbed.get(name, ())) :] for name, writes in old.parts.items()}
+        staying = {name: writes for name, writes in staying.items() if writes}
 
         changes = [rows.select(*self.schema.names)]
         if delete is not None:
             changes.append(delete.select(*self.keys, F.lit(True).alias("_deleted")))
-        merged = union_all([self._scan(absorbed), union_all(changes).withColumn("_write", F.lit(number))])
+        merged = union_all([self._scan(absorbed), union_all(changes).withColumn("_write", F.lit(old.number + 1))])
         if absorbed or delete is not None:
-            merged = self._newest(merged)
-        if first == 1:
-            merged = merged.where("_deleted IS NULL")
-        if keep is not None:
-            merged = merged.where(F.col("_deleted") | keep)
-        self._write(merged, _Part(first, number, delivery), parts)
-
-    @staticmethod
-    def _reach(number: int) -> int:
-        """How many writes, counting itself, the folder of this write holds."""
-        if number % REWRITE_EVERY == 0:
-            return number
-        return MERGE_EVERY if number % MERGE_EVERY == 0 else 1
-
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The folders that make up the table, newest first."""
-        parts = _parts_in(self.folder)
-        replayed = before is not None and parts and parts[0].delivery == before
-        return _current(parts[1:] if replayed else parts)
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+            # A deletion is kept only while there are older rows for it to hide.
+            merged = self._newest(merged).where(F.isnull("_deleted") | self._subfolder(old).isin(*staying))
+        self._write(merged if keep is None else merged.where(keep), old, replace(old, parts=staying), delivery)
+
+    def _version(self, before: int | None = None) -> _Version:
+        for number in _write_numbers(self.folder):
+            version = _Version(**_description(self.folder, number)["version"])
+            if before is None or version.delivery != before:
+                return version
+        if self.small or not self.keys:
+            return _Version()
+        options = self.folder.spark.conf
+        default = min(int(options.get("spark.sql.shuffle.partitions")), _DEFAULT_BUCKETS)
+        return _Version(buckets=int(options.get(TABLE_BUCKETS, str(default))))
+
+    def _bucket(self, version: _Version) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), version.buckets)
+
+    def _subfolder(self, version: _Version) -> Column:
+        return F.concat(F.lit(f"{_BUCKET}="), self._bucket(version)) if version.buckets > 1 else F.lit("")
+
+    def _part(self, number: int, subfolder: str) -> Folder:
+        return self.folder / _folder_name(number) / subfolder
+
+    def _scan(self, parts: _Parts) -> DataFrame:
         schema = StructType(list(self.schema)).add("_write", "long").add("_deleted", "boolean")
-        if not parts:
-            return empty_frame(self.folder.spark, schema)
-        return self.folder.spark.read.schema(schema).parquet(*[(self.folder / part.name).path for part in parts])
+        paths = [self._part(number, name).path for name, writes in parts.items() for number in writes]
+        spark = self.folder.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+
+    def _scan_around(self, wanted: DataFrame, version: _Version) -> DataFrame:
+        """The stored rows in the buckets of the wanted keys and in a few ranges that cover them."""
+        found = wanted.select(self.keys[0], self._subfolder(version)).distinct().limit(_MAX_NARROWING_KEYS).toArrow()
+        if len(found) == _MAX_NARROWING_KEYS:
+            return self._scan(version.parts)
+        touched = {name: version.parts.get(name, []) for name in found[1].unique().to_pylist()}
+        ranges = [F.col(self.keys[0]).between(*ends) for ends in _covering_ranges(sorted(found[0].to_pylist()))]
+        return self._scan(touched).where(reduce(or_, ranges, F.lit(False)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per(rows, self.keys, [*self.newest_by, "_write", F.isnull("_deleted")])
 
-    def _write(self, rows: DataFrame, part: _Part, parts: list[_Part], partition_by: Sequence[str] = ()) -> None:
-        if parts and part.delivery is not None and parts[0].delivery == part.delivery:
+    def _due_for_compaction(self, version: _Version) -> _Parts:
+        """The newest parts of the buckets that have the most. A part larger than all newer ones together stays."""
+        crowded = [name for name, writes in version.parts.items() if len(writes) >= COMPACT_AT]
+        crowded.sort(key=lambda name: len(version.parts[name]), reverse=True)
+        due = {}
+        for name in crowded[: ceil(version.buckets / COMPACT_AT)]:
+            sizes = [self._part(number, name).size() for number in version.parts[name]]
+            outgrown = [age for age, newer in enumerate(accumulate(sizes[:-1]), 1) if sizes[age] <= newer]
+            if outgrown:
+                due[name] = version.parts[name][: outgrown[-1] + 1]
+        return due
+
+    def _write(
+        self, rows: DataFrame, old: _Version, base: _Version, delivery: int | None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Follow the version ``old`` with one that has ``rows`` on top of ``base``."""
+        if delivery is not None and delivery == old.delivery:
             return
-        description = {"schema": self.schema.jsonValue(), "keys": self.keys, "newest_by": self.newest_by}
-        with self.folder.adding(part.name) as draft:
+        number, bucketed = old.number + 1, old.buckets > 1
+        if bucketed:
+            rows, partition_by = rows.withColumn(_BUCKET, self._bucket(old)).orderBy(_BUCKET, *self.keys), [_BUCKET]
+        with self.folder.adding(_folder_name(number)) as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
-            draft.write_text(_DESCRIPTION, json.dumps(description))
+            written = [name for name in draft.names() if name.startswith(_BUCKET)] if bucketed else [""]
+            parts = {**base.parts, **{name: [number, *base.parts.get(name, ())] for name in written}}
+            version = asdict(replace(base, number=number, delivery=delivery, parts=parts))
+            described = {"schema": self.schema.jsonValue(), "keys": self.keys, "newest_by": self.newest_by}
+            draft.write_text(_DESCRIPTION, json.dumps(described | {"version": version}))
         # The table as it was before this write stays, for readers that are under way and for a replay.
-        for superseded in self._written.keys() - set(parts):
+        for superseded in self._written.keys() - old.writes():
             self._written.pop(superseded).remove()
-        self._written[part] = draft
+        self._written[number] = draft
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job wrote to ``path``."""
-    folder = Folder(spark, path)
-    parts = _current(_parts_in(folder))
-    if not parts:
-        raise FileNotFoundError(f"no table has been written to {path}")
-    description = json.loads((folder / parts[0].name).read_text(_DESCRIPTION))
-    schema = StructType.fromJson(description["schema"])
-    return Table(folder, schema, description["keys"], description["newest_by"]).read()
+    return Table.at(spark, path).read()
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -159,22 +236,26 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     A run clears away only what it wrote itself. What earlier runs left is listed here, for the owner to remove.
     """
     folder = Folder(spark, path)
-    parts = _parts_in(folder)
-    needed = {*_current(parts), *_current(parts[1:])}
-    return [(folder / part.name).path for part in parts if part not in needed]
+    numbers = _write_numbers(folder)
+    needed = set().union(*[_Version(**_description(folder, number)["version"]).writes() for number in numbers[:2]])
+    return [(folder / _folder_name(number)).path for number in numbers if number not in needed]
+
 
+def _folder_name(number: int) -> str:
+    return f"write-{number:08d}"
 
-def _parts_in(folder: Folder) -> list[_Part]:
+
+def _write_numbers(folder: Folder) -> list[int]:
     """Every completed write, newest first."""
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
-    parts = [_Part(*(None if text is None else int(text) for text in match.groups())) for match in matches]
-    return sorted(parts, key=lambda part: part.last, reverse=True)
-
-
-def _current(parts: list[_Part]) -> list[_Part]:
-    """Those that no newer one has absorbed."""
-    current = parts[:1]
-    for part in parts[1:]:
-        if part.last < current[-1].first:
-            current.append(part)
-    return current
+    return sorted((int(match[1]) for match in map(_FOLDER_NAME.fullmatch, folder.names()) if match), reverse=True)
+
+
+def _description(folder: Folder, number: int) -> dict:
+    return json.loads((folder / _folder_name(number)).read_text(_DESCRIPTION))
+
+
+def _covering_ranges(keys: Sequence[str]) -> list[tuple[str, str]]:
+    """The first and last of each of a few runs of sorted keys, cut where neighbours have the least in common."""
+    widest_gaps = sorted(range(1, len(keys)), key=lambda at: len(commonprefix(keys[at - 1 : at + 1])))
+    cuts = sorted({0, *widest_gaps[: _MAX_KEY_RANGES - 1], len(keys)})
+    return [(keys[first], keys[end - 1]) for first, end in pairwise(cuts)]

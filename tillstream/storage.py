@@ -56,6 +56,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all the files under this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)
         try:
@@ -93,8 +97,10 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
 
     def rename(self, target: Folder) -> None:
-        if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"cannot publish {target.path}; is another job writing there?")
+        if target.exists():
+            raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot publish {target.path}")
         self.path, self._location = target.path, target._location
 
     def remove(self) -> None:
