@@ -8,13 +8,11 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from tests.made_up import Source, at, command, text_at
+from tests.made_up import HOUR, Source, at, command, text_at
 from tillstream.sources.commands import ARGUMENTS
 from tillstream.sources.lookups import PREFIXES
 from tillstream.sources.tables import FEEDS, HEADER_FEED, LINE_FEED, PAID_FEED
 
-HOUR = 3600
-
 _ORDERS = ["A"] * 8 + ["a", "A ", "订单", "😀1", "7", *"BCDEFGHIJKLM"]
 _ITEMS = ["1", "1", "1", "2", "3", "4", "5", "10", "é", 6, "", None]
 _BARCODES = ["b1", "b1", "b2", "1", "", None, *[f"c{number}" for number in range(150)]]

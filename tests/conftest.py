@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.compare import plan_of
 from tests.made_up import Source
+from tillstream.jobs import JOBS
 from tillstream.operators.slicing import MIN_SLICE_ROWS
 from tillstream.session import configured
 
@@ -48,6 +49,12 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def job(spark, source):
+    """Run a job, by name, on the test's source folder."""
+    return lambda name, **options: JOBS[name](spark, source.path, **options)
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch) -> list[str]:
     """The plan of every frame that is written during the test."""

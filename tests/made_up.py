@@ -13,6 +13,8 @@ from tillstream.sources.tables import HEADER_FEED, LINE_FEED, PAID_FEED, SCHEMAS
 
 # An even epoch second on the hour.
 START = datetime(2024, 3, 8, 10)
+HOUR = 3600
+DAY = 24 * HOUR
 
 _ARROW_TYPES = {
     "int": pa.int32(),

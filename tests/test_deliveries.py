@@ -1,9 +1,11 @@
 """Streaming jobs over several deliveries, stops and crashes."""
 
+import json
 import threading
 import time
 from collections import Counter
 from dataclasses import replace
+from datetime import UTC
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,16 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.compare import assert_matches_spec, rows_of
-from tests.made_up import at, command, header_payment, line_payment, line_status, opening, sale
+from tests.compare import assert_matches_spec, remembered, rows_of
+from tests.made_up import HOUR, at, change, command, header_payment, line_payment, line_status, opening, sale, text_at
 from tillstream import Settings, read_table
 from tillstream.jobs import JOBS
 from tillstream.sources.tables import FEEDS
 from tillstream.streaming import runner
 from tillstream.streaming.handover import Handover
 
-HOUR = 3600
-
 
 @pytest.fixture
 def resume(spark, source, output):
@@ -82,7 +82,7 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
         "change_log_landing_stream",
         "order_lines_mirror_stream",
         "lookup_merge_stream",
-        "window_refire_stream",
+        "whole_orders_stream",
         "sub_order_dedup_stream",
         "hourly_net_sales_stream",
         "keyed_counter_stream",
@@ -114,16 +114,6 @@ def test_a_failed_upsert_fails_the_hourly_stream(source, output, resume):
         resume("hourly_sales_stream")
 
 
-def test_the_hourly_stream_can_forget_orders_and_keep_their_totals(spark, source, output):
-    for order in "AB":
-        source.sales(sale(f"{order}_1", 0), sale(f"{order}_2", 0))
-        hours = JOBS["hourly_sales_stream"](spark, source.path, output, Settings(forget_orders_seconds=1))
-        time.sleep(1)
-    assert rows_of(hours) == [("2024030810", 2, Decimal(40), 4)]
-    remembered = spark.read.load(f"{output}/checkpoints/hours", "statestore", operatorId=1)
-    assert rows_of(remembered, "key.order_id") == [("B",)]
-
-
 def test_a_closed_hour_is_published_once_and_released(spark, source, output, resume):
     source.sales(sale("A_1", 0), sale("B_1", 1.5 * HOUR - 1))
     assert rows_of(resume("hourly_sales_closed_stream")) == []
@@ -191,25 +181,83 @@ def test_an_unpaid_order_is_reported_once_after_timeout_and_lateness(source, res
     assert rows_of(resume("unpaid_order_timeouts_stream")) == expected
 
 
-def test_a_window_fires_again_in_full_for_a_late_payment(source, resume):
-    source.headers((0, header_payment("A", 0)), (60, header_payment("B", 60)), (4000, header_payment("C", 4000)))
-    source.lines(
-        (4, line_payment("A_on time", 4)),
-        (61, line_payment("X_1", 60)),
-        (70, line_payment("A_late", 4)),
-        (4001, line_payment("Y_1", 4000)),
-        (4002, line_payment("A_dropped", 4)),
-    )
-    assert rows_of(resume("window_refire_stream"), "firing_no", "cause", "sub_order_id") == [
-        (0, "on_time", "A_on time"), (1, "late", "A_late"), (1, "late", "A_on time"),
-    ]
+def test_an_order_inserted_again_days_later_raises_no_new_alert(source, resume):
+    source.headers(opening("paid", 0), header_payment("paid", 10), opening("never", 0), header_payment("X", 2 * HOUR))
+    assert rows_of(resume("unpaid_order_timeouts_stream")) == [("never", "9", at(0))]
+    source.headers(opening("paid", 80 * HOUR), opening("never", 80 * HOUR), header_payment("X", 90 * HOUR))
+    assert rows_of(resume("unpaid_order_timeouts_stream")) == [("never", "9", at(0))]
+
+
+def test_an_earlier_opening_that_comes_second_is_the_one_that_counts(source, resume):
+    source.headers(opening("paid", 100), opening("too slow", 100), header_payment("too slow", 1890))
+    resume("unpaid_order_timeouts_stream")
+    source.headers(opening("paid", 50), opening("too slow", 50), header_payment("paid", 1000), opening("X", 2 * HOUR))
+    assert rows_of(resume("unpaid_order_timeouts_stream")) == [("too slow", "9", at(50))]
+
+
+def test_times_before_1970_pass_like_any_other(source, resume):
+    long_ago = -60 * 365 * 24 * HOUR
+    source.headers(opening("A", long_ago), header_payment("A", long_ago + 24 * HOUR))
+    assert rows_of(resume("unpaid_order_timeouts_stream")) == [("A", "9", at(long_ago))]
+
+
+def test_a_window_is_written_when_it_closes_and_again_in_full_for_a_late_payment(spark, source, output, resume):
+    def firings_after(*lines, newest_header: int) -> list[tuple]:
+        source.headers(header_payment("A", 0), header_payment("other", newest_header))
+        source.lines(*lines, line_payment("X_1", 4000))
+        resume("window_refire_stream")
+        written = spark.read.schema("firing_no long, cause string, sub_order_id string").parquet(f"{output}/firings")
+        return rows_of(written.drop("delivery"))
+
+    assert firings_after(line_payment("A_1", 4), newest_header=4) == []
+    assert firings_after(newest_header=1804) == [(0, "on_time", "A_1")]
+    in_full = [(0, "on_time", "A_1"), (1, "late", "A_1"), (1, "late", "A_2")]
+    assert firings_after(line_payment("A_2", 4), line_payment("A_1", 4), newest_header=1805) == in_full
+    assert firings_after(line_payment("A_dropped", 4), newest_header=1805) == in_full
+    held = spark.read.load(f"{output}/checkpoints/firings", "statestore", stateVarName="late_firings")
+    assert held.where(f"key.start <= {at(0).replace(tzinfo=UTC).timestamp()}").isEmpty()
 
 
 def test_repeats_do_not_prolong_a_sub_orders_memory(spark, source, output, resume):
     source.sales((0, sale("B_1", 0)), *[(hour * HOUR, sale("A_1", 0)) for hour in (0, 71, 73, 144)])
     passed = resume("sub_order_dedup_stream").where("sub_order_id = 'A_1'")
     assert rows_of(passed, "pass_no", "arrived_at") == [(1, at(0)), (2, at(73 * HOUR))]
-    assert rows_of(read_table(spark, f"{output}/remembered"), "sub_order_id") == [("A_1",)]
+    assert remembered(spark, f"{output}/checkpoints/passed_sales") == ["A_1"]
+
+
+def test_a_sub_order_is_held_for_exactly_its_time_and_released_by_the_next_delivery(spark, source, output, resume):
+    def passed_after(*arrivals: tuple[float, str]) -> list[tuple]:
+        source.sales(*[(second, sale(sub_order, 0)) for second, sub_order in arrivals])
+        return rows_of(resume("sub_order_dedup_stream"), "sub_order_id", "pass_no")
+
+    once = passed_after((0, "A_1"), (0, "B_1"), (72 * HOUR - 1, "C_1"))
+    assert passed_after((1, "A_1"), (72 * HOUR - 0.5, "A_1")) == once
+    assert passed_after((72 * HOUR, "A_1"), (80 * HOUR, "C_1")) == sorted([*once, ("A_1", 2)])
+    assert remembered(spark, f"{output}/checkpoints/passed_sales") == ["A_1", "C_1"]
+
+
+def test_commands_that_are_sent_again_are_skipped(spark, source, output, resume):
+    for _ in range(2):
+        source.add("store_commands", [{"seq": n, **command(n, "incr", amount=10**n)} for n in range(2)])
+        assert rows_of(resume("keyed_counter_stream"), "total") == [(11,)]
+    assert rows_of(spark.read.parquet(f"{output}/skipped_commands"), "seq") == [(0,), (1,)]
+
+
+def test_whole_orders_are_published_when_they_change_and_withdrawn(spark, source, output, resume):
+    def published() -> dict[str, list[str] | None]:
+        resume("whole_orders_stream")
+        messages = rows_of(spark.read.parquet(str(max(Path(output).glob("order_messages/*")))), "key", "value")
+        return {key: value and [line["sub_order_id"] for line in json.loads(value)["lines"]] for key, value in messages}
+
+    source.lines(line_payment("A_2", 0), line_payment("A_1", 0), "heartbeat")
+    source.headers(opening("B", 0), opening("C", 0), opening("D", 0))
+    assert published() == {"B": [], "C": [], "D": []}
+    source.headers(opening("A", 999 * HOUR), opening("C", 0), opening("D", -1, shop_id="older"))
+    assert published() == {"A": ["A_1", "A_2"]}
+    source.lines(line_payment("A_1", 1, order_id="B"))
+    source.headers(change("DELETE", 1, order_id="C"), change("DELETE", 1, order_id="never published"))
+    assert published() == {"A": ["A_2"], "B": ["A_1"], "C": None}
+    assert rows_of(spark.read.parquet(f"{output}/order_changes_quarantine"), "payload") == [("heartbeat",)]
 
 
 def test_counters_carry_over_a_stop_until_they_expire_or_are_deleted(source, resume):
@@ -320,3 +368,31 @@ def test_both_main_jobs_keep_running_with_a_trigger(spark, source, output):
         spark.streams.active[0].stop()
         job.join(60)
     assert not spark.streams.active
+
+
+def test_the_paid_line_drill_joins_across_its_stop_and_publishes_nothing_twice(spark, source, output, job):
+    source.headers((0, header_payment("A", 0)), (99, header_payment("B", 99)), (100, header_payment("A", 100)), "[]")
+    source.lines((0, line_payment("A_1", 0)), (100, line_payment("B_1", 100)), (100, line_payment("A_1", 100)))
+    lines = job("paid_lines_restart", output=output, stop_at=text_at(100))
+    assert rows_of(lines, "sub_order_id", "run_no", "pay_time") == [("A_1", 1, text_at(0)), ("B_1", 2, text_at(99))]
+    assert spark.read.text(f"{output}/paid_line_messages").count() == 2
+    assert spark.read.parquet(f"{output}/changes_quarantine").count() == 1
+
+
+def test_the_hourly_drill_overwrites_stored_hours_and_counts_an_order_once(spark, source, output, job):
+    stored = [{"pay_hour": hour, "total_order_num": 9, "item_buy_num": 9} for hour in ("2024030809", "2024030810")]
+    source.add("stored_hour_totals", stored)
+    source.sales((99, sale("A_1", 0)), (100, sale("A_2", 0)), (101, sale("B_1", 0)))
+    hours = job("hourly_sales_restart", output=output, stop_at=text_at(100))
+    assert rows_of(hours.drop("total_sale")) == [
+        (1, "2024030809", 9, 9), (1, "2024030810", 1, 1), (2, "2024030809", 9, 9), (2, "2024030810", 2, 3),
+    ]
+    stamped = read_table(spark, f"{output}/hourly_sales").where("create_time IS NOT NULL")
+    assert rows_of(stamped, "pay_hour") == [("2024030810",)]
+
+
+def test_a_department_counts_a_sub_order_once_and_an_order_once(source, resume):
+    source.sales(sale("A_1", 0, dept_id="7"), sale("A_2", 0, deptId="7"), sale("A_1", 0, dept_id="8"), sale("A_3", 0))
+    assert rows_of(resume("dept_hourly_sales_stream"), "dept_id", "sub_orders", "total_order_num") == [
+        ("-1", 1, 1), ("7", 2, 1),
+    ]

@@ -10,13 +10,15 @@ from pyspark import cloudpickle
 
 from tests import topic_files
 from tests.compare import rows_of
-from tests.made_up import at, header_payment, line_payment
+from tests.made_up import at, header_payment, line_payment, sale
 from tillstream import Settings
+from tillstream.plans.paid_feed import route_by_key_hash
 from tillstream.sinks.kafka import writer_options
 from tillstream.sources import kafka
 from tillstream.sources.tables import CHANGE_FEEDS, FEEDS, HEADER_FEED, LINE_FEED, PAID_FEED
 from tillstream.streaming.hourly_sales import hourly_sales_stream
 from tillstream.streaming.paid_lines import paid_lines_from_commits, paid_lines_stream
+from tillstream.streaming.whole_orders import whole_orders_stream
 
 
 @pytest.fixture
@@ -60,19 +62,35 @@ def test_topics_are_read_from_a_groups_commits(spark, source, output, broker):
     assert published(broker) == ["B_1"]
 
 
+def test_keyed_messages_carry_their_key_and_partition(spark, source, broker):
+    settings = Settings(kafka_servers=str(broker))
+    source.sales((2, sale("hello_2", 0)), (1, sale("hello_1", 0)))
+    pay(broker, "hello")
+    route_by_key_hash(spark, source.path, settings=settings)
+    whole_orders_stream(spark, source.path, settings=settings)
+    routed, [order] = (
+        [json.loads(line) for line in (broker / f"{topic}-{99162322 % 32}").read_text().splitlines()]
+        for topic in (settings.routed_topic, settings.order_topic)
+    )
+    assert [(key, json.loads(value)) for key, value in routed] == [("hello", sale(f"hello_{n}", 0)) for n in "12"]
+    assert (order[0], json.loads(order[1])["lines"]) == ("hello", [line_payment("hello_1", 0)["data"]])
+
+
 def test_options():
-    settings = Settings(kafka_servers="broker:9092", line_topic="lines", kafka_partitions=3, start="latest")
+    settings = Settings(kafka_servers="broker:9092", line_topic="lines", kafka_partitions=("lines=3",), start="latest")
     assert kafka.reader_options(LINE_FEED, settings) == {
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "lines", "startingOffsets": "latest",
     }
     from_commits = kafka.reader_options(LINE_FEED, settings, {1: 42})["startingOffsets"]
     assert json.loads(from_commits) == {"lines": {"0": -1, "1": 42, "2": -1}}
-    assert writer_options(settings)["kafka.max.request.size"] == "10485760"
+    uncounted = kafka.reader_options(HEADER_FEED, settings, {1: 42})["startingOffsets"]
+    assert json.loads(uncounted) == {HEADER_FEED: {"0": -1, "1": 42}}
+    assert writer_options("lines", settings)["kafka.max.request.size"] == "10485760"
 
 
 def test_further_options_reach_the_reader_and_the_writer():
     settings = Settings(kafka_servers="broker:9092", kafka_options=("kafka.client.id=team=sales",))
-    for options in (kafka.reader_options(LINE_FEED, settings), writer_options(settings)):
+    for options in (kafka.reader_options(LINE_FEED, settings), writer_options("lines", settings)):
         assert options["kafka.client.id"] == "team=sales"
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import remembered, rows_of
 from tests.made_up import at, change, header_payment, line_payment, opening, sale
 from tillstream import Settings, read_table
 from tillstream.plans.hourly_sales import orders_to_hourly_sales
@@ -190,14 +190,25 @@ def test_unreadable_lookups_fail_the_delivery_and_lose_nothing(source, resume):
     assert ids(resume(), "store_code") == ["first delivery"]
 
 
-def test_a_sub_order_is_forgotten_after_the_memory_although_it_kept_repeating(source, resume):
-    memory = 10
+def test_a_sub_order_is_published_again_as_soon_as_its_memory_has_ended(spark, source, output, resume):
     pay(source, "A_1", 0)
-    started = time.monotonic()
-    while len(ids(resume(memory_seconds=memory))) == 1:
-        assert time.monotonic() - started < 12 * memory
-        pay(source, "A_1", 0)
-    assert time.monotonic() - started >= memory
+    pay(source, "B_1", 0)
+    resume(memory_seconds=2)
+    time.sleep(3)
+    pay(source, "A_1", 0)
+    assert ids(resume(memory_seconds=2)) == ["A_1", "A_1", "B_1"]
+    assert remembered(spark, f"{output}/checkpoints/publish") == ["A_1"]
+
+
+def test_a_suppressed_repeat_does_not_prolong_the_memory(source, resume):
+    pay(source, "A_1", 0)
+    resume()
+    published = time.monotonic()
+    pay(source, "A_1", 0)
+    assert ids(resume()) == ["A_1"]
+    pay(source, "A_1", 0)
+    resume(stages=("changes", "join"))
+    assert ids(resume(stages=("publish",), memory_seconds=int(time.monotonic() - published))) == ["A_1", "A_1"]
 
 
 def test_saved_progress_wins_over_later_commits(spark, source, output):

@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import os
 import re
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_of, rows_scanned
 from tillstream.operators.lookups import MAX_BROADCAST_BYTES, CurrentLookups
 from tillstream.operators.payments import sift_payments
 from tillstream.operators.ranking import first_per, last_per, top_per
@@ -14,9 +15,13 @@ from tillstream.operators.window_join import window_join
 from tillstream.plans.hourly_sales import hourly_sales_backfill, orders_to_hourly_sales
 from tillstream.plans.offsets import feed_offset_gaps
 from tillstream.session import configured
+from tillstream.settings import DEFAULTS
+from tillstream.sinks.output import Output
 from tillstream.sources.lookups import dimensions, read_entries
 from tillstream.sources.sales import MESSAGE_FIELDS, decode_sales
 from tillstream.sources.tables import CHANGE_FEEDS, PAID_FEED, read_feed
+from tillstream.streaming import lookups as live_lookups
+from tillstream.streaming.lookups import MAX_CACHED_BYTES, LiveLookups
 
 # Thresholds at which a few thousand rows behave as gigabytes do.
 IN_MINIATURE = {
@@ -76,12 +81,37 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, sample):
         assert "SortMergeJoin(skew=true)" in plan()
 
 
-def test_a_small_delivery_filters_a_large_dimension_before_any_shuffle(spark, sample, written_plans):
-    with configured(spark, {MAX_BROADCAST_BYTES: "1000"}):
-        CurrentLookups(read_entries(spark, sample)).narrowed_to(spark.sql("SELECT '1' AS item_id"), brand="item_id")
-    assert re.findall("Exchange hashpartitioning|BroadcastHashJoin", written_plans[-1]) == [
-        "Exchange hashpartitioning", "BroadcastHashJoin",
-    ]
+@pytest.mark.parametrize("options", [{}, {MAX_CACHED_BYTES: "0"}])
+def test_a_stream_reads_the_bulk_load_again_only_once_its_files_have_changed(spark, source, output, options):
+    lookups, lines = LiveLookups(source.path, Output(spark, output), DEFAULTS), spark.sql("VALUES '1', '2'").toDF("id")
+
+    def brands() -> list[tuple]:
+        with configured(spark, options):
+            return rows_of(lookups.for_rows(lines, brand="id").attach(lines, brand="id"))
+
+    source.lookups({"t_item_bc1": "a"})
+    assert brands() == [("1", "a"), ("2", None)]
+    source.lookups({"t_item_bc2": "b"})
+    assert brands() == [("1", "a"), ("2", "b")]
+    # The file is deliberately corrupted, at first in a way that its size and time do not show.
+    file = max(source.folder.glob("lookup_entries.parquet/*"))
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert brands() == [("1", "a"), ("2", "b")]
+    file.touch()
+    with pytest.raises(Exception, match="lookup_entries"):
+        brands()
+
+
+def test_a_small_delivery_reads_a_few_pages_of_large_lookups(spark, source, output, monkeypatch):
+    source.lookups({f"t_detail_expand_order{number}": "1.50" for number in range(500_000)})
+    lines, scanned = spark.sql("VALUES '77'").toDF("id"), []
+    monkeypatch.setattr(live_lookups, "materialize", lambda rows: scanned.append(rows_scanned(rows)) or rows)
+    with configured(spark, {MAX_CACHED_BYTES: "0"}):
+        lookups = LiveLookups(source.path, Output(spark, output), DEFAULTS).for_rows(lines, adjustment="id")
+    assert rows_of(lookups.attach(lines, adjustment="id")) == [("77", "1.50")]
+    assert 0 < sum(scanned) <= 25_000
 
 
 def test_one_orders_burst_of_lines_is_split_in_the_batch_join(spark):

@@ -11,11 +11,17 @@ from tillstream.operators.lookups import MAX_BROADCAST_BYTES
 from tillstream.operators.slicing import MIN_SLICE_ROWS
 from tillstream.session import configured
 from tillstream.specs import has_spec
+from tillstream.streaming.lookups import MAX_CACHED_BYTES
 
 each_job = pytest.mark.parametrize("name", list(filter(has_spec, JOBS)))
 
 # What a job falls back on when keys are hot and nothing is small enough to broadcast.
-AS_IF_HUGE = {MIN_SLICE_ROWS: "3", MAX_BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {
+    MIN_SLICE_ROWS: "3",
+    MAX_BROADCAST_BYTES: "-1",
+    MAX_CACHED_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="module")

@@ -1,26 +1,37 @@
 """The whole-store replay against a dictionary that takes one command at a time."""
 
+import re
 from datetime import timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import store_commands
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import command
 from tillstream import read_table
+from tillstream.operators.slicing import MIN_SLICE_ROWS
 from tillstream.operators.store import KINDS
 from tillstream.plans.keyed_store import keyed_conditional_write, keyed_store_replay, keyed_store_snapshot
+from tillstream.session import configured
 from tillstream.sources.commands import ARGUMENTS
 
+CENT = Decimal("0.01")
+
+
+def is_amount(text: str) -> bool:
+    return bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text)) and abs(Decimal(text)) < 10**15
+
 
 class PlainStore:
     def __init__(self):
         self.keys: dict[str, dict] = {}
 
     def reply(self, issued_at, store_key, op, member_key, text_value, amount, ttl_seconds, seq) -> str | None:
-        self.keys = {key: held for key, held in self.keys.items() if (held["until"] or issued_at) >= issued_at}
+        if store_key in self.keys and (self.keys[store_key]["until"] or issued_at) < issued_at:
+            del self.keys[store_key]
         held = self.keys.get(store_key)
         until = None if ttl_seconds is None else issued_at + timedelta(seconds=ttl_seconds)
         member = member_key if "member_key" in ARGUMENTS[op] else None
@@ -45,10 +56,9 @@ class PlainStore:
 
         self.keys[store_key] = {"kind": KINDS[op], "until": until or (held and held["until"]), "members": members}
         if op.endswith("incr"):
-            try:
-                members[member] = f"{Decimal(members.get(member, 0)) + amount:.2f}"
-            except ArithmeticError:
+            if not is_amount(members.get(member, "0")):
                 return "NOT_A_NUMBER"
+            members[member] = f"{Decimal(members.get(member, 0)).quantize(CENT, ROUND_HALF_UP) + amount:.2f}"
             return members[member]
         members[member] = text_value if op == "hset" else f"{amount:.2f}" if op == "zadd" else None
         return str(int(not known))
@@ -66,15 +76,38 @@ def is_command(row: dict) -> bool:
     return row["op"] in ARGUMENTS and all(row[name] is not None for name in ("store_key", *ARGUMENTS[row["op"]]))
 
 
-def test_replies_and_contents_equal_a_plain_store(spark, source, output, slicing):
-    rows = store_commands(Random(7), 1200)
-    source.add("store_commands", rows)
+def assert_equals_a_plain_store(replies, output: str, rows: list[dict]) -> None:
     commands = {(row["issued_at"], row["seq"]): row for row in filter(is_command, rows)}
     store = PlainStore()
     expected = [(seq, store.reply(**commands[issued_at, seq])) for issued_at, seq in sorted(commands)]
+    assert_same_rows(rows_of(replies, "seq", "reply"), expected)
+    assert_same_rows(rows_of(read_table(replies.sparkSession, f"{output}/store")), store.contents(max(commands)[0]))
+
+
+@pytest.fixture
+def plays(monkeypatch, spark) -> list[list[str]]:
+    """The columns that each pass through Python is given."""
+    given, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def recording(frame, *arguments):
+        given.append(frame.columns)
+        return map_in_arrow(frame, *arguments)
 
-    assert_same_rows(rows_of(keyed_store_replay(spark, source.path, output), "seq", "reply"), expected)
-    assert_same_rows(rows_of(read_table(spark, f"{output}/store")), store.contents(clock=max(commands)[0]))
+    monkeypatch.setattr(frame_type, "mapInArrow", recording)
+    return given
+
+
+def test_replies_and_contents_equal_a_plain_store(spark, source, output, slicing):
+    rows = store_commands(Random(7), 1200)
+    source.add("store_commands", rows)
+    assert_equals_a_plain_store(keyed_store_replay(spark, source.path, output), output, rows)
+
+
+def test_the_sample_log_whose_keys_change_kind(spark, data_dir, output):
+    rows = pq.read_table(data_dir / "sf0.01" / "mixed_store_commands.parquet").to_pylist()
+    replies = keyed_store_replay(spark, str(data_dir / "sf0.01"), output, log="mixed_store_commands")
+    assert_equals_a_plain_store(replies, output, rows)
 
 
 def test_an_emptied_collection_frees_its_key_for_another_kind(spark, source):
@@ -89,13 +122,14 @@ def test_an_emptied_collection_frees_its_key_for_another_kind(spark, source):
     assert rows_of(keyed_store_snapshot(spark, source.path)) == [("k", "value", None, "2.50", None)]
 
 
-def test_members_that_come_and_go_do_not_cost_a_pass_each(spark, source, written_plans):
-    # Until the first removal is known to end the deadline, every later removal seems to empty the set.
-    source.commands(command(0, "sadd", member="a", ttl=5), command(1, "srem", member="a"))
-    source.commands(command(2, "sadd", member="stays"))
-    source.commands(*[command(second, op, member="b") for second in range(10, 30) for op in ("sadd", "srem")])
+def test_members_and_kinds_that_come_and_go_take_one_pass(spark, source, plays):
+    turns = ("sadd", "srem", "hset", "hdel") * 9
+    source.commands(*[command(second, op, member="a", text="1", ttl=5) for second, op in enumerate(turns)])
+    source.commands(command(36, "sadd", member="stays"))
+    source.commands(*[command(second, op, member="b") for second in range(50, 70) for op in ("sadd", "srem")])
     assert rows_of(keyed_store_snapshot(spark, source.path)) == [("k", "set", "stays", None, None)]
-    assert sum("MapInArrow" in plan for plan in written_plans) <= 3
+    [columns] = plays
+    assert not {"text_value", "amount"} & set(columns)
 
 
 def test_the_largest_score_can_still_be_incremented(spark, source):
@@ -104,12 +138,14 @@ def test_the_largest_score_can_still_be_incremented(spark, source):
     assert rows_of(keyed_store_snapshot(spark, source.path), "value") == [("10000000000000000.00",)]
 
 
-def test_a_contended_lock_that_is_never_released(spark, source, slicing):
-    source.commands(*[command(second, "setnx", text=str(second), ttl=6) for second in range(40)])
-    writes = keyed_conditional_write(spark, source.path)
-    assert rows_of(writes, "seq", "reply", "value_after") == [
-        (second + 1, "-1" if second % 7 else "OK", str(second - second % 7)) for second in range(40)
-    ]
+@pytest.mark.parametrize("partitions", [1, 2, 6])
+def test_a_lock_that_is_never_released_takes_no_more_passes_for_more_slices(spark, source, plays, partitions):
+    source.commands(*[command(second, "setnx", text=str(second), ttl=6) for second in range(200)])
+    with configured(spark, {MIN_SLICE_ROWS: "3", "spark.sql.shuffle.partitions": str(partitions)}):
+        assert rows_of(keyed_conditional_write(spark, source.path), "seq", "reply", "value_after") == [
+            (second + 1, "-1" if second % 7 else "OK", str(second - second % 7)) for second in range(200)
+        ]
+    assert len(plays) <= 6 and not any("text_value" in columns for columns in plays)
 
 
 @pytest.mark.parametrize("job", [keyed_store_replay, keyed_store_snapshot])

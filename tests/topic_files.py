@@ -54,6 +54,9 @@ class _Writer(DataSourceWriter):
         self.topic = topic
 
     def write(self, rows) -> WriterCommitMessage:
-        with self.topic.open("a") as file:
-            file.writelines(f"{row.value}\n" for row in rows)
+        """A message that names its partition goes, with its key, to a file of that partition."""
+        for row in rows:
+            routed = "partition" in row.asDict()
+            with open(f"{self.topic}-{row.partition}" if routed else self.topic, "a") as file:
+                print(json.dumps([row.key, row.value]) if routed else row.value, file=file)
         return WriterCommitMessage()

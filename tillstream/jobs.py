@@ -19,7 +19,18 @@ from tillstream.plans import (
     reconciliation,
     sales_reports,
 )
-from tillstream.streaming import alerts, changes, dedup, drills, net_sales, panes, refiring, sales_boards
+from tillstream.streaming import (
+    alerts,
+    changes,
+    dedup,
+    drills,
+    net_sales,
+    panes,
+    readers,
+    refiring,
+    sales_boards,
+    whole_orders,
+)
 from tillstream.streaming import hourly_sales as live_hourly_sales
 from tillstream.streaming import keyed_store as live_keyed_store
 from tillstream.streaming import lookups as live_lookups
@@ -31,7 +42,7 @@ _BATCH = (
 )
 _STREAMING = (
     live_paid_lines, live_hourly_sales, net_sales, sales_boards, changes, live_lookups, panes, refiring, alerts,
-    dedup, live_keyed_store, drills,
+    dedup, whole_orders, readers, live_keyed_store, drills,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

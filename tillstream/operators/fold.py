@@ -2,20 +2,20 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tillstream
 from tillstream.operators.slicing import SLICE
 from tillstream.operators.timeline import Timeline
+from tillstream.shipping import ship_package
 from tillstream.storage import materialize
 
-_RUN = "_run"
+_PARALLEL_GUESSES = 3
 
 
 @dataclass(frozen=True)
@@ -29,40 +29,40 @@ class Machine:
 
 
 def fold(timeline: Timeline, machine: Machine) -> Timeline:
-    """Add the machine's state after each row, as one column per field."""
-    # Tasks carry the step function with them, so executors do not need this package installed.
-    cloudpickle.register_pickle_by_value(tillstream)
+    """Each row's keys, order and inputs, and the machine's state after it. No other column goes to Python."""
+    ship_package(timeline.whole.sparkSession)
     keys, order = timeline.keys, timeline.order
-    whole = _play(timeline.whole, keys, order, machine, {})
+    needed = list(dict.fromkeys([*keys, *order, *machine.inputs]))
+    whole = _play(timeline.whole.select(needed), keys, order, machine, {})
     if timeline.sliced is None:
         return Timeline(keys, order, whole)
-    sliced = materialize(timeline.sliced.withColumn(_RUN, F.to_json(F.struct(*keys, SLICE))))
-    entries = _entry_states(sliced, timeline, machine)
-    return Timeline(keys, order, whole, _play(sliced, [_RUN], order, machine, entries).drop(_RUN))
+    sliced = materialize(timeline.sliced.select(*needed, SLICE))
+    entries = _entry_states(sliced, keys, order, machine)
+    return Timeline(keys, order, whole, _play(sliced, [*keys, SLICE], order, machine, entries))
 
 
-def _entry_states(sliced: DataFrame, timeline: Timeline, machine: Machine) -> dict[tuple, tuple]:
-    """The state in which each slice of a hot key starts.
+def _entry_states(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], machine: Machine) -> dict[tuple, tuple]:
+    """The state in which each slice of a hot key starts, by key and slice. Only one state per slice is collected.
 
-    All slices are played at once from a guess, and those whose predecessor ended in another state are played
-    again. Every pass settles at least one more slice per key. Two passes are usual, because a single row that
-    resets the machine makes a slice's end independent of its start. Only one state per slice is collected.
+    All slices are played at once, each from the end that its predecessor had the time before. That usually settles
+    in two passes, because one row that resets the machine makes a slice's end independent of its start. A key whose
+    slices keep depending on one another, like a lock that only ever expires, is played through once instead.
     """
-    end = F.max_by(F.struct(*StructType.fromDDL(machine.state).names), F.struct(*timeline.order))
+    place = [*keys, SLICE]
+    end = F.max_by(F.struct(*StructType.fromDDL(machine.state).names), F.struct(*order))
+
+    def handed_on(played: DataFrame) -> dict[tuple, tuple]:
+        ends = {row[:-1]: tuple(row[-1]) for row in played.groupBy(place).agg(end).collect()}
+        return {later: ends[earlier] for earlier, later in pairwise(sorted(ends)) if earlier[:-1] == later[:-1]}
+
     entries: dict[tuple, tuple] = {}
-    ends: dict[tuple, tuple[str, tuple]] = {}
-    unsettled = sliced
-    while True:
-        played = _play(unsettled, [_RUN], timeline.order, machine, entries)
-        for *place, run, state in played.groupBy(*timeline.keys, SLICE, _RUN).agg(end).collect():
-            ends[tuple(place)] = (run, tuple(state))
-        places = sorted(ends)
-        handed_on = {ends[b][0]: ends[a][1] for a, b in zip(places, places[1:]) if a[:-1] == b[:-1]}
-        wrong = [run for run, state in handed_on.items() if entries.get((run,), machine.initial) != state]
-        if not wrong:
+    for _ in range(_PARALLEL_GUESSES):
+        guessed, entries = entries, handed_on(_play(sliced, place, order, machine, entries))
+        unsettled = {at[:-1] for at, state in entries.items() if guessed.get(at, machine.initial) != state}
+        if not unsettled:
             return entries
-        entries = {(run,): state for run, state in handed_on.items()}
-        unsettled = sliced.where(F.col(_RUN).isin(wrong))
+    chained = sliced.sparkSession.createDataFrame(list(unsettled), sliced.select(*keys).schema)
+    return entries | handed_on(_play(sliced.join(F.broadcast(chained), list(keys)), keys, order, machine, {}))
 
 
 def _play(

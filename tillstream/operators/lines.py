@@ -1,6 +1,6 @@
 """What became of each order and order line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import amount_or_zero
@@ -35,6 +35,10 @@ def line_events(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def outcome() -> list[Column]:
+    """Aggregates for a line's first ``payment`` and last ``state``. They can be merged with events in any order."""
+    return [F.min("payment").alias("payment"), F.max("state").alias("state")]
+
+
 def line_outcomes(events: DataFrame) -> DataFrame:
-    """Each line's first ``payment`` and last ``state``. Outcomes can be merged with further events in any order."""
-    return events.groupBy("sub_order_id").agg(F.min("payment").alias("payment"), F.max("state").alias("state"))
+    return events.groupBy("sub_order_id").agg(*outcome())

@@ -1,7 +1,5 @@
 """Resolving ids in the lookup key space, as it is now or as it was at a moment of each row."""
 
-from __future__ import annotations
-
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,19 +37,6 @@ class CurrentLookups:
         [sizes] = entries.agg(*[F.zeroifnull(F.sum(F.when(in_dimension(name), size))) for name in PREFIXES]).collect()
         self.bytes = dict(zip(PREFIXES, sizes))
 
-    def narrowed_to(self, rows: DataFrame, **ids: str) -> CurrentLookups:
-        """These lookups with the large dimensions cut down to the ids in ``rows``.
-
-        One delivery of a stream asks for few ids. Narrowed, it scans a large dimension instead of shuffling it.
-        """
-        large = [name for names in _by_id_column(ids).values() if not self._fit_broadcast(names) for name in names]
-        if not large:
-            return self
-        keys = F.array(*[lookup_key(name, ids[name]) for name in large])
-        asked = materialize(rows.select(F.explode(keys).alias("lookup_key")).distinct())
-        found = materialize(self.entries.where(in_dimension(*large)).distinct().join(asked, "lookup_key", "left_semi"))
-        return CurrentLookups(self.entries.where(~in_dimension(*large)).unionByName(found))
-
     def attach(self, rows: DataFrame, **ids: str) -> DataFrame:
         for id_column, names in _by_id_column(ids).items():
             values = dimensions(self.entries, *names).withColumnRenamed("lookup_id", id_column)

@@ -49,10 +49,10 @@ def sift_payments(records: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return sift(decode_changes(records, *_PARSED_FIELDS), _flat_columns(), is_payment(settings))
 
 
-def flat_changes(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """All well-formed changes in the shape of payments, plus ``sub_order_status`` and ``is_payment``."""
+def sift_changes(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """All records in the shape of ``sift_payments``, plus ``sub_order_status`` and ``is_payment``."""
     columns = [*_flat_columns(), data_field("sub_order_status"), is_payment(settings).alias("is_payment")]
-    return accepted(sift(decode_changes(records, *_PARSED_FIELDS), columns))
+    return sift(decode_changes(records, *_PARSED_FIELDS), columns)
 
 
 def _flat_columns() -> list[Column | str]:

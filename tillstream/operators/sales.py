@@ -9,7 +9,6 @@ from tillstream.frames import union_all
 from tillstream.functions.numbers import money_total
 from tillstream.functions.times import parse_time
 from tillstream.operators.ranking import first_arrivals, first_per
-from tillstream.operators.watermarks import distinct_within
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.tables import ARRIVAL_ORDER
 
@@ -54,16 +53,13 @@ def order_totals(sales: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def live_sales_figures(orders: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+def live_sales_figures(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep ``lines`` and the sales figures current from a stream of ``order_totals``.
 
     A stream cannot count distinct values, and a set per key would put a whole hour in one state row. Instead
     each order adds one marker row when it is first seen, and the markers are counted. A sale of any age updates
-    its key. Orders are remembered for ever unless ``forget_orders_seconds`` is set; one that returns after that
-    counts again.
+    its key, so orders are remembered for ever.
     """
-    seen = orders.select(*keys, "order_id")
-    forget_after = settings.forget_orders_seconds
-    markers = distinct_within(seen, forget_after) if forget_after else seen.dropDuplicates()
+    markers = orders.select(*keys, "order_id").dropDuplicates()
     rows = union_all([orders.drop("order_id"), markers])
     return rows.groupBy(*keys).agg(F.sum("lines").alias("lines"), *sales_figures(orders=F.count("order_id")))

@@ -8,14 +8,13 @@ cleared by a delete, an overwrite or its deadline.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import union_all
 from tillstream.functions.numbers import parse_amount
 from tillstream.operators.fold import Machine, fold
 from tillstream.operators.keyed import by_key
 from tillstream.operators.ranking import last_per
-from tillstream.operators.timeline import Timeline, latest, previous, running_count, running_sum
+from tillstream.operators.timeline import Timeline, following, latest, previous, running_count, running_sum
 from tillstream.sources.commands import COMMAND_ORDER
-from tillstream.storage import materialize
+from tillstream.storage import materialize, release
 
 ACCEPTED = "OK"
 REFUSED = "-1"
@@ -38,92 +37,84 @@ REMOVALS = ("srem", "hdel")
 # Commands that restore earlier contents have neither time nor seq. They sort first, and so fall in FIRST_LIFE.
 PLAY_ORDER = (*COMMAND_ORDER, "member_key")
 FIRST_LIFE = -(2**63)
+_NEVER = 2**63 - 1
 
 
-def _step(state: tuple, op: str, now: int | None, until: int | None, empties: bool) -> tuple:
-    """A key's kind and deadline after a command, whether the command applied, and whether the key was cleared."""
-    kind, expiry = state[:2]
+def _step(state: tuple, op: str, now: int | None, until: int | None, turn: int, undone_in: int) -> tuple:
+    """A key's kind and deadline after a command, whether the command applied, and whether the key was cleared.
+
+    A collection that loses its last member is gone. Its members need not be held to see that coming: each write
+    says in which turn a removal will undo it, and the key keeps the latest of those turns.
+    """
+    kind, expiry, empty_in = state[:3]
     cleared = now is not None and expiry is not None and now > expiry
     if cleared:
-        kind = expiry = None
+        kind = expiry = empty_in = None
 
     if op == "del":
-        applied = kind is not None
-        kind, expiry, cleared = None, None, True
-    elif op in OVERWRITES:
-        applied = op == "set" or (kind is None) == (op == "setnx")
-        if applied:
-            kind, expiry, cleared = "value", until, True
+        return None, None, None, kind is not None, True
+    if op in OVERWRITES:
+        if op == "set" or (kind is None) == (op == "setnx"):
+            return "value", until, _NEVER, True, True
     elif op in READS or op in REMOVALS:
-        applied = kind == KINDS[op]
-        if applied and empties:
-            kind = expiry = None
-    else:
-        applied = kind in (None, KINDS[op])
-        if applied:
-            kind, expiry = KINDS[op], expiry if until is None else until
-    return kind, expiry, applied, cleared
+        if kind == KINDS[op]:
+            return (None, None, None, True, cleared) if turn == empty_in else (kind, expiry, empty_in, True, cleared)
+    elif kind in (None, KINDS[op]):
+        return KINDS[op], expiry if until is None else until, max(empty_in or 0, undone_in), True, cleared
+    return kind, expiry, empty_in, False, cleared
 
 
 _PRESENCE = Machine(
     _step,
-    inputs=("op", "now", "until", "empties"),
-    state="kind string, expiry long, applied boolean, cleared boolean",
-    initial=(None, None, False, False),
+    inputs=("op", "now", "until", "turn", "undone_in"),
+    state="kind string, expiry long, empty_in long, applied boolean, cleared boolean",
+    initial=(None, None, None, False, False),
 )
 
 
 def conditional_writes(commands: DataFrame) -> DataFrame:
     """The ``reply`` to each ``setnx`` and ``setxx``, and the value that its key held afterwards."""
-    decided = _decide(by_key(commands).derive(empties=F.lit(False)))
-    writes = decided.scan(standing=latest(F.expr("if(applied, text_value, NULL)"))).where("op IN ('setnx', 'setxx')")
-    return writes.rows.select(
+    decided = _decide(by_key(commands.drop("text_value")).derive(turn=F.lit(0), undone_in=F.lit(_NEVER)))
+    writes = decided.scan(holder=latest(F.expr("if(applied, seq, NULL)"))).where("op IN ('setnx', 'setxx')")
+    values = commands.selectExpr("seq AS holder", "text_value").distinct()
+    return writes.rows.join(materialize(values), "holder", "left").select(
         "seq",
         "store_key",
         "op",
         F.when(F.col("applied"), ACCEPTED).otherwise(REFUSED).alias("reply"),
-        F.expr("nvl2(kind, standing, NULL)").alias("value_after"),
+        F.expr("nvl2(kind, text_value, NULL)").alias("value_after"),
     )
 
 
 def play(commands: DataFrame) -> DataFrame:
-    """Add to each distinct command what it did to its key.
+    """What each distinct command did to its key. Texts and amounts have no say in that, and are left out.
 
     ``applied`` says whether it took effect, and ``kind`` and ``expiry`` describe the key after it. ``life`` is
     the seq at which the key was last cleared, ``growth`` the change in its number of members and ``size`` that number.
-
-    A collection that loses its last member is gone, and its deadline with it. That feeds sizes back into
-    presence, so commands are played again with the emptying removals marked, until the marks stop changing; they
-    settle from the first command onward. An emptying does not end a life, so a wrong mark loses no members and
-    does not cause the next. Nothing carries across a ``del``, so only the stretches between deletes in which a mark
-    changed are played again.
     """
-    settled = []
-    stretch = ["store_key", "stretch"]
-    life = latest(F.expr("if(cleared, seq, NULL)"))
-    marked = commands.withColumn("empties", F.lit(False))
-    decided = (
-        _decide(Timeline.of(marked, ["store_key"], PLAY_ORDER, like=marked).distinct())
-        .scan(life=life, stretch=previous(F.expr("if(op = 'del', seq, NULL)")))
-        .derive(stretch=F.coalesce("stretch", F.lit(FIRST_LIFE)))
+    bare = commands.select("store_key", *PLAY_ORDER, "op", "deadline")
+    next_removals = {op: following(F.when(F.col("op") == op, F.col("turn"))) for op in REMOVALS}
+    undone_in = F.expr("CASE WHEN op = 'sadd' THEN srem WHEN op IN ('hset', 'hincr') THEN hdel END")
+    foreseen = (
+        Timeline.of(bare, ["store_key"], PLAY_ORDER, like=bare)
+        .distinct()
+        .scan(turn=running_count())
+        .scan(within=["member_key"], **next_removals)
+        .derive(undone_in=F.coalesce(undone_in, F.lit(_NEVER)))
     )
-    while True:
-        counted = _count_members(decided.derive(life=F.coalesce("life", "stretch")))
-        played = materialize(counted.rows.drop("now", "until", "cleared", "was_member"))
-        revised = materialize(played.where("empties != emptied").select(*stretch).distinct())
-        if revised.isEmpty():
-            return union_all([*settled, played]).drop("stretch", "deadline", "empties", "emptied")
-        settled.append(played.join(revised, stretch, "left_anti"))
-        unsettled = played.join(revised, stretch, "left_semi")
-        marked = unsettled.selectExpr(*commands.columns, "stretch", "emptied AS empties")
-        decided = _decide(Timeline.of(marked, stretch, PLAY_ORDER, like=marked)).scan(life=life)
+    decided = _decide(foreseen).scan(life=latest(F.expr("if(cleared, seq, NULL)")))
+    counted = _count_members(decided.derive(life=F.coalesce("life", F.lit(FIRST_LIFE))))
+    effects = ["applied", "kind", "expiry", "life", "growth", "size"]
+    return materialize(counted.rows.select("store_key", *PLAY_ORDER, "op", *effects))
 
 
-def with_values(played: DataFrame) -> DataFrame:
-    """Add to each played command the ``value``, as text, of the key, field or score that it addresses.
+def play_with_values(commands: DataFrame) -> DataFrame:
+    """``play``, and for each command the ``value``, as text, of the key, field or score that it addresses.
 
     An increment of text that is not a number leaves the text as it is and has ``not_a_number`` set.
     """
+    played = play(commands)
+    arguments = commands.select("seq", "text_value", "amount").distinct()
     op = F.col("op")
     resets = F.col("applied") & op.isin(*OVERWRITES, "hset", "zadd", *REMOVALS)
     text = F.coalesce("text_value", F.col("amount").cast("string"))
@@ -132,7 +123,7 @@ def with_values(played: DataFrame) -> DataFrame:
     increment = F.when(F.col("applied") & op.isin(*INCREMENTS), F.col("amount"))
     start = F.when(F.isnull("written.text"), 0).otherwise(F.col("written.number"))
     summed = (
-        Timeline.of(played, ["store_key"], COMMAND_ORDER, like=played)
+        Timeline.of(played.join(arguments, "seq"), ["store_key"], COMMAND_ORDER, like=played)
         .scan(within=["life", "member_key"], written=latest(written), resets=running_count(resets))
         .scan(within=["life", "member_key", "resets"], added=running_sum(increment))
     )
@@ -140,7 +131,9 @@ def with_values(played: DataFrame) -> DataFrame:
         "value": F.when(F.col("applied"), F.coalesce((start + F.col("added")).cast("string"), "written.text")),
         "not_a_number": increment.isNotNull() & start.isNull(),
     })
-    return materialize(valued.drop("written", "resets", "added", "text_value", "amount"))
+    valued = materialize(valued.drop("written", "resets", "added", "text_value", "amount"))
+    release(played)
+    return valued
 
 
 def replies(valued: DataFrame) -> DataFrame:
@@ -187,16 +180,12 @@ def surviving_writes(played: DataFrame, keys: DataFrame) -> DataFrame:
 
 def contents(valued: DataFrame) -> DataFrame:
     """One row per value, member or field in the store at the time of the last command."""
-    keys = materialize(living_keys(valued, latest_time(valued)))
+    clock = valued.agg(F.max(F.unix_micros("issued_at"))).first()[0]
+    keys = materialize(living_keys(valued, clock))
     expires_at = F.timestamp_micros("expiry").alias("expires_at")
     return surviving_writes(valued, keys).select("store_key", "kind", "member_key", "value", expires_at)
 
 
-def latest_time(commands: DataFrame) -> int | None:
-    """The store's clock after these commands, in microseconds."""
-    return commands.agg(F.max(F.unix_micros("issued_at"))).first()[0]
-
-
 def _decide(commands: Timeline) -> Timeline:
     return fold(commands.derive(now=F.unix_micros("issued_at"), until=F.unix_micros("deadline")), _PRESENCE)
 
@@ -208,7 +197,6 @@ def _count_members(decided: Timeline) -> Timeline:
         decided.scan(within=["life", "member_key"], was_member=previous(is_member))
         .derive(growth=F.zeroifnull(is_member - F.zeroifnull("was_member")))
         .scan(within=["life"], size=running_sum("growth"))
-        .derive(emptied=removal & (F.col("size") == 0))
     )
 
 

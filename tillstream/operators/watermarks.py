@@ -1,28 +1,18 @@
-"""Bounding the state of streams, by event time or by the wall clock."""
+"""Bounding the state of streams by event time."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from tillstream.functions.times import plus_seconds
+
+# Two thousand Gregorian years.
+EVENT_TIME_SHIFT_SECONDS = 730_485 * 86_400
 
 
 def watermarked(rows: DataFrame, time: Column | str, delay_seconds: int) -> DataFrame:
     """Add ``event_time``, with a watermark that trails its newest value by the delay.
 
     Spark's first watermark is the epoch, so an earlier time would be late before the stream has seen anything.
-    ``event_time`` raises such times to the day after the epoch; results should use the true time.
+    ``event_time`` is therefore the time 2,000 years on. Order, distances and hours are those of the true times.
     """
-    event_time = F.greatest(time, F.timestamp_seconds(F.lit(86400)))
+    event_time = plus_seconds(time, EVENT_TIME_SHIFT_SECONDS)
     return rows.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_seconds} seconds")
-
-
-def distinct_within(rows: DataFrame, seconds: int) -> DataFrame:
-    """Each row of a stream once, and again only after ``seconds`` of wall-clock time; repeats do not prolong that.
-
-    Spark forgets a row once the watermark, which trails the clock by the delay, is another delay past it; hence half
-    the time. The clock is read per delivery, so a row is forgotten with the first delivery after its time is up.
-    """
-    return (
-        rows.withColumn("clock", F.current_timestamp())
-        .withWatermark("clock", f"{seconds * 1000 // 2} milliseconds")
-        .dropDuplicatesWithinWatermark(rows.columns)
-        .drop("clock")
-    )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.functions.times import hour_start
 from tillstream.functions.windows import SlidingWindows
 from tillstream.operators.payments import header_payments, line_payments
 from tillstream.operators.timeline import Timeline, following, previous, running_max, running_sum
@@ -22,7 +21,6 @@ __all__ = [
     "unmatched_paid_changes",
     "window_size_recall",
     "late_change_audit",
-    "join_state_profile",
 ]
 
 
@@ -164,28 +162,3 @@ def late_change_audit(spark: SparkSession, source: str, settings: Settings = DEF
         .select("topic", "record_id", "order_id", "modified_at", "newest_seen_at")
         .withColumns({"behind_seconds": newest - own, "verdict": verdict})
     )
-
-
-def join_state_profile(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many payments the live join has to hold at each hour's peak, to size its state before changing the lateness.
-
-    A payment is held from its own time until its last window is ``lateness_seconds`` old. One row per topic and
-    hour in which any is taken in or released. The running job also keeps each header once per salt.
-    """
-    second, payments = F.unix_seconds("modified_at"), F.col("count")
-    released = SlidingWindows.of(settings).last_end(second) + settings.lateness_seconds
-    edges = F.array(F.struct(second, payments.alias("change")), F.struct(released, (-payments).alias("change")))
-    moves = (
-        read_payments(spark, source, settings, *CHANGE_FEEDS)
-        .groupBy("topic", "modified_at")
-        .count()
-        .select("topic", F.inline(edges).alias("second", "change"))
-        .groupBy("topic", "second")
-        .agg(F.sum("change").alias("change"), F.expr("sum(greatest(change, 0)) AS taken_in"))
-    )
-    levels = Timeline.of(moves, ["topic"], ["second"]).scan(held=running_sum("change")).rows
-    # The level before a move counts for the move's hour too, unless the hour only just began.
-    highest = F.expr("if(second % 3600 = 0, held, greatest(held, held - change))")
-    return levels.groupBy("topic", hour_start(F.timestamp_seconds("second")).alias("hour_start")).agg(
-        F.sum("taken_in").alias("payments"), F.max(highest).alias("peak_held")
-    )

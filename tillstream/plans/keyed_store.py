@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import in_range
 from tillstream.operators import keyed, store
 from tillstream.sinks.output import Output
-from tillstream.sources.commands import ARGUMENTS, read_commands
+from tillstream.sources.commands import ARGUMENTS, COMMAND_LOG, read_commands
+from tillstream.storage import release
 
 __all__ = [
     "keyed_latest_value",
@@ -143,26 +144,30 @@ def keyed_point_reads(spark: SparkSession, source: str) -> DataFrame:
     return keyed.point_reads(read_commands(spark, source, "get", "hget", "set", "hset", "hdel", "del"))
 
 
-def keyed_store_replay(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def keyed_store_replay(
+    spark: SparkSession, source: str, output: str | None = None, log: str = COMMAND_LOG
+) -> DataFrame:
     """Rebuild the whole store, and the reply to every command, with all kinds of value and expiry acting together.
 
     Replaces the table ``replies``, which is returned, and the table ``store``: one row per value, member or field
-    that is alive at the time of the last command.
+    that is alive at the time of the last command. ``log`` names the table of commands, if there are several stores.
     """
     out = Output(spark, output)
-    played = _play_all(spark, source)
+    played = _play_all(spark, source, log)
     out.save("store", store.contents(played))
-    return out.save("replies", store.replies(played))
+    replies = out.save("replies", store.replies(played))
+    release(played)
+    return replies
 
 
-def keyed_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
+def keyed_store_snapshot(spark: SparkSession, source: str, log: str = COMMAND_LOG) -> DataFrame:
     """Every value, member and field alive at the time of the last command, with its key's kind and deadline.
 
     These are the final contents that ``keyed_store_replay`` writes, without the replies: enough to load a new store
     or to compare with the live one.
     """
-    return store.contents(_play_all(spark, source))
+    return store.contents(_play_all(spark, source, log))
 
 
-def _play_all(spark: SparkSession, source: str) -> DataFrame:
-    return store.with_values(store.play(read_commands(spark, source, *ARGUMENTS)))
+def _play_all(spark: SparkSession, source: str, log: str) -> DataFrame:
+    return store.play_with_values(read_commands(spark, source, *ARGUMENTS, log=log))

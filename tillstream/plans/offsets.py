@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.operators.timeline import Timeline, previous, running_max
-from tillstream.sources.offsets import COMMIT_ORDER, PARTITION, committed_offsets
-from tillstream.sources.tables import FEEDS, read_input, read_positions
+from tillstream.settings import DEFAULTS, Settings
+from tillstream.sources.offsets import COMMIT_ORDER, PARTITION, committed_offsets, read_commits
+from tillstream.sources.tables import FEEDS, read_positions
 from tillstream.storage import materialize
 
 __all__ = ["feed_start_positions", "consumer_group_lag", "feed_offset_gaps"]
 
 
-def feed_start_positions(spark: SparkSession, source: str) -> DataFrame:
+def feed_start_positions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where a reader would start in every partition under each start mode, and how much it would have to read.
 
     One row per topic, partition and mode: "earliest", "latest", and "group:NAME" for each group that has committed in
@@ -20,7 +21,7 @@ def feed_start_positions(spark: SparkSession, source: str) -> DataFrame:
     choosing ``Settings.start``.
     """
     records = read_positions(spark, source, *FEEDS)
-    committed = committed_offsets(read_input(spark, source, "consumer_commits"))
+    committed = committed_offsets(read_commits(spark, source, settings))
     fixed_modes = spark.range(1).select(F.explode(F.lit(list(FEEDS))).alias("topic"))
     fixed_modes = fixed_modes.withColumn("start_mode", F.explode(F.lit(["earliest", "latest"])))
     modes = fixed_modes.unionByName(committed.select("topic", "start_mode").distinct())
@@ -41,13 +42,13 @@ def feed_start_positions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def consumer_group_lag(spark: SparkSession, source: str) -> DataFrame:
+def consumer_group_lag(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each reader group was behind at every commit, and which commits moved back and so cause repeats.
 
     One row per commit. ``end_offset`` is the end of its partition at that moment, null if nothing had arrived yet,
     and ``offsets_behind`` is never negative. ``rewound`` compares with the group's previous commit in that partition.
     """
-    commits = read_input(spark, source, "consumer_commits")
+    commits = read_commits(spark, source, settings)
     in_turn = Timeline.of(commits, ["group_name", *PARTITION], COMMIT_ORDER, like=commits)
     compared = in_turn.scan(previous_offset=previous("next_offset")).rows
 

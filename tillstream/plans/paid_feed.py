@@ -11,6 +11,7 @@ from tillstream.functions.times import plus_seconds
 from tillstream.operators.sales import SCOPE_FIELDS, in_scope
 from tillstream.operators.timeline import Timeline, running_count
 from tillstream.settings import DEFAULTS, Settings
+from tillstream.sinks import kafka
 from tillstream.sinks.output import Output
 from tillstream.sources.sales import MESSAGE_FIELDS, decode_sales, read_sales
 from tillstream.sources.tables import ARRIVAL_ORDER, PAID_FEED, read_feed
@@ -37,11 +38,13 @@ def paid_feed_archive(
     )
 
 
-def route_by_key_hash(spark: SparkSession, source: str, output: str | None = None, partitions: int = 32) -> DataFrame:
+def route_by_key_hash(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, partitions: int = 32
+) -> DataFrame:
     """Republish the paid lines by a hash of the order id, so that each order's lines share a partition.
 
     Replaces the table ``routed``: key and unchanged payload in one folder per partition, with offsets that count
-    from 0 in arrival order.
+    from 0 in arrival order. If Kafka is set up, they also go to those partitions of ``Settings.routed_topic``.
     """
     sales = (
         read_sales(spark, source)
@@ -51,6 +54,11 @@ def route_by_key_hash(spark: SparkSession, source: str, output: str | None = Non
     numbered = Timeline.of(sales, ["target_partition"], ARRIVAL_ORDER).scan(number=running_count()).rows
     routed = numbered.withColumn("target_offset", F.col("number") - 1).drop("number")
     saved = Output(spark, output).save("routed", routed, partition_by=["target_partition"])
+    if settings.kafka_servers:
+        # Only a single producer can keep a partition's order.
+        in_order = saved.repartition(partitions, "target_partition").sortWithinPartitions("target_offset")
+        messages = in_order.selectExpr("order_id AS key", "payload AS value", "target_partition AS partition")
+        kafka.publish(messages, settings.routed_topic, settings)
     return saved.select("record_id", "order_id", "key_hash", "target_partition", "target_offset")
 
 

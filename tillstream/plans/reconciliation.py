@@ -9,7 +9,7 @@ from tillstream.functions.times import hour_key, parse_time, utc_date
 from tillstream.operators.enrichment import DEPARTMENT_FIELDS, LINE_LOOKUPS, enrich
 from tillstream.operators.lines import current_rows
 from tillstream.operators.lookups import current_lookups
-from tillstream.operators.payments import flat_changes, line_payments
+from tillstream.operators.payments import line_payments, sift_changes
 from tillstream.operators.ranking import first_per
 from tillstream.operators.sales import in_scope, unusable_reason
 from tillstream.operators.window_join import join_paid_lines
@@ -18,6 +18,7 @@ from tillstream.settings import DEFAULTS, Settings
 from tillstream.sources.changes import CHANGE_ORDER
 from tillstream.sources.lookups import lookup_key
 from tillstream.sources.tables import CHANGE_FEEDS, HEADER_FEED, LINE_FEED, read_feed
+from tillstream.sources.validation import accepted
 from tillstream.storage import materialize
 
 __all__ = ["paid_line_funnel", "paid_line_lookup_trace", "hourly_sales_restated"]
@@ -75,7 +76,7 @@ def hourly_sales_restated(spark: SparkSession, source: str, settings: Settings =
     *moved* if its order's payment time now lies in another hour. ``published_sale`` is the revenue of
     ``orders_to_hourly_sales``; less what was withdrawn or moved out, plus what moved in, it gives ``restated_sale``.
     """
-    changes = materialize(flat_changes(read_feed(spark, source, *CHANGE_FEEDS), settings))
+    changes = materialize(accepted(sift_changes(read_feed(spark, source, *CHANGE_FEEDS), settings)))
     published = (
         enrich(join_paid_lines(changes.where("is_payment"), settings), current_lookups(spark, source, settings))
         .where(unusable_reason().isNull() & in_scope(settings))

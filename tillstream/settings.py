@@ -19,8 +19,7 @@ class Settings:
     window_seconds: int = _setting(5, "length of the windows in which a header and a line must meet")
     slide_seconds: int = _setting(2, "distance between the starts of those windows")
     lateness_seconds: int = _setting(1800, "how far behind the newest event a record may arrive")
-    memory_seconds: int = _setting(72 * 3600, "how long a published sub-order or a placed order is remembered")
-    forget_orders_seconds: int = _setting(0, "how long live sales figures remember a counted order; 0 for ever")
+    memory_seconds: int = _setting(72 * 3600, "how long a published sub-order is remembered")
     payment_timeout_seconds: int = _setting(1800, "how long a new order may stay unpaid")
     open_status: str = _setting("1", "the sub_order_status of a line that awaits payment")
     paid_status: str = _setting("4", "the sub_order_status of a paid line")
@@ -30,6 +29,8 @@ class Settings:
     lookup_table: str = _setting("", "a table kept by a lookup merge job, to use instead of the bulk-loaded lookups")
 
     start: str = _setting("earliest", "where a new stream starts: earliest, latest or group:NAME")
+    commit_group: str = _setting("", "a reader group under which the stream commits the offsets it has read")
+    commit_log: str = _setting("", "a folder of commits to use and add to, instead of the source's table")
     trigger_seconds: int = _setting(0, "seconds between deliveries; 0 reads what is available and stops")
     stages: tuple[str, ...] = _setting((), "run only these stages of a streaming job, instead of all")
     feed_folder: str = _setting("", "the folder to stream from, if it is not the source folder")
@@ -37,11 +38,13 @@ class Settings:
     join_salts: int = _setting(4, "tasks that share one order's burst of lines in a streaming join")
 
     kafka_servers: str = _setting("", "brokers to stream from and publish to, instead of folders")
-    kafka_partitions: int = _setting(32, "partitions per topic, needed to start from a group's commits")
+    kafka_partitions: tuple[str, ...] = _setting((), "each topic's partitions as TOPIC=NUMBER, for a group's start")
     records_per_delivery: int = _setting(0, "most records of a topic in one delivery; 0 for no limit")
     header_topic: str = _setting("order_header_feed", "the Kafka topic of order changes")
     line_topic: str = _setting("order_line_feed", "the Kafka topic of order-line changes")
     paid_topic: str = _setting("paid_line_feed", "the Kafka topic of paid lines")
+    routed_topic: str = _setting("routed_paid_lines", "the Kafka topic of paid lines routed by order")
+    order_topic: str = _setting("whole_orders", "the Kafka topic of whole orders")
     kafka_options: tuple[str, ...] = _setting((), "further options of Spark's Kafka connector, each as NAME=VALUE")
     jdbc_url: str = _setting("", "a database to hold the hourly sales, instead of a folder")
     jdbc_table: str = _setting("hourly_sales", "the hourly sales table in that database")
@@ -59,8 +62,8 @@ class Settings:
             raise ValueError(f"start must be earliest, latest or group:NAME, not {self.start!r}")
         if self.join_salts < 1:
             raise ValueError("join_salts must be at least 1")
-        if not all("=" in option for option in (*self.kafka_options, *self.jdbc_options)):
-            raise ValueError("kafka_options and jdbc_options must be written as NAME=VALUE")
+        if not all("=" in option for option in (*self.kafka_partitions, *self.kafka_options, *self.jdbc_options)):
+            raise ValueError("kafka_partitions, kafka_options and jdbc_options must be written as NAME=VALUE")
 
     @classmethod
     def load(cls, path: str | None = None, **overrides: Any) -> Settings:

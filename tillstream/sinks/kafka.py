@@ -8,15 +8,15 @@ from tillstream.sources import kafka
 MAX_REQUEST_BYTES = 10 * 1024 * 1024
 
 
-def writer_options(settings: Settings) -> dict[str, str]:
+def writer_options(topic: str, settings: Settings) -> dict[str, str]:
     return {
         "kafka.bootstrap.servers": settings.kafka_servers,
         "kafka.max.request.size": str(MAX_REQUEST_BYTES),
-        "topic": settings.paid_topic,
+        "topic": topic,
         **named_values(settings.kafka_options),
     }
 
 
-def publish(messages: DataFrame, settings: Settings) -> None:
-    """Send column ``value`` to the paid-line topic, at least once. ``key`` and ``partition`` are optional."""
-    messages.write.format(kafka.FORMAT).options(**writer_options(settings)).mode("append").save()
+def publish(messages: DataFrame, topic: str, settings: Settings) -> None:
+    """Send column ``value`` to a topic, at least once. ``key`` and ``partition`` are optional."""
+    messages.write.format(kafka.FORMAT).options(**writer_options(topic, settings)).mode("append").save()

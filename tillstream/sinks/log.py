@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from tillstream.storage import Folder, OwnFolder
 
+_PREFIX = "delivery="
+
 
 class Log:
     """One folder per delivery. A delivery appears whole or not at all, and a replay of it adds nothing."""
@@ -17,19 +19,26 @@ class Log:
 
     def append(self, rows: DataFrame, delivery: int) -> OwnFolder | None:
         """Returns the delivery's new folder, or None if it had been written before."""
-        name = f"delivery={delivery:08d}"
-        if (self.folder / name).exists():
+        if (self.folder / _name(delivery)).exists():
             return None
-        with self.folder.adding(name) as draft:
+        with self.folder.adding(_name(delivery)) as draft:
             rows.select(*self.schema.names).write.save(draft.path, self.file_format)
         return draft
 
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.load(
-            self.folder.path, self.file_format, self.schema, recursiveFileLookup=True
-        )
+    def deliveries(self) -> list[int]:
+        """The numbers of the deliveries in the log, in order."""
+        return [int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX)]
+
+    def read(self, *deliveries: int) -> DataFrame:
+        """The rows of the given deliveries, or of all."""
+        paths = [(self.folder / _name(delivery)).path for delivery in deliveries] or self.folder.path
+        return self.folder.spark.read.load(paths, self.file_format, self.schema, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         return self.folder.spark.readStream.load(
             self.folder.path, self.file_format, self.schema, recursiveFileLookup=True
         )
+
+
+def _name(delivery: int) -> str:
+    return f"{_PREFIX}{delivery:08d}"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import plus_seconds
-from tillstream.sources.tables import read_input
+from tillstream.sources.tables import SCHEMAS
 
+COMMAND_LOG = "store_commands"
 COMMAND_ORDER = ("issued_at", "seq")
 
 # Each operation and the arguments it cannot do without. Every one also needs a store_key.
@@ -45,5 +46,5 @@ def valid_commands(log: DataFrame, *ops: str) -> DataFrame:
     return log.where(complete).select("store_key", *COMMAND_ORDER, "op", *arguments, deadline)
 
 
-def read_commands(spark: SparkSession, source: str, *ops: str) -> DataFrame:
-    return valid_commands(read_input(spark, source, "store_commands"), *ops)
+def read_commands(spark: SparkSession, source: str, *ops: str, log: str = COMMAND_LOG) -> DataFrame:
+    return valid_commands(spark.read.schema(SCHEMAS[COMMAND_LOG]).parquet(f"{source}/{log}.parquet"), *ops)

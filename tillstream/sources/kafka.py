@@ -23,12 +23,17 @@ def stream_topic(
 
 
 def reader_options(feed: str, settings: Settings, committed: Mapping[int, int] | None = None) -> dict[str, str]:
-    """Source options for a feed's topic. With ``committed`` offsets, other partitions start at their end."""
+    """Source options for a feed's topic. With ``committed`` offsets, other partitions start at their end.
+
+    The connector must be told of every partition. Unless the settings give the topic's number, the highest one with
+    a commit is taken for the last.
+    """
     topics = {HEADER_FEED: settings.header_topic, LINE_FEED: settings.line_topic, PAID_FEED: settings.paid_topic}
     start = settings.start
     if committed is not None:
-        offsets = dict.fromkeys(range(settings.kafka_partitions), _PARTITION_END) | dict(committed)
-        start = json.dumps({topics[feed]: offsets})
+        partitions = int(named_values(settings.kafka_partitions).get(topics[feed], max(committed, default=-1) + 1))
+        offsets = dict.fromkeys(range(partitions), _PARTITION_END) | dict(committed)
+        start = json.dumps({topics[feed]: offsets}) if offsets else "latest"
     options = {
         "kafka.bootstrap.servers": settings.kafka_servers,
         "subscribe": topics[feed],

@@ -10,6 +10,8 @@ from tillstream.settings import Settings
 from tillstream.sinks.table import read_table
 from tillstream.sources.tables import read_input
 
+ENTRIES = "lookup_entries"
+
 # Each dimension's key prefix. The id follows the prefix directly.
 PREFIXES = {
     "adjustment": "t_detail_expand_order",
@@ -36,13 +38,17 @@ def in_dimension(*names: str) -> Column:
 def dimensions(entries: DataFrame, *names: str) -> DataFrame:
     """Dimensions that share their ids as one table: ``lookup_id``, which is unique, and each ``<name>_value``."""
     ids = [F.when(in_dimension(name), F.substr("lookup_key", F.lit(len(PREFIXES[name]) + 1))) for name in names]
-    values = [F.max(F.when(in_dimension(name), F.col("lookup_value"))).alias(f"{name}_value") for name in names]
-    return entries.where(in_dimension(*names)).groupBy(F.coalesce(*ids).alias("lookup_id")).agg(*values)
+    values = {f"{name}_value": F.when(in_dimension(name), F.col("lookup_value")) for name in names}
+    rows = entries.where(in_dimension(*names)).withColumns({"lookup_id": F.coalesce(*ids), **values})
+    if len(names) == 1:
+        # Equal keys are copies, and distinct rows, unlike the greatest of some texts, are found without a sort.
+        return rows.select("lookup_id", *values).distinct()
+    return rows.groupBy("lookup_id").agg(*[F.max(name).alias(name) for name in values])
 
 
 def read_entries(spark: SparkSession, source: str) -> DataFrame:
     """The key space as it was bulk-loaded."""
-    return read_input(spark, source, "lookup_entries")
+    return read_input(spark, source, ENTRIES)
 
 
 def read_current_entries(spark: SparkSession, source: str, settings: Settings) -> DataFrame:

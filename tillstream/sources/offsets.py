@@ -1,12 +1,23 @@
 """Read positions in the feeds' partitions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.settings import Settings
+from tillstream.sources.tables import SCHEMAS, read_input
+
+COMMITS = "consumer_commits"
 PARTITION = ["topic", "partition_no"]
 COMMIT_ORDER = ("committed_at", "commit_id")
 
 
+def read_commits(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    """The readers' commits: the log that the settings name, or else the source's table."""
+    if settings.commit_log:
+        return spark.read.schema(SCHEMAS[COMMITS]).parquet(settings.commit_log, recursiveFileLookup=True)
+    return read_input(spark, source, COMMITS)
+
+
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Each group's ``start_offset`` per partition: its last commit, even if an earlier one was higher."""
     start_mode = F.concat(F.lit("group:"), "group_name").alias("start_mode")

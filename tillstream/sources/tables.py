@@ -46,6 +46,13 @@ def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
 
+def file_summary(spark: SparkSession, source: str, table: str) -> tuple[int, str]:
+    """The bytes of a table's files, and a fingerprint that changes when any of them does. None is opened."""
+    files = spark.read.load(f"{source}/{table}.parquet", "binaryFile", recursiveFileLookup=True)
+    fingerprint = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
+    return tuple(files.agg(F.zeroifnull(F.sum("length")), fingerprint).first())
+
+
 def stream_input(spark: SparkSession, source: str, table: str, files_per_delivery: int = 0) -> DataFrame:
     """An input table as a stream. If it is a folder, files added later become further deliveries."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)

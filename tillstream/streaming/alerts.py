@@ -1,14 +1,13 @@
 """Live alerts for what should have arrived and did not.
 
-Both jobs are outer joins of streams: Spark emits a row without a partner once the watermark shows that none can
-come any more.
+In both jobs a row waits in Spark's state until the watermark shows that its counterpart cannot come any more.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.operators.orders import first_events, order_events, paid_in_time
+from tillstream.operators.orders import order_events, paid_in_time
 from tillstream.operators.watermarks import watermarked
 from tillstream.operators.window_join import window_join
 from tillstream.settings import DEFAULTS, Settings
@@ -58,46 +57,49 @@ def unpaid_order_timeouts_stream(
 ) -> DataFrame:
     """Append to the log ``unpaid_orders`` each order not paid within the timeout of being placed.
 
-    An alert waits out the allowed lateness as well, and a later payment or delete does not withdraw it. An order
-    is remembered for ``memory_seconds``, so inserting it again within that time raises no second alert.
+    An alert waits out the allowed lateness as well, and a later payment or delete does not withdraw it. Each order's
+    first opening and first payment are remembered for ever, so inserting it again never raises another alert.
     """
     out = Output(spark, output)
-    events = order_events(open_feeds(source, out, settings, HEADER_FEED), "shop_id")
-    handover = Handover(out, "order_events", events.schema)
+    orders = _known_orders(order_events(open_feeds(source, out, settings, HEADER_FEED), "shop_id"))
+    handover = Handover(out, "known_orders", orders.select("order_id", "opening", "paid_at", "waits_from").schema)
 
-    def summarize(delivered: DataFrame, delivery: int) -> None:
-        orders = first_events(delivered).withColumn("opening", F.when(~paid_in_time(settings), F.col("opening")))
-        # The newest event may have been summarized away. A payment of no order carries its time instead.
-        clock = delivered.selectExpr("'' AS order_id", "max(greatest(opening.modified_at, paid_at)) AS paid_at")
-        handover.append(union_all([orders, clock]), delivery)
+    def hand_over(changed: DataFrame, delivery: int) -> None:
+        news = changed.where(F.expr("just_opened OR opening.modified_at < waits_from") | paid_in_time(settings))
+        # A row of no order tells the time, which the newest event sets even if it is no news.
+        handover.append(union_all([news, changed.agg(F.max("newest").alias("waits_from"))]), delivery)
 
-    unpaid = _unanswered_openings(handover.stream(), settings)
+    unpaid = _unpaid_when_due(handover.stream(), settings)
     alerts = out.log("unpaid_orders", unpaid.schema)
-    # Both sides of the join come from one feed, so the side that is further ahead tells the time.
-    one_clock = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
     run(
         out,
         settings,
-        Stage("order_events", events, summarize, writes=handover),
-        Stage("unpaid_orders", unpaid, alerts.append, reads=handover, options=one_clock),
+        Stage("known_orders", orders, hand_over, "update", writes=handover),
+        Stage("unpaid_orders", unpaid, alerts.append, reads=handover),
     )
     return alerts.read()
 
 
-def _unanswered_openings(events: DataFrame, settings: Settings) -> DataFrame:
-    """The openings that meet neither a payment in time nor an earlier opening of the same order."""
-    openings = events.where("opening IS NOT NULL").selectExpr("order_id", "opening", "opening.modified_at AS time")
-    payments = events.where("paid_at IS NOT NULL").selectExpr("order_id", "paid_at AS time")
-    waiting = watermarked(openings, "time", settings.lateness_seconds).alias("waiting")
-    answers = watermarked(union_all([openings, payments]), "time", settings.lateness_seconds).alias("answer")
-    answered = F.expr(f"""
-        answer.order_id = waiting.order_id
-        AND answer.event_time >= waiting.event_time - INTERVAL {settings.memory_seconds} SECONDS
-        AND answer.event_time <= waiting.event_time + INTERVAL {settings.payment_timeout_seconds} SECONDS
-        AND (answer.opening IS NULL OR answer.opening < waiting.opening)
-    """)
+def _known_orders(events: DataFrame) -> DataFrame:
+    """Each order's first ``opening`` and ``paid_at``. It ``waits_from`` the opening that was delivered first."""
+    known = events.withColumn("delivered_at", F.current_timestamp()).groupBy("order_id").agg(
+        F.min("opening").alias("opening"),
+        F.min("paid_at").alias("paid_at"),
+        F.min(F.expr("nvl2(opening, struct(delivered_at, opening.modified_at AS time), NULL)")).alias("opened"),
+        F.max(F.greatest("opening.modified_at", "paid_at")).alias("newest"),
+        F.max("delivered_at").alias("now"),
+    )
+    return known.selectExpr("*", "opened.time AS waits_from", "opened.delivered_at = now AS just_opened")
+
+
+def _unpaid_when_due(orders: DataFrame, settings: Settings) -> DataFrame:
+    """All news of an order has the same event time, so it meets in one group, which comes out once."""
+    wait = settings.payment_timeout_seconds + settings.lateness_seconds + 1
     return (
-        waiting.join(answers, answered, "left")
-        .where("answer.order_id IS NULL")
-        .selectExpr("waiting.order_id", "waiting.opening.shop_id", "waiting.time AS created_at")
+        watermarked(orders, "waits_from", wait)
+        .groupBy("order_id", "event_time")
+        # A plain min of structs would sort, and Spark 4.1 fails to cache such a delivery.
+        .agg(F.array_min(F.collect_set("opening")).alias("opening"), F.min("paid_at").alias("paid_at"))
+        .where(F.isnotnull("opening") & ~paid_in_time(settings))
+        .selectExpr("order_id", "opening.shop_id", "opening.modified_at AS created_at")
     )

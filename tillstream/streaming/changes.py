@@ -11,8 +11,8 @@ from tillstream.sinks.output import Output
 from tillstream.sources.changes import CHANGE_ORDER, data_field, data_fields, decode_changes, decode_whole_changes
 from tillstream.sources.tables import CHANGE_FEEDS, LINE_FEED
 from tillstream.sources.validation import accepted, sift
-from tillstream.streaming.feeds import open_feeds
-from tillstream.streaming.runner import intake_stage, run
+from tillstream.streaming.feeds import intake_stage, open_feeds
+from tillstream.streaming.runner import run
 
 __all__ = ["change_log_landing_stream", "order_lines_mirror_stream"]
 
@@ -31,7 +31,7 @@ def change_log_landing_stream(
     decoded = decode_whole_changes(open_feeds(source, out, settings, *CHANGE_FEEDS))
     sifted = sift(decoded.withColumn("changed_fields", sorted_list(F.map_keys("updata"))), [*summary, "data", "updata"])
     log = out.log("change_log", accepted(sifted).schema)
-    run(out, settings, intake_stage("change_log", sifted, out, log.append))
+    run(out, settings, intake_stage("change_log", sifted, source, out, settings, log.append))
     return log.read().select("topic", "record_id", *summary)
 
 
@@ -56,7 +56,7 @@ def order_lines_mirror_stream(
     def merge(changes: DataFrame, delivery: int) -> None:
         table.upsert(last_per(changes, ["sub_order_id"], CHANGE_ORDER), delivery)
 
-    run(out, settings, intake_stage("order_lines", sifted, out, merge))
+    run(out, settings, intake_stage("order_lines", sifted, source, out, settings, merge))
     return table.read().where("tp != 'DELETE'").select(
         "sub_order_id", "order_id", "item_id", "sub_order_status", "buy_count", "total_price", "modified_at",
         "record_id",

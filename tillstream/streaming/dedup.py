@@ -10,6 +10,8 @@ from tillstream.sinks.output import Output
 from tillstream.sources.tables import ARRIVAL_ORDER
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_sales
+from tillstream.streaming.handover import Handover
+from tillstream.streaming.memory import Progress, remembering_stage
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["sub_order_dedup_stream"]
@@ -21,27 +23,39 @@ def sub_order_dedup_stream(
     """Pass a sub-order's sale unless one passed less than ``memory_seconds`` before it, by arrival time.
 
     Suppressed sales do not prolong the memory. Passed payloads are appended unchanged to the log
-    ``passed_sales``. The memory is the table ``remembered`` rather than per-key stream state, which would send
-    all copies of a sub-order through one task. Returns the passed sales, numbered per sub-order.
+    ``passed_sales``. A sub-order asks the memory once per delivery, however many copies it has, and is released
+    once the arrivals have moved past its time. Returns the passed sales, numbered per sub-order.
     """
     out = Output(spark, output)
     sales = open_sales(source, out, settings, "sub_order_id").where("sub_order_id != ''")
     sales = sales.select("record_id", "sub_order_id", "arrived_at", "total_price", "payload")
-    log = out.log("passed_sales", sales.schema)
-    memory = out.table("remembered", "sub_order_id string, until long", ["sub_order_id"])
-    clock = F.unix_micros("arrived_at")
-    until = clock + settings.memory_seconds * 1_000_000
-
-    def let_through(arrivals: DataFrame, delivery: int) -> None:
-        known = materialize(memory.read(matching=arrivals.select("sub_order_id"), before=delivery))
-        free = arrivals.join(known, "sub_order_id", "left").where(F.isnull("until") | (clock >= F.col("until")))
-        passed = _passing(free.select("sub_order_id", *ARRIVAL_ORDER), clock, until)
+    log, progress = out.log("passed_sales", sales.schema), Progress(out, ARRIVAL_ORDER)
+    handover = Handover(out, "arrivals", sales.withColumn("asked_at", F.col("arrived_at")).schema)
+    clock, memory = F.unix_micros("arrived_at"), settings.memory_seconds * 1_000_000
+
+    def ask(arrivals: DataFrame, delivery: int) -> None:
+        # As of the delivery's start, because a sub-order whose time ends within it still suppresses until then.
+        asked_at = F.timestamp_micros(F.lit(progress.advance(arrivals, delivery).before + 1))
+        questions = arrivals.select("sub_order_id").distinct().withColumn("asked_at", asked_at)
+        handover.append(union_all([arrivals, questions]), delivery)
+
+    def let_through(delivered: DataFrame, delivery: int) -> DataFrame:
+        arrivals = delivered.where("record_id IS NOT NULL").select(*sales.columns)
+        known = delivered.groupBy("sub_order_id").agg(*[F.max(name).alias(name) for name in ("since", "asked_at")])
+        free = arrivals.join(materialize(known), "sub_order_id")
+        free = free.where(F.isnull("since") | (clock >= F.unix_micros("since") + memory))
+        passed = _passing(free.select("sub_order_id", *ARRIVAL_ORDER, "asked_at"), clock, clock + memory)
         log.append(arrivals.join(passed, "record_id", "left_semi"), delivery)
-        now = arrivals.agg(F.max(clock)).first()[0]
-        renewed = passed.groupBy("sub_order_id").agg(F.max(until).alias("until"))
-        memory.upsert(renewed, delivery, keep=F.col("until") > now)
+        # A sale of no sub-order tells the time, in case the newest sale was suppressed.
+        newest = delivered.selectExpr("'' AS sub_order_id", "arrived_at", "asked_at")
+        return union_all([passed, newest]).groupBy("sub_order_id").agg(
+            F.max("arrived_at").alias("since"), F.max(F.greatest("arrived_at", "asked_at")).alias("noted_at")
+        )
 
-    run(out, settings, Stage("passed_sales", sales, let_through))
+    deciding = remembering_stage(
+        "passed_sales", out, handover, "sub_order_id", F.col("asked_at"), settings.memory_seconds, let_through
+    )
+    run(out, settings, Stage("arrivals", sales, ask, writes=handover), deciding)
     # A sub-order has at most one row here per memory period.
     pass_no = F.row_number().over(Window.partitionBy("sub_order_id").orderBy(*ARRIVAL_ORDER))
     return log.read().drop("payload").withColumn("pass_no", pass_no)

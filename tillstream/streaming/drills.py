@@ -4,7 +4,7 @@ The job really stops, and its second run starts anew from the saved progress. Gi
 not been used before. What it returns is also saved there, as the table ``drill_result``.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from tillstream.frames import union_all
 from tillstream.functions.times import parse_time
 from tillstream.settings import DEFAULTS, Settings
+from tillstream.sinks.commits import start_offsets
 from tillstream.sinks.hourly import open_hourly_table
 from tillstream.sinks.output import Output
-from tillstream.sources.tables import CHANGE_FEEDS, PAID_FEED, SCHEMAS, read_input
+from tillstream.sources.offsets import COMMITS, PARTITION, committed_offsets, end_offsets, read_commits
+from tillstream.sources.tables import CHANGE_FEEDS, FEEDS, PAID_FEED, SCHEMAS, read_input, read_positions
+from tillstream.storage import materialize
 from tillstream.streaming.hourly_sales import hourly_sales_stream
 from tillstream.streaming.paid_lines import paid_lines_stream
+from tillstream.streaming.readers import group_reader_stream
 
-__all__ = ["paid_lines_restart", "hourly_sales_restart"]
+__all__ = ["paid_lines_restart", "hourly_sales_restart", "group_commits_stream"]
 
 # Unless the caller names another moment: the peak of a flash sale, when the most payments are half-joined.
 _STOP_AT = "2024-03-08 20:30:00"
@@ -34,7 +38,9 @@ def paid_lines_restart(
     for its counterpart survives the stop, and that no sub-order is published by both runs.
     """
     out = Output(spark, output)
-    first, both = _run_twice(paid_lines_stream, source, out, settings, stop_at, *CHANGE_FEEDS)
+    settings = _rehearsal(settings, out)
+    runs = _two_runs(source, out, stop_at, *CHANGE_FEEDS)
+    first, both = (paid_lines_stream(spark, source, out.folder.path, settings) for _ in runs)
     lines = both.join(first.selectExpr("sub_order_id", "1 AS run_no"), "sub_order_id", "left").selectExpr(
         "sub_order_id", "coalesce(run_no, 2) AS run_no", "order_id", "pay_time", "deal_price", "cid1"
     )
@@ -50,29 +56,60 @@ def hourly_sales_restart(
     the stop keeps its totals, and that an order seen by both runs counts once.
     """
     out = Output(spark, output)
-    open_hourly_table(out, _rehearsal(settings, out), initial=read_input(spark, source, "stored_hour_totals"))
-    tables = _run_twice(hourly_sales_stream, source, out, settings, stop_at, PAID_FEED)
-    numbered = [table.select(F.lit(run_no).alias("run_no"), "*") for run_no, table in enumerate(tables, 1)]
-    return out.save("drill_result", union_all(numbered))
+    settings = _rehearsal(settings, out)
+    open_hourly_table(out, settings, initial=read_input(spark, source, "stored_hour_totals"))
+    tables = [
+        hourly_sales_stream(spark, source, out.folder.path, settings).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no in _two_runs(source, out, stop_at, PAID_FEED)
+    ]
+    return out.save("drill_result", union_all(tables))
+
+
+def group_commits_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    stop_at: str = "2024-03-14 00:00:00",
+    group: str = "audit",
+    topics: Sequence[str] = FEEDS,
+) -> DataFrame:
+    """Let a fresh ``group_reader_stream`` take over from a stopped one, with nothing to go by but its commits.
+
+    Run 1 sees the records that arrived before ``stop_at``, and run 2 sees all. Each has a folder of its own, and both
+    commit to the drill's copy of ``consumer_commits``. Returns for each run and each partition that it saw where the
+    run started, what it committed last and how many records it read.
+    """
+    out = Output(spark, output)
+    settings = replace(_rehearsal(settings, out), commit_log=(out.folder / COMMITS).path)
+
+    def report(run_no: int) -> DataFrame:
+        own = Output(spark, (out.folder / f"run-{run_no}").path)
+        records = group_reader_stream(spark, source, own.folder.path, settings, group, topics)
+        committed = committed_offsets(read_commits(spark, source, settings).where(F.col("group_name") == group))
+        return materialize(
+            end_offsets(read_positions(spark, settings.feed_folder, *topics))
+            .join(union_all(start_offsets(own, topic).read() for topic in topics), PARTITION)
+            .join(committed.withColumnRenamed("start_offset", "next_offset"), PARTITION)
+            .join(records.groupBy(*PARTITION).agg(F.count("*").alias("records_read")), PARTITION, "left")
+            .select(F.lit(run_no).alias("run_no"), *PARTITION, "start_offset", "next_offset", "records_read")
+            .fillna({"records_read": 0})
+        )
+
+    return out.save("drill_result", union_all(map(report, _two_runs(source, out, stop_at, *topics))))
 
 
 def _rehearsal(settings: Settings, out: Output) -> Settings:
-    """Settings that keep a drill inside its output folder, away from live topics and databases."""
-    inbox = out.folder / "inbox"
-    return replace(
-        settings, feed_folder=inbox.path, start="earliest", trigger_seconds=0, kafka_servers="", jdbc_url=""
-    )
+    """Settings that keep a drill inside its output folder, away from live topics, databases and commits."""
+    away = dict.fromkeys(("kafka_servers", "jdbc_url", "commit_group", "commit_log"), "")
+    return replace(settings, feed_folder=(out.folder / "inbox").path, start="earliest", trigger_seconds=0, **away)
 
 
-def _run_twice(
-    job: Callable[..., DataFrame], source: str, out: Output, settings: Settings, stop_at: str, *topics: str
-) -> list[DataFrame]:
-    settings = _rehearsal(settings, out)
+def _two_runs(source: str, out: Output, stop_at: str, *topics: str) -> Iterator[int]:
+    """The numbers of the runs. Before each, the records that are due for it are added to the drill's inbox."""
     early = F.col("arrived_at") < parse_time(F.lit(stop_at))
-    results = []
     for run_no, due in enumerate((early, ~early), 1):
         for topic in topics:
             inbox = out.log(f"inbox/{topic}.parquet", SCHEMAS[topic])
             inbox.append(read_input(out.spark, source, topic).where(due), run_no)
-        results.append(job(out.spark, source, out.folder.path, settings))
-    return results
+        yield run_no

@@ -1,20 +1,23 @@
 """Opening the feeds as streams, from folders or from Kafka, at the position that the settings ask for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.operators.payments import payments_of
 from tillstream.operators.sales import SCOPE_FIELDS, in_scope
 from tillstream.settings import Settings
+from tillstream.sinks.commits import GroupCommits, start_offsets
 from tillstream.sinks.output import Output
 from tillstream.sources import kafka
-from tillstream.sources.commands import valid_commands
+from tillstream.sources.commands import COMMAND_LOG, valid_commands
 from tillstream.sources.lookups import valid_corrections
-from tillstream.sources.offsets import committed_offsets, from_offsets, resume_offsets
+from tillstream.sources.offsets import committed_offsets, from_offsets, read_commits, resume_offsets
 from tillstream.sources.sales import decode_sales
-from tillstream.sources.tables import PAID_FEED, read_input, read_positions, spread, stream_input
-from tillstream.sources.validation import well_formed
+from tillstream.sources.tables import PAID_FEED, read_positions, spread, stream_input
+from tillstream.sources.validation import accepted, rejected, well_formed
+from tillstream.streaming.handover import Handover
+from tillstream.streaming.runner import Deliver, Stage
 
 
 def open_feeds(source: str, out: Output, settings: Settings, *topics: str) -> DataFrame:
@@ -47,7 +50,7 @@ def open_sales_in_scope(source: str, out: Output, settings: Settings, *fields: s
 
 def open_commands(source: str, out: Output, settings: Settings, *ops: str) -> DataFrame:
     """The valid store commands with one of ``ops`` as a stream."""
-    log = stream_input(out.spark, settings.feed_folder or source, "store_commands", settings.files_per_delivery)
+    log = stream_input(out.spark, settings.feed_folder or source, COMMAND_LOG, settings.files_per_delivery)
     return valid_commands(log, *ops)
 
 
@@ -57,10 +60,36 @@ def open_corrections(source: str, out: Output, settings: Settings) -> DataFrame:
     return valid_corrections(log)
 
 
+def intake_stage(
+    name: str,
+    sifted: DataFrame,
+    source: str,
+    out: Output,
+    settings: Settings,
+    deliver: Deliver,
+    wanted: Column | bool = True,
+    writes: Handover | None = None,
+) -> Stage:
+    """A stage that logs malformed records to ``<name>_quarantine`` and delivers the ``wanted`` ones, parsing once.
+
+    With a ``commit_group`` it then commits the offsets of all the records, wanted or not.
+    """
+    quarantine = out.log(f"{name}_quarantine", rejected(sifted).schema)
+    commits = GroupCommits(source, out, settings) if settings.commit_group else None
+
+    def sort_out(records: DataFrame, delivery: int) -> None:
+        quarantine.append(rejected(records).hint("rebalance"), delivery)
+        deliver(accepted(records).where(F.lit(wanted)), delivery)
+        if commits:
+            commits.commit(records)
+
+    return Stage(name, sifted if commits else sifted.where(F.isnotnull("reason") | wanted), sort_out, writes=writes)
+
+
 def _stored_feed(source: str, out: Output, settings: Settings, topic: str) -> DataFrame:
     folder = settings.feed_folder or source
     records = stream_input(out.spark, folder, topic, settings.files_per_delivery).withColumn("topic", F.lit(topic))
-    starts = out.table(f"start_offsets/{topic}", "topic string, partition_no long, start_offset long")
+    starts = start_offsets(out, topic)
     if settings.start != "earliest" and not out.checkpoints.exists():
         committed = _committed(source, out, settings, topic)
         starts.replace(resume_offsets(read_positions(out.spark, folder, topic), committed))
@@ -77,5 +106,5 @@ def _committed(source: str, out: Output, settings: Settings, topic: str) -> Data
     """The offsets, one per partition, of the group to start from; None for the other start modes."""
     if not settings.start.startswith("group:"):
         return None
-    offsets = committed_offsets(read_input(out.spark, source, "consumer_commits"))
+    offsets = committed_offsets(read_commits(out.spark, source, settings))
     return offsets.where((F.col("start_mode") == settings.start) & (F.col("topic") == topic))

@@ -1,5 +1,7 @@
 """The second main job, hourly sales kept current, and its variants with bounded memory."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from tillstream.sinks.output import Output
 from tillstream.sources.sales import decode_sales, messages_as_records
 from tillstream.sources.tables import PAID_FEED
 from tillstream.sources.validation import accepted, sift
-from tillstream.streaming.feeds import open_feeds, open_sales_in_scope
+from tillstream.streaming.feeds import intake_stage, open_feeds, open_sales_in_scope
 from tillstream.streaming.handover import Handover
 from tillstream.streaming.paid_lines import message_log, paid_line_stages
-from tillstream.streaming.runner import Stage, intake_stage, run
+from tillstream.streaming.runner import Stage, run
 
 __all__ = [
     "hourly_sales_stream",
@@ -45,7 +47,7 @@ def hourly_sales_stream(
     """
     out = Output(spark, output)
     table = open_hourly_table(out, settings)
-    run(out, settings, *_hourly_stages(open_feeds(source, out, settings, PAID_FEED), table, out, settings))
+    run(out, settings, *_hourly_stages(open_feeds(source, out, settings, PAID_FEED), table, source, out, settings))
     return table.read().drop("create_time")
 
 
@@ -60,21 +62,22 @@ def orders_to_hourly_sales_stream(
     out = Output(spark, output)
     table = open_hourly_table(out, settings)
     published = messages_as_records(message_log(out).stream())
-    run(out, settings, *paid_line_stages(source, out, settings), *_hourly_stages(published, table, out, settings))
+    hourly = _hourly_stages(published, table, source, out, replace(settings, commit_group=""))
+    run(out, settings, *paid_line_stages(source, out, settings), *hourly)
     return table.read().drop("create_time")
 
 
-def _hourly_stages(records: DataFrame, table: HourlyTable, out: Output, settings: Settings) -> list[Stage]:
+def _hourly_stages(records: DataFrame, table: HourlyTable, source: str, out: Output, settings: Settings) -> list[Stage]:
     """Sum each delivery per order, so that no order can crowd a task, and keep the hours from those sums."""
-    sifted = sift(decode_sales(records, *SCOPE_FIELDS), SALE_COLUMNS, in_scope(settings))
+    sifted = sift(decode_sales(records, *SCOPE_FIELDS), [*SALE_COLUMNS, *SCOPE_FIELDS])
     orders = Handover(out, "order_totals", order_totals(accepted(sifted), ["pay_hour"]).schema)
 
     def sum_orders(sales: DataFrame, delivery: int) -> None:
         orders.append(order_totals(sales, ["pay_hour"]), delivery)
 
-    hours = live_sales_figures(orders.stream(), ["pay_hour"], settings)
+    hours = live_sales_figures(orders.stream(), ["pay_hour"])
     return [
-        intake_stage("sales", sifted, out, sum_orders, writes=orders),
+        intake_stage("sales", sifted, source, out, settings, sum_orders, in_scope(settings), orders),
         Stage("hours", hours, lambda changed, _: upsert_hours(table, changed), "update", reads=orders),
     ]
 
@@ -113,6 +116,6 @@ def hourly_orders_approx_stream(
         F.hll_sketch_estimate(distinct_sketch("order_id")).alias("approx_orders"),
         F.hll_sketch_estimate(distinct_sketch(null_if_empty("consumer_id"))).alias("approx_consumers"),
     )
-    table = out.table("hourly_estimates", hours.schema, ["pay_hour"])
+    table = out.table("hourly_estimates", hours.schema, ["pay_hour"], small=True)
     run(out, settings, Stage("hourly_estimates", hours, table.upsert, "update"))
     return table.read()

@@ -1,10 +1,15 @@
 """Counters, rankings and sets kept current from a stream of commands, delivered in the order they were issued.
 
-The members live in tables keyed by key and member, not in per-key stream state, so a huge ranking or set is
-spread over tasks. Each delivery is played by the batch operators, preceded by commands that restore just the
-members it names.
+The contents are tables keyed by key and member, so a huge ranking or set is spread over tasks. A delivery reads the
+buckets of the keys it names, turns what it finds into commands that restore them, and plays those and its own
+commands with the batch operators.
+
+A command that is not newer than all those of earlier deliveries was sent again or came out of order. It is not
+applied, but appended to the log ``skipped_commands``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,7 @@ from tillstream.sinks.output import Output
 from tillstream.sources.commands import COMMAND_ORDER
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_commands
+from tillstream.streaming.memory import Progress, Span
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["keyed_counter_stream", "keyed_leaderboard_stream", "keyed_live_sets_stream"]
@@ -37,20 +43,23 @@ def keyed_counter_stream(
     deleted or passes its deadline is removed.
     """
     out = Output(spark, output)
-    counters = out.table("counters", _COUNTERS, ["store_key"])
+    counters, deadlines = out.table("counters", _COUNTERS, ["store_key"]), _Deadlines(out)
 
-    def apply(commands: DataFrame, delivery: int) -> None:
-        expired = (F.unix_micros("expires_at") < store.latest_time(commands)).eqNullSafe(True)
-        restored = materialize(counters.read(matching=commands.select("store_key"), before=delivery)).selectExpr(
+    def apply(commands: DataFrame, clock: Span, delivery: int) -> None:
+        keys = commands.select("store_key").unionByName(deadlines.passed(clock, delivery))
+        restored = materialize(counters.read(matching=keys, before=delivery)).selectExpr(
             "store_key", "'incr' AS op", "total AS amount", "last_written_at AS issued_at", "seq",
             "expires_at AS deadline",
         )
-        lives = last_per(counter_lives(_resumed(restored, commands)), ["store_key"], ["started_at", "first_seq"])
-        undeleted = last_per(commands, ["store_key"], COMMAND_ORDER).where("op = 'incr'")
-        ended = union_all([restored, counters.read(before=delivery).where(expired)])
-        counters.upsert(lives.join(undeleted, "store_key").where(~expired), delivery, delete=ended)
-
-    run(out, settings, Stage("counters", open_commands(source, out, settings, "incr", "del"), apply))
+        resumed = union_all([restored, commands])
+        lives = last_per(counter_lives(resumed), ["store_key"], ["started_at", "first_seq"])
+        undeleted = last_per(resumed, ["store_key"], COMMAND_ORDER).where("op = 'incr'")
+        unexpired = F.isnull("expires_at") | (F.unix_micros("expires_at") >= clock.after)
+        living = materialize(lives.join(undeleted, "store_key").where(unexpired))
+        counters.upsert(living, delivery, delete=restored)
+        deadlines.add(living, clock, delivery)
+
+    _follow("counters", open_commands(source, out, settings, "incr", "del"), out, settings, apply)
     return counters.read().drop("seq")
 
 
@@ -65,18 +74,19 @@ def keyed_leaderboard_stream(
     scores = out.table("scores", _SCORES, MEMBER)
     boards = out.table("leaderboards", _LEADERBOARDS, ["store_key", "place"])
 
-    def apply(commands: DataFrame, delivery: int) -> None:
+    def apply(commands: DataFrame, clock: Span, delivery: int) -> None:
         restored = scores.read(matching=commands.select(*MEMBER), before=delivery).selectExpr(
             *MEMBER, "'zadd' AS op", "score AS amount", "updated_at AS issued_at", "seq"
         )
-        deleted = scores.read(matching=commands.where("op = 'del'").select("store_key"), before=delivery)
-        scores.upsert(member_scores(_resumed(restored, commands)), delivery, delete=deleted)
+        deleted = commands.where("op = 'del'").select("store_key")
+        rescored = member_scores(materialize(union_all([restored, commands])))
+        scores.upsert(rescored, delivery, delete=scores.read(matching=deleted, before=delivery))
 
-        changed = commands.select("store_key")
-        best = top_per(scores.read(matching=changed), ["store_key"], [F.desc("score"), "member_key"], places)
-        boards.upsert(best, delivery, delete=boards.read(matching=changed, before=delivery))
+        rivals = scores.read(matching=commands.select("store_key"))
+        best = top_per(rivals, ["store_key"], [F.desc("score"), "member_key"], places)
+        boards.upsert(best, delivery, delete=boards.read(matching=deleted, before=delivery))
 
-    run(out, settings, Stage("leaderboards", open_commands(source, out, settings, "zadd", "zincr", "del"), apply))
+    _follow("leaderboards", open_commands(source, out, settings, "zadd", "zincr", "del"), out, settings, apply)
     return boards.read()
 
 
@@ -90,39 +100,59 @@ def keyed_live_sets_stream(
     """
     out = Output(spark, output)
     sets = out.table("sets", _SETS, ["store_key"])
-    members = out.table("members", _MEMBERS, MEMBER)
+    members, deadlines = out.table("members", _MEMBERS, MEMBER), _Deadlines(out)
 
-    def apply(commands: DataFrame, delivery: int) -> None:
-        clock = store.latest_time(commands)
-        named = members.read(matching=commands.select(*MEMBER), before=delivery)
-        touched = materialize(_with_unnamed(sets.read(matching=commands.select("store_key"), before=delivery), named))
+    def apply(commands: DataFrame, clock: Span, delivery: int) -> None:
+        keys = commands.select("store_key").unionByName(deadlines.passed(clock, delivery))
+        named = materialize(members.read(matching=commands.select(*MEMBER), before=delivery))
+        touched = materialize(_with_unnamed(sets.read(matching=keys, before=delivery), named))
 
         played = store.play(union_all([_restoring_commands(touched, named), commands]))
         # Only a set that was not cleared since it was restored has kept its unnamed members.
         restored = touched.withColumn("life", F.lit(store.FIRST_LIFE))
-        living = materialize(store.living_keys(played, clock).join(restored, ["store_key", "life"], "left"))
+        living = materialize(store.living_keys(played, clock.after).join(restored, ["store_key", "life"], "left"))
         sizes = living.selectExpr(
             "store_key", "size + if(unnamed > 0, unnamed - 1, 0) AS set_size", "timestamp_micros(expiry) AS expires_at"
         )
-        expired = sets.read(before=delivery).where(F.unix_micros("expires_at") < clock)
-        continued = living.where("unnamed IS NOT NULL")
-        ended = union_all([touched, expired]).select("store_key").join(continued, "store_key", "left_anti")
+        ended = touched.select("store_key").join(living.where("unnamed IS NOT NULL"), "store_key", "left_anti")
 
         dropped = named.unionByName(members.read(matching=ended, before=delivery))
         kept = store.surviving_writes(played, living).where("member_key IS NOT NULL")
         members.upsert(kept, delivery, delete=dropped)
         sets.upsert(sizes, delivery, delete=ended)
+        deadlines.add(sizes, clock, delivery)
 
-    run(out, settings, Stage("sets", open_commands(source, out, settings, "sadd", "srem", "del"), apply))
+    _follow("sets", open_commands(source, out, settings, "sadd", "srem", "del"), out, settings, apply)
     return sets.read()
 
 
-def _resumed(restored: DataFrame, commands: DataFrame) -> DataFrame:
-    """The restoring commands and the new ones. Each of the former has the seq of the last command it stands in for.
+def _follow(
+    name: str, commands: DataFrame, out: Output, settings: Settings, apply: Callable[[DataFrame, Span, int], None]
+) -> None:
+    """Apply each delivery's new commands, and log the others as skipped."""
+    progress, skipped = Progress(out, COMMAND_ORDER), out.log("skipped_commands", commands.schema)
 
-    That command may have been sent again, and is then left out. Copies are collapsed first, so none crowd the join.
-    """
-    return materialize(union_all([restored, commands.distinct().join(restored, "seq", "left_anti")]))
+    def deliver(delivered: DataFrame, delivery: int) -> None:
+        clock = progress.advance(delivered, delivery)
+        skipped.append(delivered.where(~clock.new), delivery)
+        apply(delivered.where(clock.new), clock, delivery)
+
+    run(out, settings, Stage(name, commands, deliver))
+
+
+class _Deadlines:
+    """Keys sorted by the deadlines that they have had, so that those that may have expired are found without a scan."""
+
+    def __init__(self, out: Output):
+        self.table = out.table("deadlines", "expiry long, store_key string", ["expiry", "store_key"])
+
+    def passed(self, clock: Span, delivery: int) -> DataFrame:
+        in_delivery = (F.col("expiry") >= clock.before) & (F.col("expiry") < clock.after)
+        return self.table.read(before=delivery).where(in_delivery).select("store_key")
+
+    def add(self, keys: DataFrame, clock: Span, delivery: int) -> None:
+        deadlines = keys.withColumn("expiry", F.unix_micros("expires_at"))
+        self.table.upsert(deadlines, delivery, keep=F.col("expiry") >= clock.after)
 
 
 def _with_unnamed(sets: DataFrame, named: DataFrame) -> DataFrame:

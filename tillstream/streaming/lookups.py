@@ -1,18 +1,65 @@
-"""Keeping the lookup key space current."""
+"""Keeping the lookup key space current, and asking it from a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.frames import empty_frame
-from tillstream.operators.lookups import key_log
+from tillstream.operators.lookups import CurrentLookups, key_log
 from tillstream.operators.ranking import last_per
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.lookups import CORRECTION_ORDER, read_entries
+from tillstream.sinks.table import Table
+from tillstream.sources.lookups import CORRECTION_ORDER, ENTRIES, in_dimension, lookup_key, read_entries
+from tillstream.sources.tables import SCHEMAS, file_summary
+from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_corrections
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["lookup_merge_stream"]
 
+# A session option: the largest bulk load, in bytes of its files, that a stream keeps in the executors' memory.
+MAX_CACHED_BYTES = "spark.tillstream.maxCachedLookupBytes"
+_DEFAULT_MAX_CACHED_BYTES = str(8 * 1024 * 1024)
+
+
+class LiveLookups:
+    """The lookups as they are at each delivery, at a cost that follows the delivery and not the key space.
+
+    The bulk load is read again only when its files have changed. A small one is then cached. A large one is copied
+    to the table ``lookups``, which is sorted by key, and a delivery reads only the pages around the keys it asks
+    for. A ``lookup_table`` is such a table already.
+    """
+
+    def __init__(self, source: str, out: Output, settings: Settings):
+        self.spark, self.source, self.maintained = out.spark, source, settings.lookup_table
+        self._copy = out.table("lookups", SCHEMAS[ENTRIES], ["lookup_key"])
+        self._cached: dict[str, CurrentLookups] = {}
+
+    def for_rows(self, rows: DataFrame, **ids: str) -> CurrentLookups:
+        """Lookups that know at least the departments, and the ids of ``rows`` for each ``dimension=id_column``."""
+        if self.maintained:
+            return _asked_of(Table.at(self.spark, self.maintained), rows, ids)
+        size, fingerprint = file_summary(self.spark, self.source, ENTRIES)
+        if size <= int(self.spark.conf.get(MAX_CACHED_BYTES, _DEFAULT_MAX_CACHED_BYTES)):
+            return self._cached.get(fingerprint) or self._cache(fingerprint)
+        if self._copy.label() != fingerprint:
+            self._copy.replace(read_entries(self.spark, self.source).distinct(), label=fingerprint)
+        return _asked_of(self._copy, rows, ids)
+
+    def _cache(self, fingerprint: str) -> CurrentLookups:
+        for outdated in self._cached.values():
+            outdated.entries.unpersist()
+        # The fingerprint keeps Spark from answering later reads of the same path from this cache.
+        entries = read_entries(self.spark, self.source).withColumn("fingerprint", F.lit(fingerprint)).persist()
+        self._cached = {fingerprint: CurrentLookups(entries)}
+        return self._cached[fingerprint]
+
+
+def _asked_of(table: Table, rows: DataFrame, ids: dict[str, str]) -> CurrentLookups:
+    keys = F.array(*[lookup_key(name, id_column) for name, id_column in ids.items()])
+    found = table.read(matching=rows.select(F.explode(keys).alias("lookup_key")))
+    return CurrentLookups(materialize(found.unionByName(table.read().where(in_dimension("department")))))
+
 
 def lookup_merge_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS

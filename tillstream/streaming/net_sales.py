@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tillstream.frames import union_all
 from tillstream.functions.numbers import money_total
 from tillstream.functions.times import hour_start
-from tillstream.operators.lines import line_events, line_outcomes
+from tillstream.operators.lines import line_events, line_outcomes, outcome
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.tables import LINE_FEED
 from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_feeds
+from tillstream.streaming.handover import Handover
+from tillstream.streaming.memory import revising_stage
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["hourly_net_sales_stream"]
@@ -27,22 +29,28 @@ def hourly_net_sales_stream(
     The hourly sales only ever add. Here a refund takes its line out of the hour in which it was first paid, however
     long ago, and a late earlier payment moves the line to another hour. Changes may come in any order.
 
-    The table ``line_outcomes`` remembers each line. A delivery subtracts what its lines used to contribute and adds
-    what they do now, so no hour is summed again.
+    Each line's outcome is kept in Spark's state. A delivery subtracts what its lines used to contribute and adds what
+    they do now, so no hour is summed again.
     """
     out = Output(spark, output)
     events = line_events(open_feeds(source, out, settings, LINE_FEED), settings)
-    outcomes = out.table("line_outcomes", events.schema, ["sub_order_id"])
-    hours = out.table("hourly_net_sales", _NET_SALES, ["paid_hour"])
+    handover = Handover(out, "line_outcomes", events.schema)
+    hours = out.table("hourly_net_sales", _NET_SALES, ["paid_hour"], small=True)
 
-    def apply(delivered: DataFrame, delivery: int) -> None:
-        old = materialize(outcomes.read(matching=delivered.select("sub_order_id"), before=delivery))
-        new = materialize(line_outcomes(old.unionByName(delivered)))
-        totals = _totals(hours.read(before=delivery), _contributions(old, -1), _contributions(new, 1))
-        outcomes.upsert(new, delivery)
-        hours.replace(totals.where("paid_lines > 0"), delivery)
+    def collapse(delivered: DataFrame, delivery: int) -> None:
+        handover.append(line_outcomes(delivered), delivery)
 
-    run(out, settings, Stage("net_sales", events, apply))
+    def book(revised: DataFrame, delivery: int) -> None:
+        moves = _totals(_contributions(revised.select("old.*"), -1), _contributions(revised.select("new.*"), 1))
+        totals = materialize(_totals(hours.read(before=delivery).join(moves, "paid_hour", "left_semi"), moves))
+        hours.upsert(totals.where("paid_lines > 0"), delivery, delete=totals.where("paid_lines = 0"))
+
+    run(
+        out,
+        settings,
+        Stage("line_outcomes", events, collapse, writes=handover),
+        revising_stage("net_sales", out, handover, ["sub_order_id"], F.struct(*outcome()), book),
+    )
     return hours.read()
 
 

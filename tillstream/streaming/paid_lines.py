@@ -12,12 +12,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.frames import union_all
 from tillstream.operators.enrichment import LINE_LOOKUPS, enrich, message
-from tillstream.operators.lookups import current_lookups
-from tillstream.operators.payments import header_payments, line_payments, sift_payments
-from tillstream.operators.ranking import first_per, first_with_totals
-from tillstream.operators.watermarks import distinct_within
+from tillstream.operators.payments import header_payments, line_payments, sift_changes
+from tillstream.operators.ranking import first_per
 from tillstream.operators.window_join import flatten_pairs, window_join, without_repeats
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks import kafka
@@ -27,9 +24,11 @@ from tillstream.sources.sales import decode_published
 from tillstream.sources.tables import CHANGE_FEEDS
 from tillstream.sources.validation import accepted
 from tillstream.storage import materialize
-from tillstream.streaming.feeds import open_feeds
+from tillstream.streaming.feeds import intake_stage, open_feeds
 from tillstream.streaming.handover import Handover
-from tillstream.streaming.runner import Stage, intake_stage, run
+from tillstream.streaming.lookups import LiveLookups
+from tillstream.streaming.memory import remembering_stage
+from tillstream.streaming.runner import Stage, run
 
 __all__ = ["paid_lines_stream", "paid_lines_from_commits"]
 
@@ -76,13 +75,13 @@ def paid_line_stages(source: str, out: Output, settings: Settings) -> list[Stage
 
 
 def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage, Handover]:
-    sifted = sift_payments(open_feeds(source, out, settings, *CHANGE_FEEDS), settings)
-    payments = Handover(out, "payments", accepted(sifted).schema)
+    sifted = sift_changes(open_feeds(source, out, settings, *CHANGE_FEEDS), settings)
+    payments = Handover(out, "payments", accepted(sifted).drop("sub_order_status", "is_payment").schema)
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
         payments.append(without_repeats(delivered), delivery)
 
-    return intake_stage("changes", sifted, out, collapse, writes=payments), payments
+    return intake_stage("changes", sifted, source, out, settings, collapse, F.col("is_payment"), payments), payments
 
 
 def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[Stage, Handover]:
@@ -99,23 +98,16 @@ def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[St
 
 
 def _publish_stage(lines: Handover, source: str, out: Output, settings: Settings) -> Stage:
-    def publish(delivered: DataFrame, delivery: int) -> None:
-        # A line's null mark sorts first, so the line is picked rather than its marker row.
-        first = first_with_totals(delivered, ["sub_order_id"], ["mark", "precedence"], unpublished=F.max("mark"))
-        lookups = current_lookups(out.spark, source, settings).narrowed_to(delivered, **LINE_LOOKUPS)
-        messages = enrich(first.where("unpublished"), lookups).select(message())
+    lookups, now = LiveLookups(source, out, settings), F.current_timestamp()
+
+    def publish(delivered: DataFrame, delivery: int) -> DataFrame:
+        # The memory of a sub-order has no precedence, which sorts before that of any of its lines.
+        new = first_per(delivered, ["sub_order_id"], ["precedence"]).where("since IS NULL")
+        messages = enrich(new, lookups.for_rows(delivered, **LINE_LOOKUPS)).select(message())
         if settings.kafka_servers:
             messages = materialize(messages)
-            kafka.publish(messages, settings)
+            kafka.publish(messages, settings.paid_topic, settings)
         message_log(out).append(messages, delivery)
+        return new.withColumns({"since": now, "noted_at": now})
 
-    return Stage("publish", _with_unpublished_marks(lines.stream(), settings), publish, reads=lines)
-
-
-def _with_unpublished_marks(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Add a row with ``mark`` set for each sub-order that has not been published within the memory.
-
-    Only ids are deduplicated, because Spark would keep an arbitrary one of a sub-order's lines.
-    """
-    unpublished = distinct_within(lines.select("sub_order_id"), settings.memory_seconds)
-    return union_all([lines, unpublished.withColumn("mark", F.lit(True))])
+    return remembering_stage("publish", out, lines, "sub_order_id", now, settings.memory_seconds, publish)

@@ -1,118 +1,130 @@
-"""Join windows that fire when they close and again for every late payment.
+"""Join windows that fire when they close, and again whenever a delivery brings them late payments."""
 
-*Progress* is the older of the two feeds' newest payment times. A watermark moves once per delivery, but here
-progress is followed record by record in arrival order, so the firings do not depend on how the feeds are cut into
-deliveries.
-"""
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
+from tillstream.frames import union_all
 from tillstream.functions.windows import SlidingWindows
-from tillstream.operators.timeline import Timeline, following, running_count, running_max
+from tillstream.operators.watermarks import EVENT_TIME_SHIFT_SECONDS, watermarked
+from tillstream.operators.window_join import without_repeats
 from tillstream.settings import DEFAULTS, Settings
+from tillstream.shipping import ship_package
 from tillstream.sinks.output import Output
-from tillstream.sources.tables import ARRIVAL_ORDER, CHANGE_FEEDS, HEADER_FEED, LINE_FEED
-from tillstream.storage import materialize
+from tillstream.sources.tables import CHANGE_FEEDS
 from tillstream.streaming.feeds import open_payments
+from tillstream.streaming.handover import Handover
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["window_refire_stream"]
 
-_PANE = ["window_start", "order_id"]
-_HELD = (
-    "topic string, arrived_at timestamp, record_id long, order_id string, sub_order_id string, second long,"
-    " delivery long, progress long"
-)
-_FIRINGS = "window_start timestamp, order_id string, firing_no long, headers long, lines long"
-_MEMBERS = "window_start timestamp, order_id string, firing_no long, topic string, record_id long, sub_order_id string"
-
-# Earlier than any time: the newest payment of a feed that has had none.
-_NOT_STARTED = -(2**62)
+_FIRING = "start long, order_id string, firing_no long, record array<long>, id array<string>"
 
 
 def window_refire_stream(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Emit an order's join window when it closes, and again in full for each payment that lands in it late.
+    """Append an order's join window to the log ``firings`` when it closes, and again in full if it grows later.
 
-    Firing 0 happens when progress reaches the window's end. Each payment that arrives within
-    ``lateness_seconds`` after that causes the next firing, and later ones are ignored. The log ``firings`` has
-    the window's full counts at each firing; ``window_members`` has each payment once, with the firing it joins.
-    Returns their join: every pair of a header and a line, once for every firing that holds both.
+    A window closes, as firing 0, once both feeds have shown a payment at or past its end. For ``lateness_seconds``
+    after that, each delivery that adds a payment to it causes the next firing; then it is released. A firing has one
+    row per pair of a header and a line. A payment that is sent again adds nothing. Returns the log.
     """
+    ship_package(spark)
     out = Output(spark, output)
-    payments = open_payments(source, out, settings, *CHANGE_FEEDS).select(
-        "topic", *ARRIVAL_ORDER, "order_id", "sub_order_id", F.unix_seconds("modified_at").alias("second")
-    )
-    held = out.table("held_payments", _HELD)
-    firings = out.log("firings", _FIRINGS)
-    members = out.log("window_members", _MEMBERS)
-
-    def fire(arrivals: DataFrame, delivery: int) -> None:
-        earlier = held.read(before=delivery)
-        newest = _newest_seconds(earlier)
-        known = materialize(earlier.unionByName(_with_progress(arrivals, delivery, newest)))
-        before, after = min(newest.values()), min(_newest_seconds(known).values())
-
-        closes_now = (F.col("end") > before) & (F.col("end") <= after)
-        fires_now = F.when(F.col("firing_no") == 0, closes_now).otherwise(F.col("delivery") == delivery)
-        fired = materialize(_window_members(known, settings).where(fires_now))
-        members.append(fired, delivery)
-        firings.append(fired.where("completes_firing AND headers > 0 AND lines > 0"), delivery)
-
-        released_at = SlidingWindows.of(settings).last_end(F.col("second")) + settings.lateness_seconds
-        held.replace(known.where(released_at > after), delivery)
-
-    run(out, settings, Stage("firings", payments, fire))
-    return _fired_pairs(firings.read(), members.read())
-
-
-def _newest_seconds(payments: DataFrame) -> dict[str, int]:
-    """Each feed's newest payment time. That payment is never released, so the held ones are enough to tell."""
-    return dict.fromkeys(CHANGE_FEEDS, _NOT_STARTED) | dict(payments.groupBy("topic").max("second").collect())
-
-
-def _with_progress(arrivals: DataFrame, delivery: int, newest: dict[str, int]) -> DataFrame:
-    """Stamp each payment with its ``delivery`` and the ``progress`` at its arrival."""
-    arrivals = arrivals.withColumn("delivery", F.lit(delivery).cast("long"))
-    seen = {topic: running_max(F.when(F.col("topic") == topic, F.col("second"))) for topic in newest}
-    progress = F.least(*[F.greatest(topic, F.lit(second)) for topic, second in newest.items()])
-    scanned = Timeline.of(arrivals, ["delivery"], [*ARRIVAL_ORDER, "topic"], like=arrivals).scan(**seen)
-    return scanned.rows.withColumn("progress", progress).drop(*seen)
-
-
-def _window_members(payments: DataFrame, settings: Settings) -> DataFrame:
-    """Each payment in each window that took it, with the firing it joins and the window's counts up to it."""
-    overdue = F.col("progress") - F.col("end")
-    members = (
-        payments.withColumn("start", F.explode(SlidingWindows.of(settings).starts(F.col("second"))))
-        .withColumns({"window_start": F.timestamp_seconds("start"), "end": F.col("start") + settings.window_seconds})
-        .where(overdue < settings.lateness_seconds)
+    payments = open_payments(source, out, settings, *CHANGE_FEEDS)
+    payments = payments.select("topic", "record_id", "order_id", "sub_order_id", "modified_at")
+    handover = Handover(out, "window_payments", payments.schema)
+
+    def collapse(delivered: DataFrame, delivery: int) -> None:
+        handover.append(without_repeats(delivered), delivery)
+
+    pairs = _fired_pairs(handover.stream(), settings)
+    firings = out.log("firings", pairs.schema)
+    run(
+        out,
+        settings,
+        Stage("window_payments", payments, collapse, writes=handover),
+        Stage("firings", pairs, firings.append, reads=handover),
     )
-    counted = Timeline.of(members, _PANE, ["delivery", *ARRIVAL_ORDER, "topic"], like=members).scan(
-        firing_no=running_count(overdue >= 0),
-        headers=running_count(F.col("topic") == HEADER_FEED),
-        lines=running_count(F.col("topic") == LINE_FEED),
-        next_is_late=following(overdue >= 0),
-    )
-    return counted.rows.withColumn("completes_firing", F.expr("next_is_late IS NOT FALSE"))
+    return firings.read()
 
 
-def _fired_pairs(firings: DataFrame, members: DataFrame) -> DataFrame:
-    headers = members.where(F.col("topic") == HEADER_FEED).alias("header")
-    lines = members.where(F.col("topic") == LINE_FEED).alias("line")
+def _fired_pairs(payments: DataFrame, settings: Settings) -> DataFrame:
+    delay, second = settings.lateness_seconds + settings.window_seconds, F.unix_seconds("modified_at")
+    feeds = [watermarked(payments.where(F.col("topic") == topic), "modified_at", delay) for topic in CHANGE_FEEDS]
+    start = F.explode(SlidingWindows.of(settings).starts(second)).alias("start")
     return (
-        firings.alias("firing")
-        .join(lines, _PANE)
-        .join(headers, _PANE)
-        .where("line.firing_no <= firing.firing_no AND header.firing_no <= firing.firing_no")
+        union_all(feeds)
+        .select(start, "order_id", "sub_order_id", second.alias("second"), "record_id")
+        .groupBy("start", "order_id")
+        .transformWithState(_RefiringWindow(settings), _FIRING, "append", "eventTime")
+        .withColumn("payments", F.arrays_zip("record", "id"))
+        .withColumn("header", F.explode(F.filter("payments", lambda payment: payment["id"].isNull())))
         .selectExpr(
-            *_PANE,
-            "firing.firing_no",
-            "if(firing.firing_no = 0, 'on_time', 'late') AS cause",
-            "header.record_id AS header_record_id",
-            "line.record_id AS line_record_id",
-            "line.sub_order_id",
+            "timestamp_seconds(start) AS window_start",
+            "order_id",
+            "firing_no",
+            "if(firing_no = 0, 'on_time', 'late') AS cause",
+            "header.record AS header_record_id",
+            "inline(filter(payments, payment -> payment.id IS NOT NULL)) AS (line_record_id, sub_order_id)",
         )
     )
+
+
+class _RefiringWindow(StatefulProcessor):
+    """One order's window, which fires by a timer at its close. For a closed window that timer is due at once.
+
+    The watermark trails the feeds by the lateness and one window. So a window is released when the watermark reaches
+    its start, and closes the lateness before that.
+    """
+
+    def __init__(self, settings: Settings):
+        self.lateness_ms = settings.lateness_seconds * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.payments = handle.getListState("payments", "record_id long, sub_order_id string, second long")
+        self.late_firings = handle.getValueState("late_firings", "count long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        close, release = self._times(key)
+        watermark = timerValues.getCurrentWatermarkInMs()
+        if watermark < release and (added := self._unknown(rows)):
+            self.payments.appendList(added)
+            self.handle.registerTimer(close)
+            if watermark >= close:
+                self.late_firings.update((self._firing_no() + 1,))
+        return iter(())
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        close, release = self._times(key)
+        if expiredTimerInfo.getExpiryTimeInMs() == close:
+            record_ids, sub_order_ids, _ = map(list, zip(*self.payments.get()))
+            yield Row(start=key[0], order_id=key[1], firing_no=self._firing_no(), record=record_ids, id=sub_order_ids)
+        if timerValues.getCurrentWatermarkInMs() < release:
+            self.handle.registerTimer(release)
+        else:
+            self.payments.clear()
+            self.late_firings.clear()
+
+    def _times(self, key: tuple) -> tuple[int, int]:
+        release = (key[0] + EVENT_TIME_SHIFT_SECONDS) * 1000
+        return release - self.lateness_ms, release
+
+    def _firing_no(self) -> int:
+        return (self.late_firings.get() or (0,))[0]
+
+    def _unknown(self, rows: Iterator[Row]) -> list[tuple]:
+        """The first record of each payment that the window does not hold yet."""
+        held, added = {payment[1:] for payment in self.payments.get()}, []
+        for row in sorted(rows, key=lambda row: row.record_id):
+            if (payment := (row.sub_order_id, row.second)) not in held:
+                held.add(payment)
+                added.append((row.record_id, *payment))
+        return added

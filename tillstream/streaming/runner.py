@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.session import SKEW_OPTIONS, configured, is_local, unless_set
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
-from tillstream.sources.validation import accepted, rejected
 from tillstream.storage import scratch_scope
 from tillstream.streaming.handover import Handover
 
@@ -51,7 +50,7 @@ class Stage:
 
     ``deliver`` gets the rows and the number of each delivery that has any. After a failure it gets the last one
     again, so it must be idempotent. ``reads`` is the handover that ``rows`` come from and ``writes`` the one that
-    ``deliver`` appends to, if any. ``options`` are session options for this query alone.
+    ``deliver`` appends to, if any; an ``echo`` is both. ``options`` are session options for this query alone.
     """
 
     name: str
@@ -60,18 +59,12 @@ class Stage:
     mode: str = "append"
     reads: Handover | None = None
     writes: Handover | None = None
+    echo: Handover | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-
-def intake_stage(name: str, decoded: DataFrame, out: Output, deliver: Deliver, writes: Handover | None = None) -> Stage:
-    """A stage that logs malformed records to ``<name>_quarantine`` and delivers the rest, parsing both once."""
-    quarantine = out.log(f"{name}_quarantine", rejected(decoded).schema)
-
-    def sort_out(records: DataFrame, delivery: int) -> None:
-        quarantine.append(rejected(records).hint("rebalance"), delivery)
-        deliver(accepted(records), delivery)
-
-    return Stage(name, decoded, sort_out, writes=writes)
+    def remove_finished_input(self) -> None:
+        for handover in filter(None, (self.reads, self.echo)):
+            handover.remove_finished()
 
 
 def run(out: Output, settings: Settings, *stages: Stage) -> None:
@@ -90,7 +83,7 @@ def run(out: Output, settings: Settings, *stages: Stage) -> None:
         for stage in chosen:
             running.append(_Running(stage, _start(stage, out, settings)))
             if not settings.trigger_seconds:
-                _watch(running[-1:])
+                running[-1].finish()
         if settings.trigger_seconds:
             _watch(running)
     finally:
@@ -114,15 +107,21 @@ class _Running:
             logger.info("%s: read %d rows in %d ms", delivery, progress.numInputRows, progress.batchDuration)
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 logger.warning("%s: the watermark dropped %d late rows", delivery, late)
-            if self.stage.reads:
-                self.stage.reads.note_read(progress)
-            if self.stage.writes:
-                self.stage.writes.note_written(progress)
+            for handover in filter(None, (self.stage.reads, self.stage.echo)):
+                handover.note_read(progress)
+            for handover in filter(None, (self.stage.writes, self.stage.echo)):
+                handover.note_written(progress)
+
+    def finish(self) -> None:
+        """Wait until the query has processed what is available, and its own echo of that."""
+        if self.stage.echo:
+            self.query.processAllAvailable()
+            self.query.stop()
+        _watch([self])
 
     def stop(self) -> None:
         self.query.stop()
-        if self.stage.reads:
-            self.stage.reads.remove_finished()
+        self.stage.remove_finished_input()
 
 
 def _watch(running: list[_Running]) -> None:
@@ -144,7 +143,8 @@ def _require_same_state_keys(out: Output, settings: Settings) -> None:
 
 def _start(stage: Stage, out: Output, settings: Settings) -> StreamingQuery:
     every = settings.trigger_seconds
-    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
+    # availableNow would fix the input at the start, and so hide a delivery's echo from the next.
+    trigger = {"processingTime": f"{every} seconds"} if every or stage.echo else {"availableNow": True}
     # A query keeps the options that the session had when it started.
     with configured(out.spark, {**_default_options(out), **stage.options}):
         return (
@@ -171,8 +171,7 @@ def _default_options(out: Output) -> dict[str, str]:
 
 def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     """Compute a delivery once, which also commits the query's state, and hand it over as an ordinary batch."""
-    if stage.reads:
-        stage.reads.remove_finished()
+    stage.remove_finished_input()
     spark = rows.sparkSession
     rows.persist()
     try:

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import null_if_empty, or_default
-from tillstream.operators.lookups import current_lookups
 from tillstream.operators.ranking import top_per
 from tillstream.operators.sales import SALE_COLUMNS, first_sales, live_sales_figures, order_totals
 from tillstream.operators.watermarks import watermarked
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.tables import LINE_FEED
+from tillstream.storage import materialize
 from tillstream.streaming.feeds import open_payments, open_sales, open_sales_in_scope
 from tillstream.streaming.handover import Handover
+from tillstream.streaming.lookups import LiveLookups
 from tillstream.streaming.runner import Stage, run
 
 __all__ = [
@@ -56,7 +57,7 @@ def _hourly_sales_by(field: str, name: str, source: str, out: Output, settings:
     def sum_orders(new_sales: DataFrame, delivery: int) -> None:
         orders.append(order_totals(new_sales, keys), delivery)
 
-    figures = live_sales_figures(orders.stream(), keys, settings).withColumnRenamed("lines", "sub_orders")
+    figures = live_sales_figures(orders.stream(), keys).withColumnRenamed("lines", "sub_orders")
     table = out.table(name, figures.schema, keys)
     run(
         out,
@@ -84,13 +85,13 @@ def hourly_top_items_stream(
     )
     totals = out.table("item_totals", items.schema, ["pay_hour", "item_id"])
     board = out.table("top_items", _TOP_ITEMS, ["pay_hour", "place"])
+    lookups = LiveLookups(source, out, settings)
 
     def rank(changed: DataFrame, delivery: int) -> None:
         totals.upsert(changed, delivery)
         rivals = totals.read(matching=changed.select("pay_hour"))
-        best = top_per(rivals, ["pay_hour"], [F.desc("revenue"), "item_id"], places)
-        lookups = current_lookups(spark, source, settings).narrowed_to(best, item_name="item_id")
-        named = lookups.attach(best, item_name="item_id")
+        best = materialize(top_per(rivals, ["pay_hour"], [F.desc("revenue"), "item_id"], places))
+        named = lookups.for_rows(best, item_name="item_id").attach(best, item_name="item_id")
         board.upsert(named.withColumn("item_name", null_if_empty("item_name_value")), delivery)
 
     run(out, settings, Stage("top_items", items, rank, "update"))

@@ -1,27 +1,17 @@
-WITH arrivals AS (
-    SELECT
-        topic,
-        record_id,
-        row_number() OVER so_far AS n,
-        least(max(if(side = 'header', t, -1e18)) OVER so_far, max(if(side = 'line', t, -1e18)) OVER so_far) AS progress
-    FROM payments
-    WINDOW so_far AS (ORDER BY arrived_at, record_id, topic)
-),
-members AS (
-    SELECT *, count(*) FILTER (progress >= w + 5) OVER (PARTITION BY order_id, w ORDER BY n) AS firing_no
-    FROM windowed_payments
-    JOIN arrivals USING (topic, record_id)
-    WHERE progress < w + 5 + 1800 AND w + 5 <= (SELECT max(progress) FROM arrivals)
+-- With both feeds in one delivery nothing is late, so each window that they have both passed fires once.
+WITH members AS (
+    SELECT * FROM windowed_payments
+    WHERE w + 5 <= (SELECT min(t) FROM (SELECT max(t) AS t FROM payments GROUP BY side))
+    QUALIFY row_number() OVER (PARTITION BY order_id, sub_order_id, t, w ORDER BY record_id) = 1
 )
 SELECT
     make_timestamp(w * 1000000) AS window_start,
     order_id,
-    f.firing_no,
-    if(f.firing_no = 0, 'on_time', 'late') AS cause,
+    0 AS firing_no,
+    'on_time' AS cause,
     h.record_id AS header_record_id,
     l.record_id AS line_record_id,
     l.sub_order_id
-FROM (SELECT DISTINCT order_id, w, firing_no FROM members) f
-JOIN members h USING (order_id, w)
+FROM members h
 JOIN members l USING (order_id, w)
-WHERE h.side = 'header' AND l.side = 'line' AND greatest(h.firing_no, l.firing_no) <= f.firing_no
+WHERE h.side = 'header' AND l.side = 'line'
