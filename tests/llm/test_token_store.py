@@ -41,14 +41,14 @@ def test_an_empty_code():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*" \n ́Σİ'", "'s", "<|endoftext|>", "word"]) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from([*" \n ́Σİ'", "'s", "^", "<|endoftext|>", "word"]) | st.text(max_size=3)))
 def test_encoding_word_by_word_changes_nothing(pieces):
     text = pa.array(["".join(pieces)])
     assert word_bpe().encode(text)[0].tolist() == replace(word_bpe(), wordwise=False).encode(text)[0].tolist()
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizer_module, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizer_module, "_MEMORY_BYTES", 5000)
     texts = {seed: prose(seed % 3, 700) for seed in range(6)}
     assert {seed: word_bpe().encode(pa.array([text]))[0].tolist() for seed, text in texts.items()} == plain_ids(texts)
 
@@ -73,7 +73,7 @@ def test_odd_documents_over_many_files_and_segments(spark, corpus, output, as_if
 
     files = sorted(Path(output).glob("segments/*.parquet"))
     assert len(files) > 1
-    assert [doc_id for file in files for own in pq.read_table(file)["doc_ids"].to_pylist() for doc_id in own] == list(ids)
+    assert sum(pq.read_table(files)["doc_ids"].to_pylist(), []) == list(ids)
 
     stream = [token for own in ids.values() for token in own]
     inside = [0, *range(1, len(stream), 997), len(stream) - 1]

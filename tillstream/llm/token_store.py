@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, stored in directly addressable codes.
 
 The stream holds the documents in ascending ``doc_id`` order, each followed by the end id. It is cut between
-documents into segments of about a megabyte of text. A store is a folder with two tables:
+documents into segments of a few megabytes of text. A store is a folder with two tables:
 
 ``segments``
     One file per ``part`` of the stream and one row per segment: its ``offset`` in the part, its documents, and its
@@ -25,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.llm.addressable import CODE_SCHEMA, AddressableCode
-from tillstream.llm.batches import offsets_of, text_chunks
+from tillstream.llm.batches import CHUNK_BYTES, offsets_of, text_chunks
 from tillstream.llm.corpus import join_side, texts_of
-from tillstream.llm.tokenizer import ENCODING_CHUNK_BYTES, Tokenizer
+from tillstream.llm.tokenizer import Tokenizer
 from tillstream.shipping import ship_package
 from tillstream.storage import Folder
 
@@ -45,7 +45,7 @@ class TokenStore:
         self.folder = Folder(spark, path)
         ship_package(spark)
 
-    def write(self, docs: DataFrame, tokenizer: Tokenizer, segment_bytes: int = ENCODING_CHUNK_BYTES) -> None:
+    def write(self, docs: DataFrame, tokenizer: Tokenizer, segment_bytes: int = CHUNK_BYTES) -> None:
         """Encode ``docs`` into the store, which must not exist yet. It can be read once ``parts`` is there.
 
         A null or empty text is just the end id, and no documents make an empty store. Null or repeated ids are

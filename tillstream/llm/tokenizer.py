@@ -1,24 +1,24 @@
 """Encoding texts with a published tokenizer."""
 
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 
-from tillstream.llm.batches import map_texts, offsets_of
+from tillstream.llm.batches import map_texts, split_words
 from tillstream.llm.corpus import texts_of
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_CHUNK_BYTES = 1024 * 1024
 
-_REMEMBERED_WORDS = 650_000
+_WORD_IDS = pa.list_(pa.uint32())
+_MEMORY_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 256
+_SEPARATOR = "^"
 
 
 @dataclass(frozen=True)
@@ -35,12 +35,11 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, followed by the end id."""
-        end = np.array([self.end_id], ID_TYPE)
         if self.wordwise:
-            encoded = _word_memory(self.path).encode(texts.cast(pa.large_binary()).to_pylist())
-            return [np.frombuffer(ids + end.tobytes(), ID_TYPE) for ids in encoded]
-        encoded = _load(self.path).encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [np.concatenate([np.array(text.ids, ID_TYPE), end]) for text in encoded]
+            encoded = _word_memory(self.path).encode(texts)
+        else:
+            encoded = [_ids(self.path, text) for text in texts.to_pylist()]
+        return [np.append(ids, ID_TYPE.type(self.end_id)) for ids in encoded]
 
 
 def word_bpe(folder: str | None = None) -> Tokenizer:
@@ -54,34 +53,48 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> dict:
         return {"doc_id": chunk["doc_id"], "n_tokens": [len(ids) for ids in tokenizer.encode(chunk["text"])]}
 
-    return map_texts(texts_of(docs), count, "doc_id long, n_tokens long", ENCODING_CHUNK_BYTES)
+    return map_texts(texts_of(docs), count, "doc_id long, n_tokens long")
 
 
 class _WordMemory:
-    """The ids of the words that a Python worker has met lately, as bytes."""
+    """The ids of the words that a Python worker has met. Only a new word ever becomes a Python object."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self.tokenizer = tokenizer
-        self.ids: dict[bytes, bytes] = {}
+    def __init__(self, path: str):
+        self.path = path
+        [self.separator] = _ids(path, _SEPARATOR)
+        self.known = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], _WORD_IDS)})
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        words, bounds = split_words(texts)
+        coded = words.cast(pa.binary()).dictionary_encode()
+        by_word = self._look_up(coded.dictionary).take(coded.indices)
+        return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds[1:-1]])
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        met = self.known.filter(pc.is_in(self.known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        learnt = [self._learn(new.slice(first, _WORDS_PER_CALL)) for first in range(0, len(new), _WORDS_PER_CALL)]
         # Common words are met first, so the half that came last is the one to forget.
-        if len(self.ids) > _REMEMBERED_WORDS:
-            while len(self.ids) > _REMEMBERED_WORDS // 2:
-                self.ids.popitem()
-        worded = [text.split() for text in texts]
-        new = list(dict.fromkeys(filterfalse(self.ids.__contains__, chain.from_iterable(worded))))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self.ids.__getitem__, words)) for words in worded]
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        spelled = [word.decode(errors="replace") + " " for word in words]
-        encoded = self.tokenizer.encode("".join(spelled), add_special_tokens=False)
-        token_starts = [start for start, _ in encoded.offsets]
-        bounds = np.searchsorted(token_starts, offsets_of(list(map(len, spelled)))) * ID_TYPE.itemsize
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        self.ids.update(zip(words, [ids[first:end] for first, end in pairwise(bounds.tolist())]))
+        kept = self.known if self.known.nbytes < _MEMORY_BYTES else self.known.slice(0, len(self.known) // 2)
+        self.known = pa.concat_batches([kept, *learnt])
+        needed = pa.concat_batches([met, *learnt])
+        return needed["ids"].take(pc.index_in(distinct, needed["word"]))
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode the words in one call with a separator after each, or one by one if they hold separators too."""
+        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        ids = _ids(self.path, f" {_SEPARATOR} ".join([*spelled, ""]))
+        ends = np.flatnonzero(ids == self.separator)
+        if len(ends) == len(words):
+            apart = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        else:
+            apart = pa.array([_ids(self.path, word) for word in spelled], _WORD_IDS)
+        return pa.record_batch({"word": words, "ids": apart})
+
+
+def _ids(path: str, text: str) -> np.ndarray:
+    [encoded] = _load(path).encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoded.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
@@ -93,4 +106,4 @@ def _load(path: str) -> tokenizers.Tokenizer:
 
 @lru_cache(maxsize=1)
 def _word_memory(path: str) -> _WordMemory:
-    return _WordMemory(_load(path))
+    return _WordMemory(path)
