@@ -19,19 +19,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.llm.batches import map_texts, split_words
 from tillstream.llm.corpus import texts_of
+from tillstream.session import configured, unless_set
 from tillstream.storage import materialize, release
 
 _BLOCKS = "block long, doc_id long, word int"
+_WINDOWS = "high long, low long, doc_id long, word int"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 # Any odd number can be the base of a polynomial hash modulo 2^64. This one is 2^64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
+# The probes need no sorting if Spark finds every partition of the index small enough for a hash table.
+_HASH_JOIN_IF_SMALL = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def dedup_substrings(docs: DataFrame, window_words: int = 20, passes: int = 2) -> DataFrame:
@@ -46,30 +50,30 @@ def dedup_substrings(docs: DataFrame, window_words: int = 20, passes: int = 2) -
     """
     texts = texts_of(docs)
     block_words = (window_words + 1) // 2
-    anchors = map_texts(texts, partial(_anchors, block_words), _BLOCKS)
     # One anchor stands for all that are equal: the others probe too, and hit it.
-    index = materialize(
-        anchors.groupBy("block").agg(F.min("doc_id").alias("anchor_doc"), F.min_by("word", "doc_id").alias("anchor"))
-    )
-    hits = [materialize(_as_bitmaps(_probe(texts, index, block_words, share, passes))) for share in range(passes)]
+    index = materialize(_earliest(map_texts(texts, partial(_anchors, block_words), _BLOCKS), "block"))
+    with configured(docs.sparkSession, unless_set(docs.sparkSession, _HASH_JOIN_IF_SMALL)):
+        hits = [materialize(_as_bitmaps(_probe(texts, index, block_words, share, passes))) for share in range(passes)]
     release(index)
 
-    extend = partial(_extensions, window_words, block_words)
-    hit_texts = _with_marks(texts, union_all(hits), "inner")
-    extensions = map_texts(hit_texts, extend, "high long, low long, doc_id long, word int")
-    alike = Window.partitionBy(F.coalesce("high", "doc_id"), "low").orderBy("doc_id")
-    holding = extensions.withColumn("rank", F.row_number().over(alike)).where("high IS NULL OR rank > 1")
-    repeated = materialize(_as_bitmaps(holding))
-    release(*hits)
-    return map_texts(_with_marks(texts, repeated, "left"), partial(_cut, window_words), _RESULT)
+    hit_texts = texts.join(_by_document(union_all(hits), "hits"), "doc_id", "left")
+    extensions = map_texts(hit_texts.dropna(), partial(_extensions, window_words, block_words), _WINDOWS)
+    originals = materialize(_as_bitmaps(_earliest(extensions, "high", "low")))
+    judged = hit_texts.join(_by_document(originals, "originals"), "doc_id", "left")
+    return map_texts(judged, partial(_cut, window_words, block_words), _RESULT)
+
+
+def _earliest(places: DataFrame, *keys: str) -> DataFrame:
+    """For each value of the keys its least ``doc_id``, and a ``word`` at which that document has it."""
+    return places.groupBy(*keys).agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"))
 
 
 def _probe(texts: DataFrame, index: DataFrame, block_words: int, share: int, shares: int) -> DataFrame:
     """Both ends (``doc_id``, ``word``) of the hits in one share of the hashes."""
     probes = map_texts(texts, partial(_probes, block_words, share, shares), _BLOCKS)
-    found = probes.join(index.where(F.pmod("block", shares) == share), "block")
+    anchors = index.where(F.pmod("block", shares) == share).toDF("block", "anchor_doc", "anchor")
     ends = "stack(2, doc_id, word, anchor_doc, anchor) AS (doc_id, word)"
-    return found.where("doc_id != anchor_doc OR word != anchor").selectExpr(ends)
+    return probes.join(anchors, "block").where("doc_id != anchor_doc OR word != anchor").selectExpr(ends)
 
 
 def _as_bitmaps(places: DataFrame) -> DataFrame:
@@ -78,9 +82,8 @@ def _as_bitmaps(places: DataFrame) -> DataFrame:
     return cells.agg(F.expr("bit_or(shiftleft(1L, word % 64)) AS bits"))
 
 
-def _with_marks(texts: DataFrame, bitmaps: DataFrame, how: str) -> DataFrame:
-    marks = bitmaps.groupBy("doc_id").agg(F.collect_list(F.struct("cell", "bits")).alias("marks"))
-    return texts.join(marks.hint("merge"), "doc_id", how)
+def _by_document(bitmaps: DataFrame, name: str) -> DataFrame:
+    return bitmaps.groupBy("doc_id").agg(F.collect_list(F.struct("cell", "bits")).alias(name)).hint("merge")
 
 
 class _Words:
@@ -108,18 +111,20 @@ class _Words:
             hashes.append(((sums[width:] - sums[:-width]) * falling).view(np.int64))
         return hashes
 
-    def around_marks(self, before: int, after: int) -> np.ndarray:
-        """Whether each place is at most ``before`` words ahead of a mark of its document or ``after`` behind one."""
-        marks = self.chunk["marks"]
-        cells = marks.flatten()
-        rows = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).fill_null(0).to_numpy())
+    def marked(self, column: str) -> np.ndarray:
+        """Whether each place is set in its document's bitmaps in the given column."""
+        bitmaps = self.chunk[column]
+        cells = bitmaps.flatten()
+        rows = np.repeat(np.arange(len(bitmaps)), pc.list_value_length(bitmaps).fill_null(0).to_numpy())
         bits = np.unpackbits(cells.field("bits").to_numpy().view(np.uint8), bitorder="little")
         cell, bit = np.nonzero(bits.reshape(-1, 64))
-        first, end = self.bounds[rows[cell]], self.bounds[rows[cell] + 1]
-        marked = first + cells.field("cell").to_numpy()[cell] * 64 + bit
-        opened = np.bincount(np.maximum(marked - before, first), minlength=len(self.words) + 1)
-        closed = np.bincount(np.minimum(marked + after + 1, end), minlength=len(self.words) + 1)
-        return np.cumsum(opened - closed)[:-1] > 0
+        flags = np.zeros(len(self.words), bool)
+        flags[self.bounds[rows[cell]] + cells.field("cell").to_numpy()[cell] * 64 + bit] = True
+        return flags
+
+    def extended_hits(self, window_words: int, block_words: int) -> np.ndarray:
+        """Whether each place starts a window whose first whole block could be one that was hit."""
+        return _spread(self.marked("hits")[::-1], block_words)[::-1] & self.starts(window_words)
 
     def locate(self, places: np.ndarray) -> dict:
         doc_ids = self.chunk["doc_id"].to_numpy()
@@ -141,23 +146,22 @@ def _probes(block_words: int, share: int, shares: int, chunk: pa.RecordBatch) ->
 
 
 def _extensions(window_words: int, block_words: int, chunk: pa.RecordBatch) -> dict:
-    """The windows whose first whole block could be a marked one, with their fingerprints (``high``, ``low``).
+    """The windows around the hits, with their fingerprints (``high``, ``low``).
 
-    A window that repeats an earlier one of this chunk already holds, and has no fingerprint. So a passage sends
-    one row per chunk to the task that judges it, however common it is.
+    Of equal windows only the chunk's earliest is needed, so a passage costs one row per chunk however common it is.
     """
     words = _Words(chunk.sort_by("doc_id"))
-    places = np.flatnonzero(words.around_marks(block_words - 1, 0) & words.starts(window_words))
+    places = np.flatnonzero(words.extended_hits(window_words, block_words))
     high, low = (hashes[places] for hashes in words.rolling_hashes(window_words, seeds=(1, 2)))
-    order = np.lexsort((low, high))
-    holds = np.zeros(len(places), bool)
-    holds[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
-    return {"high": pa.array(high, mask=holds), "low": pa.array(low, mask=holds), **words.locate(places)}
+    windows = pa.table({"high": high, "low": low, "place": places})
+    earliest = windows.group_by(["high", "low"], use_threads=False).aggregate([("place", "min")])
+    high, low, places = (earliest[name].to_numpy() for name in ("high", "low", "place_min"))
+    return {"high": high, "low": low, **words.locate(places)}
 
 
-def _cut(window_words: int, chunk: pa.RecordBatch) -> dict:
+def _cut(window_words: int, block_words: int, chunk: pa.RecordBatch) -> dict:
     words = _Words(chunk)
-    removed = words.around_marks(0, window_words - 1)
+    removed = _spread(words.extended_hits(window_words, block_words) & ~words.marked("originals"), window_words)
     n_removed = np.bincount(words.row[removed], minlength=chunk.num_rows)
     texts, repeats = chunk["text"].to_pylist(), [[] for _ in range(chunk.num_rows)]
     for row in np.flatnonzero(n_removed):
@@ -174,6 +178,12 @@ def _cut(window_words: int, chunk: pa.RecordBatch) -> dict:
     }
 
 
+def _spread(flags: np.ndarray, width: int) -> np.ndarray:
+    """Whether each place is among the ``width`` that start at a flagged one."""
+    counts = np.cumsum(np.pad(flags, (width, 0)))
+    return counts[width:] > counts[:-width]
+
+
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
     pieces = _WORD_AND_SPACE.findall(text)
     for start, end in spans:
