@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import join_side, one_per_id, texts_of, without_ids
-from tillstream.llm.text import TERM, let, matches, shingles
+from tillstream.llm.text import TERM, let, matches, runs, shingles, shingles_or_whole
 from tillstream.storage import materialize
 
 # With two, a single stock phrase does not make a document a candidate.
@@ -83,17 +83,16 @@ def _flatten(arrays: list[Column], element_type: str) -> Column:
     return F.flatten(F.array(*arrays).cast(f"array<array<{element_type}>>"))
 
 
-def _hashes(runs: Column | str) -> Column:
-    return F.transform(runs, lambda run: F.xxhash64(run))
-
-
 def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     def shingled(words: Column) -> Column:
         width = F.least(F.size(words), F.lit(rule.shingle_words))
-        return F.array(F.struct(width.alias("width"), F.array_distinct(shingles(words, width)).alias("shingles")))
+        distinct = F.array_distinct(shingles_or_whole(words, rule.shingle_words))
+        return F.array(F.struct(width.alias("width"), distinct.alias("shingles")))
 
     size, bound = F.col("size"), F.col("size_bound")
     sketch_length = (bound - rule.needed_of(bound) + _SURE_SKETCH_HITS).cast("int")
+    # An array hashes like its elements in turn, which is how the documents' runs are hashed.
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
     return (
         benchmark.select("item_id", "text")
         .distinct()
@@ -101,7 +100,7 @@ def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
         .withColumns({"item": F.monotonically_increasing_id(), "size": F.size("shingles")})
         .where(size > 0)
         .withColumns({"needed": rule.needed_of(size), "size_bound": F.pow(2, F.ceil(F.log2(size))).cast("long")})
-        .withColumn("sketch", F.slice(F.sort_array(_hashes("shingles")), 1, sketch_length))
+        .withColumn("sketch", F.slice(F.sort_array(hashes), 1, sketch_length))
     )
 
 
@@ -114,7 +113,7 @@ def _search(texts: DataFrame, items: DataFrame, partitions: list[Row]) -> DataFr
             for partition in partitions
             if partition.width == width
         ]
-        hashes = _hashes(shingles(words, width))
+        hashes = runs(words, width, F.xxhash64)
         return let(F.array_max(F.array(*depths)), lambda depth: F.filter(hashes, lambda value: value <= depth))
 
     widths = {partition.width for partition in partitions}

@@ -27,11 +27,25 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def shingles(words: Column, width: Column | int) -> Column:
-    """Every run of ``width`` words, joined by spaces, in order; none if there are fewer words.
+def runs(words: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` of every ``width`` consecutive words, in order; none if there are fewer words.
 
-    ``words`` is read once per shingle, so bind it with ``let``.
+    ``words`` is read several times per run, so bind it with ``let``.
     """
-    count = F.size(words) - width + 1
-    runs = F.transform(F.sequence(F.lit(1), count), lambda first: F.concat_ws(" ", F.slice(words, first, width)))
-    return F.when((count > 0) & (F.size(words) > 0), runs).otherwise(F.array())
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    return F.transform(firsts, lambda first, at: combine(first, *[words[at + step] for step in range(1, width)]))
+
+
+def shingles(words: Column, width: int) -> Column:
+    """The ``runs`` of ``width`` words, joined by spaces."""
+
+    def spaced(first: Column, *rest: Column) -> Column:
+        return F.concat(first, *[part for word in rest for part in (F.lit(" "), word)])
+
+    return runs(words, width, spaced)
+
+
+def shingles_or_whole(words: Column, width: int) -> Column:
+    """``shingles``, except that too few words make one shingle together."""
+    whole = F.array(F.concat_ws(" ", words))
+    return F.when(F.size(words).between(1, width - 1), whole).otherwise(shingles(words, width))
