@@ -6,12 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import unless_set
 from tillstream.shipping import ship_package
 
 CHUNK_BYTES = 4 * 1024 * 1024
 
+# Otherwise a batch of long texts has tens of megabytes, which the JVM holds off its heap and the worker once more.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and limit their batches unless the session's owner has done so."""
+    ship_package(spark)
+    for option, value in unless_set(spark, _SMALL_BATCHES).items():
+        spark.conf.set(option, value)
+
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows so that the ``text`` of a chunk exceeds ``size`` bytes by one row at most."""
@@ -26,7 +37,7 @@ def map_texts(
     texts: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """The rows that ``convert`` makes of each chunk of ``texts``, which it returns as columns by name."""
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def each_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, size):

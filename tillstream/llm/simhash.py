@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import prepare_workers
 from tillstream.llm.corpus import join_side, one_per_id, texts_of, without_ids
 from tillstream.llm.text import WORD, ascii_lower, let, matches, shingles_or_whole
 from tillstream.operators.graphs import connected_components
-from tillstream.shipping import ship_package
 from tillstream.storage import materialize, release
 
 _BITS = 64
@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SimHash.shingle_words) ->
     def hashes(words: Column) -> Column:
         return F.transform(shingles_or_whole(words, shingle_words), lambda run: F.xxhash64(run))
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     hashed = texts_of(docs).select("doc_id", let(matches(ascii_lower("text"), WORD), hashes).alias("hashes"))
     return hashed.mapInArrow(_vote, "doc_id long, fingerprint long")
 

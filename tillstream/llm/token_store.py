@@ -25,10 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.llm.addressable import CODE_SCHEMA, AddressableCode
-from tillstream.llm.batches import CHUNK_BYTES, offsets_of, text_chunks
+from tillstream.llm.batches import CHUNK_BYTES, offsets_of, prepare_workers, text_chunks
 from tillstream.llm.corpus import join_side, texts_of
 from tillstream.llm.tokenizer import Tokenizer
-from tillstream.shipping import ship_package
 from tillstream.storage import Folder
 
 _SEGMENT = f"part int, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, code {CODE_SCHEMA}"
@@ -43,7 +42,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        ship_package(spark)
+        prepare_workers(spark)
 
     def write(self, docs: DataFrame, tokenizer: Tokenizer, segment_bytes: int = CHUNK_BYTES) -> None:
         """Encode ``docs`` into the store, which must not exist yet. It can be read once ``parts`` is there.

@@ -15,7 +15,7 @@ from tillstream.llm.corpus import texts_of
 
 ID_TYPE = np.dtype("<u4")
 
-_WORD_IDS = pa.list_(pa.uint32())
+_ENTRY = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
 _MEMORY_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
@@ -62,7 +62,7 @@ class _WordMemory:
     def __init__(self, path: str):
         self.path = path
         [self.separator] = _ids(path, _SEPARATOR)
-        self.known = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], _WORD_IDS)})
+        self.known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words, bounds = split_words(texts)
@@ -71,14 +71,17 @@ class _WordMemory:
         return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds[1:-1]])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        met = self.known.filter(pc.is_in(self.known["word"], distinct))
+        known = pa.Table.from_batches(self.known, _ENTRY)
+        met = known.filter(pc.is_in(known["word"], distinct))
         new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
         learnt = [self._learn(new.slice(first, _WORDS_PER_CALL)) for first in range(0, len(new), _WORDS_PER_CALL)]
-        # Common words are met first, so the half that came last is the one to forget.
-        kept = self.known if self.known.nbytes < _MEMORY_BYTES else self.known.slice(0, len(self.known) // 2)
-        self.known = pa.concat_batches([kept, *learnt])
-        needed = pa.concat_batches([met, *learnt])
-        return needed["ids"].take(pc.index_in(distinct, needed["word"]))
+        learnt = pa.Table.from_batches(learnt, _ENTRY).combine_chunks()
+        # Common words are met first, so those that came last are the ones to forget.
+        if known.nbytes > _MEMORY_BYTES:
+            del self.known[len(self.known) // 2 :]
+        self.known += learnt.to_batches()
+        needed = pa.concat_tables([met, learnt])
+        return needed["ids"].combine_chunks().take(pc.index_in(distinct, needed["word"]))
 
     def _learn(self, words: pa.Array) -> pa.RecordBatch:
         """Encode the words in one call with a separator after each, or one by one if they hold separators too."""
@@ -88,8 +91,8 @@ class _WordMemory:
         if len(ends) == len(words):
             apart = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
         else:
-            apart = pa.array([_ids(self.path, word) for word in spelled], _WORD_IDS)
-        return pa.record_batch({"word": words, "ids": apart})
+            apart = [_ids(self.path, word) for word in spelled]
+        return pa.record_batch({"word": words, "ids": apart}, schema=_ENTRY)
 
 
 def _ids(path: str, text: str) -> np.ndarray:
