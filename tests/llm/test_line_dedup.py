@@ -30,7 +30,9 @@ def test_other_columns_and_null_texts_are_carried_along(corpus):
     docs = corpus.documents([(1, f"{NOTICE}\nfirst"), (2, NOTICE), (3, None)])
     cleaned = dedup_lines(docs, Boilerplate(min_documents=2), batches=1).select("doc.*")
     assert cleaned.columns == docs.columns
-    assert rows_of(cleaned, "doc_id", "text", "n_lines") == [(1, "first", "extra"), (2, NOTICE, "extra"), (3, None, "extra")]
+    assert rows_of(cleaned, "doc_id", "text", "n_lines") == [
+        (1, "first", "extra"), (2, NOTICE, "extra"), (3, None, "extra"),
+    ]
 
 
 def test_no_documents(spark, corpus):

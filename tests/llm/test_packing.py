@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, sample_texts
 from tests.llm.test_token_store import plain_ids
-from tillstream.llm.packing import best_fit, pack_sequences, sequence_costs
+from tillstream.llm.packing import assemble_sequences, best_fit, pack_sequences, sequence_costs
 from tillstream.llm.queries import packed_sequences
 
 # A token is cheapest at length 10.
@@ -67,6 +67,14 @@ def test_shards_give_the_same_sequences_whatever_the_partitioning(spark):
     assert rows_of(pack_sequences(rows.repartition(3), COSTS, pieces_per_shard=50)) == placements
 
 
+def test_sequences_are_filled_with_their_pieces_and_padded(spark):
+    documents = spark.sql("SELECT * FROM VALUES (1, sequence(1, 22)), (2, array(7)) AS (doc_id, ids)")
+    placements = pack_sequences(documents.selectExpr("doc_id", "size(ids) AS n_tokens"), COSTS)
+    assert rows_of(assemble_sequences(placements, documents, pad_id=-1)) == [
+        (0, list(range(1, 21)), 20, [1], [0]), (1, [21, 22, 7, -1], 3, [1, 2], [0, 2]),
+    ]
+
+
 def test_no_documents(spark, corpus):
     corpus.documents([])
     assert rows_of(packed_sequences(spark, corpus.path)) == []

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CODE_SCHEMA = (
-    "struct<symbols: binary, levels: array<struct<width: int, count: long, chunks: binary, more: binary, ranks: binary>>>"
-)
+_LEVEL_SCHEMA = "struct<width: int, count: long, chunks: binary, more: binary, ranks: binary>"
+CODE_SCHEMA = f"struct<symbols: binary, levels: array<{_LEVEL_SCHEMA}>>"
 
 # The chunk width of each level in bits. Each divides a byte, and together they hold 32 bits.
 _WIDTHS = (8, 2, 2, 4, 8, 8)

@@ -70,6 +70,22 @@ def pack_sequences(
     return dealt.groupBy("shard").applyInArrow(pack, _PLACEMENT)
 
 
+def assemble_sequences(placements: DataFrame, documents: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Fill the sequences of ``pack_sequences`` with the ``ids`` of the documents, as a token store returns them.
+
+    A row has a sequence's ``input_ids``, padded to its capacity after the first ``n_tokens``, and the ``doc_ids`` and
+    ``offsets`` of its pieces, at which attention should be cut.
+    """
+    piece = F.expr("struct(offset, doc_id, slice(ids, int(doc_offset) + 1, int(n_tokens)) AS ids)")
+    filled = placements.join(documents.select("doc_id", "ids"), "doc_id").groupBy("sequence_id", "capacity").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("n_tokens")
+    )
+    input_ids = f"concat(flatten(pieces.ids), array_repeat({pad_id}, int(capacity - n_tokens))) AS input_ids"
+    return filled.selectExpr(
+        "sequence_id", input_ids, "n_tokens", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Place pieces in the order given. Returns each one's sequence and offset, and each sequence's final length."""
     by_cost_per_token = sorted(costs, key=lambda length: (costs[length] / length, -length))
