@@ -5,6 +5,8 @@ came with. A null text is empty, so the first stage rejects it. From the second
 ``doc_id``, as ``tillstream.llm.corpus.one_per_id`` picks it. No documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tillstream.llm.packing import pack_sequences
 from tillstream.llm.quality import drop_low_quality
 from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.tokenizer import count_tokens, word_bpe
-from tillstream.storage import materialize, release
+from tillstream.session import open_session
+from tillstream.storage import Folder, scratch, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs, stored = read_corpus(spark, sf_dir), []
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*stored)
-        stored = [docs]
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    The results stay in ``output`` under their stages' names, and a run that finds one there goes on from it.
+    Without ``output`` they lie in scratch space, where each is freed once the next is complete.
+    """
+    docs, folder, spent = read_corpus(spark, sf_dir), Folder(spark, output or scratch(spark, "pipeline").path), None
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            with folder.adding(name) as written, scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(written.path)
+            if spent and not output:
+                spent.remove()
+            spent = written
+        docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, metavar="FOLDER", help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where the stages' results are kept")
+    folders = parser.parse_args()
+    run(open_session("corpus pipeline"), folders.source, folders.output)
