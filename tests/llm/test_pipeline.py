@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.compare import rows_of
@@ -48,6 +51,18 @@ def test_every_stage_takes_odd_rows_as_its_own_input(spark, corpus):
     assert sizes == [3, 9, 6, 9, 9]
 
 
+def test_a_run_keeps_its_stages_and_goes_on_after_a_failure(spark, corpus, output):
+    corpus.documents([(1, prose(1, 60)), (2, prose(1, 60))])
+    with pytest.raises(Exception, match="benchmark"):
+        corpus_pipeline.run(spark, corpus.path, output)
+    finished = set(Path(output).glob("*/*.parquet"))
+    corpus.benchmark([])
+    assert rows_of(corpus_pipeline.run(spark, corpus.path, output), "doc_id") == [(1,)]
+    assert {file.parent.name for file in set(Path(output).glob("*/*.parquet")) - finished} == {
+        "benchmark_decontamination", "best_fit_packing",
+    }
+
+
 def test_no_documents(spark, corpus):
     write(corpus, [])
     assert rows_of(corpus_pipeline.run(spark, corpus.path)) == []
