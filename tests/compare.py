@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import configured
-from tillstream.sources.tables import SCHEMAS
 from tillstream.specs import spec_sql
 
 
@@ -50,10 +49,9 @@ def query(source, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the tables of a source folder."""
     # Some statements are quadratic in a key's rows. Let those fail rather than spill into the working folder.
     connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"})
-    for table in SCHEMAS:
-        path = Path(str(source)) / f"{table}.parquet"
+    for path in Path(str(source)).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.execute(sql)
 
 

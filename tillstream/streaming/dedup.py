@@ -8,7 +8,7 @@ from tillstream.operators.ranking import first_with_totals
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.output import Output
 from tillstream.sources.tables import ARRIVAL_ORDER
-from tillstream.storage import materialize
+from tillstream.storage import materialize, release
 from tillstream.streaming.feeds import open_sales
 from tillstream.streaming.handover import Handover
 from tillstream.streaming.memory import Progress, remembering_stage
@@ -66,11 +66,13 @@ def _passing(sales: DataFrame, clock: Column, until: Column) -> DataFrame:
 
     It takes one step per memory period that the delivery spans, so a live delivery needs only one.
     """
-    passed = []
+    passed, spent = [], []
     while True:
         first = materialize(first_with_totals(sales, ["sub_order_id"], ARRIVAL_ORDER, last_seen=F.max(clock)))
         passed.append(first.drop("last_seen"))
-        returning = materialize(first.where(F.col("last_seen") >= until).select("sub_order_id", until.alias("until")))
+        returning = first.where(F.col("last_seen") >= until).select("sub_order_id", until.alias("until"))
         if returning.isEmpty():
             return union_all(passed)
         sales = materialize(sales.join(returning, "sub_order_id").where(clock >= F.col("until")).drop("until"))
+        release(*spent)
+        spent = [sales]

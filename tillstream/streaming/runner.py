@@ -104,7 +104,9 @@ class _Running:
                 continue
             self.reported = progress.batchId
             delivery = f"stage {self.stage.name}, delivery {progress.batchId}"
-            logger.info("%s: read %d rows in %d ms", delivery, progress.numInputRows, progress.batchDuration)
+            held = sum(state.memoryUsedBytes for state in progress.stateOperators)
+            figures = (progress.numInputRows, progress.batchDuration, held)
+            logger.info("%s: read %d rows in %d ms, with %d bytes of state in memory", delivery, *figures)
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 logger.warning("%s: the watermark dropped %d late rows", delivery, late)
             for handover in filter(None, (self.stage.reads, self.stage.echo)):
