@@ -28,7 +28,7 @@ def plain_log_likelihood(network: Gru, symbols) -> float:
     weights, starts = network._views(network.vector), network.class_starts
     state, previous, total = np.zeros(network.hidden), END, 0.0
     for symbol in symbols:
-        driven, recalled = weights.inputs[:, previous], state @ weights.recurrent
+        driven, recalled = weights.inputs[previous].reshape(3, -1), (weights.recurrent @ state).reshape(3, -1)
         update, reset = 1 / (1 + np.exp(-2 * (driven[:2] + recalled[:2])))
         state = (1 - update) * state + update * np.tanh(driven[2] + reset * recalled[2])
         odds = np.exp(weights.outputs @ state + weights.biases)
@@ -69,7 +69,7 @@ def test_backpropagation_agrees_with_finite_differences(network):
         nudged = replace(network, vector=network.vector + nudge)
         return -sum(plain_log_likelihood(nudged, document) for document in sum(lanes, [])) / targets.size
 
-    slope, _ = network.gradient(np.roll(targets, 1, axis=0), targets, np.ones((2, network.hidden)))
+    slope, _ = network.gradient(np.roll(targets, 1, axis=0), targets, np.ones((network.hidden, 2)))
     assert slope == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(slope)) * 1e-6], abs=1e-7)
 
 

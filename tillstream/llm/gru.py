@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import prod
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ _ADAM_DECAYS = (0.9, 0.99)
 
 
 class _Weights(NamedTuple):
-    """Views of one flat vector. The first axis of ``inputs`` and ``recurrent`` is update gate, reset gate, proposal."""
+    """Views of one flat vector. ``inputs`` and ``recurrent`` drive the update gate, the reset gate and the proposal."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
@@ -35,10 +36,14 @@ class _Weights(NamedTuple):
 
 
 class _Step(NamedTuple):
+    """What backpropagation needs of a step. Like a state, each is units by lanes."""
+
     before: np.ndarray
-    gates: np.ndarray
+    update: np.ndarray
+    reset: np.ndarray
     recalled: np.ndarray
     proposal: np.ndarray
+    change: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class Gru:
         weights, random = network._views(network.vector), np.random.default_rng(seed)
         weights.inputs[:] = random.normal(0, 0.1, weights.inputs.shape)
         # Some units start out remembering a hundred steps and some only the last.
-        weights.inputs[0] += np.linspace(-2, 1, hidden)
+        weights.inputs[:, :hidden] += np.linspace(-2, 1, hidden)
         weights.recurrent[:] = random.normal(0, 0.3 / np.sqrt(hidden), weights.recurrent.shape)
         weights.biases[:] = np.log(np.append(smoothed, np.add.reduceat(smoothed, firsts)) / smoothed.sum())
         return network
@@ -72,15 +77,15 @@ class Gru:
         longest_first = np.argsort(-lengths, kind="stable")
         for group in range(0, len(lengths), _LANES):
             docs, done = longest_first[group : group + _LANES], 0
-            state = np.zeros((len(docs), self.hidden), np.float32)
+            state = np.zeros((self.hidden, len(docs)), np.float32)
             while len(docs := docs[lengths[docs] > done]):
                 steps = np.arange(done, min(done + _SCORING_TOKENS // len(docs), lengths[docs[0]]))[:, None]
                 places = np.minimum(bounds[docs] + steps, bounds[docs + 1] - 1)
-                states, _ = self._unroll(weights, inputs[places], state[: len(docs)])
-                logs = np.zeros(places.size)
-                for rows, _, _, chances, wanted in self._predict(weights, states, symbols[places]):
-                    logs[rows] += np.log(np.maximum(chances[wanted], np.finfo(np.float32).tiny))
-                totals[docs] += (logs.reshape(places.shape) * (steps < lengths[docs])).sum(axis=0)
+                states, _ = self._unroll(weights, inputs[places], state[:, : len(docs)])
+                order, logs = self._order(symbols[places]), np.zeros(places.size, states.dtype)
+                for rows, _, _, odds, wanted in self._predict(weights, states, symbols[places], order):
+                    logs[rows] += np.log(np.maximum(odds.take(wanted) / odds.sum(axis=0), np.finfo(np.float32).tiny))
+                totals[docs] += np.bincount(order % len(docs), logs * (steps < lengths[docs]).take(order))
                 state, done = states[-1], done + len(steps)
         return totals
 
@@ -89,76 +94,98 @@ class Gru:
         weights, vector = self._views(self.vector), np.zeros_like(self.vector)
         slopes = self._views(vector)
         states, steps = self._unroll(weights, inputs, state)
-        to_states = np.zeros((inputs.size, self.hidden), vector.dtype)
-        for rows, outputs, seen, errors, wanted in self._predict(weights, states, targets):
-            errors[wanted] -= 1
+        order, to_seen = self._order(targets), np.zeros((inputs.size, self.hidden), vector.dtype)
+        for rows, outputs, seen, errors, wanted in self._predict(weights, states, targets, order):
+            errors *= 1 / errors.sum(axis=0)
+            errors.ravel()[wanted] -= 1
             slopes.outputs[outputs] = errors @ seen
             slopes.biases[outputs] = errors.sum(axis=1)
-            to_states[rows] += errors.T @ weights.outputs[outputs]
-
-        to_states, to_sums = to_states.reshape(states.shape), np.empty((3, *states.shape), vector.dtype)
-        backwards, later = np.ascontiguousarray(weights.recurrent.transpose(0, 2, 1)), 0
-        for time, (before, (update, reset), recalled, proposal) in reversed(list(enumerate(steps))):
+            to_seen[rows] += errors.T @ weights.outputs[outputs]
+
+        ranks = np.empty(inputs.shape, order.dtype)
+        ranks.put(order, np.arange(inputs.size))
+        to_states = np.ascontiguousarray(to_seen.take(ranks, axis=0).mT)
+        to_drives = np.empty((*inputs.shape, 3 * self.hidden), vector.dtype)
+        to_products = np.empty((3 * self.hidden, inputs.shape[1]), vector.dtype)
+        to_update, to_reset, to_recalled = np.split(to_products, 3)
+        later = 0
+        for time, (before, update, reset, recalled, proposal, change) in reversed(list(enumerate(steps))):
             to_state = to_states[time] + later
-            kept = to_state * (1 - update)
-            to_proposal = (to_state - kept) * (1 - proposal * proposal)
-            to_recalled = to_proposal * reset
-            to_products = to_sums[:, time]
-            to_products[0] = 2 * kept * update * (proposal - before)
-            to_products[1] = 2 * to_recalled * recalled * (1 - reset)
-            to_products[2] = to_recalled
-            slopes.recurrent[:] += before.T @ to_products
-            later = kept + (to_products @ backwards).sum(axis=0)
-            later[inputs[time] == END] = 0
-            to_sums[2, time] = to_proposal
-        cells = (inputs.reshape(-1, 1).astype(np.intp) * self.hidden + np.arange(self.hidden)).ravel()
-        for table, to_sum in zip(slopes.inputs, to_sums):
-            table[:] = np.bincount(cells, to_sum.ravel(), table.size).reshape(table.shape)
+            moved = to_state * update
+            kept = to_state - moved
+            to_proposal = moved - moved * proposal * proposal
+            np.multiply(to_proposal, reset, out=to_recalled)
+            np.multiply(kept, change, out=to_update)
+            np.multiply(to_proposal - to_recalled, recalled, out=to_reset)
+            to_products[: 2 * self.hidden] *= 2
+            slopes.recurrent[:] += to_products @ before.T
+            later = kept + weights.recurrent.T @ to_products
+            later[:, inputs[time] == END] = 0
+            to_recalled[:] = to_proposal
+            to_drives[time] = to_products.T
+        order = self._order(inputs)
+        firsts = np.flatnonzero(np.diff(inputs.take(order), prepend=-1))
+        by_input = to_drives.reshape(inputs.size, -1).take(order, axis=0)
+        slopes.inputs[inputs.take(order[firsts])] = np.add.reduceat(by_input, firsts)
         return vector / inputs.size, states[-1]
 
     def _shapes(self) -> list[tuple[int, ...]]:
         symbols = self.class_starts[-1]
         outputs = symbols + len(self.class_starts) - 1
-        return [(3, symbols, self.hidden), (3, self.hidden, self.hidden), (outputs, self.hidden), (outputs,)]
+        return [(symbols, 3 * self.hidden), (3 * self.hidden, self.hidden), (outputs, self.hidden), (outputs,)]
 
     def _views(self, vector: np.ndarray) -> _Weights:
         parts = np.split(vector, offsets_of(list(map(prod, self._shapes())))[1:-1])
         return _Weights(*map(np.reshape, parts, self._shapes()))
 
     def _unroll(self, weights: _Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[_Step]]:
-        driven, opening = weights.inputs.take(inputs, axis=1), inputs == END
-        states, steps = np.empty_like(driven[0]), []
+        drives = np.ascontiguousarray(weights.inputs.take(inputs, axis=0).mT)
+        states, steps = np.empty((len(inputs), *state.shape), drives.dtype), []
+        hidden, opening = self.hidden, inputs == END
         for time, any_opens in enumerate(opening.any(axis=1)):
             if any_opens:
                 state = state.copy()
-                state[opening[time]] = 0
-            products = state @ weights.recurrent
+                state[:, opening[time]] = 0
+            gates, proposal = drives[time, : 2 * hidden], drives[time, 2 * hidden :]
+            products = weights.recurrent @ state
             # The logistic function, by way of tanh, which is faster and cannot overflow.
-            gates = 0.5 + 0.5 * np.tanh(driven[:2, time] + products[:2])
-            proposal = np.tanh(driven[2, time] + gates[1] * products[2])
-            steps.append(_Step(state, gates, products[2], proposal))
-            state = np.add(state, gates[0] * (proposal - state), out=states[time])
+            gates += products[: 2 * hidden]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            update, reset = gates[:hidden], gates[hidden:]
+            recalled = reset * products[2 * hidden :]
+            np.tanh(proposal + recalled, out=proposal)
+            change = update * (proposal - state)
+            steps.append(_Step(state, update, reset, recalled, proposal, change))
+            state = np.add(state, change, out=states[time])
         return states, steps
 
-    def _predict(self, weights: _Weights, states: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Each softmax in turn: its rows, its outputs, the states it sees, its chances, and where the targets are."""
-        states, targets, starts = states.reshape(-1, self.hidden), targets.ravel(), self.class_starts
-        classes = np.repeat(np.arange(len(starts) - 1, dtype=np.int16), np.diff(starts))[targets]
+    def _order(self, symbols: np.ndarray) -> np.ndarray:
+        """The flat places of some symbols, by symbol. Numbers of 16 bits are sorted in linear time."""
+        return np.argsort(symbols.astype(np.min_scalar_type(self.class_starts[-1])), axis=None, kind="stable")
+
+    def _predict(
+        self, weights: _Weights, states: np.ndarray, targets: np.ndarray, order: np.ndarray
+    ) -> Iterator[tuple]:
+        """Each softmax in turn, over the steps in the ``order`` of their targets, in which a class is one slice.
+
+        It comes as that slice, its outputs, the states it sees, its odds, and the flat places of the targets in them.
+        """
+        states, targets = states.mT.reshape(-1, self.hidden).take(order, axis=0), targets.take(order)
+        starts = self.class_starts
+        bounds = np.searchsorted(targets, starts)
 
-        def softmax(rows: slice | np.ndarray, outputs: slice, wanted: np.ndarray) -> tuple:
-            seen = states[rows]
-            chances = weights.outputs[outputs] @ seen.T
-            chances += weights.biases[outputs, None]
-            chances -= chances.max(axis=0)
-            np.exp(chances, out=chances)
-            chances *= 1 / chances.sum(axis=0)
-            return rows, outputs, seen, chances, (wanted, np.arange(len(wanted)))
+        def softmax(rows: slice, outputs: slice, wanted: np.ndarray) -> tuple:
+            odds = weights.outputs[outputs] @ states[rows].T
+            odds += weights.biases[outputs, None]
+            odds -= odds.max(axis=0)
+            return rows, outputs, states[rows], np.exp(odds, out=odds), wanted * len(wanted) + np.arange(len(wanted))
 
-        yield softmax(slice(None), slice(starts[-1], None), classes)
-        by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
-        for rows, first, end in zip(by_class, starts, starts[1:]):
-            if len(rows) and end - first > 1:
-                yield softmax(rows, slice(first, end), targets[rows] - first)
+        yield softmax(slice(None), slice(starts[-1], None), np.repeat(np.arange(len(starts) - 1), np.diff(bounds)))
+        for (top, bottom), (first, end) in zip(pairwise(bounds), pairwise(starts)):
+            if bottom > top and end - first > 1:
+                yield softmax(slice(top, bottom), slice(first, end), targets[top:bottom] - first)
 
 
 class Trainer:
@@ -174,7 +201,7 @@ class Trainer:
         lanes = int(np.clip(len(symbols) // (self.window * _MIN_UPDATES), 1, _LANES))
         shape = (lanes, -(-len(symbols) // lanes))
         inputs, targets = (np.ascontiguousarray(np.resize(part, shape).T) for part in (np.roll(symbols, 1), symbols))
-        state = np.zeros((lanes, self.network.hidden), np.float32)
+        state = np.zeros((self.network.hidden, lanes), np.float32)
         for first in range(0, len(inputs), self.window):
             steps = slice(first, first + self.window)
             slope, state = self.network.gradient(inputs[steps], targets[steps], state)

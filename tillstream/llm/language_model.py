@@ -10,6 +10,7 @@ the copies, weighted by their tokens. Each document is learnt from once.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from math import log, log10
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,10 @@ class Lexicon:
     counts: np.ndarray
     modelled: int
 
+    def of_network(self) -> Self:
+        """Only the words that the network knows, which are all that training needs."""
+        return replace(self, words=self.words.take(np.arange(self.modelled)), counts=self.counts[: self.modelled])
+
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the lexicon, or the lexicon's length if it has none."""
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
@@ -142,13 +147,13 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     n_documents = texts.count()
     n_words, n_distinct_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     lexicon = _lexicon(counts, training)
-    modelled = lexicon.counts[: lexicon.modelled]
-    frequencies = np.array([n_documents, n_words - modelled.sum(), *modelled])
+    modelled = lexicon.of_network()
+    frequencies = np.array([n_documents, n_words - modelled.counts.sum(), *modelled.counts])
     network = Gru.from_counts(frequencies, training.hidden, training.classes, training.seed)
     edges = offsets_of([share for share, _ in training.phases]).tolist()
     lot = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), edges[-1])
     for first, end, (_, rate) in zip(edges, edges[1:], training.phases):
-        network = _train_phase(texts.where(lot.between(first, end - 1)), lexicon, network, training.window, rate)
+        network = _train_phase(texts.where(lot.between(first, end - 1)), modelled, network, training.window, rate)
     return LanguageModel(network, lexicon, counts, n_documents, n_words, n_distinct_words)
 
 
@@ -169,7 +174,8 @@ def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     excluded = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) > training.lexicon_words]
     listed = short.where(F.col("count") > int(excluded.max(initial=0))).toArrow()
     listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
-    return Lexicon(listed["word"].combine_chunks(), listed["count"].to_numpy(), min(training.network_words, len(listed)))
+    modelled = min(training.network_words, len(listed))
+    return Lexicon(listed["word"].combine_chunks(), listed["count"].to_numpy(), modelled)
 
 
 def _train_phase(texts: DataFrame, lexicon: Lexicon, network: Gru, window: int, rate: float) -> Gru:
