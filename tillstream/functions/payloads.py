@@ -21,6 +21,8 @@ _MARK = f"m{uuid4().hex[:16]}"
 _UNSAFE_NUMBER = (
     r"[:,\[]\s*+(?:-0|-?\d{8,}+[.eE][-+.\deE]++|-?\d++(?!\.\d[1-9]?\b)[.eE][-+.\deE]++)\s*+[,\]}]"
 )
+# A far quicker search, which most payloads fail: a value that starts with a space, a bracket, a minus or a fraction.
+_MAYBE_UNSAFE = r':[^"{](?:(?<=[\s\[-])|\d*+[.eE])'
 _UP_TO_NUMBER = r'\G((?:[^-"\d]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
 
@@ -33,45 +35,46 @@ def text_struct(*names: str) -> str:
 def parse_object(payload: Column | str, shape: str) -> Column:
     """The payload as the struct or map type ``shape``; null unless it is exactly one JSON object.
 
-    An unquoted number keeps its own text, so ``1.10`` is not ``1.1`` and no amount passes through a double.
+    An unquoted number keeps its own text, so ``1.10`` is not ``1.1`` and no amount passes through a double. The first
+    field of a struct must be text.
 
     The result is a generator of one value per row. Filters stay above a generator; pushed through a plain
     projection, each of their conditions would parse the payload again.
     """
-    unsafe = F.regexp_like(payload, F.lit(_UNSAFE_NUMBER))
-    return F.explode(F.when(unsafe, _parse_numbers_as_text(payload, shape)).otherwise(_parse(payload, shape)))
+    marked = F.regexp_replace(payload, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
 
+    def parse(unsafe: Column) -> Column:
+        """A payload with an unsafe number is parsed with all its numbers quoted and marked."""
+        parsed = _parse_whole(F.coalesce(F.when(unsafe, marked), payload), shape)
+        return F.transform(parsed, lambda body: F.when(unsafe, _unmarked(body, shape)).otherwise(body))
 
-def _parse(payload: Column | str, shape: str) -> Column:
+    is_unsafe = F.regexp_like(payload, F.lit(_MAYBE_UNSAFE)) & F.regexp_like(payload, F.lit(_UNSAFE_NUMBER))
+    return F.explode(F.transform(F.array(is_unsafe), parse)[0])
+
+
+def _parse_whole(payload: Column, shape: str) -> Column:
     """An array of one value: the parsed object, or null.
 
     On its own, ``from_json`` overlooks text after the object and reads a broken payload like an object with no
-    fields. So the payload is parsed as the first element of an array, whose second must be the mark. The few payloads
-    that the parser has trouble with are read once more without a shape, to tell bad syntax from a mistyped field.
+    fields. So the payload is parsed as the first element of an array, whose second must have the mark. The few
+    payloads that the parser has trouble with are read again without a shape, to tell bad syntax from a mistyped field.
     """
     fields = DataType.fromDDL(shape)
-    is_struct = isinstance(fields, StructType)
-    element = fields.add(_MARK, "string").simpleString() if is_struct else shape
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f',{{"{_MARK}":""}}]}}'))
-    parsed = F.from_json(wrapped, f"{_MARK} array<{element}>, trouble string", _STRICT)
+    field = fields[0].name if isinstance(fields, StructType) else _MARK
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f',{{"{field}":"{_MARK}"}}]}}'))
+    parsed = F.from_json(wrapped, f"{_MARK} array<{shape}>, trouble string", _STRICT)
     skimmed = F.from_json(wrapped, f"{_MARK} array<struct<>>, trouble string", _STRICT)
 
     def body(it: Column) -> Column:
         first, second = F.get(it[_MARK], 0), F.get(it[_MARK], 1)
-        whole = second[_MARK].isNotNull() & (it["trouble"].isNull() | skimmed["trouble"].isNull())
-        return F.when(whole, first.dropFields(_MARK) if is_struct else first)
+        return F.when((second[field] == _MARK) & (it["trouble"].isNull() | skimmed["trouble"].isNull()), first)
 
     return F.transform(F.array(parsed), body)
 
 
-def _parse_numbers_as_text(payload: Column | str, shape: str) -> Column:
-    """``_parse`` with every number quoted and marked. Then the marks go, and in a nested value the quotes too."""
-    quoted = F.regexp_replace(payload, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
-
-    def unmarked(body: Column) -> Column:
-        return F.from_json(F.regexp_replace(F.to_json(body), rf'\\"{_MARK}([^\\]++)\\"|{_MARK}', "$1"), shape)
-
-    return F.transform(_parse(quoted, shape), unmarked)
+def _unmarked(body: Column, shape: str) -> Column:
+    """Without the marks of its numbers. Inside a value that was read as JSON text, their quotes go too."""
+    return F.from_json(F.regexp_replace(F.to_json(body), rf'\\"{_MARK}([^\\]++)\\"|{_MARK}', "$1"), shape)
 
 
 def has_field(fields: Column | str, name: str) -> Column:

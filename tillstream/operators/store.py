@@ -77,7 +77,7 @@ def conditional_writes(commands: DataFrame) -> DataFrame:
     decided = _decide(by_key(commands.drop("text_value")).derive(turn=F.lit(0), undone_in=F.lit(_NEVER)))
     writes = decided.scan(holder=latest(F.expr("if(applied, seq, NULL)"))).where("op IN ('setnx', 'setxx')")
     values = commands.selectExpr("seq AS holder", "text_value").distinct()
-    return writes.rows.join(materialize(values), "holder", "left").select(
+    return writes.rows.join(values, "holder", "left").select(
         "seq",
         "store_key",
         "op",

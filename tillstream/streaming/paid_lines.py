@@ -110,4 +110,6 @@ def _publish_stage(lines: Handover, source: str, out: Output, settings: Settings
         message_log(out).append(messages, delivery)
         return new.withColumns({"since": now, "noted_at": now})
 
-    return remembering_stage("publish", out, lines, "sub_order_id", now, settings.memory_seconds, publish)
+    stage = remembering_stage("publish", out, lines, "sub_order_id", now, settings.memory_seconds, publish)
+    # The delivery that loads the echo already releases what has expired.
+    return replace(stage, options={**stage.options, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
