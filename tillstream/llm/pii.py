@@ -67,14 +67,14 @@ DETECTORS = (
 class Disclosure:
     """A term reveals an entity if its disclosure reaches ``threshold``.
 
-    The two occur together in a document if at most ``context_chars`` lie between them. That must happen in
-    ``min_documents`` documents, or every rare word would seem to identify its neighbour. A generalised term keeps
-    ``stem_chars`` characters.
+    The two occur together in a document if at most ``context_chars`` lie between them. By default once is enough,
+    because a name that occurs only beside one address does give it away. A higher ``min_documents`` spares the rare
+    words that stand there by chance, and such names with them. A generalised term keeps ``stem_chars`` characters.
     """
 
     threshold: float = 0.8
     context_chars: int = 200
-    min_documents: int = 3
+    min_documents: int = 1
     stem_chars: int = 3
 
 
@@ -95,10 +95,11 @@ def sanitise(
     exposed = materialize(mentions.join(recurring, "entity"))
     at_risk = join_side(exposed.select("doc_id").distinct())
     terms = materialize(_terms_outside(texts.join(at_risk, "doc_id"), mentions.join(at_risk, "doc_id"), rule))
-    revealing = join_side(_revealing_forms(texts, terms, exposed, rule))
+    frequencies = materialize(_form_frequencies(texts, rule))
+    revealing = join_side(_revealing_forms(terms, exposed, frequencies, texts.count(), rule))
     masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     sanitised = _replace(texts, union_all([masks, _term_spans(terms, exposed, revealing)]))
-    release(mentions, exposed, terms)
+    release(mentions, exposed, terms, frequencies)
     return sanitised
 
 
@@ -147,35 +148,43 @@ def _with_forms(terms: DataFrame) -> DataFrame:
     return terms.withColumn("form", F.explode(F.array_compact(F.array("term", "stem"))))
 
 
-def _revealing_forms(texts: DataFrame, terms: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
+def _form_frequencies(texts: DataFrame, rule: Disclosure) -> DataFrame:
+    """For each term and stem, the number of documents ``with_form``."""
+    distinct_terms = F.array_distinct(F.transform(matches("text", TERM), lambda term: F.lower(term)))
+    forms = let(distinct_terms, lambda found: F.array_union(found, F.transform(found, lambda term: _stem(term, rule))))
+    return texts.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
+
+
+def _revealing_forms(
+    terms: DataFrame, mentions: DataFrame, frequencies: DataFrame, n_documents: int, rule: Disclosure
+) -> DataFrame:
     """The pairs (``entity``, ``form``) in which a term or a stem discloses too much."""
     reach = rule.context_chars
     # Texts are cut into passages, so that a mention meets only the terms around it.
     passages = F.sequence(F.floor(F.col("start") / reach) - 1, F.floor(F.col("end") / reach) + 1)
     contexts = mentions.withColumn("passage", F.explode(passages)).selectExpr(
-        "doc_id", "passage", "entity", "with_entity", f"start - {reach} AS context_start", f"end + {reach} AS context_end"
+        "doc_id", "passage", "entity", "with_entity", f"start - {reach} AS near_from", f"end + {reach} AS near_to"
     )
     touched = F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))
     near = terms.withColumn("passage", F.explode(touched)).join(contexts, ["doc_id", "passage"])
     together = (
-        _with_forms(near.where("end >= context_start AND start <= context_end"))
+        _with_forms(near.where("end >= near_from AND start <= near_to"))
         .groupBy("entity", "with_entity", "form")
         .agg(F.count_distinct("doc_id").alias("with_both"))
         .where(F.col("with_both") >= rule.min_documents)
     )
-
-    distinct_terms = F.array_distinct(F.transform(matches("text", TERM), lambda term: F.lower(term)))
-    forms = let(distinct_terms, lambda found: F.array_union(found, F.transform(found, lambda term: _stem(term, rule))))
-    frequencies = texts.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-
-    information = F.log(texts.count() / F.col("with_entity"))
+    information = F.log(n_documents / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
     scored = frequencies.join(join_side(together), "form")
     return scored.where(F.try_divide(mutual_information, information) >= rule.threshold).select("entity", "form")
 
 
 def _term_spans(terms: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    telling = _with_forms(terms).join(revealing, "form").join(mentions, ["doc_id", "entity"], "left_semi")
+    """A form is judged once per document, so its occurrences are not multiplied by the entities that it reveals."""
+    suspects = _with_forms(terms).join(revealing, "form", "left_semi")
+    tried = suspects.select("doc_id", "form").distinct().join(revealing, "form")
+    guilty = tried.join(mentions, ["doc_id", "entity"], "left_semi").select("doc_id", "form").distinct()
+    telling = suspects.join(guilty, ["doc_id", "form"])
     verdicts = telling.groupBy("doc_id", "start", "end", "stem").agg(
         F.expr("any(form = term) AS term_tells"), F.expr("any(form = stem) AS stem_tells")
     )
