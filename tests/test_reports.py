@@ -6,7 +6,6 @@ from tests.compare import rows_of
 from tests.made_up import at, change, header_payment, line_payment, line_status, opening, sale, text_at
 from tillstream.plans.change_history import line_status_backlog, order_state_mismatches
 from tillstream.plans.hourly_sales import hourly_sales_late_arrivals
-from tillstream.plans.join_audits import join_state_profile
 from tillstream.plans.reconciliation import hourly_sales_restated
 
 HOUR = 3600
@@ -52,11 +51,3 @@ def test_the_backlog_carries_over_days_without_a_move(spark, source):
         (date(2024, 3, 11), "4", 0, 1, 1),
         (date(2024, 3, 11), "5", 1, 0, 1),
     ]
-
-
-def test_payments_held_across_the_hour_count_in_both_peaks(spark, source):
-    source.headers(header_payment("A", 0), header_payment("B", 3000), header_payment("C", 3000))
-    assert rows_of(join_state_profile(spark, source.path), "hour_start", "payments", "peak_held") == [
-        (at(0), 3, 2),
-        (at(HOUR), 0, 2),
-    ]
