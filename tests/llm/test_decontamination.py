@@ -4,6 +4,7 @@ import regex
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, runs_of, sample_texts
+from tillstream.llm import decontamination
 from tillstream.llm.decontamination import drop_contaminated, find_contamination
 from tillstream.llm.queries import benchmark_contamination
 
@@ -49,6 +50,16 @@ def test_no_item_of_any_size_is_missed_around_the_threshold(corpus, as_if_huge):
     assert_same_rows(rows_of(found), plain_contamination(texts, items))
 
 
+def test_a_template_that_all_items_share_makes_no_document_a_candidate(corpus, monkeypatch):
+    template, candidates, search = prose(0, 24), [], decontamination._search
+    items = [(number, f"{template} {prose(number, 20)}") for number in range(1, 50)] + [(0, prose(0, 6))]
+    texts = {1: f"{prose(99, 50)} {template}", 2: items[6][1]}
+    monkeypatch.setattr(decontamination, "_search", lambda *given: candidates.append(search(*given)) or candidates[0])
+    found = find_contamination(corpus.documents(texts.items()), corpus.benchmark(items))
+    assert_same_rows(rows_of(found), plain_contamination(texts, items))
+    assert rows_of(candidates[0], "doc_id") == [(1,), (2,), (2,)]
+
+
 def test_an_empty_benchmark_drops_nothing(corpus):
     docs = corpus.documents([(1, prose(1, 30)), (2, None)])
     assert rows_of(drop_contaminated(docs, corpus.benchmark([]))) == rows_of(docs)

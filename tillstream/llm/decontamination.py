@@ -8,20 +8,24 @@ shingles a containing document may lack, and its items get bottom-k MinHash sket
 every containing document shares some of the sketch and no match is missed. A document is sketched with the same
 hash function, as deep as the partitions that it is large enough to contain require; the longer it is, the longer
 its sketch. Pairs whose sketches overlap enough are verified on the shingles themselves.
+
+Stock phrases, which many items share, come last in the order of hashes. Otherwise a document with one would meet
+all of those items.
 """
 
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import join_side, one_per_id, texts_of, without_ids
 from tillstream.llm.text import TERM, let, matches, runs, shingles, shingles_or_whole
 from tillstream.storage import materialize
 
-# With two, a single stock phrase does not make a document a candidate.
+# With two, a single shared phrase does not make a document a candidate.
 _SURE_SKETCH_HITS = 2
+_STOCK_PHRASE_ITEMS = 8
 
 
 @dataclass(frozen=True)
@@ -50,21 +54,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     document ids are settled by ``one_per_id``, and other columns are ignored.
     """
     texts = texts_of(docs)
-    items = materialize(_sketch_items(benchmark, rule))
-    # At most one partition for each power of two and for each width.
-    partitions = items.groupBy("width", "size_bound").agg(
-        F.min("needed").alias("least_document"), F.max(F.array_max("sketch")).alias("deepest_hash")
-    ).collect()
-    candidates = join_side(_search(texts, items, partitions))
+    items = materialize(_shingle_items(benchmark, rule))
+    candidates = join_side(_search(texts, materialize(_sketches(items, rule))))
 
-    suspects = texts.join(candidates, "doc_id", "left_semi")
-    widths = {partition.width for partition in partitions}
+    widths = [width for (width,) in items.select("width").distinct().collect()]
     present = let(_words(), lambda words: _flatten([shingles(words, width) for width in widths], "string"))
-    wanted = items.join(candidates, "item").select(
-        "doc_id", "item", "item_id", "size", "needed", F.explode("shingles").alias("shingle")
-    )
+    suspects = texts.join(candidates, "doc_id", "left_semi")
     offered = suspects.select("doc_id", F.explode(F.array_distinct(present)).alias("shingle"))
-    shared = offered.join(join_side(wanted), ["doc_id", "shingle"])
+    wanted = items.select("item", "item_id", "size", "needed", F.explode("shingles").alias("shingle"))
+    quoted = offered.join(join_side(wanted.select("shingle").distinct()), "shingle", "left_semi")
+    shared = quoted.join(wanted.join(candidates, "item"), ["doc_id", "shingle"])
     verified = shared.groupBy("doc_id", "item", "item_id", "size", "needed").count().where("count >= needed")
     return verified.selectExpr("doc_id", "item_id", "count / size AS containment")
 
@@ -83,29 +82,45 @@ def _flatten(arrays: list[Column], element_type: str) -> Column:
     return F.flatten(F.array(*arrays).cast(f"array<array<{element_type}>>"))
 
 
-def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
+def _shingle_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     def shingled(words: Column) -> Column:
         width = F.least(F.size(words), F.lit(rule.shingle_words))
         distinct = F.array_distinct(shingles_or_whole(words, rule.shingle_words))
         return F.array(F.struct(width.alias("width"), distinct.alias("shingles")))
 
-    size, bound = F.col("size"), F.col("size_bound")
-    sketch_length = (bound - rule.needed_of(bound) + _SURE_SKETCH_HITS).cast("int")
-    # An array hashes like its elements in turn, which is how the documents' runs are hashed.
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
     return (
         benchmark.select("item_id", "text")
         .distinct()
         .select("item_id", F.inline(let(_words(), shingled)))
         .withColumns({"item": F.monotonically_increasing_id(), "size": F.size("shingles")})
-        .where(size > 0)
-        .withColumns({"needed": rule.needed_of(size), "size_bound": F.pow(2, F.ceil(F.log2(size))).cast("long")})
-        .withColumn("sketch", F.slice(F.sort_array(hashes), 1, sketch_length))
+        .where("size > 0")
+        .withColumn("needed", rule.needed_of(F.col("size")))
     )
 
 
-def _search(texts: DataFrame, items: DataFrame, partitions: list[Row]) -> DataFrame:
+def _sketches(items: DataFrame, rule: Containment) -> DataFrame:
+    """A row for each ``hash`` in an item's sketch, with the item's partition and the hits that a document needs."""
+    # An array hashes like its elements in turn, which is how the documents' runs are hashed.
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
+    hashed = items.select("item", "width", "size", "needed", F.explode(hashes).alias("hash"))
+    stock = hashed.groupBy("hash").count().where(F.col("count") >= _STOCK_PHRASE_ITEMS)
+    bound = F.pow(2, F.ceil(F.log2("size"))).cast("long")
+    length = F.least(bound - rule.needed_of(bound) + _SURE_SKETCH_HITS, "size")
+    return (
+        hashed.join(join_side(stock), "hash", "left")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("count", "hash")))
+        .where(F.col("rank") <= length)
+        .withColumns({"size_bound": bound, "needed_hits": length - F.expr("size - needed")})
+        .select("hash", "item", "needed_hits", "width", "size_bound", "needed")
+    )
+
+
+def _search(texts: DataFrame, index: DataFrame) -> DataFrame:
     """The pairs (``doc_id``, ``item``) in which the document lacks no more of the sketch than it may of the item."""
+    # At most one partition for each power of two and for each width.
+    partitions = index.groupBy("width", "size_bound").agg(
+        F.min("needed").alias("least_document"), F.max("hash").alias("deepest_hash")
+    ).collect()
 
     def sketch(words: Column, width: int) -> Column:
         depths = [
@@ -119,6 +134,5 @@ def _search(texts: DataFrame, items: DataFrame, partitions: list[Row]) -> DataFr
     widths = {partition.width for partition in partitions}
     sketches = let(_words(), lambda words: _flatten([sketch(words, width) for width in widths], "long"))
     probes = texts.select("doc_id", F.explode(F.array_distinct(sketches)).alias("hash"))
-    index = items.selectExpr("explode(sketch) AS hash", "item", "size(sketch) - (size - needed) AS needed_hits")
-    hits = probes.join(join_side(index), "hash").groupBy("doc_id", "item", "needed_hits").count()
-    return hits.where("count >= needed_hits").select("doc_id", "item")
+    hits = probes.join(join_side(index.select("hash", "item", "needed_hits")), "hash")
+    return hits.groupBy("doc_id", "item", "needed_hits").count().where("count >= needed_hits").select("doc_id", "item")
