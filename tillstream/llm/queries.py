@@ -16,7 +16,6 @@ from tillstream.llm.pii import DETECTORS, TERM_KIND, sanitise
 from tillstream.llm.quality import REPETITIVE, TOO_SHORT, assess_quality
 from tillstream.llm.simhash import near_duplicates
 from tillstream.llm.substring_dedup import dedup_substrings
-from tillstream.llm.text import SPACES
 from tillstream.llm.token_store import TokenStore
 from tillstream.llm.tokenizer import count_tokens, word_bpe
 from tillstream.storage import scratch
@@ -123,7 +122,6 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_passage_counts(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document has and loses as repeats, and a digest of the others, joined by single spaces."""
-    single_spaced = F.trim(F.regexp_replace("text", rf"[{SPACES}]{{2,}}|[\x09-\x0D]", " "))
-    return dedup_substrings(read_corpus(spark, source)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    return dedup_substrings(read_corpus(spark, source), single_spaced=True).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )

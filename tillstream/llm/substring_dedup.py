@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
-from tillstream.llm.batches import map_texts, split_words
+from tillstream.llm.batches import map_texts, offsets_of, split_words
 from tillstream.llm.corpus import texts_of
 from tillstream.session import configured, unless_set
 from tillstream.storage import materialize, release
@@ -38,13 +38,15 @@ _BASE = 0x9E3779B97F4A7C15
 _HASH_JOIN_IF_SMALL = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
-def dedup_substrings(docs: DataFrame, window_words: int = 20, passes: int = 2) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, window_words: int = 20, passes: int = 2, single_spaced: bool = False
+) -> DataFrame:
     """Remove each word of a window whose words also start earlier: in a lesser ``doc_id``, or before it in its own.
 
     Returns for each ``doc_id`` the ``text`` that is left, ``n_words``, ``n_removed`` and the maximal ``repeats``
     (``start``, ``end``) as word numbers. Windows are judged on the input. A word goes with the white space after
-    it, and all other white space stays. The probes, one per word, are the largest shuffle; they are made in
-    ``passes`` over disjoint hashes, which divides the disk space they need.
+    it, and all other white space stays, unless the kept words are to be ``single_spaced``. The probes, one per word,
+    are the largest shuffle; they are made in ``passes`` over disjoint hashes, which divides the disk space they need.
 
     A null text is empty. Null or repeated ids are settled by ``one_per_id``, and other columns are ignored.
     """
@@ -60,7 +62,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = 20, passes: int = 2) -
     extensions = map_texts(hit_texts.dropna(), partial(_extensions, window_words, block_words), _WINDOWS)
     originals = materialize(_as_bitmaps(_earliest(extensions, "high", "low")))
     judged = hit_texts.join(_by_document(originals, "originals"), "doc_id", "left")
-    return map_texts(judged, partial(_cut, window_words, block_words), _RESULT)
+    return map_texts(judged, partial(_cut, window_words, block_words, single_spaced), _RESULT)
 
 
 def _earliest(places: DataFrame, *keys: str) -> DataFrame:
@@ -159,19 +161,23 @@ def _extensions(window_words: int, block_words: int, chunk: pa.RecordBatch) -> d
     return {"high": high, "low": low, **words.locate(places)}
 
 
-def _cut(window_words: int, block_words: int, chunk: pa.RecordBatch) -> dict:
+def _cut(window_words: int, block_words: int, single_spaced: bool, chunk: pa.RecordBatch) -> dict:
     words = _Words(chunk)
     removed = _spread(words.extended_hits(window_words, block_words) & ~words.marked("originals"), window_words)
     n_removed = np.bincount(words.row[removed], minlength=chunk.num_rows)
-    texts, repeats = chunk["text"].to_pylist(), [[] for _ in range(chunk.num_rows)]
+    repeats = [[] for _ in range(chunk.num_rows)]
     for row in np.flatnonzero(n_removed):
         flags = removed[words.bounds[row] : words.bounds[row + 1]]
         edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).tolist()
         repeats[row] = list(zip(edges[::2], edges[1::2]))
-        texts[row] = _without(texts[row], repeats[row])
+    if single_spaced:
+        kept = pa.LargeListArray.from_arrays(words.bounds - offsets_of(n_removed), words.words.filter(~removed))
+        texts = pc.binary_join(kept, " ")
+    else:
+        texts = pa.array(map(_without, chunk["text"].to_pylist(), repeats), pa.string())
     return {
         "doc_id": chunk["doc_id"],
-        "text": pa.array(texts, pa.string()),
+        "text": texts,
         "n_words": np.diff(words.bounds),
         "n_removed": n_removed,
         "repeats": pa.array(repeats, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
@@ -185,6 +191,8 @@ def _spread(flags: np.ndarray, width: int) -> np.ndarray:
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    if not spans:
+        return text
     pieces = _WORD_AND_SPACE.findall(text)
     for start, end in spans:
         pieces[start:end] = [""] * (end - start)
