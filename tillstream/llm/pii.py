@@ -136,12 +136,20 @@ def _stem(term: Column, rule: Disclosure) -> Column:
 
 
 def _terms_outside(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
-    """Each ``term`` that masking the mentions leaves to be read, in lower case, with its ``stem`` and its place."""
-    places = union_all([_locate(texts, {TERM_KIND: TERM}), mentions.selectExpr("doc_id", "start", "end AS mask_end")])
-    masked_to = F.max("mask_end").over(Window.partitionBy("doc_id").orderBy("start"))
-    readable = places.withColumn("masked_to", F.zeroifnull(masked_to)).where("end > masked_to")
+    """Each ``term`` that masking the mentions leaves to be read, in lower case, with its ``stem`` and its place.
+
+    ``in_context`` says whether any mention is near it.
+    """
+    masks = mentions.selectExpr("doc_id", "start", "start AS mask_start", "end AS mask_end")
+    document = Window.partitionBy("doc_id")
+    places = union_all([_locate(texts, {TERM_KIND: TERM}), masks]).withColumns({
+        "masked_to": F.max("mask_end").over(document.orderBy("start")),
+        "masked_from": F.min("mask_start").over(document.orderBy(F.desc("start"))),
+    })
+    in_context = F.expr(f"least(start - masked_to, masked_from - end) <= {rule.context_chars} AS in_context")
     term = F.lower("value")
-    return readable.select("doc_id", "start", "end", term.alias("term"), _stem(term, rule).alias("stem"))
+    readable = places.where(F.col("end") > F.zeroifnull("masked_to"))
+    return readable.select("doc_id", "start", "end", term.alias("term"), _stem(term, rule).alias("stem"), in_context)
 
 
 def _with_forms(terms: DataFrame) -> DataFrame:
@@ -166,7 +174,7 @@ def _revealing_forms(
         "doc_id", "passage", "entity", "with_entity", f"start - {reach} AS near_from", f"end + {reach} AS near_to"
     )
     touched = F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))
-    near = terms.withColumn("passage", F.explode(touched)).join(contexts, ["doc_id", "passage"])
+    near = terms.where("in_context").withColumn("passage", F.explode(touched)).join(contexts, ["doc_id", "passage"])
     together = (
         _with_forms(near.where("end >= near_from AND start <= near_to"))
         .groupBy("entity", "with_entity", "form")
