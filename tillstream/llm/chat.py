@@ -53,7 +53,7 @@ def format_conversations(
 
     Repeated rows count once. Different rows with one turn number all count, in the order of their digests, and a
     null turn number comes first. A null role is "unknown" and a null text is empty. Rows without a ``conv_id``
-    belong to no conversation and are left out. Other columns are ignored.
+    belong to no conversation and are left out. Other columns are ignored, and no rows give no rows.
     """
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",

@@ -50,8 +50,9 @@ class Containment:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """A row (``doc_id``, ``item_id``, ``containment``) for each item of ``benchmark`` that a document contains.
 
-    Each distinct (``item_id``, ``text``) is an item, also if its id is null. Null texts are empty. Null or repeated
-    document ids are settled by ``one_per_id``, and other columns are ignored.
+    Each distinct (``item_id``, ``text``) is an item, also if its id is null. Null texts are empty, and a text of
+    any length is searched whole. Null or repeated document ids are settled by ``one_per_id``, and other columns are
+    ignored. If either table is empty, nothing is found.
     """
     texts = texts_of(docs)
     items = materialize(_shingle_items(benchmark, rule))

@@ -93,7 +93,7 @@ class LanguageModel:
 
         ``score`` is the model's, for the whole text. ``unigram_score`` is that of add-one counts alone, as a yardstick.
         A null or empty text is just an end. Null or repeated ids are settled by ``one_per_id``, and other columns
-        are ignored.
+        are ignored. No rows give no rows.
         """
         network, lexicon, ends = self.network, self.lexicon, self.n_documents
         all_mass = log10(self.n_tokens + self.n_distinct_words + min(ends, 1) + 1)

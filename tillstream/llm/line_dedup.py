@@ -182,7 +182,8 @@ def dedup_lines(docs: DataFrame, rule: Boilerplate = Boilerplate(), batches: int
 
     The documents enter a scratch index in ``batches``, largest ids first; the result does not depend on how many.
     A null or empty text is one empty line and stays as it is. A document that loses all lines stays, with an empty
-    text. Other columns are carried along, and null or repeated ids are settled by ``one_per_id``.
+    text, and the keeper keeps all its copies of a line. Texts and lines of any length count whole. Other columns are
+    carried along, null or repeated ids are settled by ``one_per_id``, and no rows give no rows.
     """
     docs = one_per_id(docs)
     lines = materialize(hash_lines(docs, rule))

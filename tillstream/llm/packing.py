@@ -42,7 +42,7 @@ def pack_sequences(
 
     Pieces are hashed into shards that are packed apart, which costs a fraction of a sequence per shard. The result
     does not depend on the partitioning, and ties go to the lesser id. Rows without an id or without tokens get no
-    place, a repeated id counts once with its greatest length, and other columns are ignored.
+    place, a repeated id counts once with its greatest length, other columns are ignored, and no rows give no rows.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1:

@@ -86,7 +86,8 @@ def sanitise(
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points of the original, and its
     ``replacement``. Spans are sorted by start; those of different kinds may overlap. A revealing term is replaced
     throughout each document that mentions its entity, and a document that mentions none is left as it is.
-    A null text is empty. Null or repeated ids are settled by ``one_per_id``, and other columns are ignored.
+    A null text is empty, and one of any length is searched whole. Null or repeated ids are settled by ``one_per_id``,
+    other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs)
     mentions = materialize(_find_mentions(texts, detectors))

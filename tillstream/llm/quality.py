@@ -59,7 +59,8 @@ def assess_quality(
     """For each row its ``doc_id``, all measures, the names of the ``broken_rules`` and whether it is ``kept``.
 
     Every row is judged by itself, also if it is repeated or has no id. A null text is empty, and a ratio with
-    nothing to divide by breaks no rule. Other columns are ignored.
+    nothing to divide by breaks no rule. A text of any length is measured whole. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def report(measures: Column) -> Column:

@@ -58,7 +58,8 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
     """For each ``doc_id`` its ``fingerprint`` and ``component_id``, the least id that a chain of links reaches.
 
     Documents with equal fingerprints enter the search as one. Null and empty texts are copies of one another.
-    Null or repeated ids are settled by ``one_per_id``, and other columns are ignored.
+    A text of any length counts whole, and a bit whose vote is tied is 0. Null or repeated ids are settled by
+    ``one_per_id``, other columns are ignored, and no rows give no rows.
     """
     marked = materialize(fingerprints(docs, settings.shingle_words))
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")))

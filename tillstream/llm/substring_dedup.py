@@ -48,7 +48,8 @@ def dedup_substrings(
     it, and all other white space stays, unless the kept words are to be ``single_spaced``. The probes, one per word,
     are the largest shuffle; they are made in ``passes`` over disjoint hashes, which divides the disk space they need.
 
-    A null text is empty. Null or repeated ids are settled by ``one_per_id``, and other columns are ignored.
+    A null text is empty, one of any length is searched whole, and one shorter than a window loses nothing. Null or
+    repeated ids are settled by ``one_per_id``, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs)
     block_words = (window_words + 1) // 2

@@ -48,7 +48,7 @@ class TokenStore:
         """Encode ``docs`` into the store, which must not exist yet. It can be read once ``parts`` is there.
 
         A null or empty text is just the end id, and no documents make an empty store. Null or repeated ids are
-        settled by ``one_per_id``, and other columns are ignored.
+        settled by ``one_per_id``, and other columns are ignored. A document is never cut, however long it is.
         """
         schema = to_arrow_schema(StructType.fromDDL(_SEGMENT))
 
