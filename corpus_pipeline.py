@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before it kept, and all but the last return them with the columns they
-came with. A null text is empty, so the first stage rejects it. From the second stage on there is one row per
-``doc_id``, as ``tillstream.llm.corpus.one_per_id`` picks it. No documents give no sequences.
+came with, whatever those are called and with their nulls. Each reads a text whole, however long, takes a null text
+for an empty one and gives no rows for no rows. From the second stage on, a row without a ``doc_id`` is left out, and
+of rows that share one, the one with the greatest text stays.
 """
 
 import argparse
@@ -22,12 +23,15 @@ from tillstream.storage import Folder, scratch, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as empty ones do. Repeated rows are judged one by one."""
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and bring ``n_chars`` up to date if there is such a column."""
+    """Take boilerplate lines out of the texts, and bring ``n_chars`` up to date if there is such a column.
+
+    No document goes, even if it is empty or left empty.
+    """
     cleaned = dedup_lines(docs).select("doc.*")
     if "n_chars" not in docs.columns:
         return cleaned
@@ -35,17 +39,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies."""
+    """Keep the least id of each group of copies and near copies. Texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark`` table."""
+    """Drop the documents that contain an item of the folder's ``benchmark`` table. Empty ones stay."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences. An empty one takes one place, for its end id."""
     return pack_sequences(count_tokens(docs, word_bpe()))
 
 
