@@ -218,6 +218,30 @@ def test_a_window_is_written_when_it_closes_and_again_in_full_for_a_late_payment
     assert held.where(f"key.start <= {at(0).replace(tzinfo=UTC).timestamp()}").isEmpty()
 
 
+def test_many_windows_share_their_state_and_still_fire_one_by_one(spark, source, output, resume):
+    orders = [f"order{number}" for number in range(900)]
+    source.headers(*[header_payment(order, 2) for order in orders], header_payment("clock", 6))
+    source.lines(*[line_payment(f"{order}_1", 2) for order in orders], line_payment("tick_1", 6))
+    columns = ("window_start", "firing_no", "sub_order_id")
+    fired = [(at(start), 0, f"{order}_1") for start in (-2, 0) for order in orders]
+    assert rows_of(resume("window_refire_stream"), *columns) == sorted(fired)
+    held = spark.read.load(f"{output}/checkpoints/firings", "statestore", stateVarName="payments")
+    assert held.select("key").distinct().count() <= 16
+
+    source.headers(header_payment("clock", 7))
+    source.lines(*[line_payment(f"{order}_2", 3) for order in orders[1:]], line_payment("tick_1", 7))
+    fired += [(at(0), 1, f"{order}_{line}") for order in orders[1:] for line in (1, 2)]
+    fired += [(at(2), 0, f"{order}_{line}") for order in orders[1:] for line in (1, 2)] + [(at(2), 0, "order0_1")]
+    assert rows_of(resume("window_refire_stream"), *columns) == sorted(fired)
+
+    source.headers(header_payment("clock", 2 * HOUR))
+    source.lines(line_payment("order1_3", 4), line_payment("order2_2", 3), line_payment("tick_1", 2 * HOUR))
+    fired += [(at(start), firing_no, f"order1_{line}") for start, firing_no in ((0, 2), (2, 1)) for line in (1, 2, 3)]
+    assert rows_of(resume("window_refire_stream"), *columns) == sorted(fired)
+    held = spark.read.load(f"{output}/checkpoints/firings", "statestore", stateVarName="payments")
+    assert held.count() == 2
+
+
 def test_repeats_do_not_prolong_a_sub_orders_memory(spark, source, output, resume):
     source.sales((0, sale("B_1", 0)), *[(hour * HOUR, sale("A_1", 0)) for hour in (0, 71, 73, 144)])
     passed = resume("sub_order_dedup_stream").where("sub_order_id = 'A_1'")

@@ -1,6 +1,9 @@
 """Join windows that fire when they close, and again whenever a delivery brings them late payments."""
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,27 @@ from tillstream.streaming.runner import Stage, run
 __all__ = ["window_refire_stream"]
 
 _FIRING = "start long, order_id string, firing_no long, record array<long>, id array<string>"
+_Firing = Row("start", "order_id", "firing_no", "record", "id")
+
+# Every key of the state costs a dozen calls from Python to the JVM, so many windows share one. Saved state is keyed by
+# these two numbers.
+_SPAN_SECONDS = 600
+_SHARDS = 8
+
+
+class _Payment(NamedTuple):
+    """A payment, with the starts of the windows that took it in. A header has no ``sub_order_id``."""
+
+    record_id: int
+    order_id: str
+    sub_order_id: str | None
+    second: int
+    first_start: int
+    last_start: int
+
+
+# The payments in each window, by its start and its order.
+_Windows = dict[tuple[int, str], list[_Payment]]
 
 
 def window_refire_stream(
@@ -56,12 +80,13 @@ def window_refire_stream(
 def _fired_pairs(payments: DataFrame, settings: Settings) -> DataFrame:
     delay, second = settings.lateness_seconds + settings.window_seconds, F.unix_seconds("modified_at")
     feeds = [watermarked(payments.where(F.col("topic") == topic), "modified_at", delay) for topic in CHANGE_FEEDS]
-    start = F.explode(SlidingWindows.of(settings).starts(second)).alias("start")
+    spans = F.transform(SlidingWindows.of(settings).starts(second), lambda start: start + F.pmod(-start, _SPAN_SECONDS))
+    start, shard = F.explode(F.array_distinct(spans)).alias("start"), F.pmod(F.xxhash64("order_id"), _SHARDS)
     return (
         union_all(feeds)
-        .select(start, "order_id", "sub_order_id", second.alias("second"), "record_id")
-        .groupBy("start", "order_id")
-        .transformWithState(_RefiringWindow(settings), _FIRING, "append", "eventTime")
+        .select(start, shard.alias("shard"), "record_id", "order_id", "sub_order_id", second.alias("second"))
+        .groupBy("start", "shard")
+        .transformWithState(_RefiringWindows(settings), _FIRING, "append", "eventTime")
         .withColumn("payments", F.arrays_zip("record", "id"))
         .withColumn("header", F.explode(F.filter("payments", lambda payment: payment["id"].isNull())))
         .selectExpr(
@@ -75,56 +100,99 @@ def _fired_pairs(payments: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-class _RefiringWindow(StatefulProcessor):
-    """One order's window, which fires by a timer at its close. For a closed window that timer is due at once.
+class _RefiringWindows(StatefulProcessor):
+    """The windows of a shard of the orders that start within one span. The key's ``start`` is the last of that span.
+
+    Open windows fire by a timer at the earliest close among them, and a closed one fires as soon as it grows.
+    ``payments`` has one JSON list for each delivery, and ``late_firings`` one entry for each time a closed window grew.
 
     The watermark trails the feeds by the lateness and one window. So a window is released when the watermark reaches
-    its start, and closes the lateness before that.
+    its start, and closes the lateness before that. The state goes with the span's last window.
     """
 
     def __init__(self, settings: Settings):
-        self.lateness_ms = settings.lateness_seconds * 1000
+        self.size, self.slide = settings.window_seconds, settings.slide_seconds
+        self.lateness = settings.lateness_seconds
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.payments = handle.getListState("payments", "record_id long, sub_order_id string, second long")
-        self.late_firings = handle.getValueState("late_firings", "count long")
+        self.payments = handle.getListState("payments", "delivered string")
+        self.late_firings = handle.getListState("late_firings", "start long, order_id string")
+        self.fired_up_to = handle.getValueState("fired_up_to", "start long")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        close, release = self._times(key)
-        watermark = timerValues.getCurrentWatermarkInMs()
-        if watermark < release and (added := self._unknown(rows)):
-            self.payments.appendList(added)
-            self.handle.registerTimer(close)
-            if watermark >= close:
-                self.late_firings.update((self._firing_no() + 1,))
-        return iter(())
+        released, closed = self._clock(timerValues)
+        held = self._held()
+        added = self._unknown(rows, held, max(released, key[0] - _SPAN_SECONDS), key[0])
+        if not added:
+            return
+        self.payments.appendValue((json.dumps(added),))
+        self._await_close(added, closed)
+        if grown := self._windows(added, released, closed):
+            self.late_firings.appendList(list(grown))
+            firing_nos = Counter(map(tuple, self.late_firings.get()))
+            windows = self._windows(held + added, released, closed)
+            yield from _firings({window: windows[window] for window in grown}, firing_nos)
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        close, release = self._times(key)
-        if expiredTimerInfo.getExpiryTimeInMs() == close:
-            record_ids, sub_order_ids, _ = map(list, zip(*self.payments.get()))
-            yield Row(start=key[0], order_id=key[1], firing_no=self._firing_no(), record=record_ids, id=sub_order_ids)
-        if timerValues.getCurrentWatermarkInMs() < release:
-            self.handle.registerTimer(release)
+        released, closed = self._clock(timerValues)
+        held = self._held()
+        [fired] = self.fired_up_to.get() or [key[0] - _SPAN_SECONDS]
+        due = self._windows(held, fired, closed)
+        for window in self.late_firings.get():
+            due.pop(tuple(window), None)
+        yield from _firings(due, Counter())
+        if released < key[0]:
+            self.fired_up_to.update((closed,))
+            self._await_close(held, closed)
+            self._wake_at(key[0])
         else:
-            self.payments.clear()
-            self.late_firings.clear()
-
-    def _times(self, key: tuple) -> tuple[int, int]:
-        release = (key[0] + EVENT_TIME_SHIFT_SECONDS) * 1000
-        return release - self.lateness_ms, release
-
-    def _firing_no(self) -> int:
-        return (self.late_firings.get() or (0,))[0]
-
-    def _unknown(self, rows: Iterator[Row]) -> list[tuple]:
-        """The first record of each payment that the window does not hold yet."""
-        held, added = {payment[1:] for payment in self.payments.get()}, []
-        for row in sorted(rows, key=lambda row: row.record_id):
-            if (payment := (row.sub_order_id, row.second)) not in held:
-                held.add(payment)
-                added.append((row.record_id, *payment))
+            for state in (self.payments, self.late_firings, self.fired_up_to):
+                state.clear()
+
+    def _clock(self, timer_values: TimerValues) -> tuple[int, int]:
+        """The starts up to which windows are released, and up to which they are closed."""
+        released = timer_values.getCurrentWatermarkInMs() // 1000 - EVENT_TIME_SHIFT_SECONDS
+        return released, released + self.lateness
+
+    def _wake_at(self, second: int) -> None:
+        self.handle.registerTimer((second + EVENT_TIME_SHIFT_SECONDS) * 1000)
+
+    def _await_close(self, payments: list[_Payment], closed: int) -> None:
+        if starts := [payment.first_start for payment in payments if payment.last_start > closed]:
+            self._wake_at(max(min(starts), self._start_after(closed)) - self.lateness)
+
+    def _start_after(self, second: int) -> int:
+        return second - second % self.slide + self.slide
+
+    def _held(self) -> list[_Payment]:
+        return [_Payment(*fields) for (delivered,) in self.payments.get() for fields in json.loads(delivered)]
+
+    def _unknown(self, rows: Iterator[Row], held: list[_Payment], after: int, up_to: int) -> list[_Payment]:
+        """The first record of each payment that is not held yet and has windows that start in the range."""
+        known, added = {(payment.order_id, payment.sub_order_id, payment.second) for payment in held}, []
+        for *_, record_id, order_id, sub_order_id, second in sorted(rows, key=lambda row: row.record_id):
+            first = self._start_after(max(second - self.size, after))
+            last = self._start_after(min(second, up_to)) - self.slide
+            if first <= last and (paid := (order_id, sub_order_id, second)) not in known:
+                known.add(paid)
+                added.append(_Payment(record_id, *paid, first, last))
         return added
+
+    def _windows(self, payments: list[_Payment], after: int, up_to: int) -> _Windows:
+        """The windows of the payments that start in the range."""
+        windows, first = defaultdict(list), self._start_after(after)
+        for payment in payments:
+            for start in range(max(payment.first_start, first), min(payment.last_start, up_to) + 1, self.slide):
+                windows[start, payment.order_id].append(payment)
+        return windows
+
+
+def _firings(windows: _Windows, firing_nos: Counter) -> Iterator[Row]:
+    """A row for each window that has both a header and a line."""
+    for window, payments in windows.items():
+        ids = [payment.sub_order_id for payment in payments]
+        if 0 < ids.count(None) < len(ids):
+            yield _Firing(*window, firing_nos[window], [payment.record_id for payment in payments], ids)
