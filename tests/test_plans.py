@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of, rows_scanned
+from tests.made_up import opening
 from tillstream.operators.lookups import MAX_BROADCAST_BYTES, CurrentLookups
 from tillstream.operators.payments import sift_payments
 from tillstream.operators.ranking import first_per, last_per, top_per
@@ -21,6 +22,7 @@ from tillstream.sources.lookups import dimensions, read_entries
 from tillstream.sources.sales import MESSAGE_FIELDS, decode_sales
 from tillstream.sources.tables import CHANGE_FEEDS, PAID_FEED, read_feed
 from tillstream.streaming import lookups as live_lookups
+from tillstream.streaming.changes import change_log_landing_stream
 from tillstream.streaming.lookups import MAX_CACHED_BYTES, LiveLookups
 
 # Thresholds at which a few thousand rows behave as gigabytes do.
@@ -52,6 +54,14 @@ def test_a_job_and_its_quarantine_share_one_pass_over_each_feed(spark, sample, w
     assert re.findall(r"(\w+_feed)\.parquet", "".join([*written_plans, plan_of(result)])) == list(feeds)
 
 
+def test_a_delivery_is_decoded_once_and_read_back_from_files_that_can_be_split(spark, source, output, written_plans):
+    source.headers(opening("A", 0), "heartbeat")
+    assert rows_of(change_log_landing_stream(spark, source.path, output), "order_id") == [("A",)]
+    assert not any("InMemoryTableScan" in plan for plan in written_plans)
+    assert ["FileScan parquet" in plan for plan in written_plans] == [False, True, True]
+    assert rows_of(spark.read.parquet(f"{output}/change_log_quarantine"), "payload") == [("heartbeat",)]
+
+
 def test_the_code_generated_for_decoding_is_small_enough_for_the_jvm_to_compile(spark, sample):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         for frame in (

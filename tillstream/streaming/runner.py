@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.session import SKEW_OPTIONS, configured, is_local, unless_set
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
-from tillstream.storage import scratch_scope
+from tillstream.storage import materialize, scratch_scope
 from tillstream.streaming.handover import Handover
 
 logger = logging.getLogger(__name__)
@@ -172,14 +172,16 @@ def _default_options(out: Output) -> dict[str, str]:
 
 
 def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
-    """Compute a delivery once, which also commits the query's state, and hand it over as an ordinary batch."""
+    """Compute a delivery once, which also commits the query's state, and hand it over as an ordinary batch.
+
+    It is kept in files, which are compressed and can be split. A cache would hold each task's decoded rows as one
+    block, some ten times the size of that task's input.
+    """
     stage.remove_finished_input()
     spark = rows.sparkSession
-    rows.persist()
-    try:
-        if rows.count():
+    with scratch_scope(spark):
+        rows = materialize(rows)
+        if not rows.isEmpty():
             # Spark turns adaptive execution off for a stateful query, but the batch work needs it for skew.
-            with configured(spark, SKEW_OPTIONS), scratch_scope(spark):
+            with configured(spark, SKEW_OPTIONS):
                 stage.deliver(rows, delivery)
-    finally:
-        rows.unpersist()
