@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import remembered, rows_of
+from tests.compare import assert_matches_spec, remembered, rows_of
 from tests.made_up import at, change, header_payment, line_payment, opening, sale
 from tillstream import Settings, read_table
 from tillstream.plans.hourly_sales import orders_to_hourly_sales
@@ -172,6 +172,32 @@ def test_the_join_releases_payments_beyond_the_lateness(spark, source, output, r
         assert set(ids(state, "value.order_id")) == {"new"}
 
 
+def test_a_backlog_is_joined_whole_and_only_its_ends_enter_the_state(spark, source, output, resume):
+    for first, end in ((0, 3000), (3000, 6000)):
+        source.headers(*[header_payment(f"o{second}", second) for second in range(first, end)])
+        gaps = [(second, gap) for second in range(first, end) for gap in (-5, -4, 0, 4)]
+        source.lines(*[line_payment(f"o{second + gap}_{gap}", second) for second, gap in gaps])
+        assert_matches_spec(resume(), source, "paid_lines_stream")
+    for batch, inside, near_the_end in ((0, "o600", "o1200"), (2, "o3600", "o4200")):
+        state = spark.read.load(f"{output}/checkpoints/join", "statestore", joinSide="left", batchId=batch)
+        assert {inside, near_the_end} & set(ids(state, "value.order_id")) == {near_the_end}
+
+
+def test_a_first_delivery_may_hold_only_malformed_records(source, resume):
+    source.lines("heartbeat")
+    assert ids(resume()) == []
+    pay(source, "A_1", 0)
+    pay(source, "B_1", 9000)
+    assert ids(resume()) == ["A_1", "B_1"]
+
+
+def test_a_drill_cuts_its_inbox_into_files_for_several_tasks(spark, source, output, job):
+    source.headers(*[(0, "heartbeat")] * 60_000)
+    job("paid_lines_restart", output=output)
+    files = spark.read.parquet(f"{output}/inbox/order_header_feed.parquet").groupBy("_metadata.file_path").count()
+    assert ids(files, "count") == [10_000, 50_000]
+
+
 def test_the_stream_refuses_to_resume_with_another_join_key(resume):
     resume()
     resume(lateness_seconds=60)

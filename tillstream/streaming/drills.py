@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
 from tillstream.functions.times import parse_time
+from tillstream.session import configured, unless_set
 from tillstream.settings import DEFAULTS, Settings
 from tillstream.sinks.commits import start_offsets
 from tillstream.sinks.hourly import open_hourly_table
@@ -28,6 +29,9 @@ __all__ = ["paid_lines_restart", "hourly_sales_restart", "group_commits_stream"]
 # Unless the caller names another moment: the peak of a flash sale, when the most payments are half-joined.
 _STOP_AT = "2024-03-08 20:30:00"
 
+# Only one task can parse a row group, and a run's records would otherwise lie in a few large ones.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "50000"}
+
 
 def paid_lines_restart(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, stop_at: str = _STOP_AT
@@ -111,5 +115,6 @@ def _two_runs(source: str, out: Output, stop_at: str, *topics: str) -> Iterator[
     for run_no, due in enumerate((early, ~early), 1):
         for topic in topics:
             inbox = out.log(f"inbox/{topic}.parquet", SCHEMAS[topic])
-            inbox.append(read_input(out.spark, source, topic).where(due), run_no)
+            with configured(out.spark, unless_set(out.spark, _SMALL_FILES)):
+                inbox.append(read_input(out.spark, source, topic).where(due), run_no)
         yield run_no

@@ -94,11 +94,15 @@ class Progress:
         self._place = F.array(F.unix_micros(time), number)
         self._table = out.table("progress", "before array<long>, after array<long>")
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def advance(self, rows: DataFrame, delivery: int) -> Span:
         stored = self._table.read(before=delivery).selectExpr("after AS before", "after")
         start = F.lit([_BEFORE_ALL_TIME, 0])
         places = union_all([stored, rows.select(self._place.alias("after"))])
         moved = places.agg(F.coalesce(F.max("before"), start).alias("before"), F.max("after").alias("after"))
+        moved = moved.withColumn("after", F.coalesce("after", "before"))
         self._table.replace(moved, delivery)
         before, after = self._table.read().first()
         return Span(before[0], after[0], self._place > F.lit(before).cast("array<long>"))

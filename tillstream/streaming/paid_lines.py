@@ -2,16 +2,17 @@
 
 It runs as three queries that hand over through logs, because each needs a different clock:
 
-1. ``changes`` parses the feeds, quarantines what is malformed and collapses repeated payments.
+1. ``changes`` parses the feeds, quarantines what is malformed, collapses repeated payments and pairs up a backlog.
 2. ``join`` pairs headers with lines, keeping unpaired ones for the allowed lateness in event time.
 3. ``publish`` drops sub-orders already published, remembering them by the wall clock, and enriches the rest.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.frames import empty_frame, union_all
 from tillstream.operators.enrichment import LINE_LOOKUPS, enrich, message
 from tillstream.operators.payments import header_payments, line_payments, sift_changes
 from tillstream.operators.ranking import first_per
@@ -27,7 +28,7 @@ from tillstream.storage import materialize
 from tillstream.streaming.feeds import intake_stage, open_feeds
 from tillstream.streaming.handover import Handover
 from tillstream.streaming.lookups import LiveLookups
-from tillstream.streaming.memory import remembering_stage
+from tillstream.streaming.memory import Progress, remembering_stage
 from tillstream.streaming.runner import Stage, run
 
 __all__ = ["paid_lines_stream", "paid_lines_from_commits"]
@@ -75,20 +76,57 @@ def paid_line_stages(source: str, out: Output, settings: Settings) -> list[Stage
 
 
 def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage, Handover]:
+    """Hands over the payments that could meet one of another delivery, and of the others each finished ``pair``.
+
+    So the bulk of a backlog never enters the join's state. The two sets overlap by one window, which puts every pair
+    wholly in at least one of them.
+    """
     sifted = sift_changes(open_feeds(source, out, settings, *CHANGE_FEEDS), settings)
-    payments = Handover(out, "payments", accepted(sifted).drop("sub_order_status", "is_payment").schema)
+    progress = Progress(out, ("modified_at", "record_id"))
+
+    def split(delivered: DataFrame, delivery: int, clearance: Column) -> DataFrame:
+        delivered = delivered.drop("sub_order_status", "is_payment")
+        backlog = delivered.where(clearance > 0).withColumn("delivery_no", F.lit(delivery))
+        pairs = _pairs(without_repeats(line_payments(backlog)), without_repeats(header_payments(backlog)), settings)
+        waiting = without_repeats(delivered.where(clearance <= settings.window_seconds))
+        return union_all([waiting, pairs.select(F.struct("*").alias("pair"))])
+
+    payments = Handover(out, "payments", split(empty_frame(out.spark, accepted(sifted).schema), 0, F.lit(0)).schema)
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
-        payments.append(without_repeats(delivered), delivery)
+        payments.append(split(delivered, delivery, _clearance(delivered, delivery, progress, settings)), delivery)
 
     return intake_stage("changes", sifted, source, out, settings, collapse, F.col("is_payment"), payments), payments
 
 
-def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[Stage, Handover]:
-    both = payments.stream()
-    joined = window_join(line_payments(both), header_payments(both), settings)
+def _clearance(payments: DataFrame, delivery: int, progress: Progress, settings: Settings) -> Column:
+    """By how many seconds a payment lies inside the stretch of time that its delivery has to itself; else 0 or less.
+
+    That stretch starts after the newest payment of all earlier deliveries. It ends at the watermark that this one
+    leaves, behind which the payments of later deliveries are too late.
+    """
+    if delivery and not progress.exists():
+        # The earlier deliveries left no record of their times.
+        return F.lit(0)
+    start, second = progress.advance(payments, delivery).before // 1_000_000, F.unix_seconds("modified_at")
+    if settings.trigger_seconds or settings.stages or settings.files_per_delivery or settings.records_per_delivery:
+        # The join may take the next delivery together with this one, before its watermark has moved.
+        return F.lit(0)
+    newest = payments.agg(*[F.max(F.when(F.col("topic") == topic, second)) for topic in CHANGE_FEEDS]).first()
+    if None in tuple(newest):
+        return F.lit(0)
+    return F.least(second - start, min(newest) - settings.lateness_seconds - settings.window_seconds - second)
+
+
+def _pairs(lines: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
     completed_in = F.greatest("header.delivery_no", "line.delivery_no")
-    pairs = flatten_pairs(joined, settings, above_all=[completed_in])
+    return flatten_pairs(window_join(lines, headers, settings), settings, above_all=[completed_in])
+
+
+def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[Stage, Handover]:
+    handed_over = payments.stream()
+    both, finished = handed_over.drop("pair"), handed_over.where("pair IS NOT NULL").select("pair.*")
+    pairs = union_all([_pairs(line_payments(both), header_payments(both), settings), finished])
     lines = Handover(out, "joined_lines", pairs.schema)
 
     def choose(delivered: DataFrame, delivery: int) -> None:
