@@ -1,9 +1,11 @@
+import re
 from random import Random
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, runs_of, sample_texts, words_of
+from tillstream.llm import substring_dedup
 from tillstream.llm.queries import repeated_passage_counts
 from tillstream.llm.substring_dedup import dedup_substrings
 
@@ -53,6 +55,27 @@ def test_repeats_are_maximal_and_other_white_space_stays(corpus):
     ]
 
 
+def test_probes_are_shuffled_without_their_places_and_texts_only_once(corpus, as_if_huge, written_plans):
+    cleaned = dedup_substrings(corpus.documents([(1, prose(1, 30)), (2, f"x {prose(1, 30)}")]))
+    assert {row.doc_id: row.n_removed for row in cleaned.collect()} == {1: 0, 2: 30}
+    assert len([plan for plan in written_plans if re.search(r"MapInArrow .*, \[block#\d+L\]", plan)]) == 2
+    final = plan_of(cleaned).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", final)) == 1
+
+
+def test_anchors_that_are_hit_by_chance_change_nothing(corpus, as_if_huge, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SPARE_BITS", 0)
+    texts = {doc_id: f"{prose(100 + doc_id, 20 + doc_id)} {prose(doc_id % 4, 15 + doc_id)}" for doc_id in range(24)}
+    cleaned = dedup_substrings(corpus.documents(texts.items()))
+    assert [words_of(text) for _, text in rows_of(cleaned, "doc_id", "text")] == plain_kept_words(texts, 20)
+
+
+def test_null_and_repeated_ids_and_missing_texts(corpus):
+    rows = [(None, "a b c"), (1, None), (2, ""), (3, "a b c"), (3, "a b c"), (4, "a b"), (4, "x a b c"), (5, "b c")]
+    cleaned = dedup_substrings(corpus.documents(rows), window_words=3)
+    assert rows_of(cleaned, "doc_id", "text") == [(1, ""), (2, ""), (3, "a b c"), (4, "x "), (5, "b c")]
+
+
 def test_no_documents(spark, corpus):
     corpus.documents([])
     assert rows_of(repeated_passage_counts(spark, corpus.path)) == []

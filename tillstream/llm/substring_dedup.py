Shuffle half as much in repeated_passage_counts

Symptom: Substring dedup shuffled nine times the size of its input.
Evidence: On 0.10 GB it wrote and read 921 MB of shuffle: 430 MB of probes that each carried a document and word, and 226 MB for moving the texts twice.
Fix: Copies of a passage hit each other's anchors, so only anchors keep their place and a probe is a bare hash, sent once per chunk and as wide as the number of anchors needs. Extending and cutting share one shuffle of the texts. Windows are still compared by 128-bit fingerprints.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 763 -> 715 s, shuffle 5.47 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.95 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 472 -> 438 MB; at 6 GB of input CPU 5256 -> 4854 s, shuffle 57.37 -> 33.32 GB, spill 0.00 -> 0.00 GB, read 33.79 -> 29.66 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 336 -> 537 MB; with hot keys, at 0.6 GB of input CPU 384 -> 395 s, shuffle 1.70 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -3,8 +3,9 @@
 A window of ``2b - 1`` words or more contains one of the non-overlapping blocks of ``b`` words of its document. So:
 
 1. Only those blocks are indexed. They are the anchors, one per ``b`` words.
-2. Every rolling run of ``b`` words probes the index. Each repeat of a window hits an anchor in the original.
-3. Both ends of each hit are extended to the left and right, to every full window that could have that anchor. An
+2. Every rolling run of ``b`` words probes the index. The copies of a window hit each other's anchors, so the anchors
+   alone say where the copies are, and a probe is only a hash.
+3. Each anchor that was hit is extended to the left and right, to every full window whose first whole block it is. An
    extension holds if an earlier one has the same words, and those that hold chain into maximal repeats.
 
 Extensions meet by their 128-bit fingerprints rather than pair by pair, so the work stays linear however often a
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import union_all
@@ -34,6 +35,9 @@ _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 # Any odd number can be the base of a polynomial hash modulo 2^64. This one is 2^64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
+# Blocks meet by as many bits of their hashes as number the anchors, and these more. At most one probe in 4,096 then
+# hits by chance, which costs a few extensions that do not hold.
+_SPARE_BITS = 12
 # The probes need no sorting if Spark finds every partition of the index small enough for a hash table.
 _HASH_JOIN_IF_SMALL = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
@@ -53,34 +57,45 @@ def dedup_substrings(
     """
     texts = texts_of(docs)
     block_words = (window_words + 1) // 2
-    # One anchor stands for all that are equal: the others probe too, and hit it.
-    index = materialize(_earliest(map_texts(texts, partial(_anchors, block_words), _BLOCKS), "block"))
-    with configured(docs.sparkSession, unless_set(docs.sparkSession, _HASH_JOIN_IF_SMALL)):
-        hits = [materialize(_as_bitmaps(_probe(texts, index, block_words, share, passes))) for share in range(passes)]
-    release(index)
-
-    hit_texts = texts.join(_by_document(union_all(hits), "hits"), "doc_id", "left")
+    # Extending and cutting are one query, so that they share one shuffle of the texts.
+    hit_texts = texts.join(_by_document(_hit_anchors(texts, block_words, passes), "hits"), "doc_id", "left")
     extensions = map_texts(hit_texts.dropna(), partial(_extensions, window_words, block_words), _WINDOWS)
-    originals = materialize(_as_bitmaps(_earliest(extensions, "high", "low")))
+    originals = _as_bitmaps(_earliest(extensions, "high", "low"))
     judged = hit_texts.join(_by_document(originals, "originals"), "doc_id", "left")
     return map_texts(judged, partial(_cut, window_words, block_words, single_spaced), _RESULT)
 
 
+def _hit_anchors(texts: DataFrame, block_words: int, passes: int) -> DataFrame:
+    """Bitmaps of all the anchors whose words also stand elsewhere, and of a few that were hit by chance."""
+    spark = texts.sparkSession
+    anchors = materialize(map_texts(texts, partial(_anchors, block_words), _BLOCKS))
+    key = F.shiftrightunsigned("block", max(0, 64 - _SPARE_BITS - anchors.count().bit_length())).alias("key")
+    # Anchors are denser than text. Split by the size of their files, they would give a task more to hold.
+    with configured(spark, {"spark.sql.files.minPartitionNum": str(len(anchors.inputFiles()) or 1)}):
+        index = materialize(anchors.groupBy(key, F.pmod("block", passes).alias("share")).count())
+    # Equal anchors have hit each other already.
+    repeated, single = index.where("count > 1").select("key"), index.where("count = 1")
+    with configured(spark, unless_set(spark, _HASH_JOIN_IF_SMALL)):
+        found = [materialize(_probe(texts, single, key, block_words, share, passes)) for share in range(passes)]
+        places = anchors.select("doc_id", "word", key).join(union_all([repeated, *found]), "key", "left_semi")
+        hits = materialize(_as_bitmaps(places))
+    release(anchors, index, *found)
+    return hits
+
+
 def _earliest(places: DataFrame, *keys: str) -> DataFrame:
     """For each value of the keys its least ``doc_id``, and a ``word`` at which that document has it."""
     return places.groupBy(*keys).agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"))
 
 
-def _probe(texts: DataFrame, index: DataFrame, block_words: int, share: int, shares: int) -> DataFrame:
-    """Both ends (``doc_id``, ``word``) of the hits in one share of the hashes."""
-    probes = map_texts(texts, partial(_probes, block_words, share, shares), _BLOCKS)
-    anchors = index.where(F.pmod("block", shares) == share).toDF("block", "anchor_doc", "anchor")
-    ends = "stack(2, doc_id, word, anchor_doc, anchor) AS (doc_id, word)"
-    return probes.join(anchors, "block").where("doc_id != anchor_doc OR word != anchor").selectExpr(ends)
+def _probe(texts: DataFrame, index: DataFrame, key: Column, block_words: int, share: int, shares: int) -> DataFrame:
+    """The keys of the index that are hit in one share of the hashes, once for each chunk that hits them."""
+    probes = map_texts(texts, partial(_probes, block_words, share, shares), "block long").select(key)
+    return probes.join(index.where(F.col("share") == share), "key", "left_semi")
 
 
 def _as_bitmaps(places: DataFrame) -> DataFrame:
-    """Words of documents as 64 ``bits`` per ``cell``. An anchor's many hits collapse before the shuffle."""
+    """Words of documents as 64 ``bits`` per ``cell``."""
     cells = places.groupBy("doc_id", F.expr("word div 64 AS cell"))
     return cells.agg(F.expr("bit_or(shiftleft(1L, word % 64)) AS bits"))
 
@@ -126,7 +141,7 @@ class _Words:
         return flags
 
     def extended_hits(self, window_words: int, block_words: int) -> np.ndarray:
-        """Whether each place starts a window whose first whole block could be one that was hit."""
+        """Whether each place starts a window whose first whole block was hit."""
         return _spread(self.marked("hits")[::-1], block_words)[::-1] & self.starts(window_words)
 
     def locate(self, places: np.ndarray) -> dict:
@@ -142,10 +157,13 @@ def _anchors(block_words: int, chunk: pa.RecordBatch) -> dict:
 
 
 def _probes(block_words: int, share: int, shares: int, chunk: pa.RecordBatch) -> dict:
+    """The hashes of the runs that are not anchors themselves, each once however often the chunk has it."""
     words = _Words(chunk)
     [blocks] = words.rolling_hashes(block_words)
-    places = np.flatnonzero(words.starts(block_words) & (blocks % shares == share))
-    return {"block": blocks[places], **words.locate(places)}
+    between_anchors = words.starts(block_words) & (words.number % block_words != 0)
+    # Asked for counts, NumPy sorts, which is many times quicker than its hash table.
+    hashes, _ = np.unique(blocks[between_anchors & (blocks % shares == share)], return_counts=True)
+    return {"block": hashes}
 
 
 def _extensions(window_words: int, block_words: int, chunk: pa.RecordBatch) -> dict:
