@@ -1,14 +1,16 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_scanned
 from tests.made_up import Source
 from tillstream.jobs import JOBS
 from tillstream.operators.slicing import MIN_SLICE_ROWS
 from tillstream.session import configured
+from tillstream.sinks.log import Log
 
 # Most of the tests' time goes to planning, compiling and committing small jobs. These options make that cheaper.
 QUICK_JOBS = {
@@ -82,6 +84,19 @@ def written_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def scanned_for(monkeypatch) -> Counter:
+    """For the name of each log, how many stored rows are read to compute what the test appends to it."""
+    scanned, append = Counter(), Log.append
+
+    def counting_append(log, rows, delivery):
+        scanned[Path(log.folder.path).name] += rows_scanned(rows)
+        return append(log, rows, delivery)
+
+    monkeypatch.setattr(Log, "append", counting_append)
+    return scanned
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def slicing(request, spark):
     """Run a test twice: as it is, and with every key of more than a few rows treated as hot."""

@@ -284,6 +284,32 @@ def test_whole_orders_are_published_when_they_change_and_withdrawn(spark, source
     assert rows_of(spark.read.parquet(f"{output}/order_changes_quarantine"), "payload") == [("heartbeat",)]
 
 
+def test_whole_orders_are_built_once_and_rejects_are_read_by_themselves(source, resume, scanned_for, written_plans):
+    source.headers(opening("A", 0))
+    source.lines(*[line_payment(f"A_{number}", 0) for number in range(40)], "heartbeat")
+    assert resume("whole_orders_stream").count() == 40
+    assert scanned_for["order_changes_quarantine"] == 1
+    written_plans.clear()
+    source.lines(line_payment("A_40", 1))
+    assert resume("whole_orders_stream").count() == 41
+    assert "".join(written_plans).count("partial_collect_list") == 1
+
+
+def test_odd_changes_publish_only_the_orders_that_they_alter(spark, source, output, resume):
+    source.headers(*[opening(order, 0) for order in "AABCDE"], opening(None, 0), None, "")
+    source.lines(*[line_payment(f"{order}_1", 0) for order in "AABEF"], line_payment("", 0, order_id="A"))
+    resume("whole_orders_stream")
+    source.headers(opening("A", 0), change("DELETE", 1, order_id="E"))
+    source.lines(
+        line_payment("A_1", 0), line_payment("F_1", 1), change("DELETE", 1, order_id="C", sub_order_id="B_1"),
+        *[change("DELETE", 1, order_id=order, sub_order_id=f"{order}_1") for order in "DE"],
+    )
+    assert_matches_spec(resume("whole_orders_stream"), source, "whole_orders_stream")
+    messages = rows_of(spark.read.parquet(str(max(Path(output).glob("order_messages/*")))), "key", "value")
+    assert [(key, value and json.loads(value)["lines"]) for key, value in messages] == [("B", []), ("E", None)]
+    assert spark.read.parquet(f"{output}/order_changes_quarantine").count() == 4
+
+
 def test_counters_carry_over_a_stop_until_they_expire_or_are_deleted(source, resume):
     keys = ("deleted", "idle", "renewed", "restarted")
     source.commands(*[command(0, "incr", key, amount=1, ttl=60) for key in keys])

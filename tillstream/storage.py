@@ -117,6 +117,8 @@ _copies: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 # Spark otherwise keeps a finished query's shuffle files until the JVM happens to collect its garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by partition unless it needs fewer open files than this.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -169,6 +171,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return copy
 
 
+def materialize_apart(rows: DataFrame, few: Column) -> DataFrame:
+    """As ``materialize``, but the ``few`` rows get files of their own, so Parquet can skip the others to read them."""
+    spark = rows.sparkSession
+    folder = scratch(spark, "rows")
+    with configured(spark, unless_set(spark, _FREE_SHUFFLES | _TWO_OPEN_FILES)):
+        rows.withColumn("set_apart", few).write.parquet(folder.path, partitionBy="set_apart")
+    copy = spark.read.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)
+    _copies[copy] = folder
+    return copy
+
+
 def release(*copies: DataFrame) -> None:
     """Free the scratch space of frames that ``materialize`` returned. Nothing may read them afterwards."""
     for copy in copies:

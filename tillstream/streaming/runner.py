@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.session import SKEW_OPTIONS, configured, is_local, unless_set
 from tillstream.settings import Settings
 from tillstream.sinks.output import Output
-from tillstream.storage import materialize, scratch_scope
+from tillstream.storage import materialize, materialize_apart, scratch_scope
 from tillstream.streaming.handover import Handover
 
 logger = logging.getLogger(__name__)
@@ -51,6 +51,7 @@ class Stage:
     ``deliver`` gets the rows and the number of each delivery that has any. After a failure it gets the last one
     again, so it must be idempotent. ``reads`` is the handover that ``rows`` come from and ``writes`` the one that
     ``deliver`` appends to, if any; an ``echo`` is both. ``options`` are session options for this query alone.
+    ``apart`` picks a few rows that ``deliver`` reads by themselves; they are kept in files of their own.
     """
 
     name: str
@@ -61,6 +62,7 @@ class Stage:
     writes: Handover | None = None
     echo: Handover | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    apart: Column | None = None
 
     def remove_finished_input(self) -> None:
         for handover in filter(None, (self.reads, self.echo)):
@@ -180,7 +182,7 @@ def _deliver(stage: Stage, rows: DataFrame, delivery: int) -> None:
     stage.remove_finished_input()
     spark = rows.sparkSession
     with scratch_scope(spark):
-        rows = materialize(rows)
+        rows = materialize(rows) if stage.apart is None else materialize_apart(rows, stage.apart)
         if not rows.isEmpty():
             # Spark turns adaptive execution off for a stateful query, but the batch work needs it for skew.
             with configured(spark, SKEW_OPTIONS):

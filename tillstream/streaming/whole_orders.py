@@ -1,5 +1,7 @@
 """Publishing every order as one message, its header together with its current lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ __all__ = ["whole_orders_stream"]
 _ROW = ["topic", "row_id"]
 # A header has the empty sub_order_id, which no line can have. ``fields`` is the row as a JSON object.
 _PARTS = "order_id string, sub_order_id string, fields string"
+_PART = ["order_id", "sub_order_id"]
 _MESSAGES = "key string, value string, partition int, delivery_no long"
 
 
@@ -42,27 +45,28 @@ def whole_orders_stream(
     out = Output(spark, output)
     sifted = sift(decode_whole_changes(open_feeds(source, out, settings, *CHANGE_FEEDS)), _row_and_change())
     changes = Handover(out, "order_changes", accepted(sifted).select(*_ROW, "change").schema)
-    parts = out.table("order_parts", _PARTS, ["order_id", "sub_order_id"])
+    parts = out.table("order_parts", _PARTS, _PART)
     log = out.log("order_messages", _MESSAGES)
 
     def collapse(delivered: DataFrame, delivery: int) -> None:
         changes.append(last_per(delivered, _ROW, ["change"]), delivery)
 
     def publish(revised: DataFrame, delivery: int) -> None:
-        old, new = (revised.select(f"{side}.*").where("fields IS NOT NULL") for side in ("old", "new"))
-        before = materialize(parts.read(matching=old.unionByName(new).select("order_id"), before=delivery))
-        after = before.join(old, parts.keys, "left_anti").unionByName(new.select(*before.columns))
-        partition = F.pmod(java_hash("key"), partitions)
-        messages = materialize(_changed_orders(before, after).withColumn("partition", partition))
+        edits = _edits(revised)
+        stored = parts.read(matching=edits.select("order_id"), before=delivery)
+        messages = _changed_orders(stored, edits).withColumn("partition", F.pmod(java_hash("key"), partitions))
         if settings.kafka_servers:
+            messages = materialize(messages)
             kafka.publish(messages, settings.order_topic, settings)
         log.append(messages.withColumn("delivery_no", F.lit(delivery).cast("long")), delivery)
+        old, new = (revised.select(f"{side}.*").where("fields IS NOT NULL") for side in ("old", "new"))
         parts.upsert(new, delivery, delete=old)
 
+    intake = intake_stage("order_changes", sifted, source, out, settings, collapse, writes=changes)
     run(
         out,
         settings,
-        intake_stage("order_changes", sifted, source, out, settings, collapse, writes=changes),
+        replace(intake, apart=F.isnotnull("reason")),
         revising_stage("orders", out, changes, _ROW, F.max("change"), publish),
     )
     return _standing_lines(log.read())
@@ -76,16 +80,34 @@ def _row_and_change() -> list[Column]:
     return [F.coalesce("sub_order_id", "order_id").alias("row_id"), change.alias("change")]
 
 
-def _changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ``key`` and new ``value`` of the orders whose message is not what it was."""
-    versions = _messages(before).toDF("key", "published").join(_messages(after), "key", "full")
-    return versions.where("value IS DISTINCT FROM published").select("key", "value")
+def _edits(revised: DataFrame) -> DataFrame:
+    """The parts as revised. One that was deleted has no ``fields``, nor has a line in the order that it has left."""
+    current = "new.order_id, new.sub_order_id, new.fields"
+    vacated = "nullif(old.order_id, new.order_id), old.sub_order_id, NULL"
+    edits = revised.selectExpr(f"stack(2, {current}, {vacated}) AS (order_id, sub_order_id, fields)")
+    return edits.where("order_id IS NOT NULL")
 
 
-def _messages(parts: DataFrame) -> DataFrame:
-    """Each order as ``{"header":{...},"lines":[{...}]}`` with its lines sorted by id; null if it has no header."""
-    orders = parts.groupBy("order_id").agg(F.expr("sort_array(collect_list(struct(sub_order_id, fields))) AS parts"))
-    header = F.expr("if(parts[0].sub_order_id = '', parts[0].fields, NULL)")
+def _changed_orders(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ``key`` and new ``value`` of the orders whose message is not what it was.
+
+    Those are the orders in which a part differs, if they have a header or had one.
+    """
+    versions = stored.withColumnRenamed("fields", "stored").join(edits.withColumn("edited", F.lit(True)), _PART, "full")
+    parts = versions.withColumn("fields", F.expr("if(edited, fields, stored)"))
+    differs = F.expr("bool_or(fields IS DISTINCT FROM stored)")
+    headed = F.expr("bool_or(sub_order_id = '' AND coalesce(fields, stored) IS NOT NULL)")
+    return _messages(parts, differs & headed)
+
+
+def _messages(parts: DataFrame, due: Column) -> DataFrame:
+    """Each order for which the aggregate ``due`` holds as ``{"header":{...},"lines":[{...}]}``; null without a header.
+
+    The lines are sorted by id, and parts without ``fields`` are left out.
+    """
+    standing = F.expr("sort_array(collect_list(struct(sub_order_id, fields)) FILTER (WHERE fields IS NOT NULL))")
+    orders = parts.groupBy("order_id").agg(standing.alias("parts"), due.alias("due")).where("due")
+    header = F.expr("if(get(parts, 0).sub_order_id = '', parts[0].fields, NULL)")
     lines = F.array_join(F.slice("parts.fields", 2, F.size("parts")), ",")
     value = F.concat(F.lit('{"header":'), header, F.lit(',"lines":['), lines, F.lit("]}"))
     return orders.select(F.col("order_id").alias("key"), value.alias("value"))
