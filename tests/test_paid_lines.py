@@ -2,13 +2,14 @@
 
 import json
 import logging
+import re
 import time
 from decimal import Decimal
 
 import pytest
 
 from tests.compare import assert_matches_spec, remembered, rows_of
-from tests.made_up import at, change, header_payment, line_payment, opening, sale
+from tests.made_up import at, change, header_payment, line_payment, opening, sale, text_at
 from tillstream import Settings, read_table
 from tillstream.plans.hourly_sales import orders_to_hourly_sales
 from tillstream.plans.join_audits import window_join_pairs
@@ -183,6 +184,28 @@ def test_a_backlog_is_joined_whole_and_only_its_ends_enter_the_state(spark, sour
         assert {inside, near_the_end} & set(ids(state, "value.order_id")) == {near_the_end}
 
 
+def test_a_backlog_is_not_read_again_by_steps_that_need_few_rows(source, resume, scanned_for, written_plans, caplog):
+    seconds = [*range(40), 9000]
+    source.headers(*[header_payment(f"A{second}", second) for second in seconds], "heartbeat")
+    source.lines(*[line_payment(f"A{second}_1", second) for second in seconds])
+    with caplog.at_level(logging.INFO, "tillstream.streaming.runner"):
+        assert resume().count() == 41
+    assert scanned_for["changes_quarantine"] == 1
+    [progress] = [plan for plan in written_plans if "max(after" in plan]
+    assert "FileScan" not in progress
+    # The 40 finished pairs once, and the two waiting payments by each of the three branches at most.
+    assert int(re.search(r"stage join, delivery 0: read (\d+) rows", caplog.text)[1]) <= 46
+
+
+@pytest.mark.parametrize(("stop_second", "run_no"), [(0, 2), (99, 1)])
+def test_a_drill_with_an_idle_run_reads_its_messages_once(source, job, written_plans, stop_second, run_no):
+    source.headers(*[header_payment("A", 0)] * 2, header_payment(None, 0), None, "")
+    source.lines(*[line_payment("A_1", 0)] * 2, line_payment("", 0, order_id="A"))
+    lines = job("paid_lines_restart", stop_at=text_at(stop_second))
+    assert rows_of(lines, "sub_order_id", "run_no") == [("A_1", run_no)]
+    assert written_plans[-1].count("FileScan text") == 1
+
+
 def test_a_first_delivery_may_hold_only_malformed_records(source, resume):
     source.lines("heartbeat")
     assert ids(resume()) == []

@@ -18,10 +18,11 @@ from tillstream.sinks.commits import start_offsets
 from tillstream.sinks.hourly import open_hourly_table
 from tillstream.sinks.output import Output
 from tillstream.sources.offsets import COMMITS, PARTITION, committed_offsets, end_offsets, read_commits
+from tillstream.sources.sales import decode_published
 from tillstream.sources.tables import CHANGE_FEEDS, FEEDS, PAID_FEED, SCHEMAS, read_input, read_positions
 from tillstream.storage import materialize
 from tillstream.streaming.hourly_sales import hourly_sales_stream
-from tillstream.streaming.paid_lines import paid_lines_stream
+from tillstream.streaming.paid_lines import message_log, paid_lines_stream
 from tillstream.streaming.readers import group_reader_stream
 
 __all__ = ["paid_lines_restart", "hourly_sales_restart", "group_commits_stream"]
@@ -43,11 +44,14 @@ def paid_lines_restart(
     """
     out = Output(spark, output)
     settings = _rehearsal(settings, out)
-    runs = _two_runs(source, out, stop_at, *CHANGE_FEEDS)
-    first, both = (paid_lines_stream(spark, source, out.folder.path, settings) for _ in runs)
-    lines = both.join(first.selectExpr("sub_order_id", "1 AS run_no"), "sub_order_id", "left").selectExpr(
-        "sub_order_id", "coalesce(run_no, 2) AS run_no", "order_id", "pay_time", "deal_price", "cid1"
-    )
+    log, earlier, by_run = message_log(out), 0, []
+    for run_no in _two_runs(source, out, stop_at, *CHANGE_FEEDS):
+        so_far = paid_lines_stream(spark, source, out.folder.path, settings)
+        added = log.deliveries()[earlier:]
+        earlier += len(added)
+        published = decode_published(log.read(*added)) if added else so_far.limit(0)
+        by_run.append(published.withColumn("run_no", F.lit(run_no)))
+    lines = union_all(by_run).select("sub_order_id", "run_no", "order_id", "pay_time", "deal_price", "cid1")
     return out.save("drill_result", lines)
 
 

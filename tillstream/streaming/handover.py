@@ -30,7 +30,11 @@ class Handover:
             self._own.append((delivery, folder))
 
     def stream(self) -> DataFrame:
-        return self.log.stream().observe(self.name, F.max("delivery_no").alias("newest"))
+        return self.tracked(self.log.stream())
+
+    def tracked(self, rows: DataFrame) -> DataFrame:
+        """The log's stream, reporting how far it has been read. Filters on the result no longer reach Parquet."""
+        return rows.observe(self.name, F.max("delivery_no").alias("newest"))
 
     def note_written(self, progress: StreamingQueryProgress) -> None:
         """Learn of a delivery that the writer has committed."""

@@ -96,7 +96,8 @@ def _changes_stage(source: str, out: Output, settings: Settings) -> tuple[Stage,
     def collapse(delivered: DataFrame, delivery: int) -> None:
         payments.append(split(delivered, delivery, _clearance(delivered, delivery, progress, settings)), delivery)
 
-    return intake_stage("changes", sifted, source, out, settings, collapse, F.col("is_payment"), payments), payments
+    stage = intake_stage("changes", sifted, source, out, settings, collapse, F.col("is_payment"), payments)
+    return replace(stage, apart=F.isnotnull("reason")), payments
 
 
 def _clearance(payments: DataFrame, delivery: int, progress: Progress, settings: Settings) -> Column:
@@ -108,14 +109,25 @@ def _clearance(payments: DataFrame, delivery: int, progress: Progress, settings:
     if delivery and not progress.exists():
         # The earlier deliveries left no record of their times.
         return F.lit(0)
-    start, second = progress.advance(payments, delivery).before // 1_000_000, F.unix_seconds("modified_at")
     if settings.trigger_seconds or settings.stages or settings.files_per_delivery or settings.records_per_delivery:
         # The join may take the next delivery together with this one, before its watermark has moved.
+        progress.advance(payments, delivery)
         return F.lit(0)
-    newest = payments.agg(*[F.max(F.when(F.col("topic") == topic, second)) for topic in CHANGE_FEEDS]).first()
-    if None in tuple(newest):
+    # Each feed's newest payment settles both the progress and the watermark, so the delivery is read once for the two.
+    second = F.unix_seconds("modified_at")
+    places = [F.when(F.col("topic") == topic, F.array(second, "record_id")) for topic in CHANGE_FEEDS]
+    newest = [place for place in payments.agg(*map(F.max, places)).first() if place]
+    start = progress.advance(_payments_at(payments.sparkSession, newest), delivery).before // 1_000_000
+    if len(newest) < len(CHANGE_FEEDS):
         return F.lit(0)
-    return F.least(second - start, min(newest) - settings.lateness_seconds - settings.window_seconds - second)
+    end = min(paid for paid, _ in newest) - settings.lateness_seconds - settings.window_seconds
+    return F.least(second - start, end - second)
+
+
+def _payments_at(spark: SparkSession, places: list[list[int]]) -> DataFrame:
+    """Pairs of an epoch second and a record id as rows of ``modified_at`` and ``record_id``."""
+    rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(places).cast("array<array<long>>")).alias("place"))
+    return rows.selectExpr("timestamp_seconds(place[0]) AS modified_at", "place[1] AS record_id")
 
 
 def _pairs(lines: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
@@ -124,8 +136,9 @@ def _pairs(lines: DataFrame, headers: DataFrame, settings: Settings) -> DataFram
 
 
 def _join_stage(payments: Handover, out: Output, settings: Settings) -> tuple[Stage, Handover]:
-    handed_over = payments.stream()
-    both, finished = handed_over.drop("pair"), handed_over.where("pair IS NOT NULL").select("pair.*")
+    handed_over = payments.log.stream()
+    # Only one of the three branches is tracked, so that the join's two sides can skip the files of finished pairs.
+    both, finished = handed_over.drop("pair"), payments.tracked(handed_over).where("pair IS NOT NULL").select("pair.*")
     pairs = union_all([_pairs(line_payments(both), header_payments(both), settings), finished])
     lines = Handover(out, "joined_lines", pairs.schema)
 
